@@ -11,8 +11,7 @@ from parapet.functions import boxes, measures
 from parapet.functions.boxes import Box
 from parapet.functions.measures import Measure, with_measures
 from parapet.functions.values import OUTER_SPACE
-from parapet.operators.box_join import ZONE_GRIDS, BoxIndex
-from parapet.operators.zones import within_reach
+from parapet.operators.zones import Rectangles, within_reach
 from parapet.session import small_table
 
 # Each city becomes a folder and a view, so their list is configuration and has to stay small.
@@ -73,9 +72,9 @@ def with_row_box(buildings: DataFrame, **wanted: Measure) -> DataFrame:
 
 def city_rows(buildings: DataFrame, extents: DataFrame, **wanted: Measure) -> DataFrame:
     """Each row with every city whose ``extent`` its box overlaps or touches. Nothing is clipped."""
-    index = BoxIndex.build(extents, "extent", ZONE_GRIDS)
-    boxed = with_row_box(within_reach(buildings, index.extent), **wanted)
-    return index.join(boxed, "row_box").select(*extents.drop("extent").columns, *boxed.drop("row_box").columns)
+    cities = Rectangles(extents, "extent")
+    boxed = with_row_box(within_reach(buildings, *cities.extents), **wanted)
+    return cities.join(boxed, "row_box").select(*extents.drop("extent").columns, *boxed.drop("row_box").columns)
 
 
 def city_footprints(buildings: DataFrame, extents: DataFrame, **wanted: Measure) -> DataFrame:

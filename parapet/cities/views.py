@@ -70,12 +70,17 @@ class CityViews:
                 self._views[city] = View(city.view_name, rows, counts.get(city.name, 0), actions[city])
         return new
 
-    def load(self, name: str) -> View:
-        """One city's view, by its name in any case or padding."""
-        ((outcome, view),) = self.serve([name])
-        if outcome == Outcome.UNSUPPORTED:
+    def city(self, name: str) -> City:
+        """A configured city, by its name in any case or padding."""
+        if (city := self._by_name.get(normalise_name(name))) is None:
             raise UnknownCityError(f"Unknown city {name!r}. Configured: {self.known_cities}")
-        return view
+        return city
+
+    def load(self, name: str) -> View:
+        """One city's view, published now if it wasn't before."""
+        city = self.city(name)
+        self.publish([city])
+        return self._views[city]
 
     def serve(self, names: Sequence[str | None]) -> list[tuple[Outcome, View | None]]:
         """Answer requests for cities in order. The new cities among them are built together."""

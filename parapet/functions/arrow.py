@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from parapet.kernels.arrays import offsets
 from parapet.kernels.shapes import NO_POINT, on_globe
-from parapet.session import supply_package
+from parapet.session import prepare
 
 
 def arrow_function(compute: Callable[..., pa.Array], return_type: str, name: str):
     """A scalar Arrow UDF that the executors can import."""
-    supply_package(SparkSession.active())
+    prepare(SparkSession.active())
 
     def run(*columns: pa.Array) -> pa.Array:
         with np.errstate(all="ignore"):  # Rows without a shape are NaN until they become null.

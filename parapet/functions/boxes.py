@@ -1,6 +1,6 @@
 """Lon/lat rectangles. In a table, a box is a struct of ``xmin``, ``ymin``, ``xmax`` and ``ymax``."""
 
-import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -66,13 +66,15 @@ def longest_side(name: str) -> Column:
     return F.expr(f"greatest(abs({name}.xmax - {name}.xmin), abs({name}.ymax - {name}.ymin))")
 
 
-def may_meet(extent: Box, name: str = "bbox") -> Column:
-    """False only where the stored box proves that a row lies outside ``extent``.
+def may_meet(extents: Sequence[Box], name: str = "bbox") -> Column:
+    """False only where the stored box proves that a row lies outside all ``extents``.
 
     It is made of plain comparisons, so Parquet skips whole row groups before any geometry is read.
     """
-    xmin, ymin, xmax, ymax = sides = [F.col(f"{name}.{side}") for side in SIDES]
-    condition = (xmin <= extent.xmax) & (xmax >= extent.xmin) & (ymin <= extent.ymax) & (ymax >= extent.ymin)
-    for side in sides:
-        condition |= side.isNull() | (side >= math.inf) | (side <= -math.inf)
-    return condition
+    xmin, ymin, xmax, ymax = sides = [f"{name}.{side}" for side in SIDES]
+    overlaps = [
+        f"{xmin} <= {east}D AND {xmax} >= {west}D AND {ymin} <= {north}D AND {ymax} >= {south}D"
+        for west, south, east, north in extents
+    ]
+    unfilled = [f"{side} IS NULL OR {side} >= double('inf') OR {side} <= double('-inf')" for side in sides]
+    return F.expr(" OR ".join(overlaps + unfilled))

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from parapet.functions.arrow import column_function, located_points, nullable, numbers, record
+from parapet.functions.arrow import column_function, integers, located_points, nullable, numbers, record
 from parapet.functions.boxes import Box
+from parapet.functions.measures import BOX, Decoded
 from parapet.kernels import planar, utm, wkb
 from parapet.kernels.arrays import flags
 from parapet.kernels.shapes import Shapes
@@ -47,12 +48,26 @@ def relation(a: pa.Array, b: pa.Array) -> pa.Array:
     return record(**planar.relate(_shapes(a), _shapes(b))._asdict())
 
 
+def _sort_out(box: pa.Array, area: pa.Array) -> tuple[np.ndarray, np.ndarray, Shapes]:
+    """Which boxes are plainly inside their area, and the rows near a boundary with their areas.
+
+    Many rows of a batch share an area, so each distinct one is decoded once.
+    """
+    distinct = area.dictionary_encode()
+    areas, row = _shapes(distinct.dictionary), integers(distinct.indices)
+    xmin, ymin, xmax, ymax = map(numbers, box.flatten())
+    doubtful = np.flatnonzero(planar.nears_boundary(areas, row, xmin + 1j * ymin, xmax + 1j * ymax))
+    return planar.locate(areas, xmin + 1j * ymin, row)[0], doubtful, areas.take(row[doubtful])
+
+
 @column_function("struct<intersects:boolean,is_contained:boolean,centroid_inside:boolean>")
-def placement(footprint: pa.Array, area: pa.Array) -> pa.Array:
-    """How a footprint lies to an area. Here the footprint may be unusable, and then meets nothing."""
-    footprints, areas = wkb.usable(footprint), _shapes(area)
-    found, centroid_inside = planar.relate(footprints, areas), planar.locate(areas, footprints.centroid)[0]
-    return record(intersects=found.intersects, is_contained=found.within, centroid_inside=centroid_inside)
+def placement(footprint: pa.Array, area: pa.Array, box: pa.Array | None = None) -> pa.Array:
+    """How a footprint lies to an area; an unusable one meets nothing. Its ``box``, if given, saves decoding it."""
+    inside, doubtful, areas = _sort_out(BOX.compute(Decoded(footprint)) if box is None else box, area)
+    footprints, answers = _shapes(footprint.take(doubtful)), np.tile(inside, (3, 1))
+    found = planar.relate(footprints, areas)
+    answers[:, doubtful] = found.intersects, found.within, planar.locate(areas, footprints.centroid)[0]
+    return record(intersects=answers[0], is_contained=answers[1], centroid_inside=answers[2])
 
 
 @column_function("boolean")
@@ -71,7 +86,8 @@ def centroid_coordinates(centroid: pa.Array) -> pa.Array:
 
 @column_function("struct<is_inside:boolean,on_boundary:boolean>")
 def point_position(shape: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
-    is_inside, on_boundary = planar.locate(_shapes(shape), located_points(lon, lat))
+    distinct, points = shape.dictionary_encode(), located_points(lon, lat)
+    is_inside, on_boundary = planar.locate(_shapes(distinct.dictionary), points, integers(distinct.indices))
     return record(is_inside=is_inside, on_boundary=on_boundary)
 
 
@@ -83,10 +99,12 @@ def intersection_over_union(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 @column_function("double")
-def fraction_in_patch(footprint: pa.Array, patch: pa.Array) -> pa.Array:
+def fraction_in_patch(footprint: pa.Array, patch: pa.Array, box: pa.Array) -> pa.Array:
     """The share of a footprint's area that lies in the result of ``cut_patch``."""
-    footprints = _shapes(footprint).oriented()
-    return nullable(planar.shared_area(footprints, _shapes(patch)) / footprints.area, footprints.present)
+    inside, doubtful, patches = _sort_out(box, patch)
+    footprints, fraction = _shapes(footprint.take(doubtful)).oriented(), inside.astype(float)
+    fraction[doubtful] = planar.shared_area(footprints, patches) / footprints.area
+    return pa.array(fraction)
 
 
 @column_function("double")

@@ -7,11 +7,13 @@ from typing import NamedTuple
 import numpy as np
 
 from parapet.kernels.arrays import chunks, expand, flags, sum_by
-from parapet.kernels.shapes import Edges, Shapes
+from parapet.kernels.shapes import Edges, Shapes, cross
 
 # Relative error of a floating-point turn test, after Shewchuk, "Adaptive Precision
 # Floating-Point Arithmetic and Fast Robust Geometric Predicates" (1997).
 _TURN_ERROR = 3.4e-16
+# Shapes that share nothing still leave this much of an area behind as rounding.
+_AREA_NOISE = 1e-11
 
 IndexPairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -108,6 +110,20 @@ def locate(shapes: Shapes, points: np.ndarray, row: np.ndarray | None = None) ->
     return (turns % 2 == 1) & ~on_edge, on_edge
 
 
+def nears_boundary(shapes: Shapes, row: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """False for the boxes, given by two corners, that no edge of their row's shape can reach."""
+    edges, near = shapes.edges, np.zeros(len(row), bool)
+    known = np.flatnonzero(np.isfinite(low) & (row >= 0))
+    middle, half = (low + high) / 2, (high - low) / 2 + (1e-11 + 1e-11j)
+    for i, j in _level_edges(edges, Edges(low, high, row, row).where(known)):
+        box, run = known[j], edges.end[i] - edges.start[i]
+        offset, width, height = middle[box] - edges.start[i], half.real[box], half.imag[box]
+        alongside = np.abs(offset.real - run.real / 2) <= width + np.abs(run.real) / 2
+        on_line = np.abs(cross(run, offset)) <= np.abs(run.real) * height + np.abs(run.imag) * width
+        near[box[alongside & on_line]] = True
+    return near
+
+
 class Relation(NamedTuple):
     """How two shapes lie to each other. Touching from inside counts as containing."""
 
@@ -167,7 +183,7 @@ def shared_area(a: Shapes, b: Shapes) -> np.ndarray:
         swap = below * above < 0
         gaps[swap] = (below[swap] ** 2 + above[swap] ** 2) / gaps[swap]
         total -= sum_by(a.edges.row[i], np.sign(u.imag) * np.sign(v.imag) * (high - low) * gaps / 4, a.size)
-    return np.clip(total, 0, a.area)
+    return np.where(total > _AREA_NOISE * a.area, np.minimum(total, a.area), 0)
 
 
 def distance(shapes: Shapes, points: np.ndarray) -> np.ndarray:

@@ -90,7 +90,8 @@ def to_degrees(points: np.ndarray, epsg: np.ndarray) -> np.ndarray:
         guess = _conformal(tangent)
         slope = squash * np.sqrt((1 + guess**2) * (1 + tangent**2)) / (1 + squash * tangent**2)
         tangent = tangent + (conformal - guess) / slope
-    return _meridian(epsg) + np.degrees(np.arctan2(across, along)) + 1j * np.degrees(np.arctan(tangent))
+    lon = _meridian(epsg) + np.degrees(np.arctan2(across, along))
+    return lon - 360 * np.rint(lon / 360) + 1j * np.degrees(np.arctan(tangent))
 
 
 def convert(points: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parapet.session import checkpoint, checkpoint_observing, small_table
+from parapet.session import checkpoint, checkpoint_observing
 
 FEATURES = {
     "log_building_count": "ln(building_count)",
@@ -42,11 +42,9 @@ def with_cell_type(cells: DataFrame, folder: str, types: int = 5, starts: int =
 
     centres = [centre.tolist() for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-    summary = [
-        (number, name, mean + value * spread, value, mean, spread)
-        for number, centre in zip(numbers, centres)
-        for value, (name, (mean, spread)) in zip(centre, scaling.items())
-    ]
-    schema = "cell_type int, feature string, mean double, scaled_mean double, overall_mean double, overall_std double"
-    small_table(cells.sparkSession, summary, schema).coalesce(1).write.mode("overwrite").parquet(folder)
-    return model.transform(points).select(*cells.columns, F.lit(numbers)[F.col("prediction")].alias("cell_type"))
+    typed = model.transform(points).select(*cells.columns, F.lit(numbers)[F.col("prediction")].alias("cell_type"))
+    means = typed.groupBy("cell_type").agg(*(F.avg(feature).alias(name) for name, feature in features.items()))
+    summary = means.unpivot("cell_type", list(features), "feature", "mean")
+    overall = F.create_map(*(F.lit(item) for name, pair in scaling.items() for item in (name, list(pair))))[F.col("feature")]
+    summary.withColumns({"overall_mean": overall[0], "overall_std": overall[1]}).write.mode("overwrite").parquet(folder)
+    return typed

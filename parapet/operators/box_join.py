@@ -39,12 +39,16 @@ def _tile_number(coordinate: str) -> str:
     return f"floor(least(greatest({coordinate}, -360D), 360D) / _size)"
 
 
-def over_tiles(df: DataFrame, box: str) -> DataFrame:
-    """One copy of each row for every ``_tile`` of its lane that its box reaches."""
+def over_tiles(df: DataFrame, box: str, everywhere: str = "true") -> DataFrame:
+    """One copy of each row for every ``_tile`` of its lane that its box reaches.
+
+    Where the condition ``everywhere`` is false, only for the tile of its lower left corner.
+    """
     for name, axis in ("_column", "x"), ("_line", "y"):
-        first, last = _tile_number(f"{box}.{axis}min"), _tile_number(f"{box}.{axis}max")
+        first = _tile_number(f"{box}.{axis}min")
+        last = _tile_number(f"if({everywhere}, {box}.{axis}max, {box}.{axis}min)")
         df = df.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    return df.withColumn("_tile", F.xxhash64("_lane", "_column", "_line"))
+    return df.selectExpr("*", "xxhash64(_lane, _column, _line) AS _tile")
 
 
 def join_tiles(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:

@@ -31,13 +31,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return top_per_group(versions, ["id"], [F.desc("changed_at"), F.desc("change_id")], 1)
 
 
-def newer_versions(table: KeyedTable, versions: DataFrame, batch: int) -> DataFrame:
-    """The latest versions that supersede what ``table`` held before ``batch``, with that row as ``previous``.
+def newer_versions(table: KeyedTable, versions: DataFrame) -> DataFrame:
+    """The latest versions that supersede what ``table`` holds, with that row as ``previous``.
 
     Deleted ids stay in the table, so that a late, older edit cannot revive them.
     """
     latest = latest_versions(versions)
-    stored = table.lookup(versions.select("id").distinct(), before=batch).select("id", F.struct("*").alias("previous"))
+    stored = table.lookup(versions.select("id").distinct()).select("id", F.struct(*versions.columns).alias("previous"))
 
     def age(prefix: str) -> Column:
         return F.struct(f"{prefix}changed_at", f"{prefix}change_id")

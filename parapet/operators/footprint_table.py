@@ -24,7 +24,7 @@ class FootprintTable:
         batch, schema = self._table.batches[-1] + 1, self._table.read().schema
         edits = changes.withColumn("update_time", F.col("changed_at"))
         content = [name for name in edits.drop("id", "change_id", "changed_at").columns if name in schema.names]
-        newer = newer_versions(self._table, as_versions(edits, *content), batch)
+        newer = newer_versions(self._table, as_versions(edits, *content))
         self._table.upsert(enrich(newer).to(schema), batch)
 
     def read(self) -> DataFrame:

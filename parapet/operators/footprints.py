@@ -14,6 +14,11 @@ CELL_MEASURES = {name: measures.cell(resolution) for name, resolution in CELL_RE
 CENTROID_MEASURES = {"lon": measures.LON, "lat": measures.LAT}
 
 
+def with_primary_name(buildings: DataFrame) -> DataFrame:
+    """Add ``primary_name``. Done before any measuring, this lets the scan skip the names in other languages."""
+    return buildings.withColumn("primary_name", F.col("names.primary"))
+
+
 def drop_repeats(df: DataFrame, key: str = "id") -> DataFrame:
     """Keep one of the identical rows that share a key. Each task drops its own repeats before the shuffle."""
     # Text and bytes join the key, since Spark can hash by them but would have to sort to carry them along.
@@ -23,8 +28,9 @@ def drop_repeats(df: DataFrame, key: str = "id") -> DataFrame:
 
 def footprints(buildings: DataFrame, *columns: Column | str, **wanted: Measure) -> DataFrame:
     """The given columns and measures of every row with usable geometry, repeats included."""
-    measured = with_measures(buildings, _usable=measures.IS_USABLE, **wanted)
-    return measured.where("_usable").select(*columns, *wanted)
+    narrow = buildings.select(*columns, F.col("geometry").alias("_geometry"))
+    measured = with_measures(narrow, "_geometry", _usable=measures.IS_USABLE, **wanted)
+    return measured.where("_usable").drop("_geometry", "_usable")
 
 
 def distinct_footprints(buildings: DataFrame, *columns: Column | str, **wanted: Measure) -> DataFrame:

@@ -31,7 +31,7 @@ def with_linked_group(shapes: DataFrame, keep_linked: LinkFilter, name: str) ->
     if index.rows.groupBy(_rough_box()).count().where(F.col("count") > PILE_SIZE).isEmpty():
         links = keep_linked(candidate_pairs(index), "geometry_a", "geometry_b").select("id_a", "id_b")
     else:
-        links = _links_among_piles(index.rows.select("id", "geometry", "box"), are_linked)
+        links = _links_among_piles(index.rows.select("id", "geometry", "box"), keep_linked)
     return with_component(index.rows, "id", connected_components(links), name)
 
 

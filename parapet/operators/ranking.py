@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parapet.session import checkpoint
+from parapet.session import checkpoint, checkpoint_observing
+
+MAX_TASK_ROWS = 500_000
 
 
 def top_per_group(
@@ -31,29 +33,44 @@ def scan_in_order(
     order: Sequence[Column | str],
     weight: Column | None = None,
     following: str | None = None,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Window functions for groups of any size, including the whole table. ``order`` ascends and has no ties.
 
     Adds ``running``, the weight up to and including the row (by default its rank), and ``total``, the
     group's weight. With ``following`` it also adds that column's value in the next row, under that word.
 
-    Rows are cut into even, ordered slices. Each slice is scanned alone, and only the groups that span
-    slices, at most two per slice, exchange their subtotals.
+    A table of more than ``max_task_rows`` is cut into even, ordered slices. Each slice is scanned alone,
+    and only the groups that span slices exchange their subtotals.
     """
     keyed = df.withColumns({
         "_group": F.struct(F.lit(0), *group),
         "_order": F.struct(*order),
         "_weight": F.lit(1) if weight is None else weight,
-        "_value": F.col(following) if following else F.lit(0),
+        "_value": F.struct(following or F.lit(0)),
+        "_slice": F.lit(0),
     })
-    # Range bounds come from a sample, so the slices must be fixed before they are read twice.
-    sliced = checkpoint(keyed.repartitionByRange("_group", "_order").withColumn("_slice", F.spark_partition_id()))
-
+    rows, figures = checkpoint_observing(keyed, count=F.count("*"))
+    piece = Window.partitionBy("_slice", "_group")
+    running = F.sum("_weight").over(piece.orderBy("_order").rowsBetween(Window.unboundedPreceding, 0))
+    total, ahead = F.sum("_weight").over(piece), F.lead("_value").over(piece.orderBy("_order"))
+    if figures["count"] > max_task_rows:
+        # Range bounds come from a sample, so the slices must be fixed before they are read twice.
+        rows = checkpoint(rows.repartitionByRange("_group", "_order").withColumn("_slice", F.spark_partition_id()))
+        rows = rows.join(F.broadcast(_carried_over(rows)), ["_slice", "_group"], "left")
+        running, total = running + F.zeroifnull("_before"), total + F.zeroifnull("_elsewhere")
+        ahead = F.coalesce(ahead, "_next")
+    added = [running.alias("running"), total.alias("total")]
+    return rows.select(*df.columns, *added, *([ahead[following].alias("following")] if following else []))
+
+
+def _carried_over(sliced: DataFrame) -> DataFrame:
+    """What the other slices hold of each group that spans several: at most two rows per slice."""
     subtotals = sliced.groupBy("_slice", "_group").agg(
         F.sum("_weight").alias("_weight"), F.min_by("_value", "_order").alias("_value")
     )
     slices = Window.partitionBy("_group")
-    carried = subtotals.select(
+    return subtotals.select(
         "_slice",
         "_group",
         (F.sum("_weight").over(slices.orderBy("_slice")) - F.col("_weight")).alias("_before"),
@@ -62,18 +79,6 @@ def scan_in_order(
         F.count("*").over(slices).alias("_slices"),
     ).where("_slices > 1")
 
-    rows = Window.partitionBy("_slice", "_group")
-    ordered = rows.orderBy("_order")
-    added = {
-        "running": F.zeroifnull("_before") + F.sum("_weight").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-        "total": F.zeroifnull("_elsewhere") + F.sum("_weight").over(rows),
-    }
-    if following:
-        is_last = F.lead("_slice").over(ordered).isNull()
-        added["following"] = F.when(is_last, F.col("_next")).otherwise(F.lead("_value").over(ordered))
-    joined = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
-    return joined.select(*df.columns, *(column.alias(name) for name, column in added.items()))
-
 
 def exact_percentiles(
     df: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float], interpolate: bool = True

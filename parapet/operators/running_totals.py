@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parapet.operators.changes import as_first_versions, newer_versions
-from parapet.session import checkpoint
 from parapet.sources.keyed_table import KeyedTable
 
 
@@ -16,8 +15,8 @@ class RunningTotals:
     ``contributions`` turns building rows with a ``sign`` of 1 or -1 into rows of ``key`` and signed
     amounts. Amounts should be integers or decimals, so that taking back leaves no residue.
 
-    A batch writes the totals first and the buildings second, and derives both from the state before
-    it. A stop between the two is healed by running the batch again.
+    A batch first stores the accepted rows beside those they replace, and then derives the totals from
+    that. A stop between the two steps is healed by running the batch again.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, contributions: Callable[[DataFrame], DataFrame]):
@@ -27,29 +26,32 @@ class RunningTotals:
 
     def start(self, published: DataFrame) -> None:
         """Write batch 0 from the published rows, each ``id`` once, unless it is there already."""
-        self.buildings.upsert(as_first_versions(published), 0)
-        if 0 not in self.totals.batches:
-            rows = self.buildings.read(before=1).withColumn("sign", F.lit(1))
-            self.totals.upsert(self._sum(self._contributions(rows)), 0)
+        first = as_first_versions(published)
+        self.buildings.upsert(first.withColumn("previous", F.lit(None).cast(first.schema)), 0)
+        self._add_up(0)
 
     def apply(self, versions: DataFrame, batch: int) -> None:
         """Apply one batch of edits, rewriting only the totals that it affects. No batch is applied twice."""
-        if batch in self.buildings.batches:
-            return
-        accepted = checkpoint(newer_versions(self.buildings, versions, batch))
-        new = accepted.drop("previous")
-        old = accepted.where(F.col("previous").isNotNull()).select("previous.*")
-        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        moves = self._sum(self._contributions(signed.where(~F.col("is_deleted"))))
-        stored = self.totals.read(before=batch).select(self.key, F.struct("*").alias("stored"))
-        amounts = ((F.col(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in moves.drop(self.key).columns)
-        self.totals.upsert(moves.join(stored, self.key, "left").select(self.key, *amounts).to(moves.schema), batch)
-        self.buildings.upsert(new, batch)
+        if batch not in self.buildings.batches:
+            self.buildings.upsert(newer_versions(self.buildings, versions), batch)
+        self._add_up(batch)
 
     def start_and_now(self) -> DataFrame:
         """The current totals, with those of batch 0 as the struct ``start``."""
-        start = self.totals.read(before=1).select(self.key, F.struct("*").alias("start"))
+        start = self.totals.written_by(0).select(self.key, F.struct("*").alias("start"))
         return self.totals.read().join(start, self.key, "left")
 
+    def _add_up(self, batch: int) -> None:
+        if batch in self.totals.batches:
+            return
+        accepted = self.buildings.written_by(batch)
+        names = accepted.drop("previous").columns
+        new = F.struct(*names, F.lit(1).alias("sign"))
+        old = F.struct(*(f"previous.{name}" for name in names), F.lit(-1).alias("sign"))
+        moves = self._sum(self._contributions(accepted.select(F.inline(F.array(new, old))).where("NOT is_deleted")))
+        if self.totals.batches:
+            moves = self._sum(moves.unionByName(self.totals.lookup(moves))).to(moves.schema)
+        self.totals.upsert(moves, batch)
+
     def _sum(self, amounts: DataFrame) -> DataFrame:
         return amounts.groupBy(self.key).agg(*(F.sum(name).alias(name) for name in amounts.drop(self.key).columns))

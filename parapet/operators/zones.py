@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from parapet.functions import boxes, measures
 from parapet.functions.arrow import with_fields
@@ -14,6 +15,7 @@ from parapet.session import small_table
 
 # Up to this size a shape is cheaper to test directly than to cut into tiles.
 MAX_INLINE_SHAPE_BYTES = 512
+MAX_INLINE_RECTANGLES = 24
 
 
 def zone_rectangle() -> Column:
@@ -21,25 +23,53 @@ def zone_rectangle() -> Column:
     return boxes.valid_box(*map(F.col, boxes.SIDES)).alias("rectangle")
 
 
-def index_zones(zones: DataFrame, *columns: str) -> BoxIndex:
-    return BoxIndex.build(zones.select(*columns, zone_rectangle()), "rectangle", ZONE_GRIDS)
+class Rectangles:
+    """A table of labelled rectangles, such as cities or zones, to match rows against.
+
+    A handful become a literal, which needs no join and prunes the scan by each rectangle. More are
+    indexed for a box join.
+    """
+
+    def __init__(self, table: DataFrame, box: str):
+        self.table, self.box = table, box
+        few = table.where(F.col(box).isNotNull()).select(box, F.to_json(F.struct("*"))).take(MAX_INLINE_RECTANGLES + 1)
+        self._index = BoxIndex.build(table, box, ZONE_GRIDS) if len(few) > MAX_INLINE_RECTANGLES else None
+        self._literal = f"[{','.join(text for _, text in few)}]"
+        self.extents = [self._index.extent] if self._index else [boxes.Box(*extent) for extent, _ in few]
+
+    def join(self, df: DataFrame, box: str) -> DataFrame:
+        """Each row with the columns of every rectangle that its box overlaps or touches."""
+        if self._index:
+            return self._index.join(df, box)
+        rectangles, own = F.from_json(F.lit(self._literal), ArrayType(self.table.schema)), F.col(box)
+
+        def meets(row: Column) -> Column:
+            other = row[self.box]
+            across = (own.xmin <= other.xmax) & (other.xmin <= own.xmax)
+            return across & (own.ymin <= other.ymax) & (other.ymin <= own.ymax)
+
+        return df.select("*", F.inline(F.filter(rectangles, meets)))
+
+
+def index_zones(zones: DataFrame, *columns: str) -> Rectangles:
+    return Rectangles(zones.select(*columns, zone_rectangle()), "rectangle")
 
 
-def footprints_in_zones(buildings: DataFrame, zones: BoxIndex, *columns: str, **wanted: Measure) -> DataFrame:
+def footprints_in_zones(buildings: DataFrame, zones: Rectangles, *columns: str, **wanted: Measure) -> DataFrame:
     """Each footprint with every zone whose rectangle it touches, and whether it ``is_contained`` in it.
 
     Only the footprints that straddle a zone's border need their shape tested.
     """
-    nearby = within_reach(buildings, zones.extent)
-    pairs = zones.join(footprints(nearby, "geometry", *columns, box=measures.BOX, **wanted))
+    nearby = within_reach(buildings, *zones.extents)
+    pairs = zones.join(footprints(nearby, "geometry", *columns, box=measures.BOX, **wanted), "box")
     pairs = pairs.withColumn("is_contained", boxes.holds(zones.box, "box"))
     straddler = F.when(~F.col("is_contained"), F.col("geometry"))
     return pairs.where(F.col("is_contained") | meets_box(straddler, zones.box)).drop("geometry", "box", zones.box)
 
 
-def within_reach(buildings: DataFrame, extent: boxes.Box) -> DataFrame:
-    """Skip the rows whose stored ``bbox``, if the table has one, puts them outside ``extent``."""
-    return buildings.where(boxes.may_meet(extent)) if "bbox" in buildings.columns else buildings
+def within_reach(buildings: DataFrame, *extents: boxes.Box) -> DataFrame:
+    """Skip the rows whose stored ``bbox``, if the table has one, puts them outside all ``extents``."""
+    return buildings.where(boxes.may_meet(extents)) if "bbox" in buildings.columns else buildings
 
 
 def placed_against(buildings: DataFrame, shape: bytes) -> DataFrame:

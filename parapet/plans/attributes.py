@@ -13,7 +13,7 @@ from parapet.functions import measures
 from parapet.functions.arrow import with_fields
 from parapet.functions.measures import with_measures
 from parapet.functions.values import TALL_M, above, finite, fold, fold_each, normalised, normalised_or_unknown
-from parapet.operators.footprints import distinct_footprints, drop_repeats
+from parapet.operators.footprints import distinct_footprints, drop_repeats, with_primary_name
 from parapet.operators.ranking import exact_percentiles
 from parapet.session import checkpoint
 from parapet.sources.tables import read_table
@@ -139,13 +139,14 @@ def height_outliers(spark: SparkSession, data_dir: str, factor: float = 4.0, min
 
 def source_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each contributing data set: its rows, repeats, usable geometry, filled attributes and reach."""
-    rows = with_measures(read_table(spark, data_dir, "buildings"), h3_cell=measures.cell(9), area_sqm=measures.AREA)
+    rows = with_primary_name(read_table(spark, data_dir, "buildings"))
+    rows = with_measures(rows, h3_cell=measures.cell(9), area_sqm=measures.AREA)
     usable = F.col("h3_cell").isNotNull()
     qualities = {
         "usable_share": usable,
         "height_share": above("height", 0).eqNullSafe(True),
         "class_share": normalised("class").isNotNull(),
-        "name_share": normalised("names.primary").isNotNull(),
+        "name_share": normalised("primary_name").isNotNull(),
     }
     rows = rows.withColumns(qualities | {"area_sqm": F.when(usable, F.col("area_sqm"))})
     facts = (F.first(name).alias(name) for name in ("source_id", "h3_cell", "area_sqm", "update_time", *qualities))

@@ -93,7 +93,7 @@ def heat_incremental_refresh(
     edits, seen = checkpoint_observing(edits, months=F.collect_set("month"))
     for batch in sorted(seen["months"]):
         cells.apply(as_versions(edits.where(F.col("month") == batch), "h3_cell", "area_sqm"), batch)
-    return cells.start_and_now().select(
+    return cells.start_and_now().where("building_count > 0 OR start IS NOT NULL").select(
         "h3_cell",
         F.zeroifnull("start.building_count").alias("count_before"),
         F.zeroifnull(heat_score("start.building_count", "start.total_sqm")).alias("score_before"),

@@ -13,6 +13,7 @@ from parapet.functions.boxes import Box
 from parapet.functions.geometry import polygon
 from parapet.functions.measures import with_measures
 from parapet.functions.values import TALL_M, above, finite
+from parapet.operators.footprints import with_primary_name
 from parapet.operators.ranking import top_per_group
 from parapet.operators.zones import footprints_in_zones, index_zones, intersecting, zone_rectangle
 from parapet.plans.landmarks import CBDS, SYDNEY
@@ -53,8 +54,8 @@ def cbd_tall_buildings(
 ) -> DataFrame:
     """List the buildings above a height in a central business district."""
     tall = read_table(spark, data_dir, "buildings").where(above("height", min_height))
-    in_cbd = intersecting(tall, polygon(cbd.corners))
-    return in_cbd.select("id", F.col("names.primary").alias("primary_name"), "class", "height", "num_floors")
+    in_cbd = intersecting(with_primary_name(tall), polygon(cbd.corners))
+    return in_cbd.select("id", "primary_name", "class", "height", "num_floors")
 
 
 def city_building_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,9 @@ def city_building_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """Show the first rows of each city, the same ones on every run."""
-    members = city_rows(read_table(spark, data_dir, "buildings"), city_extents(read_table(spark, data_dir, "cities")))
-    shown = members.select("city", "id", F.col("names.primary").alias("primary_name"), "class", "height", "geometry")
+    extents = city_extents(read_table(spark, data_dir, "cities"))
+    members = city_rows(with_primary_name(read_table(spark, data_dir, "buildings")), extents)
+    shown = members.select("city", "id", "primary_name", "class", "height", "geometry")
     return with_measures(top_per_group(shown, ["city"], ["id"], rows), h3_r7=measures.cell(7)).drop("geometry")
 
 
@@ -82,8 +84,8 @@ def densest_cells(spark: SparkSession, data_dir: str, resolution: int = 7, top:
 
 def zone_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare any number of rectangular zones by building count, footprint area and height."""
-    zones = index_zones(read_table(spark, data_dir, "zones"), "zone_id", "zone_name")
-    inside = footprints_in_zones(read_table(spark, data_dir, "buildings"), zones, "height", area_sqm=measures.AREA)
+    buildings, zones = read_table(spark, data_dir, "buildings"), read_table(spark, data_dir, "zones")
+    inside = footprints_in_zones(buildings, index_zones(zones, "zone_id"), "height", area_sqm=measures.AREA)
     figures = inside.groupBy("zone_id").agg(
         F.count("*").alias("building_count"),
         F.count_if("is_contained").alias("contained_count"),
@@ -91,7 +93,7 @@ def zone_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("area_sqm").alias("total_sqm"),
         F.avg(finite("height")).alias("avg_height"),
     )
-    report = zones.rows.select("zone_id", "zone_name").join(figures, "zone_id", "left")
+    report = zones.select("zone_id", "zone_name").join(figures, "zone_id", "left")
     return report.fillna(0, ["building_count", "contained_count", "tall_count", "total_sqm"])
 
 

@@ -33,7 +33,7 @@ CELL_PROFILE_STATEMENT = """
                ST_Contains({cbd}, geometry) AS in_cbd,
                ST_Area(ST_Transform(geometry, 'EPSG:4326', 'EPSG:32756')) AS area_sqm
         FROM {{buildings}}
-        WHERE ST_Intersects(geometry, {region})
+        WHERE ST_Intersects(geometry, {region}) AND ST_Area(geometry) > 0
     ), cells AS (
         SELECT cell, count(*) AS building_count, count_if(in_cbd) AS cbd_count, sum(area_sqm) AS total_sqm
         FROM footprints

@@ -15,18 +15,24 @@ from pyspark.sql.types import StructType
 
 from parapet.sources import folders
 
-RECOMMENDED_SETTINGS = {
+# The jobs apply these to any session that has not set them itself.
+JOB_DEFAULTS = {
+    # Split a hot tile even when that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Footprint rows are small but slow to test, so keep small shuffles spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+RECOMMENDED_SETTINGS = JOB_DEFAULTS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_supplied_contexts = weakref.WeakSet()
+_prepared = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -53,19 +59,26 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/parapet-{purpose}-{uuid.uuid4().hex}"
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
+def prepare(spark: SparkSession) -> None:
+    """Apply ``JOB_DEFAULTS`` once per session, and hand this package to the executors once per application."""
+    if spark not in _prepared:
+        for name, value in JOB_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+        if spark.sparkContext not in _prepared:
+            _supply_package(spark)
+        _prepared.update([spark, spark.sparkContext])
+
+
+def _supply_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
-    if package.is_dir():  # Otherwise it was imported from an archive that Spark hands out already.
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        context.addPyFile(folders.write_bytes(spark, f"{new_work_folder(spark, 'code')}.zip", content.getvalue()))
-    _supplied_contexts.add(context)
+    if not package.is_dir():  # It was imported from an archive, which Spark hands out already.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    uri = folders.write_bytes(spark, f"{new_work_folder(spark, 'code')}.zip", content.getvalue())
+    spark.sparkContext.addPyFile(uri)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

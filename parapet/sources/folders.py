@@ -8,7 +8,7 @@ FINISHED_MARKER = "_SUCCESS"
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(location)
 
@@ -52,6 +52,14 @@ def finished_children(spark: SparkSession, folder: str) -> set[str]:
     return {child.getName() for child in children if file_system.exists(child.suffix(f"/{FINISHED_MARKER}"))}
 
 
+def version(spark: SparkSession, path: str) -> object:
+    """A value that changes whenever the path is rewritten. It is always new for a pattern or a missing path."""
+    file_system, location = _open(spark, path)
+    status = file_system.getFileStatus(location) if file_system.exists(location) else None
+    modified = status and status.getModificationTime()
+    return (modified, status.getLen()) if modified else object()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     file_system, location = _open(spark, folder)
     return file_system.getContentSummary(location).getLength()

@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType
 from parapet.functions import measures
 from parapet.functions.arrow import arrow_function
 from parapet.sources import folders
-from parapet.sources.tables import require_columns
+from parapet.sources.tables import read_parquet, require_columns
 
 _COPY_BYTES = 8 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -28,7 +28,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder of footprints, with or without ``geo`` metadata; derive ``bbox`` if it has none."""
-    df = require_columns(spark.read.parquet(path), geometry=BinaryType)
+    df = require_columns(read_parquet(spark, path), geometry=BinaryType)
     return df if "bbox" in df.columns else measures.with_measures(df, bbox=measures.BOX)
 
 

@@ -51,44 +51,46 @@ class KeyedTable:
             return
         if self._kinds and batch < self.batches[-1]:
             raise ValueError(f"Batch {batch} comes before batch {self.batches[-1]}, which {self.root} already holds")
-        layers = self._layers()
+        rows, layers = rows.withColumn("_batch", F.lit(batch).cast("bigint")), self._layers()
         if len(layers) > self._max_deltas:
-            rows = self._overlay(self.read(), checkpoint(rows))
+            rows = self._overlay(self._current(), checkpoint(rows))
         kind = _DELTA if 0 < len(layers) <= self._max_deltas else _FULL
-        rows = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
         self._write(rows, self._folder(kind, batch))
         self._kinds[batch], self._schema = kind, rows.schema
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        full, *deltas = self._require_layers(before)
-        rows = self._scan([full]).drop("_batch")
-        return self._overlay(rows, self._latest(self._scan(deltas))) if deltas else rows
+    def read(self) -> DataFrame:
+        return self._current().drop("_batch")
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+    def lookup(self, keys: DataFrame) -> DataFrame:
         """Like ``read``, but resolves only the rows whose key occurs in ``keys``."""
-        return self._latest(self._match(self._scan(self._require_layers(before)), keys, "left_semi"))
+        return self._latest(self._match(self._scan(self._layers()), keys, "left_semi")).drop("_batch")
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that one batch inserted or replaced."""
+        return self._scan([batch]).where(F.col("_batch") == batch).drop("_batch")
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.root}/{kind}-{batch:010d}"
 
-    def _layers(self, before: int | None = None) -> list[int]:
-        batches = [batch for batch in self.batches if before is None or batch < before]
-        start = max((at for at, batch in enumerate(batches) if self._kinds[batch] == _FULL), default=0)
-        return batches[start:]
+    def _layers(self) -> list[int]:
+        """The last full batch and those after it."""
+        batches = self.batches
+        return batches[max((at for at, batch in enumerate(batches) if self._kinds[batch] == _FULL), default=0) :]
 
-    def _require_layers(self, before: int | None) -> list[int]:
-        if not (layers := self._layers(before)):
-            raise FileNotFoundError(f"{self.root} holds no finished batch")
-        return layers
+    def _current(self) -> DataFrame:
+        layers = self._layers()
+        full = self._scan(layers[:1])
+        return self._overlay(full, self._latest(self._scan(layers[1:]))) if layers[1:] else full
 
     def _scan(self, batches: list[int]) -> DataFrame:
+        if not batches:
+            raise FileNotFoundError(f"{self.root} holds no finished batch")
         paths = [self._folder(self._kinds[batch], batch) for batch in batches]
         self._schema = self._schema or self.spark.read.parquet(paths[-1]).schema
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, self.key, [F.desc("_batch")], 1).drop("_batch")
+        return top_per_group(rows, self.key, [F.desc("_batch")], 1)
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in self.key))

@@ -1,7 +1,11 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``, in one data folder."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
+
+from parapet.sources import folders
 
 _BUILDING_FIELDS = """
     geometry BINARY, bbox STRUCT<xmin: DOUBLE, xmax: DOUBLE, ymin: DOUBLE, ymax: DOUBLE>,
@@ -23,8 +27,18 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or folder with its own schema. Inferring that takes a job, so it is kept until the path changes."""
+    return spark.read.schema(_inferred_schema(spark, path, folders.version(spark, path))).parquet(path)
+
+
+@lru_cache(maxsize=256)
+def _inferred_schema(spark: SparkSession, path: str, version: object) -> StructType:
+    return spark.read.parquet(path).schema
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
+    return read_parquet(spark, table_path(data_dir, table))
 
 
 def require_columns(df: DataFrame, **expected: type[DataType] | tuple[type[DataType], ...]) -> DataFrame:
