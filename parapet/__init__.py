@@ -1,3 +1 @@
 """Building-footprint analytics on plain PySpark."""
-
-__version__ = "0.1.0"

@@ -5,7 +5,6 @@ security boundary: a query can still read whatever the session can.
 """
 
 import re
-from contextlib import suppress
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -58,7 +57,7 @@ def _code_only(text: str) -> str:
 class ReadOnlySql:
     """Runs users' SQL, with the spatial functions, and silently caps each result at ``max_rows``."""
 
-    def __init__(self, spark: SparkSession, max_rows: int | None = MAX_ROWS):
+    def __init__(self, spark: SparkSession, max_rows: int = MAX_ROWS):
         register_spatial_functions(spark)
         self.spark, self.max_rows = spark, max_rows
         self._parser = spark._jsparkSession.sessionState().sqlParser()
@@ -71,7 +70,7 @@ class ReadOnlySql:
         """Run the text to its end and say how that went, without raising."""
         try:
             statement, is_query = self._check(text)
-            row_count = sum(1 for _ in self._result(statement).toLocalIterator())
+            row_count = len(self._result(statement).collect())
         except RefusedStatement as refusal:
             return Answer("refused", reason=str(refusal))
         except (PySparkException, Py4JJavaError) as error:
@@ -79,8 +78,7 @@ class ReadOnlySql:
         return Answer("ok", row_count if is_query else None)
 
     def _result(self, statement: str) -> DataFrame:
-        result = self.spark.sql(statement)
-        return result if self.max_rows is None else result.limit(self.max_rows)
+        return self.spark.sql(statement).limit(self.max_rows)
 
     def _check(self, text: str | None) -> tuple[str, bool]:
         """The one statement in the text, and whether it is a query."""
@@ -101,7 +99,7 @@ class ReadOnlySql:
         plan = self._parser.parsePlan(statement)
         if _OUTSIDE_CODE.search(plan.toJSON()):
             raise RefusedStatement("A query may not run scripts or call Java methods")
-        with suppress(ParseException):
+        try:
             self._parser.parseQuery(statement)
-            return
-        raise RefusedStatement("The statement would change data")
+        except ParseException:
+            raise RefusedStatement("The statement would change data") from None

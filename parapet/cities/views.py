@@ -128,14 +128,22 @@ class CityViews:
 
     def status(self, requests: DataFrame | None = None) -> DataFrame:
         """How far each city has got, and which names in ``requests.city`` are unsupported. Loads nothing."""
-        views, enriched, raw = self.published(), self.store.finished(Layer.ENRICHED), self.store.finished(Layer.RAW)
+        stages = {
+            "loaded": (views := self.published()),
+            "enriched": self.store.finished(Layer.ENRICHED),
+            "raw_only": self.store.finished(Layer.RAW),
+        }
         location, rows = folders.storage_kind(self.spark, self.store.root), []
         for city in self.store.cities:
-            view, on_disk = views.get(city), city in enriched
-            state = "loaded" if view else "enriched" if on_disk else "raw_only" if city in raw else "needs_download"
-            size = folders.size_in_bytes(self.spark, self.store.folder(Layer.ENRICHED, city)) / 1e6 if on_disk else None
-            stored = on_disk, location if on_disk else None, state == "needs_download"
-            rows.append((city.name, state, True, bool(view), *stored, view and view.name, view and view.row_count, size))
+            state = next((stage for stage, cities in stages.items() if city in cities), "needs_download")
+            row = {"city": city.name, "state": state, "supported": True, "needs_download": state == "needs_download"}
+            row |= {"in_spark": city in views, "on_disk": city in stages["enriched"]}
+            if row["in_spark"]:
+                row |= {"view_name": views[city].name, "building_count": views[city].row_count}
+            if row["on_disk"]:
+                size = folders.size_in_bytes(self.spark, self.store.folder(Layer.ENRICHED, city))
+                row |= {"enriched_location": location, "size_mb": size / 1_000_000}
+            rows.append(row)
         report = small_table(self.spark, rows, _STATUS_SCHEMA)
         if requests is None:
             return report

@@ -10,6 +10,8 @@ from parapet.kernels.shapes import Shapes, cross
 
 # Projecting a face onto the sphere shrinks no length to less than this share.
 _LEAST_SCALE = 0.6
+# Boxes grow by this much, so that rounding cannot rule out a hexagon that just touches.
+_PADDING = 1e-12 + 1e-12j
 
 
 def shortest_edge(resolution: int) -> float:
@@ -43,26 +45,27 @@ class Cover:
 
     def __init__(self, shapes: Shapes, resolution: int, across: np.ndarray, block: np.ndarray):
         xmin, ymin, xmax, ymax = shapes.bounds
+        middle, half = (xmin + xmax + 1j * (ymin + ymax)) / 2, (xmax - xmin + 1j * (ymax - ymin)) / 2 + _PADDING
         width, height = (xmax - xmin) / across, (ymax - ymin) / across
         low = xmin + block % across * width + 1j * (ymin + block // across * height)
         row, cell = _cells_around(low, low + width + 1j * height, resolution)
-        cells, which = np.unique(cell, return_inverse=True)
-        centres = hexgrid.centres(cells)
-        centre = hexgrid.unwrapped(centres[which], (low.real + width / 2)[row])
-        column = np.clip((centre.real - xmin[row]) // width[row], 0, across[row] - 1)
-        line = np.clip((centre.imag - ymin[row]) // height[row], 0, across[row] - 1)
 
-        corners = hexgrid.corners(cells)
+        # Keep the cells that belong to this block and whose circle reaches the circle around the box.
+        cells, which = np.unique(cell, return_inverse=True)
+        centres, corners = hexgrid.centres(cells), hexgrid.corners(cells)
         radius = np.abs(hexgrid.unwrapped(corners, centres.real[:, None]) - centres[:, None]).max(axis=1)
-        middle, half = (xmin + xmax + 1j * (ymin + ymax)) / 2, (xmax - xmin + 1j * (ymax - ymin)) / 2
-        in_range = np.abs(centre - middle[row]) <= radius[which] + np.abs(half)[row] + 1e-12
+        centre = hexgrid.unwrapped(centres[which], (low.real + width / 2)[row])
+        column = np.clip(np.floor((centre.real - xmin[row]) / width[row]), 0, across[row] - 1)
+        line = np.clip(np.floor((centre.imag - ymin[row]) / height[row]), 0, across[row] - 1)
+        in_range = np.abs(centre - middle[row]) <= radius[which] + np.abs(half)[row]
         keep = in_range & (line * across[row] + column == block[row])
         row, cell, centre, which = row[keep], cell[keep], centre[keep], which[keep]
 
+        # A box wholly beyond one side of a hexagon misses it, and one within all six lies inside it.
         corners = hexgrid.unwrapped(corners[which], centre.real[:, None])
         sides = np.roll(corners, -1, axis=1) - corners
         depth = cross(sides, middle[row, None] - corners)
-        spread = np.abs(sides.real) * (half.imag[row, None] + 1e-12) + np.abs(sides.imag) * (half.real[row, None] + 1e-12)
+        spread = np.abs(sides.real) * half.imag[row, None] + np.abs(sides.imag) * half.real[row, None]
         keep = (depth >= -spread).all(axis=1)
         self.shapes, self.row, self.cell = shapes, row[keep], cell[keep]
         self._centre, self._corners, self._holds_box = centre[keep], corners[keep], (depth > spread).all(axis=1)[keep]

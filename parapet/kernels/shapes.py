@@ -60,7 +60,8 @@ class Shapes:
 
     @classmethod
     def from_bounds(cls, xmin, ymin, xmax, ymax) -> "Shapes":
-        return cls.from_corners(np.column_stack([xmin, xmin, xmax, xmax]) + 1j * np.column_stack([ymin, ymax, ymax, ymin]))
+        x, y = np.column_stack([xmin, xmin, xmax, xmax]), np.column_stack([ymin, ymax, ymax, ymin])
+        return cls.from_corners(x + 1j * y)
 
     @property
     def size(self) -> int:

@@ -53,6 +53,8 @@ def with_features(described: DataFrame, numbers: Sequence[str], texts: Sequence[
     """Add the vector ``features``. Missing numbers get a value of their own, which trees can split off."""
     nominal = {"ml_attr": {"type": "nominal", "num_vals": CATEGORY_COUNT}}
     inputs = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)).alias(f"_{name}") for name in numbers]
-    inputs += [F.pmod(F.xxhash64(name), F.lit(CATEGORY_COUNT)).cast("double").alias(f"_{name}", metadata=nominal) for name in texts]
+    for name in texts:
+        category = F.pmod(F.xxhash64(name), F.lit(CATEGORY_COUNT))
+        inputs.append(category.cast("double").alias(f"_{name}", metadata=nominal))
     names = [f"_{name}" for name in (*numbers, *texts)]
     return VectorAssembler(inputCols=names, outputCol="features").transform(described.select("*", *inputs)).drop(*names)

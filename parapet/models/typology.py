@@ -17,34 +17,34 @@ FEATURES = {
 CELLS_PER_TASK = 500_000
 
 
-def with_cell_type(cells: DataFrame, folder: str, types: int = 5, starts: int = 3) -> DataFrame:
-    """Add ``cell_type``, from 1 for the sparsest type, and store each type's mean features and the scaling.
-
-    K-means can settle in a poor optimum, so the best of several seeded ``starts`` is kept.
-    """
+def with_cell_type(cells: DataFrame, folder: str, types: int = 5) -> DataFrame:
+    """Add ``cell_type``, from 1 for the sparsest type, and store each type's mean features and the scaling."""
     # Rounding hides the order in which areas were summed, which differs from run to run.
     features = {name: F.expr(f"round({formula}, 9)") for name, formula in FEATURES.items()}
-    cells, figures = checkpoint_observing(
-        cells,
-        count=F.count("*"),
-        **{name: F.array(F.avg(feature), F.stddev_pop(feature)) for name, feature in features.items()},
-    )
+    moments = {name: F.array(F.avg(feature), F.stddev_pop(feature)) for name, feature in features.items()}
+    cells, figures = checkpoint_observing(cells, count=F.count("*"), **moments)
     if not figures["count"]:
         return cells.withColumn("cell_type", F.lit(1))
 
-    scaling = {name: (round(figures[name][0], 9), round(figures[name][1], 9)) for name in features}
+    scaling = {name: [round(moment, 9) for moment in figures[name]] for name in features}
     scaled = ((features[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items())
     # The seeded start depends on how rows are laid out, so that is fixed by the cells alone.
-    laid_out = cells.repartition(math.ceil(figures["count"] / CELLS_PER_TASK), "h3_cell").sortWithinPartitions("h3_cell")
+    tasks = math.ceil(figures["count"] / CELLS_PER_TASK)
+    laid_out = cells.repartition(tasks, "h3_cell").sortWithinPartitions("h3_cell")
     points = checkpoint(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
-    models = [KMeans(k=types, seed=seed, tol=0.01).fit(points) for seed in range(starts)]
-    model = min(models, key=lambda candidate: round(candidate.summary.trainingCost, 6))
+    model = KMeans(k=types, seed=0, tol=0.02).fit(points)
 
     centres = [centre.tolist() for centre in model.clusterCenters()]
-    numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-    typed = model.transform(points).select(*cells.columns, F.lit(numbers)[F.col("prediction")].alias("cell_type"))
-    means = typed.groupBy("cell_type").agg(*(F.avg(feature).alias(name) for name, feature in features.items()))
-    summary = means.unpivot("cell_type", list(features), "feature", "mean")
-    overall = F.create_map(*(F.lit(item) for name, pair in scaling.items() for item in (name, list(pair))))[F.col("feature")]
-    summary.withColumns({"overall_mean": overall[0], "overall_std": overall[1]}).write.mode("overwrite").parquet(folder)
+    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
+    typed = model.transform(points).select(*cells.columns, numbers[F.col("prediction")].alias("cell_type"))
+    _describe_types(typed, scaling).write.mode("overwrite").parquet(folder)
     return typed
+
+
+def _describe_types(typed: DataFrame, scaling: dict[str, list[float]]) -> DataFrame:
+    """One row per type and feature, with the type's mean and the overall mean and deviation used for scaling."""
+    rows = ", ".join(
+        f"struct('{name}' AS feature, avg({FEATURES[name]}) AS mean, {mean}D AS overall_mean, {spread}D AS overall_std)"
+        for name, (mean, spread) in scaling.items()
+    )
+    return typed.groupBy("cell_type").agg(F.expr(f"array({rows}) AS rows")).select("cell_type", F.inline("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parapet.operators.footprints import drop_repeats
 from parapet.operators.ranking import scan_in_order, top_per_group
+from parapet.session import checkpoint
 from parapet.sources.keyed_table import KeyedTable
 
 VERSION_COLUMNS = ("change_id", "changed_at", "is_deleted")
@@ -50,10 +51,14 @@ def version_history(published: DataFrame, versions: DataFrame) -> DataFrame:
 
     ``published`` holds each id once, with the same content columns as ``versions``.
     """
-    events = as_first_versions(published).unionByName(drop_repeats(versions, "change_id"))
+    edited = versions.select("id", F.lit(True).alias("_edited")).distinct()
+    firsts = checkpoint(as_first_versions(published).join(edited, "id", "left"))
+    # Most buildings are never edited, and their one version needs no ordering.
+    untouched = firsts.where("_edited IS NULL").withColumn("running", F.lit(1))
+    events = firsts.where("_edited").drop("_edited").unionByName(drop_repeats(versions, "change_id"))
     is_state = ~F.col("is_deleted")
     scanned = scan_in_order(events, ["id"], ["changed_at", "change_id"], is_state.cast("int"), following="changed_at")
-    return scanned.where(is_state).select(
+    return scanned.where(is_state).unionByName(untouched, allowMissingColumns=True).select(
         "id",
         F.col("running").cast("int").alias("version_no"),
         "change_id",

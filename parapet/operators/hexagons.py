@@ -57,7 +57,9 @@ def hottest_first() -> list[Column]:
     return [F.desc_nulls_last("heat_proxy_score"), F.asc_nulls_last("h3_cell")]
 
 
-def hottest_cells(buildings: DataFrame, resolution: int = 7, crs: str | None = "EPSG:32756", top: int = 15) -> DataFrame:
+def hottest_cells(
+    buildings: DataFrame, resolution: int = 7, crs: str | None = "EPSG:32756", top: int = 15
+) -> DataFrame:
     """The ``heat_report`` of the highest-scoring cells, measured in ``crs`` or else in each footprint's own zone.
 
     Rows with unusable geometry form a null cell. A stored cell column of that resolution is reused.
@@ -88,15 +90,18 @@ def neighbourhood_sums(cells: DataFrame, radius: int, **sums: str) -> DataFrame:
     return totals.where(F.col("h3_cell").isNotNull()).drop("neighbour_cell")
 
 
-def cover_with_cells(shapes: DataFrame, resolution: int, cells_of_block: Callable[..., Column]) -> DataFrame:
-    """Expand shapes (``geometry``, ``box``) into one row per cell, as ``cells_of_block`` finds them.
+def cover_with_cells(
+    table: DataFrame, key: str, resolution: int, cells_of_block: Callable[..., Column], **wanted: measures.Measure
+) -> DataFrame:
+    """Expand each ``key`` with usable geometry into one row per cell, as ``cells_of_block`` finds them.
 
-    Large shapes are first cut into blocks that are spread over the cluster.
+    Large shapes are first cut into blocks. One shuffle drops repeated rows and spreads the blocks.
     """
-    across = F.ceil(boxes.longest_side("box") / (BLOCK_EDGES * shortest_edge(measures.check_resolution(resolution))))
-    blocks = shapes.withColumn("_across", across).drop("box")
+    block_size = BLOCK_EDGES * shortest_edge(measures.check_resolution(resolution))
+    shapes = footprints(table, key, "geometry", box=measures.BOX, **wanted)
+    blocks = shapes.withColumn("_across", F.ceil(boxes.longest_side("box") / block_size)).drop("box")
     for axis in "_line", "_column":
         blocks = blocks.withColumn(axis, F.expr("explode(sequence(0, _across - 1))"))
-    blocks = blocks.repartition(int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = blocks.dropDuplicates([key, "geometry", "_line", "_column"])
     cells = cells_of_block("geometry", "_across", F.expr("_line * _across + _column"), resolution=resolution)
-    return blocks.select(*shapes.drop("geometry", "box").columns, F.inline(cells))
+    return blocks.select(key, *wanted, F.inline(cells))

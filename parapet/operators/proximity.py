@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from parapet.functions import boxes
 from parapet.functions.arrow import with_fields
-from parapet.functions.cells import point_cell
 from parapet.functions.geometry import distance_in_metres
 from parapet.operators.box_join import FOOTPRINT_GRIDS, BoxIndex
 from parapet.operators.ranking import top_per_group
@@ -31,7 +30,7 @@ TIE_SLACK_M = 0.002
 
 _CUBE_SIDES = [4.0**power for power in range(-3, 14)]
 _SEEKER_BYTES = 4 * 80
-_CURVE_RESOLUTION, _CURVE_LOOKS = 14, 8
+_CURVE_BITS, _CURVE_LOOKS = 24, 8
 _SHORTEST_DEGREE_M = 110_574.0
 # Sphere, ellipsoid and UTM plane agree on any short distance to within this factor.
 _MODEL_SLACK = 1.02
@@ -113,6 +112,16 @@ def within_radius(
     return reduce(DataFrame.unionByName, (pairs.select(*spots.columns, *merge) for pairs in found))
 
 
+def _z_order() -> list[Column]:
+    """A point's place on the Z-order curve, to a fraction of a millimetre, as two sort keys."""
+
+    def spread(axis: str, word: int) -> str:
+        digits = f"floor(({axis} + 180) / 512 * {2.0 ** (word * _CURVE_BITS)}D) % {2**_CURVE_BITS}"
+        return f"bigint(conv(bin({digits}), 4, 10))"  # Binary digits read in base 4 leave every other bit free.
+
+    return [F.expr(f"2 * {spread('lat', word)} + {spread('lon', word)} AS _z{word}") for word in (1, 2)]
+
+
 def _with_upper_bound(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Add ``_reach``, a distance within which ``k`` of the rows next in order lie."""
     looks = max(k, _CURVE_LOOKS)
@@ -133,9 +142,10 @@ def k_nearest(points: DataFrame, k: int) -> DataFrame:
     distance to search. One join with that radius per point then finds the true neighbours. Of the points
     on one spot only the first ``k + 1`` ids can be chosen, and only the first has to search.
     """
-    points = checkpoint(points.withColumn("_curve", point_cell("lon", "lat", resolution=_CURVE_RESOLUTION)))
-    eligible = _placed(top_per_group(points, ["lon", "lat"], ["id"], k + 1, "_seat"), "_r")
-    in_line = eligible.repartitionByRange("_curve", "lon", "lat").sortWithinPartitions("_curve", "lon", "lat")
+    points = checkpoint(points.select("id", "lon", "lat", *_z_order()))
+    eligible = top_per_group(points, ["lon", "lat"], ["id"], k + 1, "_seat")
+    in_line = eligible.repartitionByRange("_z1", "_z2").sortWithinPartitions("_z1", "_z2")
+    in_line = _placed(in_line.drop("_z1", "_z2"), "_r")
     bounded = in_line.mapInArrow(partial(_with_upper_bound, k=k), in_line.withColumn("_reach", F.col("_rx")).schema)
     side = F.coalesce(*(F.when(2 * F.col("_reach") <= size, size) for size in _CUBE_SIDES))
     bounded, seeker_counts = checkpoint_observing(

@@ -41,14 +41,15 @@ class Rectangles:
         """Each row with the columns of every rectangle that its box overlaps or touches."""
         if self._index:
             return self._index.join(df, box)
-        rectangles, own = F.from_json(F.lit(self._literal), ArrayType(self.table.schema)), F.col(box)
-
-        def meets(row: Column) -> Column:
-            other = row[self.box]
-            across = (own.xmin <= other.xmax) & (other.xmin <= own.xmax)
-            return across & (own.ymin <= other.ymax) & (other.ymin <= own.ymax)
-
-        return df.select("*", F.inline(F.filter(rectangles, meets)))
+        tests = [
+            f"if(_xmin <= {east}D AND _xmax >= {west}D AND _ymin <= {north}D AND _ymax >= {south}D, {number}, -1)"
+            for number, (west, south, east, north) in enumerate(self.extents)
+        ]
+        flat = df.selectExpr("*", *(f"{box}.{side} AS _{side}" for side in boxes.SIDES))
+        matches = flat.selectExpr("*", f"explode(array({', '.join(tests) or -1})) AS _match").where("_match >= 0")
+        rectangle = F.get(F.from_json(F.lit(self._literal), ArrayType(self.table.schema)), "_match")
+        labelled = matches.withColumn("_match", rectangle).select("*", "_match.*")
+        return labelled.drop("_match", *(f"_{side}" for side in boxes.SIDES))
 
 
 def index_zones(zones: DataFrame, *columns: str) -> Rectangles:

@@ -129,7 +129,8 @@ def height_outliers(spark: SparkSession, data_dir: str, factor: float = 4.0, min
     """Flag heights far from the median of the same class in the same hexagon."""
     buildings = read_table(spark, data_dir, "buildings").withColumn("class", normalised("class"))
     known = buildings.where(above("height", 0) & F.col("class").isNotNull())
-    peers, group = checkpoint(distinct_footprints(known, "class", "height", h3_cell=measures.cell(7))), ["h3_cell", "class"]
+    peers = checkpoint(distinct_footprints(known, "class", "height", h3_cell=measures.cell(7)))
+    group = ["h3_cell", "class"]
     medians = exact_percentiles(peers, group, "height", {"median_height": 0.5}, interpolate=False)
     compared = peers.join(medians.where(F.col("value_count") >= min_peers), group)
     median = F.col("median_height")

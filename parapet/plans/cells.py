@@ -17,13 +17,7 @@ from parapet.functions.cells import (
 from parapet.functions.measures import with_measures
 from parapet.functions.values import finite, normalised
 from parapet.operators.depth import with_depth
-from parapet.operators.footprints import (
-    CELL_MEASURES,
-    CELL_RESOLUTIONS,
-    distinct_footprints,
-    distinct_shapes,
-    footprints,
-)
+from parapet.operators.footprints import CELL_MEASURES, CELL_RESOLUTIONS, distinct_footprints, footprints
 from parapet.operators.hexagons import cell_counts, cell_totals, cover_with_cells, neighbourhood_sums, with_neighbours
 from parapet.operators.ranking import most_frequent
 from parapet.operators.zones import zone_rectangle
@@ -99,13 +93,13 @@ def builtup_depth(spark: SparkSession, data_dir: str, resolution: int = 9) -> Da
 
 def footprint_cell_cover(spark: SparkSession, data_dir: str, resolution: int = 9) -> DataFrame:
     """List all the hexagons that each footprint reaches into."""
-    return cover_with_cells(distinct_shapes(read_table(spark, data_dir, "buildings")), resolution, cells_touching)
+    return cover_with_cells(read_table(spark, data_dir, "buildings"), "id", resolution, cells_touching)
 
 
 def cell_built_cover(spark: SparkSession, data_dir: str, resolution: int = 9) -> DataFrame:
     """Measure how much of each hexagon is built on, splitting footprints across the hexagons they cross."""
-    shapes = distinct_shapes(read_table(spark, data_dir, "buildings"), area_sqm=measures.AREA)
-    pieces = cover_with_cells(shapes, resolution, cell_fractions)
+    buildings = read_table(spark, data_dir, "buildings")
+    pieces = cover_with_cells(buildings, "id", resolution, cell_fractions, area_sqm=measures.AREA)
     cells = pieces.groupBy("h3_cell").agg(F.sum(F.col("area_sqm") * F.col("fraction")).alias("built_sqm"))
     return cells.where("built_sqm >= 1").withColumn("cover_ratio", F.try_divide("built_sqm", cell_area("h3_cell")))
 
@@ -118,7 +112,8 @@ def _cbd_origins(spark: SparkSession, data_dir: str, resolution: int) -> DataFra
 
 def cbd_cell_distance(spark: SparkSession, data_dir: str, resolution: int = 8) -> DataFrame:
     """Give each building its distance in hexagon steps from its city's central business district."""
-    origins = _cbd_origins(spark, data_dir, resolution).join(city_extents(read_table(spark, data_dir, "cities")), "city")
+    extents = city_extents(read_table(spark, data_dir, "cities"))
+    origins = _cbd_origins(spark, data_dir, resolution).join(extents, "city")
     members = city_footprints(read_table(spark, data_dir, "buildings"), origins, h3_cell=measures.cell(resolution))
     once = members.select("zone_id", "id", "h3_cell", "origin").dropDuplicates(["zone_id", "id"])
     return once.withColumn("grid_steps", grid_steps("origin", "h3_cell").cast("int")).drop("origin")

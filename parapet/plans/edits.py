@@ -47,7 +47,8 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("existed").isNull() & ~F.col("is_deleted"), "added")
         .when(F.greatest(*unchanged), "modified")
     )
-    return flagged.select("id", difference.alias("difference"), *unchanged, "old_cell", "new_cell").dropna(subset="difference")
+    differing = flagged.withColumn("difference", difference).dropna(subset="difference")
+    return differing.select("id", "difference", *unchanged, "old_cell", "new_cell")
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

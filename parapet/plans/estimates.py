@@ -25,7 +25,8 @@ def approx_occupied_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     located = footprints(read_table(spark, data_dir, "buildings"), "source_id", "id", h3_cell=measures.cell(9))
     counted = {"approx_buildings": "id", "approx_cells": "h3_cell"}
     sketches = (F.hll_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in counted.items())
-    sources = located.groupBy("source_id").agg(F.lit(False).alias("is_total"), F.count("*").alias("row_count"), *sketches)
+    sources = located.groupBy("source_id").agg(F.count("*").alias("row_count"), *sketches)
+    sources = sources.withColumn("is_total", F.lit(False))
     merged = (F.hll_union_agg(name).alias(name) for name in counted)
     total = sources.agg(F.lit(True).alias("is_total"), F.zeroifnull(F.sum("row_count")).alias("row_count"), *merged)
     estimates = (F.hll_sketch_estimate(name).alias(name) for name in counted)

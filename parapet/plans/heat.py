@@ -68,7 +68,8 @@ def hot_cell_roof_mix(spark: SparkSession, data_dir: str, top: int = 15) -> Data
 def heat_map_export(spark: SparkSession, data_dir: str, out: str | None = None, resolution: int = 7) -> DataFrame:
     """Export every hexagon's outline, score and class as GeoJSON, and read the export back."""
     out = out or new_work_folder(spark, "heat-map")
-    ranked = scan_in_order(cell_totals(read_table(spark, data_dir, "buildings"), resolution), [], ["heat_proxy_score", "h3_cell"])
+    cells = cell_totals(read_table(spark, data_dir, "buildings"), resolution)
+    ranked = scan_in_order(cells, [], ["heat_proxy_score", "h3_cell"])
     features = ranked.withColumns({
         "h3_text": cell_text("h3_cell"),
         "heat_class": F.ceil(HEAT_CLASSES * F.col("running") / F.col("total")),
@@ -108,7 +109,8 @@ def heat_islands(spark: SparkSession, data_dir: str, resolution: int = 9) -> Dat
     hot = cells.where(score > F.lit(overall["mean"]))
     across = hot.selectExpr("h3_cell AS neighbour_cell", "true AS is_inner")
     edges = checkpoint(with_neighbours(hot, 1).where("grid_steps = 1").join(across, "neighbour_cell", "left"))
-    islands = connected_components(edges.where("is_inner AND h3_cell < neighbour_cell").select("h3_cell", "neighbour_cell"))
+    links = edges.where("is_inner AND h3_cell < neighbour_cell").select("h3_cell", "neighbour_cell")
+    islands = connected_components(links)
     rimmed = edges.groupBy(*hot.columns).agg(F.count_if(F.col("is_inner").isNull()).alias("border_edges"))
     return with_component(rimmed, "h3_cell", islands, "island_id").groupBy("island_id").agg(
         F.count("*").alias("cell_count"),

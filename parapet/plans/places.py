@@ -36,7 +36,8 @@ def place_footprint_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footprints_with_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the buildings that house a point of interest, with the number of them and their main category."""
-    spots = _located_places(spark, data_dir, normalised("category").alias("category")).groupBy(*SPOT, "category").count()
+    places = _located_places(spark, data_dir, normalised("category").alias("category"))
+    spots = places.groupBy(*SPOT, "category").count()
     housed = points_on_shapes(spots, distinct_shapes(read_table(spark, data_dir, "buildings")))
     return housed.groupBy("id", "category").agg(F.sum("count").alias("count")).groupBy("id").agg(
         F.sum("count").alias("place_count"),

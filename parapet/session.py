@@ -28,7 +28,6 @@ RECOMMENDED_SETTINGS = JOB_DEFAULTS | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -94,10 +93,10 @@ def checkpoint_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return checkpoint(observed), observation.get
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
     """A DataFrame of a few configuration or report rows, which Spark plans with its size known."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     if not records:
         return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in struct))
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

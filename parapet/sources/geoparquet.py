@@ -107,7 +107,8 @@ def _copy_with_entry(source: pa.NativeFile, target: pa.NativeFile, key: bytes, v
     first = min(footer.rindex(_entry(*entry)) for entry in metadata.metadata.items())
     if not footer.endswith(_list_head(count), 0, first):
         raise ValueError("The Parquet footer does not list its metadata in the standard encoding")
-    footer = footer[:first].removesuffix(_list_head(count)) + _list_head(count + 1) + _entry(key, value) + footer[first:]
+    before = footer[:first].removesuffix(_list_head(count))
+    footer = before + _list_head(count + 1) + _entry(key, value) + footer[first:]
     for start in range(0, body_size, _COPY_BYTES):
         target.write(source.read_at(min(_COPY_BYTES, body_size - start), start))
     target.write(footer + len(footer).to_bytes(4, "little") + b"PAR1")

@@ -39,6 +39,7 @@ SCHEMAS = {
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 PENTAGON = (122.3004, 39.1)
+ODD_HEIGHTS = [None, math.nan, math.inf, 0.0, -1.0, 20.0, 400.0]
 UNIT_SHAPES = [
     [[g.rectangle(0, 0, 4, 4)]],
     [[g.ring((0, 0), (0, 4), (4, 0))]],
@@ -99,7 +100,8 @@ def _shapes(rng):
     # A pile of near copies with exact copies on top, and a ring of houses about 100 m around it.
     yield from (placed(UNIT_SHAPES[0], 144.96 + rng.random() * 2e-5, -37.81 + rng.random() * 2e-5) for _ in range(90))
     yield from [placed(UNIT_SHAPES[1], 144.96, -37.81)] * 15
-    yield from (placed(UNIT_SHAPES[0], 144.96 + math.cos(at) * 0.00114, -37.81 + math.sin(at) * 0.0009) for at in range(9))
+    for angle in range(9):
+        yield placed(UNIT_SHAPES[0], 144.96 + math.cos(angle) * 0.00114, -37.81 + math.sin(angle) * 0.0009)
     yield from (placed(UNIT_SHAPES[0], x, -16.8) for x in (179.9993, 179.9998, -179.99995, -179.9993))
     yield [[g.rectangle(151.22, -33.86, 151.2203, -33.8597)]]
     yield [[g.ring((151.2199, -33.8597), (151.2203, -33.8597), (151.2203, -33.8601))]]
@@ -109,7 +111,8 @@ def _shapes(rng):
 def _content(rng, shape):
     geometry, bbox = shape, None
     if isinstance(shape, list):
-        geometry, bbox = g.to_wkb(shape, rng.choice("<<>")), dict(zip(("xmin", "ymin", "xmax", "ymax"), g.bounds(shape)))
+        geometry = g.to_wkb(shape, rng.choice("<<>"))
+        bbox = dict(zip(("xmin", "ymin", "xmax", "ymax"), g.bounds(shape)))
         bbox = rng.choice([bbox] * 7 + [None, bbox | {"ymax": None}, bbox | {"xmin": math.nan}])
     elif rng.random() < 0.7:
         bbox = {"xmin": 151.2, "xmax": 151.2001, "ymin": -33.87, "ymax": -33.8699}
@@ -118,7 +121,7 @@ def _content(rng, shape):
     return {
         "geometry": geometry,
         "bbox": bbox,
-        "height": rng.choice([None, math.nan, math.inf, 0.0, -1.0, 20.0, 400.0, *(rng.randint(6, 60) / 2 for _ in range(14))]),
+        "height": rng.choice([*ODD_HEIGHTS, *(rng.randint(6, 60) / 2 for _ in range(14))]),
         "num_floors": rng.choice([None, None, -1, 0, 2, 9]),
         "class": rng.choice([None, "", "house", " House\t", "house", "residential", "commercial", "Commercial"]),
         "subtype": rng.choice([None, "residential", "RESIDENTIAL ", "civic", "unknown"]),
@@ -133,10 +136,10 @@ def _changes(rng, buildings, shapes):
     for number in range(240):
         kind = rng.choice(["insert", "update", "update", "delete", "DELETE"])
         made = NEW_YEAR + timedelta(days=rng.randrange(60, 105), hours=rng.choice([0, 23]))
-        arrived = made + timedelta(hours=rng.choice([0, 1, 24, 25, 700]))
+        seen = made + timedelta(hours=rng.choice([0, 1, 24, 25, 700]))
         content = {} if kind == "delete" and number % 3 else _content(rng, rng.choice(shapes[:200] + BROKEN))
         key = ids[0] if number % 3 == 0 else rng.choice(ids)
-        yield {"change_id": number, "id": key, "change_kind": kind, "changed_at": made, "received_at": arrived} | content
+        yield content | {"change_id": number, "id": key, "change_kind": kind, "changed_at": made, "received_at": seen}
     for number, row in enumerate(buildings[:12], 1000):
         shape, _ = g.from_wkb(row["geometry"])
         moments = dict.fromkeys(("changed_at", "received_at"), NEW_YEAR + timedelta(days=110))
@@ -196,15 +199,20 @@ def awkward_tables():
     shapes = list(_shapes(rng))
     moments = [None, *(NEW_YEAR - timedelta(days=days) for days in (3, 3, 400))]
     ids = rng.sample(range(-50, 4000), len(shapes) + len(BROKEN))
-    buildings = [{"id": key, "update_time": rng.choice(moments)} | _content(rng, s) for key, s in zip(ids, shapes + BROKEN)]
+    buildings = [
+        {"id": key, "update_time": rng.choice(moments)} | _content(rng, shape)
+        for key, shape in zip(ids, shapes + BROKEN)
+    ]
     changes = list(_changes(rng, buildings, shapes))
     categories = [None, "", "school", " School", "hospital", "shop"]
     places = [(number, *point, rng.choice(categories)) for number, point in enumerate(_points(rng, shapes))]
-    names = ["Harbour Town", " harbour town\t", None, "harbour_town", "", "st. bride's", "nowhere", "st. bride's", "upside"]
+    outlines = [(number, *row, rng.choice([None, 0.5])) for number, row in enumerate(_outlines(rng, shapes))]
+    names = ["Harbour Town", " harbour town\t", None, "harbour_town", "", "st. bride's", "nowhere"]
+    names += ["st. bride's", "upside"]
     return {
         "buildings": buildings + rng.sample(buildings, 20) + [buildings[5]] * 30,
         "building_changes": changes + rng.sample(changes, 25),
-        "traced_outlines": [(number, *row, rng.choice([None, 0.5])) for number, row in enumerate(_outlines(rng, shapes))],
+        "traced_outlines": outlines,
         "places": places + rng.sample(places, 10),
         "cities": [
             ("harbour town", "150.9,-34.1,151.22,-33.5"),

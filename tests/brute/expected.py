@@ -4,7 +4,7 @@ import math
 import statistics
 import unicodedata
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,7 @@ from tests.brute import geometry as g
 from tests.brute.world import (
     SIDES,
     adjacent,
+    boxes_meet,
     cell_at,
     cells_over,
     centre,
@@ -193,14 +194,17 @@ def shape_intersects_filter(w):
 
 @expected
 def shape_contains_filter(w):
-    rows = ((r.id, g.relate(r.shape, STUDY_AREA)[3], g.position(r.centroid, STUDY_AREA) == "inside") for r in w.footprints)
+    rows = (
+        (row.id, g.relate(row.shape, STUDY_AREA)[3], g.position(row.centroid, STUDY_AREA) == "inside")
+        for row in w.footprints
+    )
     return [row for row in rows if any(row[1:])]
 
 
 @expected
 def cbd_building_count(w):
     xmin, ymin, xmax, ymax = SYDNEY
-    rows = [r for r in w.buildings if r.box and r.box[0] <= xmax and r.box[2] >= xmin and r.box[1] <= ymax and r.box[3] >= ymin]
+    rows = [row for row in w.buildings if row.box and boxes_meet(row.box, SYDNEY)]
     return [(len(rows), len(in_rectangle(rows, CBDS["sydney"])))]
 
 
@@ -212,7 +216,8 @@ def cbd_comparison(w):
 
 @expected
 def cbd_tall_buildings(w):
-    return [(r.id, r.name, r.use, r.height, r.num_floors) for r in in_rectangle(w.footprints, CBDS["perth"]) if r.above(20)]
+    tall = (row for row in in_rectangle(w.footprints, CBDS["perth"]) if row.above(20))
+    return [(row.id, row.name, row.use, row.height, row.num_floors) for row in tall]
 
 
 @expected
@@ -343,7 +348,8 @@ def builtup_depth(w):
 @expected
 def footprint_cell_cover(w):
     for row in w.distinct:
-        touched = (cell for cell in cells_over(row.bounds, 9) if g.relate(row.shape, hexagon_near(cell, row.bounds[0]))[0])
+        near = cells_over(row.bounds, 9)
+        touched = (cell for cell in near if g.relate(row.shape, hexagon_near(cell, row.bounds[0]))[0])
         yield from ((row.id, cell, g.position(centre(cell), row.shape) == "inside") for cell in touched)
 
 
@@ -363,7 +369,8 @@ def cell_built_cover(w):
 def cbd_cell_distance(w):
     for zone, origin in cbd_origins(w):
         cells = {row.id: row.cell(8) for row in w.city_footprints.get(zone.city, [])}
-        yield from ((zone.zone_id, *row) for row in zip(cells, cells.values(), grid_steps(origin, list(cells.values()))))
+        steps = grid_steps(origin, list(cells.values()))
+        yield from ((zone.zone_id, *row) for row in zip(cells, cells.values(), steps))
 
 
 @expected
@@ -411,7 +418,8 @@ def heat_hotspots(w):
         for cell, score in scores.items():
             nearby = [scores[other] for other in steps_from(cell, 1) if other in scores]
             k = len(nearby)
-            z = (sum(nearby) - average * k) / (spread * math.sqrt((n * k - k * k) / (n - 1))) if spread and k < n else None
+            scale = spread * math.sqrt((n * k - k * k) / (n - 1)) if k < n else 0
+            z = (sum(nearby) - average * k) / scale if scale else None
             yield cell, score, k, z, "neutral" if abs(z or 0) <= 1.96 else "hot" if z > 0 else "cold"
 
 
@@ -540,7 +548,8 @@ def outline_footprint_join(w):
 @expected
 def unmapped_outlines(w):
     mapped = {row[0] for row in outline_footprint_join(w)}
-    return [(o.outline_id, o.confidence, o.area, o.cell(8)) for o in w.outlines if o.shape and o.outline_id not in mapped]
+    unmapped = (outline for outline in w.outlines if outline.shape and outline.outline_id not in mapped)
+    return [(outline.outline_id, outline.confidence, outline.area, outline.cell(8)) for outline in unmapped]
 
 
 @expected
@@ -577,7 +586,8 @@ def nearest_neighbours(w):
     for row in w.distinct:
         metres = g.great_circle(row.centroid, w.centroids)
         close = np.flatnonzero(metres <= np.partition(metres, min(3, len(metres) - 1))[:4].max() + 1)
-        others = sorted((rounded(metres[at], 3), w.distinct[at].id, metres[at]) for at in close if w.distinct[at] is not row)
+        ranked = sorted((rounded(metres[at], 3), w.distinct[at].id, metres[at]) for at in close)
+        others = [other for other in ranked if other[1] != row.id]
         yield from ((row.id, rank, *other[1:]) for rank, other in enumerate(others[:3], 1))
 
 
@@ -607,8 +617,10 @@ def release_diff(w):
         cells = old and old.cell(9), new and new.cell(9)
         if bool(old) != bool(new):
             yield key, "removed" if old else "added", None, None, None, *cells
-        elif old and any(flags := (old.shape != new.shape, finite(old.height) != finite(new.height), old.use != new.use)):
-            yield key, "modified", *flags, *cells
+        elif old:
+            flags = old.shape != new.shape, finite(old.height) != finite(new.height), old.use != new.use
+            if any(flags):
+                yield key, "modified", *flags, *cells
 
 
 @expected
@@ -623,8 +635,9 @@ def footprint_history(w):
 
 @expected
 def footprints_as_of(w):
-    started = (row for row in footprint_history(w) if row[3] is None or row[3].isoformat() <= "2025-04-01T00:00:00+00:00")
-    return [row[:4] + row[5:] for row in started if row[4] is None or row[4].isoformat() > "2025-04-01T00:00:00+00:00"]
+    instant = datetime(2025, 4, 1, tzinfo=UTC)
+    started = (row for row in footprint_history(w) if row[3] is None or row[3] <= instant)
+    return [row[:4] + row[5:] for row in started if row[4] is None or row[4] > instant]
 
 
 @expected
@@ -643,7 +656,8 @@ def stream_heat_proxy(w):
 @expected
 def stream_latest_footprints(w):
     for key, (*_, last) in w.edits.items():
-        content = (True, None, None, None) if last.change_kind == "delete" else (False, last.height, last.use, last.cell(9))
+        gone = last.change_kind == "delete"
+        content = (True, None, None, None) if gone else (False, last.height, last.use, last.cell(9))
         yield key, last.change_id, last.changed_at, *content
 
 
@@ -658,7 +672,8 @@ def stream_zone_counts(w):
 def stream_overlay_alerts(w):
     tall = [c for changes in w.edits.values() for c in changes if c.change_kind != "delete" and c.above(20) and c.shape]
     pairs = ((change, area) for area in w.areas if area.kind == "overlay" for change in tall)
-    return [(c.change_id, a.district_id, c.id, c.changed_at, c.height) for c, a in pairs if g.relate(c.shape, a.shape)[0]]
+    alerts = ((change, area) for change, area in pairs if g.relate(change.shape, area.shape)[0])
+    return [(c.change_id, area.district_id, c.id, c.changed_at, c.height) for c, area in alerts]
 
 
 @expected

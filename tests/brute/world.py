@@ -260,7 +260,7 @@ class World:
     def residents(self):
         """For each district, the distinct footprints whose centroid lies inside it."""
         return {
-            area.district_id: [row for row in self.near(area.bounds) if g.position(row.centroid, area.shape) == "inside"]
+            area.district_id: [r for r in self.near(area.bounds) if g.position(r.centroid, area.shape) == "inside"]
             for area in self.areas
         }
 

@@ -15,7 +15,8 @@ def plan_of(df):
 
 
 def _order(row):
-    return repr([value for value in row if not isinstance(value, float)]), [f"{v:.3f}" for v in row if isinstance(v, float)]
+    rough = [f"{value:.3f}" for value in row if isinstance(value, float)]
+    return repr([value for value in row if not isinstance(value, float)]), rough
 
 
 def _agree(column, a, b):

@@ -104,8 +104,10 @@ def test_unknown_cities_and_unlistable_stores_raise(spark, store, tmp_path):
 
 def test_union_matches_columns_by_name_and_fills_the_missing(spark, store):
     first, second, *_ = store.cities
-    store.write(Layer.RAW, small_table(spark, [(1, b"", 5.0, first.key)], "id int, geometry binary, height double, city_key string"), [first])
-    store.write(Layer.RAW, small_table(spark, [(b"", second.key, 2)], "geometry binary, city_key string, id int"), [second])
+    wide = small_table(spark, [(1, b"", 5.0, first.key)], "id int, geometry binary, height double, city_key string")
+    store.write(Layer.RAW, wide, [first])
+    narrow = small_table(spark, [(b"", second.key, 2)], "geometry binary, city_key string, id int")
+    store.write(Layer.RAW, narrow, [second])
     stacked = CityStore(spark, store.root, store.source, store.cities).union(Layer.RAW, [first, second])
     assert_rows(stacked.select("city", "id", "height"), [(first.name, 1, 5.0), (second.name, 2, None)])
 
@@ -120,7 +122,8 @@ def test_compaction_keeps_every_row_and_orders_whole_cells_into_files(spark, awk
     store = CityStore.over(spark, awkward.data_dir, str(built))
     rows, before = store.scan(Layer.ENRICHED, store.cities), files_under(built)
     compacted = compaction.compact(rows, str(tmp_path), rows_per_file=50)
-    assert_rows(compacted.selectExpr(f"to_json(struct({', '.join(rows.columns)}))"), rows_of(rows.selectExpr("to_json(struct(*))")))
+    whole_row = f"to_json(struct({', '.join(rows.columns)}))"
+    assert_rows(compacted.selectExpr(whole_row), rows_of(rows.selectExpr(whole_row)))
     assert files_under(built) == before
 
     files = spark.read.parquet(f"{tmp_path}/index").orderBy("file_no").collect()

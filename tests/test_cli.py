@@ -9,7 +9,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 
 def test_a_job_takes_parameters_and_saves_its_result(spark, tables, tmp_path):
-    assert main(["run", "heat_proxy", "top=3", "crs=null", "--data", tables("awkward"), "--save", f"{tmp_path}/top"]) == 0
+    where = ["--data", tables("awkward"), "--save", f"{tmp_path}/top"]
+    assert main(["run", "heat_proxy", "top=3", "crs=null", *where]) == 0
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
     with pytest.raises(SystemExit):
         main(["run", "heat_proxy", "tops=3", "--data", tables("awkward")])

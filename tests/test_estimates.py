@@ -55,7 +55,8 @@ def test_district_estimates_move_no_building_over_250_metres(spark, world, tmp_p
 
 def test_heights_beat_the_median_and_ignore_all_heights_when_scoring(spark, sample, tmp_path):
     result = estimates.height_estimation(spark, sample.data_dir, str(tmp_path))
-    assert_rows(result.select("id", "known_height"), [(r.id, r.height if r.above(0) else None) for r in sample.distinct])
+    labels = [(row.id, row.height if row.above(0) else None) for row in sample.distinct]
+    assert_rows(result.select("id", "known_height"), labels)
     splits = grouped(result.collect(), lambda row: row.data_split)
     median = statistics.median(row.known_height for row in splits["train"])
     error = mean(abs(row.known_height - row.estimated_height) for row in splits["test"])
@@ -66,7 +67,8 @@ def test_heights_beat_the_median_and_ignore_all_heights_when_scoring(spark, samp
     assert (report.mean_absolute_error, report.baseline_error) == pytest.approx((error, baseline), rel=1e-3)
 
     unlabelled = read_table(spark, sample.data_dir, "buildings").withColumn("height", F.lit(None).cast("double"))
-    assert_rows(attributes.estimate_heights(unlabelled, str(tmp_path)), rows_of(result.select("id", "estimated_height")))
+    scored = attributes.estimate_heights(unlabelled, str(tmp_path))
+    assert_rows(scored, rows_of(result.select(*scored.columns)))
 
 
 def test_classes_beat_the_commonest_and_ignore_class_and_subtype_when_scoring(spark, sample, tmp_path):
@@ -81,8 +83,10 @@ def test_classes_beat_the_commonest_and_ignore_class_and_subtype_when_scoring(sp
     report = spark.read.json(f"{tmp_path}/report").first()
     assert (report.accuracy, report.baseline_accuracy) == pytest.approx((accuracy, baseline))
 
-    unlabelled = read_table(spark, sample.data_dir, "buildings").withColumns(dict.fromkeys(("class", "subtype"), F.lit("")))
-    assert_rows(attributes.predict_classes(unlabelled, str(tmp_path)), rows_of(result.drop("data_split", "known_class")))
+    blank = dict.fromkeys(("class", "subtype"), F.lit(""))
+    unlabelled = read_table(spark, sample.data_dir, "buildings").withColumns(blank)
+    scored = attributes.predict_classes(unlabelled, str(tmp_path))
+    assert_rows(scored, rows_of(result.select(*scored.columns)))
 
 
 def test_without_labels_there_are_no_estimates(spark, tables, tmp_path):

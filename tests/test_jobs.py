@@ -28,7 +28,14 @@ JOINING_JOBS = [
     "place_footprint_join",
     "stream_overlay_alerts",
 ]
-HEADLINE_JOBS = ["cbd_comparison", "cbd_tall_buildings", "densest_cells", "footprint_enrich", "heat_proxy", "outline_ingest"]
+HEADLINE_JOBS = [
+    "cbd_comparison",
+    "cbd_tall_buildings",
+    "densest_cells",
+    "footprint_enrich",
+    "heat_proxy",
+    "outline_ingest",
+]
 JOBS_THAT_LOOK_AT_THEIR_INPUT_FIRST = [
     "attached_building_groups",
     "builtup_depth",

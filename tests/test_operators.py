@@ -78,13 +78,16 @@ def test_filter_by_a_detailed_shape(spark, worlds):
     assert_rows(kept.select("id"), [(row.id,) for row in world.footprints if g.relate(row.shape, shape)[0]])
 
 
-@pytest.mark.parametrize(("kind", "name", "max_task_links"), [("bigint", int, 30), ("string", "n{:04d}".format, 10_000)])
+@pytest.mark.parametrize(
+    ("kind", "name", "max_task_links"), [("bigint", int, 30), ("string", "n{:04d}".format, 10_000)]
+)
 def test_components_of_a_chain_a_hub_and_scattered_links(spark, settings, kind, name, max_task_links):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "15"})
     rng = random.Random(3)
     links = [*pairwise(range(200)), *((999, leaf) for leaf in range(300, 420))]
     links = [tuple(map(name, link)) for link in links + [rng.sample(range(500, 600), 2) for _ in range(60)]]
-    found = connected_components(small_table(spark, rng.sample(links, len(links)), f"a {kind}, b {kind}"), max_task_links)
+    shuffled = small_table(spark, rng.sample(links, len(links)), f"a {kind}, b {kind}")
+    found = connected_components(shuffled, max_task_links)
     groups = components({node for link in links for node in link}, links)
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
@@ -92,7 +95,8 @@ def test_components_of_a_chain_a_hub_and_scattered_links(spark, settings, kind,
 def test_scan_carries_totals_and_next_values_across_slices(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(4)
-    rows = [(rng.choice([None, "hot", "hot", str(at % 40)]), at, rng.randint(0, 3), rng.choice([None, at])) for at in range(400)]
+    keys = [rng.choice([None, "hot", "hot", str(at % 40)]) for at in range(400)]
+    rows = [(key, at, rng.randint(0, 3), rng.choice([None, at])) for at, key in enumerate(keys)]
     table = small_table(spark, rows, "key string, place int, weight int, value int")
     expected = []
     for group in grouped(rows, lambda row: row[0]).values():
@@ -115,7 +119,8 @@ def test_depth_crosses_many_blocks_and_sees_enclosed_gaps(spark):
 def test_a_crowd_is_counted_exactly_without_forming_its_pairs(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.uniform(0, 5e-5, (3000, 2)), rng.uniform(-1.2e-3, 1.2e-3, (60, 2))]) + (20, 60)
-    table = small_table(spark, [(at, *point, 1) for at, point in enumerate(points)], "id int, lon double, lat double, n long")
+    rows = [(at, *point, 1) for at, point in enumerate(points)]
+    table = small_table(spark, rows, "id int, lon double, lat double, n long")
     pairs = within_radius(table.drop("n"), table, 100, {"n": F.sum}, find_crowds(table, 100))
     expected = [(at, int((g.great_circle(point, points) <= 100).sum())) for at, point in enumerate(points)]
     assert_rows(pairs.groupBy("id").sum("n"), expected)

@@ -33,7 +33,8 @@ def scribbles():
 
     def shape():
         frame = g.rectangle(0, 0, 6, 6)
-        return rng.choice([[[ring(3)]], [[ring(5)]], [[frame, ring(3)]], [[frame, ring(3), ring(3)]], [[ring(3)], [ring(4)]]])
+        holed = [[frame, ring(3)]], [[frame, ring(3), ring(3)]]
+        return rng.choice([[[ring(3)]], [[ring(5)]], *holed, [[ring(3)], [ring(4)]]])
 
     return [drawn for drawn in (shape() for _ in range(2500)) if g.status_of(drawn) == "ok"]
 
