@@ -16,6 +16,7 @@ from parapet.cities.config import City
 from parapet.session import checkpoint
 from parapet.sources import folders
 from parapet.sources.geoparquet import write_geoparquet
+from parapet.sources.tables import write_parquet
 
 ROWS_PER_FILE = 1_000_000
 
@@ -48,7 +49,7 @@ def compact(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) ->
         F.bool_or(F.col("h3_r7").isNull()).alias("has_unlocated"),
         F.sum("row_count").alias("row_count"),
     )
-    index.write.mode("overwrite").parquet(f"{folder}/index")
+    write_parquet(index, f"{folder}/index")
     return rows.sparkSession.read.schema(ordered.schema).parquet(f"{folder}/files")
 
 

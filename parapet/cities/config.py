@@ -71,10 +71,13 @@ def with_row_box(buildings: DataFrame, **wanted: Measure) -> DataFrame:
 
 
 def city_rows(buildings: DataFrame, extents: DataFrame, **wanted: Measure) -> DataFrame:
-    """Each row with every city whose ``extent`` its box overlaps or touches. Nothing is clipped."""
-    cities = Rectangles(extents, "extent")
-    boxed = with_row_box(within_reach(buildings, *cities.extents), **wanted)
-    return cities.join(boxed, "row_box").select(*extents.drop("extent").columns, *boxed.drop("row_box").columns)
+    """Each row with every city whose ``extent`` its box overlaps or touches. Nothing is clipped.
+
+    The other columns of ``extents`` label the rows, in place of any source columns of those names.
+    """
+    cities = Rectangles(extents.withColumnRenamed("extent", "_extent"), "_extent")
+    boxed = with_row_box(within_reach(buildings.drop(*cities.table.columns), *cities.extents), **wanted)
+    return cities.join(boxed, "row_box").drop("row_box", "_extent")
 
 
 def city_footprints(buildings: DataFrame, extents: DataFrame, **wanted: Measure) -> DataFrame:

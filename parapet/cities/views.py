@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parapet.cities.config import City, normalise_name
 from parapet.cities.store import Action, CityStore, Layer
+from parapet.functions.names import quoted
 from parapet.functions.values import normalised
 from parapet.session import small_table
 from parapet.sources import folders
@@ -63,7 +64,7 @@ class CityViews:
             actions = self.store.build(new)
             tables = {city: self.store.read(Layer.ENRICHED, city) for city in new}
             for city, rows in tables.items():
-                rows.createOrReplaceTempView(_quoted(city.view_name))
+                rows.createOrReplaceTempView(quoted(city.view_name))
                 rows.cache()
             counts = dict(_stacked(list(tables.items())).groupBy("city").count().collect())
             for city, rows in tables.items():
@@ -121,7 +122,7 @@ class CityViews:
         rows = [
             (city.name, column, view.name, view.row_count, data_type)
             for city, view in self.published().items()
-            for column, data_type in self.spark.table(_quoted(view.name)).dtypes
+            for column, data_type in self.spark.table(quoted(view.name)).dtypes
         ]
         schema = "city string, column_name string, view_name string, row_count bigint, data_type string"
         return small_table(self.spark, rows, schema)
@@ -152,14 +153,10 @@ class CityViews:
         return report.unionByName(unsupported, allowMissingColumns=True)
 
     def _is_live(self, view: View) -> bool:
-        name = _quoted(view.name)
+        name = quoted(view.name)
         return self.spark.catalog.tableExists(name) and self.spark.table(name).sameSemantics(view.rows)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _stacked(tables: list[tuple[City, DataFrame]]) -> DataFrame:
     """The tables under their ``city`` name, united in halves to keep the plan shallow."""
     if len(tables) == 1:

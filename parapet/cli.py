@@ -6,18 +6,30 @@ import inspect
 import json
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from parapet import plans
+from parapet.cities.config import City
 from parapet.cities.sql import MAX_ROWS, ReadOnlySql
 from parapet.cities.store import CityStore
 from parapet.cities.views import CityViews, UnknownCityError
+from parapet.functions.boxes import Box
+from parapet.functions.geometry import as_text, polygon
+from parapet.functions.names import quoted
 from parapet.operators.hexagons import hottest_cells
 from parapet.session import build_session
 
+# How parameters that JSON has no type for are written: a box as four numbers, a polygon as its rings.
+_FROM_OPTION = {
+    Box: Box._make,
+    Mapping[str, Box]: lambda boxes: {name: Box(*bounds) for name, bounds in boxes.items()},
+    City: lambda city: City(city["name"], Box(*city["extent"])),
+    bytes: lambda rings: polygon(*rings),
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions of ``parapet.plans`` that turn a session and a data folder into a DataFrame."""
@@ -31,6 +43,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _option(text: str) -> tuple[str, object]:
+    """A value is JSON, or else plain text."""
     name, _, value = text.partition("=")
     try:
         return name, json.loads(value)
@@ -38,6 +51,18 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _job_arguments(job: Callable, options: dict) -> dict:
+    accepted = dict(list(inspect.signature(job).parameters.items())[2:])
+    if unknown := options.keys() - accepted:
+        raise ValueError(f"{job.__name__} takes {', '.join(accepted) or 'no parameters'}, not {', '.join(unknown)}")
+    return {name: _FROM_OPTION.get(accepted[name].annotation, lambda v: v)(value) for name, value in options.items()}
+
+
+def _show(result: DataFrame, rows: int) -> None:
+    shapes = {name: as_text(quoted(name)) for name, data_type in result.dtypes if data_type == "binary"}
+    result.limit(rows + 1).withColumns(shapes).show(rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder of the input tables")
@@ -65,7 +90,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "run":
-        return find_jobs()[arguments.job](spark, arguments.data, **dict(arguments.options))
+        job = find_jobs()[arguments.job]
+        return job(spark, arguments.data, **_job_arguments(job, dict(arguments.options)))
     views = CityViews(CityStore.over(spark, arguments.data, arguments.store))
     if arguments.command == "status":
         return views.status()
@@ -76,23 +102,18 @@ def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    parser = _parser()
-    arguments = parser.parse_args(argv)
+    arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
         for name, job in find_jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    if arguments.command == "run":
-        accepted = list(inspect.signature(find_jobs()[arguments.job]).parameters)[2:]
-        if unknown := dict(arguments.options).keys() - accepted:
-            parser.error(f"{arguments.job} takes {', '.join(accepted) or 'no parameters'}, not {', '.join(unknown)}")
     try:
         result = _result(SparkSession.getActiveSession() or build_session(), arguments)
         if arguments.save:
             result.write.parquet(arguments.save)
         else:
-            result.show(arguments.show, truncate=False)
-    except (AnalysisException, OSError, UnknownCityError, ValueError) as error:
+            _show(result, arguments.show)
+    except (OSError, PySparkException, UnknownCityError, ValueError) as error:
         print(f"parapet: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parapet.functions.names import all_columns
 from parapet.kernels.arrays import offsets
 from parapet.kernels.shapes import NO_POINT, on_globe
 from parapet.session import prepare
@@ -44,7 +45,7 @@ def with_fields(df: DataFrame, struct: Column, replacing: Collection[str] = ())
     After a plain projection Catalyst would copy a UDF into every filter on its result. A one-row
     generator stops that, while filters on the other columns still reach the scan.
     """
-    kept = [f"`{name.replace('`', '``')}`" for name in df.columns if name not in replacing] if replacing else ["*"]
+    kept = all_columns(df, *replacing) if replacing else ["*"]
     return df.select(*kept, F.inline(F.array(struct)))
 
 

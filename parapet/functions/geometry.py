@@ -84,6 +84,23 @@ def centroid_coordinates(centroid: pa.Array) -> pa.Array:
     return record(np.isfinite(points), centroid_lon=points.real, centroid_lat=points.imag)
 
 
+@column_function("string")
+def as_text(geometry: pa.Array) -> pa.Array:
+    """Well-known text of points and usable polygons, for showing a few rows to a person."""
+
+    def listed(items) -> str:
+        return f"({', '.join(items)})"
+
+    shapes, points, polygons = wkb.usable(geometry), wkb.decode_points(geometry).tolist(), {}
+    texts = [f"POINT ({point.real} {point.imag})" if np.isfinite(point) else None for point in points]
+    for row, part, ring in zip(shapes.ring_row, shapes.ring_part, np.split(shapes.points, shapes.ring_start[1:])):
+        polygons.setdefault(row, {}).setdefault(part, []).append(listed(f"{p.real} {p.imag}" for p in ring))
+    for row, parts in polygons.items():
+        bodies = [listed(rings) for rings in parts.values()]
+        texts[row] = f"MULTIPOLYGON {listed(bodies)}" if shapes.is_multi[row] else f"POLYGON {bodies[0]}"
+    return pa.array(texts, pa.string())
+
+
 @column_function("struct<is_inside:boolean,on_boundary:boolean>")
 def point_position(shape: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
     distinct, points = shape.dictionary_encode(), located_points(lon, lat)

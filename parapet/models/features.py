@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from parapet.functions import measures
 from parapet.functions.values import finite, normalised
 from parapet.operators.footprints import distinct_footprints
+from parapet.operators.skew import join_summary
 from parapet.session import checkpoint
 
 TEXT_ATTRIBUTES = ("class", "subtype", "roof_material", "roof_shape")
@@ -39,7 +40,7 @@ def describe_footprints(buildings: DataFrame) -> DataFrame:
     for cell in "block", "quarter":
         figures = {"count": F.count("*"), "sqm": F.avg("area_sqm"), "floors": F.avg("num_floors")}
         around = own.groupBy(cell).agg(*(figure.alias(f"{cell}_{name}") for name, figure in figures.items()))
-        described = described.join(around, cell)
+        described = join_summary(described, around, [cell])
     return described.withColumn("compactness", F.try_divide("area_sqm", F.pow("perimeter_m", 2)))
 
 

@@ -4,22 +4,26 @@ An edit holds the whole new row. Of an id's edits only the latest counts: the gr
 then the greatest ``change_id``. So repeats and the order of arrival never matter.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parapet.functions.names import all_columns, quoted
+from parapet.functions.values import utc_date
 from parapet.operators.footprints import drop_repeats
 from parapet.operators.ranking import scan_in_order, top_per_group
 from parapet.session import checkpoint
-from parapet.sources.keyed_table import KeyedTable
+from parapet.sources.keyed_table import BATCH, KeyedTable
 
 VERSION_COLUMNS = ("change_id", "changed_at", "is_deleted")
 
 
-def as_versions(changes: DataFrame, *columns: str) -> DataFrame:
-    """Edits as ``id``, the version columns and ``columns``, which are null for a delete."""
+def as_versions(changes: DataFrame, *columns: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Edits as ``id``, the version columns, ``columns``, which are null for a delete, and ``also``."""
     is_deleted = F.col("change_kind") == "delete"
-    content = (F.when(~is_deleted, F.col(name)).alias(name) for name in columns)
-    return changes.select("id", "change_id", "changed_at", is_deleted.alias("is_deleted"), *content)
+    content = (F.when(~is_deleted, F.col(quoted(name))).alias(name) for name in columns)
+    return changes.select("id", "change_id", "changed_at", is_deleted.alias("is_deleted"), *content, *also)
 
 
 def as_first_versions(rows: DataFrame) -> DataFrame:
@@ -28,22 +32,35 @@ def as_first_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(VERSION_COLUMNS, unedited)))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    return top_per_group(versions, ["id"], [F.desc("changed_at"), F.desc("change_id")], 1)
+def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
+    return top_per_group(versions, ["id", *within], [F.desc("changed_at"), F.desc("change_id")], 1)
 
 
-def newer_versions(table: KeyedTable, versions: DataFrame) -> DataFrame:
-    """The latest versions that supersede what ``table`` holds, with that row as ``previous``.
+def monthly_batches(changes: DataFrame) -> tuple[Column, list[int]]:
+    """Each edit's ``BATCH`` by the UTC month in which it was received, and all such numbers.
 
-    Deleted ids stay in the table, so that a late, older edit cannot revive them.
+    A number is the month followed by its count of rows, so a month that has grown since it was applied
+    is applied again as a later batch.
     """
-    latest = latest_versions(versions)
-    stored = table.lookup(versions.select("id").distinct()).select("id", F.struct(*versions.columns).alias("previous"))
+    month = F.date_format(utc_date("received_at"), "yyyyMM").cast("bigint")
+    numbers = {key: key * 10**12 + count for key, count in changes.groupBy(month).count().collect()}
+    lookup = F.map_from_arrays(*(F.lit(list(side)).cast("array<bigint>") for side in (numbers, numbers.values())))
+    return lookup[month].alias(BATCH), list(numbers.values())
 
-    def age(prefix: str) -> Column:
-        return F.struct(f"{prefix}changed_at", f"{prefix}change_id")
 
-    return latest.join(stored, "id", "left").where(age("") > age("previous."))
+def newer_versions(table: KeyedTable, versions: DataFrame) -> DataFrame:
+    """Per ``id`` and ``BATCH``, the version that supersedes what came before, with that row as ``previous``.
+
+    Deleted ids stay in the table, so that a late, older edit cannot revive them.
+    """
+    stored = table.lookup(versions.select("id").distinct()).select(*all_columns(versions))
+    arriving = latest_versions(versions, BATCH).withColumn("_is_new", F.lit(True))
+    timeline = arriving.unionByName(stored, allowMissingColumns=True)
+    earlier = Window.partitionBy("id").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    age, row = F.struct("changed_at", "change_id"), F.struct(*all_columns(versions, BATCH))
+    timeline = timeline.withColumn("previous", F.max_by(row, age).over(earlier))
+    supersedes = age > F.struct("previous.changed_at", "previous.change_id")
+    return timeline.where(F.col("_is_new") & supersedes).drop("_is_new")
 
 
 def version_history(published: DataFrame, versions: DataFrame) -> DataFrame:

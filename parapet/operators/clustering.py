@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parapet.operators.components import connected_components, with_component
 from parapet.operators.proximity import chord, find_crowds, with_cube, within_radius
+from parapet.operators.skew import join_summary
 from parapet.session import checkpoint
 
 
@@ -26,7 +27,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
     is_core = F.col("near_count") >= min_points
     first_cores = counted.where(is_core).groupBy("cube").agg(F.min("spot").alias("first_core"))
     node = F.when(is_core, F.col("first_core")).otherwise(F.col("spot")).alias("node")
-    nodes = checkpoint(counted.join(first_cores, "cube", "left").select("lon", "lat", "near_count", node))
+    nodes = checkpoint(join_summary(counted, first_cores, ["cube"], "left").select("lon", "lat", "near_count", node))
     cores = nodes.where(is_core).withColumnRenamed("node", "core")
     contacts = within_radius(nodes, cores, radius_m, {"core": F.min}, crowds)
     contacts = checkpoint(contacts.select("node", "core", is_core.alias("is_core")).distinct())
@@ -35,5 +36,5 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
     reached = with_component(contacts, "core", clusters, "cluster_id")
     labels = reached.groupBy("node").agg(F.min("cluster_id").alias("cluster_id"))
     kind = F.when(is_core, "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
-    members = points.join(nodes.join(labels, "node", "left"), ["lon", "lat"])
+    members = points.join(join_summary(nodes, labels, ["node"], "left"), ["lon", "lat"])
     return members.select("id", "near_count", kind.alias("member_kind"), "cluster_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parapet.kernels.arrays import smallest_connected
+from parapet.operators.skew import join_summary
 from parapet.session import checkpoint, checkpoint_observing
 
 MAX_TASK_LINKS = 1_000_000
@@ -70,7 +71,7 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
         labels = checkpoint(followed.select("node", F.coalesce("component", "leader").alias("component")))
     if history:
         smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-        labels = labels.join(checkpoint(smallest), "component").select("node", F.col("smallest").alias("component"))
+        labels = join_summary(labels, smallest, ["component"]).selectExpr("node", "smallest AS component")
     return checkpoint(labels)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parapet.operators.changes import as_first_versions, as_versions, newer_versions
 from parapet.operators.footprints import drop_repeats, enrich
 from parapet.sources.geoparquet import write_geoparquet
-from parapet.sources.keyed_table import KeyedTable
+from parapet.sources.keyed_table import KeyedTable, in_batch
 
 
 class FootprintTable:
@@ -24,7 +24,7 @@ class FootprintTable:
         batch, schema = self._table.batches[-1] + 1, self._table.read().schema
         edits = changes.withColumn("update_time", F.col("changed_at"))
         content = [name for name in edits.drop("id", "change_id", "changed_at").columns if name in schema.names]
-        newer = newer_versions(self._table, as_versions(edits, *content))
+        newer = newer_versions(self._table, in_batch(as_versions(edits, *content), batch))
         self._table.upsert(enrich(newer).to(schema), batch)
 
     def read(self) -> DataFrame:

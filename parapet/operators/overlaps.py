@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parapet.functions import boxes
 from parapet.operators.box_join import BoxIndex, extent_aggregates
 from parapet.operators.components import connected_components, with_component
+from parapet.operators.skew import join_summary
 from parapet.session import checkpoint
 
 # More footprints than this with nearly the same box are a pile.
@@ -55,7 +56,7 @@ def _links_among_piles(shapes: DataFrame, keep_linked: LinkFilter) -> DataFrame:
 
     leader = F.min_by(F.struct("id", "geometry"), F.xxhash64("id")).alias("leader")
     leaders = originals.groupBy("rough_box").agg(leader, F.count("*").alias("size")).where("size > 1")
-    followers = keep_linked(originals.join(leaders, "rough_box"), "geometry", "leader.geometry")
+    followers = keep_linked(join_summary(originals, leaders, ["rough_box"]), "geometry", "leader.geometry")
     members = originals.join(followers.selectExpr("id", "leader.id AS pile"), "id", "left")
     members = checkpoint(members.select("id", "geometry", "box", F.coalesce("pile", "id").alias("pile")))
     piles = members.groupBy("pile").agg(

@@ -20,6 +20,7 @@ from parapet.functions.geometry import distance_in_metres
 from parapet.operators.box_join import FOOTPRINT_GRIDS, BoxIndex
 from parapet.operators.ranking import top_per_group
 from parapet.operators.sizing import broadcast_limit
+from parapet.operators.skew import join_summary
 from parapet.session import checkpoint, checkpoint_observing
 
 EARTH_RADIUS_M = 6_371_008.8
@@ -171,7 +172,7 @@ def k_nearest(points: DataFrame, k: int) -> DataFrame:
     nearest = top_per_group(pairs, ["lon", "lat"], ["entry"], k + 1)
     lists = nearest.groupBy("lon", "lat").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     others = F.slice(F.filter("entries", lambda entry: entry.neighbour_id != F.col("id")), 1, k)
-    ranked = points.join(lists, ["lon", "lat"]).select("id", F.posexplode(others))
+    ranked = join_summary(points, lists, ["lon", "lat"]).select("id", F.posexplode(others))
     return ranked.select("id", (F.col("pos") + 1).alias("neighbour_rank"), "col.neighbour_id", "col.distance_m")
 
 

@@ -1,19 +1,19 @@
 """Stored totals over the buildings that follow batches of edits without recounting."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parapet.operators.changes import as_first_versions, newer_versions
-from parapet.sources.keyed_table import KeyedTable
+from parapet.sources.keyed_table import BATCH, KeyedTable
 
 
 class RunningTotals:
     """Sums per ``key`` in which an edit takes back what the old row gave and adds what the new row gives.
 
-    ``contributions`` turns building rows with a ``sign`` of 1 or -1 into rows of ``key`` and signed
-    amounts. Amounts should be integers or decimals, so that taking back leaves no residue.
+    ``contributions`` turns building rows with a ``sign`` of 1 or -1 into rows of ``key``, ``BATCH`` and
+    signed amounts. Amounts should be integers or decimals, so that taking back leaves no residue.
 
     A batch first stores the accepted rows beside those they replace, and then derives the totals from
     that. A stop between the two steps is healed by running the batch again.
@@ -28,30 +28,32 @@ class RunningTotals:
         """Write batch 0 from the published rows, each ``id`` once, unless it is there already."""
         first = as_first_versions(published)
         self.buildings.upsert(first.withColumn("previous", F.lit(None).cast(first.schema)), 0)
-        self._add_up(0)
+        self.totals.upsert(self._moves([0]), 0)
 
-    def apply(self, versions: DataFrame, batch: int) -> None:
-        """Apply one batch of edits, rewriting only the totals that it affects. No batch is applied twice."""
-        if batch not in self.buildings.batches:
-            self.buildings.upsert(newer_versions(self.buildings, versions), batch)
-        self._add_up(batch)
+    def apply(self, versions: DataFrame, batches: Sequence[int]) -> None:
+        """Apply edits by their ``BATCH``. Each batch rewrites only the totals that it affects, and only once.
+
+        A backlog of batches shares one scan of the stored buildings.
+        """
+        if new := self.buildings.pending(batches):
+            self.buildings.upsert_backlog(newer_versions(self.buildings, versions.where(F.col(BATCH).isin(new))), new)
+        if new := self.totals.pending(self.buildings.batches):
+            moves, so_far = self._moves(new), Window.partitionBy(self.key).orderBy(BATCH)
+            totals = {name: F.sum(name).over(so_far) for name in moves.drop(self.key, BATCH).columns}
+            timeline = moves.unionByName(self.totals.lookup(moves))
+            self.totals.upsert_backlog(timeline.withColumns(totals).to(moves.schema), new)
 
     def start_and_now(self) -> DataFrame:
         """The current totals, with those of batch 0 as the struct ``start``."""
-        start = self.totals.written_by(0).select(self.key, F.struct("*").alias("start"))
+        start = self.totals.written_by([0]).select(self.key, F.struct("*").alias("start"))
         return self.totals.read().join(start, self.key, "left")
 
-    def _add_up(self, batch: int) -> None:
-        if batch in self.totals.batches:
-            return
-        accepted = self.buildings.written_by(batch)
-        names = accepted.drop("previous").columns
+    def _moves(self, batches: Sequence[int]) -> DataFrame:
+        """By how much each batch changes each total."""
+        accepted = self.buildings.written_by(batches)
+        names = accepted.drop("previous", BATCH).columns
         new = F.struct(*names, F.lit(1).alias("sign"))
         old = F.struct(*(f"previous.{name}" for name in names), F.lit(-1).alias("sign"))
-        moves = self._sum(self._contributions(accepted.select(F.inline(F.array(new, old))).where("NOT is_deleted")))
-        if self.totals.batches:
-            moves = self._sum(moves.unionByName(self.totals.lookup(moves))).to(moves.schema)
-        self.totals.upsert(moves, batch)
-
-    def _sum(self, amounts: DataFrame) -> DataFrame:
-        return amounts.groupBy(self.key).agg(*(F.sum(name).alias(name) for name in amounts.drop(self.key).columns))
+        amounts = self._contributions(accepted.select(BATCH, F.inline(F.array(new, old))).where("NOT is_deleted"))
+        sums = (F.sum(name).alias(name) for name in amounts.drop(self.key, BATCH).columns)
+        return amounts.groupBy(self.key, BATCH).agg(*sums)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from parapet.functions.names import quoted
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
@@ -19,9 +21,9 @@ def row_bytes(df: DataFrame) -> Column:
 
     def size(path: str, kind: DataType) -> str:
         if isinstance(kind, StructType):
-            return " + ".join(["8", *(size(f"{path}.`{field.name}`", field.dataType) for field in kind)])
+            return " + ".join(["8", *(size(f"{path}.{quoted(field.name)}", field.dataType) for field in kind)])
         if isinstance(kind, (ArrayType, MapType)):
             return size(f"to_json({path})", StringType())
         return f"8 + nvl(octet_length({path}), 0)" if isinstance(kind, (StringType, BinaryType)) else "8"
 
-    return F.expr(" + ".join(["16L", *(size(f"`{field.name}`", field.dataType) for field in df.schema)]))
+    return F.expr(" + ".join(["16L", *(size(quoted(field.name), field.dataType) for field in df.schema)]))

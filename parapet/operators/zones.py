@@ -8,6 +8,7 @@ from parapet.functions import boxes, measures
 from parapet.functions.arrow import with_fields
 from parapet.functions.geometry import bounds_of, meets_box, placement
 from parapet.functions.measures import Measure
+from parapet.functions.names import all_columns
 from parapet.operators.area_join import AreaIndex
 from parapet.operators.box_join import ZONE_GRIDS, BoxIndex
 from parapet.operators.footprints import footprints
@@ -82,9 +83,9 @@ def placed_against(buildings: DataFrame, shape: bytes) -> DataFrame:
     if len(shape) <= MAX_INLINE_SHAPE_BYTES:
         return with_fields(nearby, placement("geometry", F.lit(shape)))
     area = AreaIndex.build(small_table(buildings.sparkSession, [(shape,)], "geometry binary"))
-    return area.placing(footprints(nearby, *buildings.columns, box=measures.BOX)).drop("box")
+    return area.placing(footprints(nearby, *all_columns(buildings), box=measures.BOX)).drop("box")
 
 
 def intersecting(buildings: DataFrame, shape: bytes) -> DataFrame:
     """The rows whose footprint shares at least one point with a WKB polygon."""
-    return placed_against(buildings, shape).where("intersects").select(*buildings.columns)
+    return placed_against(buildings, shape).where("intersects").select(*all_columns(buildings))

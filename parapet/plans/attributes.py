@@ -15,6 +15,7 @@ from parapet.functions.measures import with_measures
 from parapet.functions.values import TALL_M, above, finite, fold, fold_each, normalised, normalised_or_unknown
 from parapet.operators.footprints import distinct_footprints, drop_repeats, with_primary_name
 from parapet.operators.ranking import exact_percentiles
+from parapet.operators.skew import join_summary
 from parapet.session import checkpoint
 from parapet.sources.tables import read_table
 
@@ -132,7 +133,7 @@ def height_outliers(spark: SparkSession, data_dir: str, factor: float = 4.0, min
     peers = checkpoint(distinct_footprints(known, "class", "height", h3_cell=measures.cell(7)))
     group = ["h3_cell", "class"]
     medians = exact_percentiles(peers, group, "height", {"median_height": 0.5}, interpolate=False)
-    compared = peers.join(medians.where(F.col("value_count") >= min_peers), group)
+    compared = join_summary(peers, medians.where(F.col("value_count") >= min_peers), group)
     median = F.col("median_height")
     outliers = compared.where(~F.col("height").between(median / factor, median * factor))
     return outliers.select("id", *group, "height", "median_height", F.col("value_count").alias("peer_count"))

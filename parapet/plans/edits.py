@@ -7,14 +7,16 @@ from parapet.functions import measures
 from parapet.functions.arrow import with_fields
 from parapet.functions.geometry import same_vertices
 from parapet.functions.measures import with_measures
-from parapet.functions.values import finite, utc_date
-from parapet.operators.changes import as_versions, latest_versions, valid_at, version_history
+from parapet.functions.values import finite
+from parapet.operators.changes import as_versions, latest_versions, monthly_batches, valid_at, version_history
 from parapet.operators.footprint_table import FootprintTable
 from parapet.operators.footprints import CELL_RESOLUTIONS, drop_repeats
 from parapet.operators.hexagons import heat_score
 from parapet.operators.running_totals import RunningTotals
-from parapet.session import checkpoint_observing, new_work_folder
-from parapet.sources.tables import read_table
+from parapet.operators.skew import join_summary
+from parapet.session import new_work_folder
+from parapet.sources.keyed_table import BATCH
+from parapet.sources.tables import read_table, write_parquet
 
 TRACKED = ("geometry", "height", "class")
 
@@ -29,8 +31,8 @@ def footprint_upsert(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the buildings that were added, removed or modified since the layer was published."""
-    changes = read_table(spark, data_dir, "building_changes")
-    edited = read_table(spark, data_dir, "buildings").join(changes.select("id").distinct(), "id", "left_semi")
+    buildings, changes = read_table(spark, data_dir, "buildings"), read_table(spark, data_dir, "building_changes")
+    edited = join_summary(buildings, changes.select("id").distinct(), ["id"], "left_semi")
     old = drop_repeats(edited.select("id", *(F.col(name).alias(f"old_{name}") for name in TRACKED)))
     pairs = latest_versions(as_versions(changes, *TRACKED)).join(old.withColumn("existed", F.lit(True)), "id", "left")
     pairs = with_measures(with_measures(pairs, "old_geometry", old_cell=measures.cell(9)), new_cell=measures.cell(9))
@@ -63,7 +65,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 def footprint_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store every version of each building with its period of validity, and read the table back."""
     out, history = out or new_work_folder(spark, "history"), _history(spark, data_dir)
-    history.write.mode("overwrite").parquet(out)
+    write_parquet(history, out)
     return spark.read.schema(history.schema).parquet(out)
 
 
@@ -72,28 +74,21 @@ def footprints_as_of(spark: SparkSession, data_dir: str, instant: str = "2025-04
     return _history(spark, data_dir).where(valid_at(F.lit(instant).cast("timestamp"))).drop("valid_to")
 
 
+def _heat_contributions(rows: DataFrame) -> DataFrame:
+    area = (F.col("sign") * F.col("area_sqm")).cast("decimal(26, 9)").alias("total_sqm")
+    return rows.dropna(subset="h3_cell").select("h3_cell", BATCH, F.col("sign").alias("building_count"), area)
+
+
 def heat_incremental_refresh(
     spark: SparkSession, data_dir: str, out: str | None = None, resolution: int = 7
 ) -> DataFrame:
-    """Keep the heat scores in ``out`` current from monthly batches of edits, each applied once."""
-    # As decimals, the areas that an edit takes back cancel exactly.
-    area = F.col("area_sqm").cast("decimal(26, 9)")
-    published, changes = (
-        with_measures(read_table(spark, data_dir, table), h3_cell=measures.cell(resolution), area_sqm=measures.AREA)
-        for table in ("buildings", "building_changes")
-    )
-
-    def contributions(rows: DataFrame) -> DataFrame:
-        signed_area = F.when(F.col("sign") > 0, area).otherwise(-area).alias("total_sqm")
-        return rows.dropna(subset="h3_cell").select("h3_cell", F.col("sign").alias("building_count"), signed_area)
-
-    cells = RunningTotals(spark, out or new_work_folder(spark, "heat"), "h3_cell", contributions)
-    cells.start(drop_repeats(published.select("id", "h3_cell", "area_sqm")))
-    month = F.date_format(utc_date("received_at"), "yyyyMM").cast("int").alias("month")
-    edits = changes.select("id", "change_id", "change_kind", "changed_at", "h3_cell", "area_sqm", month)
-    edits, seen = checkpoint_observing(edits, months=F.collect_set("month"))
-    for batch in sorted(seen["months"]):
-        cells.apply(as_versions(edits.where(F.col("month") == batch), "h3_cell", "area_sqm"), batch)
+    """Keep the heat scores in ``out`` current from monthly batches of edits, applying none twice."""
+    buildings, changes = read_table(spark, data_dir, "buildings"), read_table(spark, data_dir, "building_changes")
+    wanted = {"h3_cell": measures.cell(resolution), "area_sqm": measures.AREA}
+    cells = RunningTotals(spark, out or new_work_folder(spark, "heat"), "h3_cell", _heat_contributions)
+    cells.start(drop_repeats(with_measures(buildings, **wanted).select("id", *wanted)))
+    batch, batches = monthly_batches(changes)
+    cells.apply(as_versions(with_measures(changes, **wanted), *wanted, also=[batch]), batches)
     return cells.start_and_now().where("building_count > 0 OR start IS NOT NULL").select(
         "h3_cell",
         F.zeroifnull("start.building_count").alias("count_before"),

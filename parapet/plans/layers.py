@@ -7,10 +7,11 @@ from parapet.functions import measures
 from parapet.functions.arrow import with_fields
 from parapet.functions.geometry import centroid_coordinates
 from parapet.functions.measures import with_measures
+from parapet.functions.names import all_columns
 from parapet.operators.footprints import CELL_RESOLUTIONS, enrich, validate
 from parapet.session import checkpoint, new_work_folder
 from parapet.sources.geoparquet import read_geoparquet, write_geoparquet
-from parapet.sources.tables import read_table, table_path
+from parapet.sources.tables import read_table, table_path, write_parquet
 
 
 def geoparquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,6 @@ def footprint_validation(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or new_work_folder(spark, "validation")
     buildings = read_table(spark, data_dir, "buildings")
     checked = checkpoint(validate(buildings))
-    write_geoparquet(checked.where("status = 'ok'").select(*buildings.columns), f"{out}/clean")
-    checked.where("status != 'ok'").write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_geoparquet(checked.where("status = 'ok'").select(*all_columns(buildings)), f"{out}/clean")
+    write_parquet(checked.where("status != 'ok'"), f"{out}/quarantine")
     return checked.select("id", "status", "copies", "bbox_missing", "bad_height")

@@ -9,6 +9,7 @@ from parapet.cities import compaction
 from parapet.cities.config import with_row_box
 from parapet.cities.store import CityStore, Layer
 from parapet.cities.views import CityViews
+from parapet.operators.skew import join_summary
 from parapet.session import small_table
 from parapet.sources.tables import read_table
 
@@ -69,7 +70,7 @@ def city_union(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     store.build(store.cities)
     rows = store.union(Layer.ENRICHED, store.cities)
     memberships = rows.groupBy("id").agg(F.count_distinct("city").cast("int").alias("city_count"))
-    return rows.join(memberships, "id").select("city", "id", "class", "height", "h3_r7", "city_count")
+    return join_summary(rows, memberships, ["id"]).select("city", "id", "class", "height", "h3_r7", "city_count")
 
 
 def store_compaction(

@@ -11,6 +11,7 @@ from parapet.operators.clustering import density_clusters
 from parapet.operators.footprints import CENTROID_MEASURES, distinct_footprints, distinct_shapes, drop_repeats
 from parapet.operators.overlaps import candidate_pairs, with_linked_group
 from parapet.operators.proximity import k_nearest
+from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import intersecting_pairs, similar_pairs
 from parapet.session import checkpoint, new_work_folder
 from parapet.sources.geoparquet import write_geoparquet
@@ -36,7 +37,7 @@ def attached_building_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = distinct_shapes(read_table(spark, data_dir, "buildings"), area_sqm=measures.AREA)
     members = with_linked_group(shapes, intersecting_pairs, "group_id")
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("area_sqm").alias("group_sqm"))
-    return members.join(groups, "group_id").select("id", *groups.columns)
+    return join_summary(members, groups, ["group_id"]).select("id", *groups.columns)
 
 
 def duplicate_footprint_merge(
@@ -50,7 +51,7 @@ def duplicate_footprint_merge(
     clusters = members.groupBy("cluster").agg(
         F.min_by("id", precedence).alias("survivor_id"), F.count("*").alias("cluster_size")
     )
-    verdicts = checkpoint(members.join(clusters, "cluster").select("id", "survivor_id", "cluster_size"))
+    verdicts = checkpoint(join_summary(members, clusters, ["cluster"]).select("id", "survivor_id", "cluster_size"))
     survivors = drop_repeats(buildings.join(verdicts.where("id = survivor_id"), "id", "left_semi"))
     write_geoparquet(survivors, out or new_work_folder(spark, "deduplicated"))
     return verdicts

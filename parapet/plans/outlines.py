@@ -11,7 +11,7 @@ from parapet.operators.outlines import accepted, check_outlines, repair_outlines
 from parapet.operators.spatial_join import intersecting_pairs, similar_pairs
 from parapet.session import checkpoint, new_work_folder
 from parapet.sources.geoparquet import write_geoparquet
-from parapet.sources.tables import read_table
+from parapet.sources.tables import read_table, write_parquet
 
 
 def _both_layers(spark: SparkSession, data_dir: str, *columns: str, **wanted: Measure) -> tuple[BoxIndex, DataFrame]:
@@ -30,7 +30,7 @@ def outline_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -
     checked = checkpoint(with_measures(checked, "converted", bbox=measures.BOX, **location))
     write_geoparquet(accepted(checked).withColumnRenamed("epsg", "traced_epsg"), f"{out}/accepted")
     rejected = checked.where(F.col("status") != "accepted").drop("converted", "bbox", *location)
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_parquet(rejected, f"{out}/quarantine")
     return checked.select("outline_id", "status", "epsg", *location)
 
 

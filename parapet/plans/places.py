@@ -14,6 +14,7 @@ from parapet.operators.footprints import (
 )
 from parapet.operators.proximity import find_crowds, nearest_shape, within_radius
 from parapet.operators.ranking import most_frequent
+from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import points_on_shapes
 from parapet.session import checkpoint
 from parapet.sources.tables import read_table
@@ -53,7 +54,8 @@ def nearest_footprint(spark: SparkSession, data_dir: str, radius_m: float = 100.
     # Of the footprints with one geometry only the smallest id can win.
     originals = read_table(spark, data_dir, "buildings").groupBy("geometry").agg(F.min("id").alias("id"))
     shapes = checkpoint(footprints(originals, "id", "geometry", box=measures.BOX, **vertex))
-    return places.join(nearest_shape(places, shapes, radius_m), SPOT, "left").select("place_id", "id", "distance_m")
+    nearest = nearest_shape(places, shapes, radius_m)
+    return join_summary(places, nearest, SPOT, "left").select("place_id", "id", "distance_m")
 
 
 def footprints_near_places(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
@@ -64,4 +66,5 @@ def footprints_near_places(spark: SparkSession, data_dir: str, radius_m: float =
     merge = {"building_count": F.sum, "total_sqm": F.sum, "max_height": F.max}
     near = within_radius(places.select(*SPOT).distinct(), centroids, radius_m, merge, find_crowds(centroids, radius_m))
     figures = near.groupBy(*SPOT).agg(*(function(name).alias(name) for name, function in merge.items()))
-    return places.join(figures, SPOT, "left").select("place_id", *merge).fillna(0, ["building_count", "total_sqm"])
+    report = join_summary(places, figures, SPOT, "left").select("place_id", *merge)
+    return report.fillna(0, ["building_count", "total_sqm"])

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+_SCHEMES_WITH_FOLDER_TIMES = ("file", "hdfs")
 
 
 def _open(spark: SparkSession, path: str):
@@ -53,11 +54,12 @@ def finished_children(spark: SparkSession, folder: str) -> set[str]:
 
 
 def version(spark: SparkSession, path: str) -> object:
-    """A value that changes whenever the path is rewritten. It is always new for a pattern or a missing path."""
+    """A value that changes whenever the path is rewritten. Where the file system cannot tell, it is always new."""
     file_system, location = _open(spark, path)
-    status = file_system.getFileStatus(location) if file_system.exists(location) else None
-    modified = status and status.getModificationTime()
-    return (modified, status.getLen()) if modified else object()
+    status = file_system.exists(location) and file_system.getFileStatus(location)
+    if status and (status.isFile() or location.toUri().getScheme() in _SCHEMES_WITH_FOLDER_TIMES):
+        return status.getModificationTime(), status.getLen()
+    return object()
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

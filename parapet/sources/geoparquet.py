@@ -13,14 +13,13 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
 from parapet.functions import measures
 from parapet.functions.arrow import arrow_function
 from parapet.sources import folders
-from parapet.sources.tables import read_parquet, require_columns
+from parapet.sources.tables import overwrite_partitions, read_parquet, require_columns, unmarked_writer
 
 _COPY_BYTES = 8 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -34,20 +33,13 @@ def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
 
 def write_geoparquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder's content with ``df``. It is marked finished only when every file is complete."""
-    _writer(df).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
+    unmarked_writer(require_columns(df, geometry=BinaryType)).partitionBy(*partition_by).parquet(folder)
     _finish(df, [folder])
 
 
 def write_geoparquet_partitions(df: DataFrame, root: str, column: str, values: Sequence[str]) -> None:
-    """Replace the folders ``root/column=value`` in one pass over ``df``, leaving their siblings alone.
-
-    A value without rows gets an empty file that carries the schema.
-    """
-    written = Observation()
-    observed = df.observe(written, F.collect_set(column).alias("values"))
-    _writer(observed).option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
-    for value in set(values) - set(written.get["values"]):
-        _writer(df.drop(column).limit(0)).parquet(f"{root}/{column}={value}")
+    """Like ``write_geoparquet`` for each folder ``root/column=value``, in one pass over ``df``."""
+    overwrite_partitions(require_columns(df, geometry=BinaryType), root, column, values)
     _finish(df, [f"{root}/{column}={value}" for value in values])
 
 
@@ -58,11 +50,6 @@ def geo_metadata(columns: Sequence[str]) -> dict:
     return {"version": "1.1.0", "primary_column": "geometry", "columns": described}
 
 
-def _writer(df: DataFrame) -> DataFrameWriter:
-    require_columns(df, geometry=BinaryType)
-    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-
-
 def _finish(df: DataFrame, new_folders: Sequence[str]) -> None:
     spark, geo = df.sparkSession, json.dumps(geo_metadata(df.columns)).encode()
     files = spark.read.format("binaryFile").load(list(new_folders), recursiveFileLookup=True)

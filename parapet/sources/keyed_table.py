@@ -1,8 +1,10 @@
 """A Parquet table that takes upserts in numbered batches.
 
-Each batch is one new folder that holds only its own rows and counts once it is marked finished.
-So a batch costs what it changes, a stopped batch leaves the table as it was, and the finished
-folders are the record of what has been applied.
+    <root>/full=0/     every row, as of batch 0
+    <root>/delta=1/    the rows that batch 1 inserted or replaced
+
+A folder counts once it is marked finished. So a batch costs what it changes, a stopped batch leaves the
+table as it was, and the finished folders are the record of what has been applied.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parapet.operators.ranking import top_per_group
-from parapet.session import checkpoint
 from parapet.sources import folders
+from parapet.sources.tables import overwrite_partitions, write_parquet
 
-_FULL, _DELTA = "full", "delta"
+BATCH = "_batch"
 
 
-def _write_parquet(df: DataFrame, folder: str) -> None:
-    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+def in_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
 
 
 class KeyedTable:
@@ -32,69 +34,87 @@ class KeyedTable:
         spark: SparkSession,
         root: str,
         key: Sequence[str],
-        write: Callable[[DataFrame, str], None] = _write_parquet,
+        write: Callable[[DataFrame, str], None] = write_parquet,
         max_deltas: int = 30,
     ):
         self.spark, self.root, self.key = spark, root, list(key)
         self._write, self._max_deltas, self._schema = write, max_deltas, None
-        names = (name.partition("-") for name in folders.finished_children(spark, root))
-        self._kinds = {int(number): kind for kind, _, number in names if kind in (_FULL, _DELTA)}
+        self._finished = {"full": set(), "delta": set()}
+        for kind, _, number in (name.partition("=") for name in folders.finished_children(spark, root)):
+            if kind in self._finished:
+                self._finished[kind].add(int(number))
 
     @property
     def batches(self) -> list[int]:
         """The applied batches, oldest first."""
-        return sorted(self._kinds)
+        return sorted(self._finished["full"] | self._finished["delta"])
+
+    def pending(self, batches: Sequence[int]) -> list[int]:
+        """Those of ``batches`` that are still to be applied, oldest first."""
+        applied = self.batches
+        new = sorted(set(batches) - set(applied))
+        if new and applied and new[0] < applied[-1]:
+            raise ValueError(f"Batch {new[0]} comes before batch {applied[-1]}, which {self.root} already holds")
+        return new
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key once. A batch that was applied before is skipped."""
-        if batch in self._kinds:
-            return
-        if self._kinds and batch < self.batches[-1]:
-            raise ValueError(f"Batch {batch} comes before batch {self.batches[-1]}, which {self.root} already holds")
-        rows, layers = rows.withColumn("_batch", F.lit(batch).cast("bigint")), self._layers()
-        if len(layers) > self._max_deltas:
-            rows = self._overlay(self._current(), checkpoint(rows))
-        kind = _DELTA if 0 < len(layers) <= self._max_deltas else _FULL
-        self._write(rows, self._folder(kind, batch))
-        self._kinds[batch], self._schema = kind, rows.schema
+        if self.pending([batch]):
+            self._store(in_batch(rows, batch), "delta" if self.batches else "full", batch)
+            self._compact_if_due()
+
+    def upsert_backlog(self, rows: DataFrame, batches: Sequence[int]) -> None:
+        """Apply several batches to a started table in one pass, as plain Parquet. ``rows`` carry their ``BATCH``."""
+        if new := self.pending(batches):
+            labelled = rows.where(F.col(BATCH).isin(new)).withColumn("delta", F.col(BATCH))
+            overwrite_partitions(labelled, self.root, "delta", new)
+            for batch in new:
+                folders.mark_finished(self.spark, f"{self.root}/delta={batch}")
+                self._finished["delta"].add(batch)
+            self._compact_if_due()
 
     def read(self) -> DataFrame:
-        return self._current().drop("_batch")
+        return self._current().drop(BATCH)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """Like ``read``, but resolves only the rows whose key occurs in ``keys``."""
-        return self._latest(self._match(self._scan(self._layers()), keys, "left_semi")).drop("_batch")
+        """The current rows whose key occurs in ``keys``, with their ``BATCH``. No other row is resolved."""
+        return self._latest(self._match(self._scan(self._layers()), keys, "left_semi"))
 
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows that one batch inserted or replaced."""
-        return self._scan([batch]).where(F.col("_batch") == batch).drop("_batch")
+    def written_by(self, batches: Sequence[int]) -> DataFrame:
+        """The rows that the given batches inserted or replaced, with their ``BATCH``."""
+        return self._scan([f"{'delta' if batch in self._finished['delta'] else 'full'}={batch}" for batch in batches])
 
-    def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.root}/{kind}-{batch:010d}"
+    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
+        self._write(rows, f"{self.root}/{kind}={batch}")
+        self._finished[kind].add(batch)
+        self._schema = rows.schema
 
-    def _layers(self) -> list[int]:
-        """The last full batch and those after it."""
-        batches = self.batches
-        return batches[max((at for at, batch in enumerate(batches) if self._kinds[batch] == _FULL), default=0) :]
-
-    def _current(self) -> DataFrame:
-        layers = self._layers()
-        full = self._scan(layers[:1])
-        return self._overlay(full, self._latest(self._scan(layers[1:]))) if layers[1:] else full
+    def _compact_if_due(self) -> None:
+        if len(self._layers()) > self._max_deltas:
+            self._store(self._current(), "full", self.batches[-1])
 
-    def _scan(self, batches: list[int]) -> DataFrame:
-        if not batches:
+    def _layers(self) -> list[str]:
+        """The last full folder and the deltas after it."""
+        if not self._finished["full"]:
             raise FileNotFoundError(f"{self.root} holds no finished batch")
-        paths = [self._folder(self._kinds[batch], batch) for batch in batches]
-        self._schema = self._schema or self.spark.read.parquet(paths[-1]).schema
+        full = max(self._finished["full"])
+        return [f"full={full}", *(f"delta={batch}" for batch in self._finished["delta"] if batch > full)]
+
+    def _current(self) -> DataFrame:
+        full, *deltas = self._layers()
+        if not deltas:
+            return self._scan([full])
+        changed = self._latest(self._scan(deltas))
+        return self._match(self._scan([full]), changed, "left_anti").unionByName(changed)
+
+    def _scan(self, layers: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{layer}" for layer in layers]
+        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, self.key, [F.desc("_batch")], 1)
+        return top_per_group(rows, self.key, [F.desc(BATCH)], 1)
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in self.key))
         return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in self.key], how)
-
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return self._match(old, new, "left_anti").unionByName(new)

@@ -1,8 +1,10 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, in one data folder."""
+"""Plain Parquet. An input table is a file or folder named ``<table>.parquet`` in the data folder."""
 
+from collections.abc import Collection
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from parapet.sources import folders
@@ -41,6 +43,30 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table))
 
 
+def unmarked_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target and leaves it to the caller to mark that finished."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def write_parquet(df: DataFrame, folder: str) -> None:
+    """Replace the folder's content and mark it finished, even on a cluster that has such markers off."""
+    unmarked_writer(df).parquet(folder)
+    folders.mark_finished(df.sparkSession, folder)
+
+
+def overwrite_partitions(df: DataFrame, root: str, column: str, values: Collection) -> None:
+    """Replace the folders ``root/column=value`` in one pass, leaving them unmarked and their siblings alone.
+
+    A value without rows gets an empty file that carries the schema.
+    """
+    written = Observation()
+    observed = df.observe(written, F.collect_set(column).alias("values"))
+    unmarked_writer(observed).option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
+    for value in set(values) - set(written.get["values"]):
+        unmarked_writer(df.drop(column).limit(0)).parquet(f"{root}/{column}={value}")
+
+
 def require_columns(df: DataFrame, **expected: type[DataType] | tuple[type[DataType], ...]) -> DataFrame:
     """Check names and types from the schema alone, before any row is read."""
     found = {field.name: field.dataType for field in df.schema}

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from parapet.session import is_local
 from parapet.sources.keyed_table import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,13 +28,18 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    defaults = {_STATE_STORE: _ROCKSDB}
+    if is_local(spark):
+        # Each partition opens a store of its own, and adaptive execution does not merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
-        return writer.start()
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        return writer.start()  # The stream keeps its own copy of the settings.
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def upserts_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:

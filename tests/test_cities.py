@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from parapet.cities import compaction
 from parapet.cities.store import CityStore, Layer
@@ -94,6 +95,15 @@ def test_status_follows_a_city_through_its_stages(spark, awkward, store, tmp_pat
     assert {row.city for row in report.where("state = 'unsupported'").collect()} == {"harbour_town", "nowhere"}
 
 
+def test_text_ids_and_unknown_columns_survive_a_load(spark, awkward, store, tmp_path):
+    extra = {"id": F.hex("id"), "roof.colour": F.lit("red"), "city": F.lit("as typed"), "extent": F.lit(7)}
+    source = read_table(spark, awkward.data_dir, "buildings").drop("bbox").withColumns(extra)
+    source.write.parquet(f"{tmp_path}/source")
+    view = CityViews(CityStore(spark, store.root, f"{tmp_path}/source", store.cities)).load("harbour town")
+    expected = [(f"{row.id % 2**64:X}", "red", "as typed", 7) for row in awkward.city_footprints["harbour town"]]
+    assert_rows(view.rows.select("id", "`roof.colour`", "city", "extent"), expected)
+
+
 def test_unknown_cities_and_unlistable_stores_raise(spark, store, tmp_path):
     with pytest.raises(UnknownCityError, match="harbour town, st. bride's, upside"):
         CityViews(store).load("atlantis")

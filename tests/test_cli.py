@@ -1,5 +1,3 @@
-import pytest
-
 from parapet.cli import find_jobs, main
 
 
@@ -12,13 +10,20 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, tables, tmp_path):
     where = ["--data", tables("awkward"), "--save", f"{tmp_path}/top"]
     assert main(["run", "heat_proxy", "top=3", "crs=null", *where]) == 0
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
-    with pytest.raises(SystemExit):
-        main(["run", "heat_proxy", "tops=3", "--data", tables("awkward")])
+    assert main(["run", "heat_proxy", "tops=3", "--data", tables("awkward")]) == 1
+
+
+def test_boxes_are_given_as_json(spark, worlds, capsys):
+    world = worlds("awkward")
+    assert main(["run", "cbd_comparison", 'cbds={"earth": [-180, -90, 180, 90]}', "--data", world.data_dir]) == 0
+    assert f"|earth|{len(world.footprints)} " in capsys.readouterr().out
 
 
 def test_sql_loads_the_named_city_and_refuses_writes(spark, worlds, tmp_path, capsys):
     where = ["--data", worlds("awkward").data_dir, "--store", str(tmp_path), "--city", "Harbour Town"]
     assert main(["sql", "SELECT count(*) AS n FROM buildings_harbour_town", *where]) == 0
     assert f"|{len(worlds('awkward').cities['harbour town'])}|" in capsys.readouterr().out
+    assert main(["sql", "SELECT ST_PolygonFromEnvelope(0, 0, 2, 1) AS box, ST_Centroid(box) AS middle", *where]) == 0
+    assert "|POLYGON ((0.0 0.0, 0.0 1.0, 2.0 1.0, 2.0 0.0, 0.0 0.0))|POINT (1.0 0.5)|" in capsys.readouterr().out
     assert main(["sql", "DROP VIEW buildings_harbour_town", *where]) == 1
     assert "must start with" in capsys.readouterr().err

@@ -13,6 +13,7 @@ from parapet.operators.components import connected_components
 from parapet.operators.depth import with_depth
 from parapet.operators.proximity import find_crowds, k_nearest, within_radius
 from parapet.operators.ranking import scan_in_order
+from parapet.operators.skew import join_summary
 from parapet.operators.zones import MAX_INLINE_RECTANGLES, Rectangles, intersecting
 from parapet.session import small_table
 from parapet.sources.tables import read_table
@@ -21,6 +22,12 @@ from tests.brute import geometry as g
 from tests.brute.world import adjacent, boxes_meet, cell_at, components, grouped, steps_from
 from tests.compare import assert_rows, plan_of
 
+SMALL_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
+
 
 def random_boxes(seed, count):
     rng = random.Random(seed)
@@ -47,12 +54,18 @@ def test_box_join_finds_each_pair_once_whatever_the_sizes(spark, settings, limit
     assert ("Broadcast" in plan_of(pairs), "SortMergeJoin" in plan_of(pairs)) == (limit != "-1", limit != "50m")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_group_is_split_when_it_is_joined_to_its_summary(spark, settings, how):
+    settings(SMALL_SKEW_LIMITS)
+    rows = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "if(id % 20 > 0, -1, id) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"], how)
+    total = joined.agg(F.count("*"), F.max(F.struct(*joined.columns)))
+    assert total.collect()[0][0] == 60_000
+    assert "skew=true" in plan_of(total)
+
+
 def test_a_hot_tile_is_split_between_tasks(spark, settings):
-    settings({
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    })
+    settings(SMALL_SKEW_LIMITS)
 
     def points(count, name, x):
         box = f"named_struct('xmin', {x}, 'ymin', 0D, 'xmax', {x}, 'ymax', 0D) AS {name}_box"

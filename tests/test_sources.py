@@ -1,7 +1,6 @@
 """What the writers leave on disk, as other tools and later runs see it."""
 
 import json
-from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -11,7 +10,7 @@ from parapet.operators.footprints import enrich, validate
 from parapet.plans import heat, layers, neighbours, outlines
 from parapet.session import small_table
 from parapet.sources.geoparquet import read_geoparquet, write_geoparquet
-from parapet.sources.keyed_table import KeyedTable
+from parapet.sources.keyed_table import KeyedTable, in_batch
 from parapet.sources.tables import SchemaError, read_table
 from tests.brute import geometry as g
 from tests.compare import assert_rows, rows_of
@@ -119,13 +118,14 @@ def test_keyed_table_upserts_skips_replays_and_ignores_unfinished_batches(spark,
         reopened().upsert(rows(*changed.items()), batch)
         state |= changed
     reopened().upsert(rows((0, "replayed")), 4)
-    assert_rows(reopened().written_by(3), [(None, "null 3"), (3, "new"), (0, "zero 3")])
-    assert sorted(folder.name[:5] for folder in tmp_path.iterdir()) == ["delta"] * 3 + ["full-"] * 2
+    assert_rows(reopened().written_by([2]), [(None, "null 2", 2), (2, "new", 2), (0, "zero 2", 2)])
+    assert sorted(folder.name for folder in tmp_path.glob("full=*")) == ["full=0", "full=2", "full=4"]
 
-    reopened().upsert(rows((0, "stopped")), 7)
-    Path(tmp_path, "delta-0000000007", "_SUCCESS").unlink()
+    reopened().upsert_backlog(in_batch(rows((0, "stopped")), 7), [7])
+    (tmp_path / "delta=7" / "_SUCCESS").unlink()
     assert_rows(reopened().read(), state.items())
-    reopened().upsert(rows((0, "retried")), 7)
-    assert_rows(reopened().lookup(rows((0, ""), (None, ""), (99, ""))), [(0, "retried"), (None, "null 4")])
+    reopened().upsert_backlog(in_batch(rows((1, "later")), 8), [4, 7, 8])
+    found = reopened().lookup(rows((0, ""), (1, ""), (None, ""), (99, "")))
+    assert_rows(found, [(0, "zero 4", 4), (1, "later", 8), (None, "null 4", 4)])
     with pytest.raises(ValueError, match="comes before"):
         reopened().upsert(rows(), 6)

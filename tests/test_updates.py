@@ -5,8 +5,8 @@ import random
 import pytest
 
 from parapet.cli import find_jobs
-from parapet.sources.keyed_table import KeyedTable
-from tests.awkward import awkward_tables, write_table
+from parapet.sources import folders
+from tests.awkward import awkward_tables, write_table, write_tables
 from tests.brute.expected import EXPECTED
 from tests.compare import assert_rows
 
@@ -38,16 +38,26 @@ def test_shuffled_deliveries_and_a_replayed_batch_give_the_batch_result(spark, w
     assert_rows(result, EXPECTED[job](worlds("awkward")))
 
 
-def test_refresh_heals_a_stop_between_its_two_writes_and_applies_nothing_twice(spark, worlds, tmp_path, monkeypatch):
-    refresh, world, upsert = find_jobs()["heat_incremental_refresh"], worlds("awkward"), KeyedTable.upsert
+def test_refresh_picks_up_the_rest_of_a_month_that_was_still_open(spark, worlds, tmp_path):
+    tables = awkward_tables()
+    changes = sorted(tables.pop("building_changes"), key=lambda change: change["received_at"])
+    for received in changes[:60], changes:
+        data_dir = write_tables(tmp_path / str(len(received)), **tables, building_changes=received)
+        result = find_jobs()["heat_incremental_refresh"](spark, data_dir, str(tmp_path / "out"))
+    assert_rows(result, EXPECTED["heat_incremental_refresh"](worlds("awkward")))
 
-    def stop_in_april(table, rows, batch):
-        if table.root.endswith("totals") and batch == 202504:
+
+@pytest.mark.parametrize("table", ["buildings", "totals"])
+def test_refresh_heals_a_stop_midway_and_applies_nothing_twice(spark, worlds, tmp_path, monkeypatch, table):
+    refresh, world, mark_finished = find_jobs()["heat_incremental_refresh"], worlds("awkward"), folders.mark_finished
+
+    def stop_in_april(session, folder):
+        if f"{table}/delta=202504" in folder:
             raise InterruptedError
-        upsert(table, rows, batch)
+        mark_finished(session, folder)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(KeyedTable, "upsert", stop_in_april)
+        patched.setattr(folders, "mark_finished", stop_in_april)
         refresh(spark, world.data_dir, str(tmp_path))
     refresh(spark, world.data_dir, str(tmp_path))
     files = set(tmp_path.rglob("*"))
