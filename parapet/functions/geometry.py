@@ -127,9 +127,12 @@ def fraction_in_patch(footprint: pa.Array, patch: pa.Array, box: pa.Array) -> pa
 @column_function("double")
 def distance_in_metres(shape: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
     """From a point to the nearest point of a shape, in the point's UTM zone."""
-    shapes, points = _shapes(shape), located_points(lon, lat)
+    distinct, points = shape.dictionary_encode(null_encoding="encode"), located_points(lon, lat)
     epsg = utm.own_zone(points)
-    return nullable(planar.distance(utm.project(shapes, epsg), utm.to_metres(points, epsg)), shapes.present)
+    # Project each shape once per zone, however many points lie around it.
+    _, first, row = np.unique(integers(distinct.indices) * 100_000 + epsg, return_index=True, return_inverse=True)
+    shapes = utm.project(_shapes(shape.take(first)), epsg[first])
+    return nullable(planar.distance(shapes, utm.to_metres(points, epsg), row), shapes.present[row])
 
 
 @column_function("boolean")

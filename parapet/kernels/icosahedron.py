@@ -60,7 +60,7 @@ CENTRES, _AXES = _face_frames()
 
 
 def nearest_face(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ik,jk->ij", vectors, CENTRES).argmax(axis=1)
+    return (vectors @ CENTRES.T).argmax(axis=1)
 
 
 def to_plane(face: np.ndarray, vectors: np.ndarray) -> np.ndarray:

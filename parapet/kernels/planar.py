@@ -6,26 +6,46 @@ from typing import NamedTuple
 
 import numpy as np
 
-from parapet.kernels.arrays import chunks, expand, flags, sum_by
+from parapet.kernels.arrays import chunks, expand, flags, offsets, sum_by
 from parapet.kernels.shapes import Edges, Shapes, cross
 
 # Relative error of a floating-point turn test, after Shewchuk, "Adaptive Precision
 # Floating-Point Arithmetic and Fast Robust Geometric Predicates" (1997).
 _TURN_ERROR = 3.4e-16
+_SPLITTER = 2**27 + 1
 # Shapes that share nothing still leave this much of an area behind as rounding.
 _AREA_NOISE = 1e-11
 
 IndexPairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
+def _rounding_of_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exactly what rounding takes off ``a * b``, by Dekker's split of each factor into halves."""
+    a_high, b_high = (factor * _SPLITTER - (factor * _SPLITTER - factor) for factor in (a, b))
+    a_low, b_low = a - a_high, b - b_high
+    return a_high * b_high - a * b + a_high * b_low + a_low * b_high + a_low * b_low
+
+
+def _exact_turn(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Numbers with the true sign of the turn. Shared walls make these close calls common."""
+    u, v = b - a, p - a
+    turn = cross(u, v)
+    turn = np.where(turn == 0, _rounding_of_product(u.real, v.imag) - _rounding_of_product(u.imag, v.real), turn)
+    # That relies on exact differences, which only coordinates within a factor of two are sure to have.
+    far_apart = [2 * np.abs(axis(step)) > np.abs(axis(a)) for step in (u, v) for axis in (np.real, np.imag)]
+    for i in np.flatnonzero(np.any(far_apart, axis=0)):
+        ax, ay, bx, by, px, py = (Fraction(c) for point in (a[i], b[i], p[i]) for c in (point.real, point.imag))
+        turn[i] = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    return turn
+
+
 def side(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
     """Exactly 1, 0 or -1 as ``p`` lies left of, on or right of the line from ``a`` to ``b``."""
     u, v = b - a, p - a
     left, right = u.real * v.imag, u.imag * v.real
     turn = left - right
-    for i in np.flatnonzero((np.abs(turn) < _TURN_ERROR * np.abs(left + right)) & (p != b)):
-        ax, ay, bx, by, px, py = (Fraction(c) for point in (a[i], b[i], p[i]) for c in (point.real, point.imag))
-        turn[i] = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    if len(close := np.flatnonzero((np.abs(turn) < _TURN_ERROR * np.abs(left + right)) & (p != b))):
+        turn[close] = _exact_turn(a[close], b[close], p[close])
     return np.sign(turn)
 
 
@@ -186,10 +206,15 @@ def shared_area(a: Shapes, b: Shapes) -> np.ndarray:
     return np.where(total > _AREA_NOISE * a.area, np.minimum(total, a.area), 0)
 
 
-def distance(shapes: Shapes, points: np.ndarray) -> np.ndarray:
-    """From each point to the nearest point of its row's shape; 0 inside, infinite without a shape."""
-    start, end, row, _ = shapes.edges
-    offset, run = points[row] - start, end - start
-    nearest = np.full(shapes.size, np.inf)
-    np.minimum.at(nearest, row, np.abs(offset - np.clip((offset / run).real, 0, 1) * run))
-    return np.where(np.logical_or(*locate(shapes, points)), 0, nearest)
+def distance(shapes: Shapes, points: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """From each point to the nearest point of the shape in its ``row``; 0 inside, infinite without a shape."""
+    nearest = np.where(np.logical_or(*locate(shapes, points, row)), 0, np.inf)
+    edge_count = np.bincount(shapes.edges.row, minlength=shapes.size)
+    needed = np.where(nearest > 0, edge_count[row], 0)
+    for chunk in chunks(needed):
+        run, position = expand(needed[chunk])
+        point = chunk[run]
+        start, end, _, _ = shapes.edges.where(offsets(edge_count)[row[point]] + position)
+        offset, wall = points[point] - start, end - start
+        np.minimum.at(nearest, point, np.abs(offset - np.clip((offset / wall).real, 0, 1) * wall))
+    return nearest

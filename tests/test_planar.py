@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parapet.kernels import arrays, planar, utm, validity, wkb
+from parapet.kernels.shapes import cross
 from tests.awkward import BROKEN, UNIT_SHAPES, placed, star
 from tests.brute import geometry as g
 
@@ -93,6 +94,16 @@ def test_turns_are_exact_where_floating_point_is_not():
     assert planar.side(points, np.full(len(points), 12 + 12j), np.full(len(points), 24 + 24j)).tolist() == exact
 
 
+def test_turns_are_exact_along_a_slanting_wall():
+    rng, grain = np.random.default_rng(2), 2.0**-45
+    size, nudge = rng.integers(2**30, 2**32, 2000), rng.integers(-1, 2, (4, 2000))
+    start = np.full(2000, 151.25 - 33.75j)
+    end, point = (start + grain * (size + nudge[k] + 1j * (size + nudge[k + 1])) for k in (0, 2))
+    exact = [np.sign(g.turn(*((z.real, z.imag) for z in triple))) for triple in zip(start, end, point)]
+    assert np.sign(cross(end - start, point - start)).tolist() != exact
+    assert planar.side(start, end, point).tolist() == exact
+
+
 def test_a_thinned_shape_answers_like_the_whole_inside_its_window():
     rng = np.random.default_rng(1)
     whole = batch([[star(0, 0, 10, 2000), star(0, 0, 3, 300)]]).oriented().take(np.zeros(400, int))
