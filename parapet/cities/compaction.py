@@ -1,7 +1,7 @@
 """Rewriting a store's many small enriched files into few files ordered by cell.
 
-    <folder>/files/city_key=port_averil/file_no=1/
-    <folder>/index/
+    <folder>/city_key=port_averil/file_no=1/
+    <folder>/_index/cells/
 
 The result goes to a folder of its own and the index is written last, so the old files stay readable
 throughout and a folder without a finished index is simply written again.
@@ -19,6 +19,7 @@ from parapet.sources.geoparquet import write_geoparquet
 from parapet.sources.tables import write_parquet
 
 ROWS_PER_FILE = 1_000_000
+INDEX = "_index/cells"
 
 
 def plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
@@ -42,23 +43,23 @@ def compact(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) ->
     numbered = rows.select("*", cell).join(plan.select(cell, "file_no"), "_cell").drop("_cell")
     file = ["city_key", "file_no"]
     ordered = numbered.repartition(*file).sortWithinPartitions(*file, F.asc_nulls_last("h3_r7"), "h3_r9")
-    write_geoparquet(ordered, f"{folder}/files", partition_by=file)
+    write_geoparquet(ordered, folder, partition_by=file)
     index = plan.groupBy(*file).agg(
         F.min("h3_r7").alias("first_cell"),
         F.max("h3_r7").alias("last_cell"),
         F.bool_or(F.col("h3_r7").isNull()).alias("has_unlocated"),
         F.sum("row_count").alias("row_count"),
     )
-    write_parquet(index, f"{folder}/index")
-    return rows.sparkSession.read.schema(ordered.schema).parquet(f"{folder}/files")
+    write_parquet(index, f"{folder}/{INDEX}")
+    return rows.sparkSession.read.schema(ordered.schema).parquet(folder)
 
 
 def read_cells(spark: SparkSession, folder: str, city: City, cells: Sequence[int]) -> DataFrame:
     """A city's rows in the given resolution-7 cells, from only the files that the index points to."""
-    if not (folders.is_finished(spark, f"{folder}/files") and folders.is_finished(spark, f"{folder}/index")):
+    if not folders.is_finished(spark, f"{folder}/{INDEX}"):
         raise FileNotFoundError(f"{folder} holds no finished compaction")
     in_city = F.col("city_key") == city.key
     in_range = F.exists(F.lit(list(cells)), lambda cell: cell.between(F.col("first_cell"), F.col("last_cell")))
-    wanted = [row.file_no for row in spark.read.parquet(f"{folder}/index").where(in_city & in_range).collect()]
-    files = spark.read.parquet(f"{folder}/files")
+    wanted = [row.file_no for row in spark.read.parquet(f"{folder}/{INDEX}").where(in_city & in_range).collect()]
+    files = spark.read.parquet(folder)
     return files.where(in_city & F.col("file_no").isin(wanted) & F.col("h3_r7").isin(*cells))

@@ -17,10 +17,10 @@ from pyspark.sql.types import StructType
 
 from parapet.cities.config import City, city_rows, configured_cities, extents_table
 from parapet.operators.footprints import enrich
-from parapet.session import new_work_folder
+from parapet.session import new_work_folder, small_table
 from parapet.sources import folders
 from parapet.sources.geoparquet import read_geoparquet, write_geoparquet_partitions
-from parapet.sources.tables import read_table, table_path
+from parapet.sources.tables import ID_TYPES, read_table, require_columns, table_path
 
 
 class Layer(StrEnum):
@@ -59,7 +59,7 @@ class CityStore:
     def extract(self, cities: Sequence[City]) -> list[City]:
         """Write the raw extracts that aren't finished, and return their cities."""
         if missing := self._lacking(Layer.RAW, cities):
-            source = read_geoparquet(self.spark, self.source)
+            source = require_columns(read_geoparquet(self.spark, self.source), id=ID_TYPES, bbox=StructType)
             self.write(Layer.RAW, city_rows(source, extents_table(self.spark, missing)), missing)
         return missing
 
@@ -101,9 +101,8 @@ class CityStore:
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Replace ``city_key`` by the ``city`` name."""
-        keys, names = [city.key for city in self.cities], [city.name for city in self.cities]
-        name_of = F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(names).cast("array<string>"))
-        return rows.withColumn("city", name_of[F.col("city_key")]).drop("city_key")
+        names = small_table(self.spark, ((city.key, city.name) for city in self.cities), "city_key string, city string")
+        return rows.drop("city").join(names, "city_key").drop("city_key")
 
     def _lacking(self, layer: Layer, cities: Sequence[City]) -> list[City]:
         finished = self.finished(layer)

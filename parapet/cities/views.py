@@ -41,10 +41,13 @@ class UnknownCityError(LookupError):
 
 
 class CityViews:
-    """The views of one user session. ``close`` drops them; the store outlives them."""
+    """The views of one user session. ``close`` drops them; the store outlives them.
 
-    def __init__(self, store: CityStore):
-        self.store, self.spark = store, store.spark
+    Turn ``cache`` off for cities that are too large to keep on the executors.
+    """
+
+    def __init__(self, store: CityStore, cache: bool = True):
+        self.store, self.spark, self.cache = store, store.spark, cache
         self._by_name = {city.name: city for city in store.cities}
         self._views: dict[City, View] = {}
 
@@ -65,7 +68,8 @@ class CityViews:
             tables = {city: self.store.read(Layer.ENRICHED, city) for city in new}
             for city, rows in tables.items():
                 rows.createOrReplaceTempView(quoted(city.view_name))
-                rows.cache()
+                if self.cache:
+                    rows.cache()
             counts = dict(_stacked(list(tables.items())).groupBy("city").count().collect())
             for city, rows in tables.items():
                 self._views[city] = View(city.view_name, rows, counts.get(city.name, 0), actions[city])

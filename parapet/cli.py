@@ -92,7 +92,7 @@ def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "run":
         job = find_jobs()[arguments.job]
         return job(spark, arguments.data, **_job_arguments(job, dict(arguments.options)))
-    views = CityViews(CityStore.over(spark, arguments.data, arguments.store))
+    views = CityViews(CityStore.over(spark, arguments.data, arguments.store), cache=False)
     if arguments.command == "status":
         return views.status()
     if arguments.command == "heat":

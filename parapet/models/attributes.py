@@ -23,7 +23,15 @@ from parapet.models.features import (
 )
 from parapet.session import checkpoint, checkpoint_observing
 
-FOREST = {"numTrees": 12, "maxDepth": 7, "maxBins": CATEGORY_COUNT, "minInstancesPerNode": 3, "seed": 1}
+# Trees differ by their features and not by resampled rows, which could leave a tree with no example at all.
+FOREST = {
+    "numTrees": 12,
+    "maxDepth": 7,
+    "maxBins": CATEGORY_COUNT,
+    "minInstancesPerNode": 3,
+    "bootstrap": False,
+    "seed": 1,
+}
 # The numbers and the texts that each model reads. The subtype would give the class away.
 HEIGHT_INPUTS = (*SHAPE, *SURROUNDINGS, "num_floors", "level"), TEXT_ATTRIBUTES
 CLASS_INPUTS = (*SHAPE, *SURROUNDINGS, "num_floors", "height"), ("roof_material", "roof_shape")
@@ -68,6 +76,9 @@ def train_classes(buildings: DataFrame, folder: str) -> DataFrame:
     stages = [numbering, RandomForestClassifier(featureSubsetStrategy="0.5", **FOREST)]
     model = Pipeline(stages=stages).fit(rows.where("data_split = 'train'"))
     model.write().overwrite().save(f"{folder}/model")
+    if model.stages[-1].numClasses == 2:
+        # A two-class model's training summary holds the session and cannot be sent to tasks; the stored copy has none.
+        model = PipelineModel.load(f"{folder}/model")
     scored = checkpoint(_classes(model, rows).select(*columns, "predicted_class", "confidence"))
     hits, baseline = (F.avg((F.col("known_class") == value).cast("int")) for value in (F.col("predicted_class"), guess))
     _write_report(scored, folder, accuracy=hits, baseline_accuracy=baseline)
@@ -87,7 +98,11 @@ def _if_training(label: str) -> Column:
 def _examples(buildings: DataFrame, inputs: tuple, name: str, label: Column, guess: Column) -> tuple[DataFrame, object]:
     """Every footprint's features, label and split, and the best constant guess; None without training rows."""
     rows = with_features(describe_footprints(buildings), *inputs).select("id", "features", label.alias(name))
-    rows, figures = checkpoint_observing(rows.withColumn("data_split", data_split(name)), guess=guess)
+    rows = rows.withColumn("data_split", data_split(name))
+    rows, figures = checkpoint_observing(rows, guess=guess, examples=F.count(_if_training(name)))
+    if figures["examples"] < CATEGORY_COUNT:
+        # Trees refuse more categories than examples; without the metadata they read them as numbers.
+        rows = rows.withMetadata("features", {})
     return rows, figures["guess"]
 
 

@@ -4,10 +4,11 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parapet.session import checkpoint, checkpoint_observing
+from parapet.sources.tables import write_parquet
 
 FEATURES = {
     "log_building_count": "ln(building_count)",
@@ -23,22 +24,21 @@ def with_cell_type(cells: DataFrame, folder: str, types: int = 5) -> DataFrame:
     features = {name: F.expr(f"round({formula}, 9)") for name, formula in FEATURES.items()}
     moments = {name: F.array(F.avg(feature), F.stddev_pop(feature)) for name, feature in features.items()}
     cells, figures = checkpoint_observing(cells, count=F.count("*"), **moments)
-    if not figures["count"]:
-        return cells.withColumn("cell_type", F.lit(1))
+    scaling = {name: [round(moment or 0.0, 9) for moment in figures[name]] for name in features}
+    varying = [(features[name] - mean) / spread for name, (mean, spread) in scaling.items() if spread]
+    typed = _cluster(cells, varying, types, figures["count"]) if varying else cells.withColumn("cell_type", F.lit(1))
+    write_parquet(_describe_types(typed, scaling), folder)
+    return typed
+
 
-    scaling = {name: [round(moment, 9) for moment in figures[name]] for name in features}
-    scaled = ((features[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items())
+def _cluster(cells: DataFrame, features: list[Column], types: int, cell_count: int) -> DataFrame:
     # The seeded start depends on how rows are laid out, so that is fixed by the cells alone.
-    tasks = math.ceil(figures["count"] / CELLS_PER_TASK)
-    laid_out = cells.repartition(tasks, "h3_cell").sortWithinPartitions("h3_cell")
-    points = checkpoint(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
+    laid_out = cells.repartition(math.ceil(cell_count / CELLS_PER_TASK), "h3_cell").sortWithinPartitions("h3_cell")
+    points = checkpoint(laid_out.withColumn("features", array_to_vector(F.array(*features))))
     model = KMeans(k=types, seed=0, tol=0.02).fit(points)
-
     centres = [centre.tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    typed = model.transform(points).select(*cells.columns, numbers[F.col("prediction")].alias("cell_type"))
-    _describe_types(typed, scaling).write.mode("overwrite").parquet(folder)
-    return typed
+    return model.transform(points).select(*cells.columns, numbers[F.col("prediction")].alias("cell_type"))
 
 
 def _describe_types(typed: DataFrame, scaling: dict[str, list[float]]) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import BinaryType, NumericType, StringType, StructType
 
 from parapet.functions import boxes, measures
 from parapet.functions.measures import Measure, with_measures
 from parapet.functions.values import finite
-from parapet.sources.tables import SchemaError, require_columns
+from parapet.sources.tables import ID_TYPES, SchemaError, require_columns
 
 CELL_RESOLUTIONS = {"h3_r7": 7, "h3_r8": 8, "h3_r9": 9}
 CELL_MEASURES = {name: measures.cell(resolution) for name, resolution in CELL_RESOLUTIONS.items()}
@@ -51,7 +51,7 @@ def enrich(buildings: DataFrame) -> DataFrame:
 
 def validate(buildings: DataFrame) -> DataFrame:
     """Each ``id`` once with its number of ``copies``, its geometry's ``status`` and two warnings."""
-    require_columns(buildings, id=(IntegralType, StringType), geometry=BinaryType, bbox=StructType, height=NumericType)
+    require_columns(buildings, id=ID_TYPES, geometry=BinaryType, bbox=StructType, height=NumericType)
     if taken := {"copies", "status", "bbox_missing", "bad_height"} & set(buildings.columns):
         raise SchemaError(f"Rename the source columns that the verdict would replace: {', '.join(sorted(taken))}")
     whole_rows = buildings.select("id", F.struct("*").alias("row"))

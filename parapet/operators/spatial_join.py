@@ -1,12 +1,38 @@
-"""The exact step of a spatial join, applied to the candidates of a box join."""
+"""Spatial joins between two large layers: a box join for the candidates, then an exact test."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parapet.functions import boxes
+from parapet.functions import boxes, measures
 from parapet.functions.arrow import with_fields
 from parapet.functions.geometry import intersection_over_union, point_position, relation
+from parapet.functions.names import all_columns
 from parapet.operators.box_join import BoxIndex
+from parapet.operators.footprints import footprints
+
+PREDICATES = ("intersects", "contains", "within")
+JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
+
+
+def spatial_join(
+    left: DataFrame, right: DataFrame, key: str, predicate: str = "intersects", how: str = "inner"
+) -> DataFrame:
+    """Join two polygon layers where the left ``geometry`` 'intersects', 'contains' or is 'within' the right one.
+
+    ``key`` is unique on the left, and the other column names must differ. ``how`` is 'inner', 'left',
+    'left_semi' or 'left_anti'. Pairs keep the left geometry and gain ``interiors_meet``, ``contains`` and
+    ``within``. Unusable geometry has no partner. Put the smaller layer on the left.
+    """
+    if predicate not in PREDICATES or how not in JOIN_KINDS:
+        raise ValueError(f"The predicate must be one of {PREDICATES}, and the kind of join one of {JOIN_KINDS}")
+    index = BoxIndex.build(measures.with_measures(left, _box=measures.BOX), "_box")
+    others = footprints(right, *all_columns(right, "geometry"), F.col("geometry").alias("_other"), _reach=measures.BOX)
+    pairs = with_fields(index.join(others, "_reach"), relation("geometry", "_other")).where(predicate)
+    pairs, rows = pairs.drop("_box", "_other", "_reach", "intersects"), index.rows.drop("_box")
+    if how == "inner":
+        return pairs
+    partners = pairs.drop(*rows.drop(key).columns) if how == "left" else pairs.select(key).distinct()
+    return rows.join(partners, key, how)
 
 
 def intersecting_pairs(candidates: DataFrame, a: str, b: str) -> DataFrame:

@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parapet.functions import measures
-from parapet.functions.measures import Measure, with_measures
+from parapet.functions.measures import with_measures
 from parapet.operators.box_join import BoxIndex
-from parapet.operators.footprints import distinct_shapes, footprints
+from parapet.operators.footprints import drop_repeats, footprints
 from parapet.operators.outlines import accepted, check_outlines, repair_outlines
-from parapet.operators.spatial_join import intersecting_pairs, similar_pairs
+from parapet.operators.spatial_join import similar_pairs, spatial_join
 from parapet.session import checkpoint, new_work_folder
 from parapet.sources.geoparquet import write_geoparquet
 from parapet.sources.tables import read_table, write_parquet
 
 
-def _both_layers(spark: SparkSession, data_dir: str, *columns: str, **wanted: Measure) -> tuple[BoxIndex, DataFrame]:
-    """The accepted outlines, indexed, and the known footprints."""
+def _both_layers(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted outlines in lon/lat, and each known building once."""
     outlines = accepted(check_outlines(read_table(spark, data_dir, "traced_outlines")))
-    shape = F.col("geometry").alias("outline")
-    shapes = footprints(outlines, "outline_id", shape, *columns, outline_box=measures.BOX, **wanted)
-    return BoxIndex.build(shapes, "outline_box"), distinct_shapes(read_table(spark, data_dir, "buildings"))
+    buildings = read_table(spark, data_dir, "buildings").select("id", "geometry")
+    return outlines.select("outline_id", "geometry", *columns), drop_repeats(buildings)
 
 
 def outline_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -52,25 +51,25 @@ def outline_repair(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def outline_footprint_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the outlines with the footprints they meet, with containment in both directions."""
-    outlines, shapes = _both_layers(spark, data_dir)
-    pairs = intersecting_pairs(outlines.join(shapes), "outline", "geometry")
+    pairs = spatial_join(*_both_layers(spark, data_dir), "outline_id")
     return pairs.selectExpr("outline_id", "id", "contains AS outline_contains", "within AS footprint_contains")
 
 
 def unmapped_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outlines that meet no known building, as candidates for missing or new construction."""
-    outlines, shapes = _both_layers(spark, data_dir, "confidence", area_sqm=measures.AREA, h3_r8=measures.cell(8))
-    mapped = intersecting_pairs(outlines.join(shapes), "outline", "geometry").select("outline_id").distinct()
-    return outlines.rows.join(mapped, "outline_id", "left_anti").select("outline_id", "confidence", "area_sqm", "h3_r8")
+    unmapped = spatial_join(*_both_layers(spark, data_dir, "confidence"), "outline_id", how="left_anti")
+    return footprints(unmapped, "outline_id", "confidence", area_sqm=measures.AREA, h3_r8=measures.cell(8))
 
 
 def outline_best_match(spark: SparkSession, data_dir: str, min_ratio: float = 0.5) -> DataFrame:
     """Match each outline to the building that it overlaps best, by intersection over union."""
-    outlines, shapes = _both_layers(spark, data_dir)
-    candidates = similar_pairs(outlines.join(shapes), "outline", "geometry", min_ratio)
+    outlines, buildings = _both_layers(spark, data_dir)
+    index = BoxIndex.build(footprints(outlines, "outline_id", "geometry", box=measures.BOX))
+    known = footprints(buildings, "id", F.col("geometry").alias("footprint"), footprint_box=measures.BOX)
+    candidates = similar_pairs(index.join(known, "footprint_box"), "geometry", "footprint", min_ratio)
     best = candidates.groupBy("outline_id").agg(
         F.min_by("id", F.struct(-F.col("overlap_ratio"), "id")).alias("id"),
         F.max("overlap_ratio").alias("overlap_ratio"),
         F.count("*").cast("int").alias("candidate_count"),
     )
-    return outlines.rows.select("outline_id").join(best, "outline_id", "left").fillna(0, ["candidate_count"])
+    return index.rows.select("outline_id").join(best, "outline_id", "left").fillna(0, ["candidate_count"])

@@ -12,6 +12,7 @@ from parapet.functions import measures
 from parapet.functions.boxes import Box
 from parapet.functions.geometry import polygon
 from parapet.functions.measures import with_measures
+from parapet.functions.names import quoted
 from parapet.functions.values import TALL_M, above, finite
 from parapet.operators.footprints import with_primary_name
 from parapet.operators.ranking import top_per_group
@@ -34,7 +35,7 @@ def cbd_building_count(
     """Load a city if it needs it, and count the buildings in its central business district from its view."""
     store = CityStore(spark, out or new_work_folder(spark, "cities"), table_path(data_dir, "buildings"), [city])
     view = CityViews(store).load(city.name)
-    in_cbd = intersecting(view.rows, polygon(cbd.corners))
+    in_cbd = intersecting(spark.table(quoted(view.name)), polygon(cbd.corners))
     return in_cbd.agg(F.lit(view.row_count).cast("bigint").alias("city_count"), F.count("*").alias("building_count"))
 
 

@@ -51,12 +51,17 @@ def geo_metadata(columns: Sequence[str]) -> dict:
 
 
 def _finish(df: DataFrame, new_folders: Sequence[str]) -> None:
-    spark, geo = df.sparkSession, json.dumps(geo_metadata(df.columns)).encode()
-    files = spark.read.format("binaryFile").load(list(new_folders), recursiveFileLookup=True)
-    describe = arrow_function(partial(_describe_files, geo=geo), "boolean", "add_geo_footer").asNondeterministic()
-    files.select(describe("path")).write.format("noop").mode("append").save()
+    _footer_step(df, new_folders).write.format("noop").mode("append").save()
     for folder in new_folders:
-        folders.mark_finished(spark, folder)
+        folders.mark_finished(df.sparkSession, folder)
+
+
+def _footer_step(df: DataFrame, new_folders: Sequence[str]) -> DataFrame:
+    # A task that runs again finds the files gone that its first attempt had finished.
+    listing = df.sparkSession.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    geo = json.dumps(geo_metadata(df.columns)).encode()
+    describe = arrow_function(partial(_describe_files, geo=geo), "boolean", "add_geo_footer").asNondeterministic()
+    return listing.load(list(new_folders)).select(describe("path"))
 
 
 def _describe_files(uris: pa.Array, geo: bytes) -> pa.Array:

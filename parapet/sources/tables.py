@@ -5,10 +5,12 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from parapet.sources import folders
 
+ID_TYPES = (IntegralType, StringType)
+
 _BUILDING_FIELDS = """
     geometry BINARY, bbox STRUCT<xmin: DOUBLE, xmax: DOUBLE, ymin: DOUBLE, ymax: DOUBLE>,
     height DOUBLE, num_floors INT, level INT, class STRING, subtype STRING,

@@ -136,8 +136,8 @@ def test_compaction_keeps_every_row_and_orders_whole_cells_into_files(spark, awk
     assert_rows(compacted.selectExpr(whole_row), rows_of(rows.selectExpr(whole_row)))
     assert files_under(built) == before
 
-    files = spark.read.parquet(f"{tmp_path}/index").orderBy("file_no").collect()
-    assert len(files) == len(list((tmp_path / "files").rglob("*.geo.parquet"))) > 6
+    files = spark.read.parquet(f"{tmp_path}/{compaction.INDEX}").orderBy("file_no").collect()
+    assert len(files) == len(list(tmp_path.rglob("*.geo.parquet"))) > 6
     for own in grouped(files, lambda file: file.city_key).values():
         assert [file.file_no for file in own] == list(range(1, len(own) + 1))
         for one, following in zip(own, own[1:]):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from parapet.models import attributes
 from parapet.plans import districts, estimates
 from parapet.sources.tables import read_table
+from tests.awkward import UNIT_SHAPES, placed, write_tables
 from tests.brute import geometry as g
 from tests.brute.world import centre, grouped, mean, normalised
 from tests.compare import assert_rows, rows_of
@@ -96,6 +97,18 @@ def test_without_labels_there_are_no_estimates(spark, tables, tmp_path):
     assert set(rows_of(classes.drop("id"))) == {("unlabelled", None, None, None)}
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_models_cope_with_a_handful_of_buildings(spark, tmp_path, count):
+    houses = [
+        {"id": 1 + at, "geometry": g.to_wkb(placed(UNIT_SHAPES[at], 150.0 + at, -30.0)), "height": 6.0, "class": "hut"}
+        for at in range(count)
+    ]
+    data_dir = write_tables(tmp_path, buildings=houses)
+    assert_rows(estimates.height_estimation(spark, data_dir).select("estimated_height"), [(6.0,)] * count)
+    assert_rows(estimates.class_prediction(spark, data_dir).select("predicted_class"), [("hut",)] * count)
+    assert_rows(estimates.neighbourhood_typology(spark, data_dir).select("cell_type"), zip(range(1, count + 1)))
+
+
 def test_typology_explains_most_variance_and_repeats(spark, sample, settings, tmp_path):
     result = estimates.neighbourhood_typology(spark, sample.data_dir, str(tmp_path))
     expected = [

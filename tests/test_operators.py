@@ -14,6 +14,7 @@ from parapet.operators.depth import with_depth
 from parapet.operators.proximity import find_crowds, k_nearest, within_radius
 from parapet.operators.ranking import scan_in_order
 from parapet.operators.skew import join_summary
+from parapet.operators.spatial_join import spatial_join
 from parapet.operators.zones import MAX_INLINE_RECTANGLES, Rectangles, intersecting
 from parapet.session import small_table
 from parapet.sources.tables import read_table
@@ -85,6 +86,26 @@ def test_few_and_many_rectangles_match_alike(spark, count):
     assert ("Join" in plan_of(pairs)) == (count > MAX_INLINE_RECTANGLES)
 
 
+@pytest.mark.parametrize(
+    ("predicate", "how", "expected"),
+    [
+        ("intersects", "inner", [("yard", "shed"), ("yard", "estate"), ("well", "estate"), ("well", "lid")]),
+        ("contains", "left", [("yard", "shed"), ("well", "lid"), ("far", None), ("torn", None)]),
+        ("within", "left_semi", [("yard",), ("well",)]),
+        ("intersects", "left_anti", [("far",), ("torn",)]),
+    ],
+)
+def test_kinds_of_spatial_join(spark, predicate, how, expected):
+    def layer(key, **shapes):
+        rows = [(name, g.to_wkb([[g.rectangle(*ring) for ring in rings]])) for name, rings in shapes.items()]
+        return small_table(spark, [*rows, ("torn", b"\x01")], f"{key} string, geometry binary")  # Made-up damage.
+
+    left = layer("a", yard=[(0, 0, 9, 9), (3, 3, 6, 6)], well=[(4, 4, 5, 5)], far=[(20, 20, 21, 21)])
+    right = layer("b", shed=[(0, 0, 0.001, 0.001)], estate=[(0, 0, 10, 10)], lid=[(4, 4, 5, 5)])
+    joined = spatial_join(left, right, "a", predicate, how)
+    assert_rows(joined.drop("geometry", "interiors_meet", "contains", "within"), expected)
+
+
 def test_filter_by_a_detailed_shape(spark, worlds):
     world, shape = worlds("awkward"), [[star(151.204, -33.87, 0.003, 300), star(151.204, -33.87, 0.001, 50)]]
     kept = intersecting(read_table(spark, world.data_dir, "buildings"), g.to_wkb(shape))

@@ -9,6 +9,7 @@ import pytest
 from parapet.operators.footprints import enrich, validate
 from parapet.plans import heat, layers, neighbours, outlines
 from parapet.session import small_table
+from parapet.sources import geoparquet
 from parapet.sources.geoparquet import read_geoparquet, write_geoparquet
 from parapet.sources.keyed_table import KeyedTable, in_batch
 from parapet.sources.tables import SchemaError, read_table
@@ -43,6 +44,20 @@ def test_another_engine_reads_the_export_as_geometry(spark, worlds, tmp_path):
     assert len(kinds) == len(worlds("awkward").footprints)
 
 
+def test_the_footer_tasks_can_run_twice(spark, buildings, tmp_path, monkeypatch):
+    step = geoparquet._footer_step
+
+    def step_after_a_lost_attempt(*arguments):
+        tasks = step(*arguments)
+        tasks.collect()
+        return tasks
+
+    monkeypatch.setattr(geoparquet, "_footer_step", step_after_a_lost_attempt)
+    write_geoparquet(buildings.repartition(2), str(tmp_path))
+    assert [b"geo" in pq.read_metadata(file).metadata for file in tmp_path.glob("*.parquet")] == [True, True]
+    assert_rows(read_geoparquet(spark, str(tmp_path)), rows_of(buildings))
+
+
 def test_a_failed_write_is_not_marked_finished(buildings, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         write_geoparquet(buildings.selectExpr("geometry", "if(id > 0, raise_error('stopped'), 0) AS n"), str(tmp_path))
