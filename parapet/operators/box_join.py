@@ -5,9 +5,11 @@ meets in the coarser of its two grids. So a shed and a province can be in one ta
 being compared with a whole city or the province being copied a million times. A pair is kept only in
 the tile that holds the lower left corner of the overlap, so nothing has to be deduplicated.
 
-The joins read straight from their shuffles, which lets adaptive execution split a hot tile.
+Tiles that a frequent-items sketch finds crowded are subdivided on both sides. The joins also read straight
+from their shuffles, which lets adaptive execution split whatever else is hot.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -25,7 +27,11 @@ from parapet.session import checkpoint_observing
 FOOTPRINT_GRIDS = (2.0**-10, 2.0**-5, 1.0)
 ZONE_GRIDS = (2.0**-3, 4.0)
 MAX_TILES_ACROSS = 32
+# A finest tile with this many points or tiny boxes is cut into pieces, so that they don't all meet each other.
+CROWDED_TILE_ROWS = 2_000
+ROWS_PER_PIECE, MAX_CUTS = 16, 256
 
+TILE = "xxhash64(_lane, _size, _column, _line) AS _tile"
 _TILE_COLUMNS = ("_lane", "_size", "_column", "_line", "_tile")
 
 
@@ -39,6 +45,10 @@ def _tile_number(coordinate: str) -> str:
     return f"floor(least(greatest({coordinate}, -360D), 360D) / _size)"
 
 
+def _tile_address(column: str, line: str) -> str:
+    return f"shiftleft({column}, 32) + {line}"
+
+
 def over_tiles(df: DataFrame, box: str, everywhere: str = "true") -> DataFrame:
     """One copy of each row for every ``_tile`` of its lane that its box reaches.
 
@@ -48,13 +58,26 @@ def over_tiles(df: DataFrame, box: str, everywhere: str = "true") -> DataFrame:
         first = _tile_number(f"{box}.{axis}min")
         last = _tile_number(f"if({everywhere}, {box}.{axis}max, {box}.{axis}min)")
         df = df.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    return df.selectExpr("*", "xxhash64(_lane, _column, _line) AS _tile")
+    return df.selectExpr("*", TILE)
+
+
+def _subdivide(tiled: DataFrame, box: str, size: float, crowded: dict[int, int]) -> DataFrame:
+    """Replace each crowded tile of the given size by smaller ones, more of them the fuller it is."""
+    cuts = {tile: min(2 ** math.ceil(math.log(count / ROWS_PER_PIECE, 4)), MAX_CUTS) for tile, count in crowded.items()}
+    lookup = f"map({', '.join(f'{tile}L, {cut}' for tile, cut in cuts.items())})[{_tile_address('_column', '_line')}]"
+    pieces = tiled.drop("_tile").selectExpr("*", f"if(_size = {size}D, nvl({lookup}, 1), 1) AS _cuts")
+    pieces = pieces.withColumn("_size", F.expr("_size / _cuts"))
+    for name, axis in ("_column", "x"), ("_line", "y"):
+        first = f"greatest({_tile_number(f'{box}.{axis}min')}, {name} * _cuts)"
+        last = f"least({_tile_number(f'{box}.{axis}max')}, ({name} + 1) * _cuts - 1)"
+        pieces = pieces.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+    return pieces.drop("_cuts").selectExpr("*", TILE)
 
 
 def join_tiles(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
     """Join two tiled tables so that each pair of boxes that meet appears once."""
     corner = ", ".join(_tile_number(f"greatest({left_box}.{axis}min, {right_box}.{axis}min)") for axis in "xy")
-    same_tile = F.expr(f"_tile = _right_tile AND _tile = xxhash64(_lane, {corner})")
+    same_tile = F.expr(f"_tile = _right_tile AND _tile = xxhash64(_lane, _size, {corner})")
     right = right.withColumnRenamed("_tile", "_right_tile").drop(*_TILE_COLUMNS)
     return left.join(right, boxes.meet(left_box, right_box) & same_tile).drop(*_TILE_COLUMNS, "_right_tile")
 
@@ -72,6 +95,13 @@ def _level(box: str, grids: Sequence[float]) -> Column:
     return sum(((longest > MAX_TILES_ACROSS * size).cast("int") for size in grids[:-1]), F.lit(0))
 
 
+def _fullest_tiles(box: str, size: float) -> Column:
+    """Aggregate: the tiles in which the most small boxes start, as ``item`` and estimated ``count``."""
+    address = _tile_address(*(f"floor({box}.{axis}min / {size}D)" for axis in "xy"))
+    small = F.when(boxes.longest_side(box) < size / 16, F.expr(address))
+    return F.call_function("approx_top_k", small, F.lit(100), F.lit(1_000))
+
+
 class _Lane(NamedTuple):
     """The levels of each side that meet in the grid of ``level``."""
 
@@ -93,6 +123,7 @@ class BoxIndex:
     grids: Sequence[float]
     level_bytes: dict[int, float]
     extent: Box
+    crowded: dict[int, int]
 
     @classmethod
     def build(cls, df: DataFrame, box: str = "box", grids: Sequence[float] = FOOTPRINT_GRIDS) -> "BoxIndex":
@@ -102,9 +133,11 @@ class BoxIndex:
         for level, tile in enumerate(grids):
             spans = (f"(abs(floor({box}.{v}max / {tile}D) - floor({box}.{v}min / {tile}D)) + 1)" for v in "xy")
             sizes[f"level_{level}"] = F.sum(F.when(own_level == level, size * F.expr(" * ".join(spans))))
-        rows, figures = checkpoint_observing(df, **sizes, **extent_aggregates(box))
+        fullest = _fullest_tiles(box, grids[0])
+        rows, figures = checkpoint_observing(df, fullest=fullest, **sizes, **extent_aggregates(box))
         level_bytes = {level: figures[name] for level, name in enumerate(sizes) if figures[name]}
-        return cls(rows, box, grids, level_bytes or {0: 0}, observed_extent(figures))
+        crowded = {tile: count for tile, count in figures["fullest"] if tile is not None and count > CROWDED_TILE_ROWS}
+        return cls(rows, box, grids, level_bytes or {0: 0}, observed_extent(figures), crowded)
 
     def with_suffix(self, suffix: str) -> "BoxIndex":
         """The same index under other column names, to join it with itself."""
@@ -133,16 +166,18 @@ class BoxIndex:
                 hints = "merge", None
             by_hints.setdefault(hints, []).append(lane)
 
-        joins = []
+        joins, crowded = [], self.crowded | other.crowded
         for (left_hint, right_hint), group in by_hints.items():
             levels, left, right = zip(*group)
-            sides = self._tiled(levels, left, left_hint), other._tiled(levels, right, right_hint)
+            sides = self._tiled(levels, left, crowded, left_hint), other._tiled(levels, right, crowded, right_hint)
             joins.append(join_tiles(sides[0], self.box, sides[1], other.box))
         return reduce(DataFrame.unionByName, joins)
 
-    def _tiled(self, levels: Sequence[int], members: Sequence[list[int]], hint: str | None) -> DataFrame:
+    def _tiled(self, levels: Sequence[int], members: Sequence[list[int]], crowded: dict, hint: str | None) -> DataFrame:
         admitted = [lane * len(self.grids) + level for lane, own in enumerate(members) for level in own]
         laned = in_lanes(self.rows, [self.grids[level] for level in levels])
         laned = laned.where((F.col("_lane") * len(self.grids) + _level(self.box, self.grids)).isin(admitted))
         tiled = over_tiles(laned, self.box)
+        if crowded:
+            tiled = _subdivide(tiled, self.box, self.grids[0], crowded)
         return tiled.hint(hint) if hint else tiled

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from parapet.functions import boxes
 from parapet.functions.arrow import with_fields
 from parapet.functions.geometry import distance_in_metres
-from parapet.operators.box_join import FOOTPRINT_GRIDS, BoxIndex
+from parapet.operators.box_join import BoxIndex
 from parapet.operators.ranking import top_per_group
 from parapet.operators.sizing import broadcast_limit
 from parapet.operators.skew import join_summary
@@ -123,31 +123,41 @@ def _z_order() -> list[Column]:
     return [F.expr(f"2 * {spread('lat', word)} + {spread('lon', word)} AS _z{word}") for word in (1, 2)]
 
 
-def _with_upper_bound(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Add ``_reach``, a distance within which ``k`` of the rows next in order lie."""
-    looks = max(k, _CURVE_LOOKS)
+def _bound_by_next_in_line(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    looks = max(count, _CURVE_LOOKS)
     before = beyond = np.full((looks, 3), np.inf)
     for batch in batches:
         here = np.column_stack([batch.column(f"_r{v}").to_numpy() for v in "xyz"])
-        line = np.concatenate([before, here, beyond])
-        gaps = [np.linalg.norm(line[shift : shift + len(here)] - here, axis=1) for shift in range(2 * looks + 1)]
-        reach = np.minimum(np.partition(gaps, k, axis=0)[k], 2 * EARTH_RADIUS_M) + TIE_SLACK_M
-        before = line[len(here) : len(here) + looks]
-        yield batch.append_column("_reach", pa.array(reach))
+        is_target = batch.column("_is_target").to_numpy(zero_copy_only=False)
+        line, passed = np.concatenate([before, here[is_target], beyond]), np.cumsum(is_target)
+        gaps = [np.linalg.norm(line[passed + shift] - here, axis=1) for shift in range(2 * looks)]
+        reach = np.minimum(np.partition(gaps, count - 1, axis=0)[count - 1], 2 * EARTH_RADIUS_M)
+        before = line[-2 * looks : -looks]
+        yield batch.append_column("_reach", pa.array(reach + TIE_SLACK_M))
+
+
+def _with_reach(points: DataFrame, count: int) -> DataFrame:
+    """Place the points and add ``_reach``, a distance within which ``count`` rows with ``_is_target`` lie.
+
+    Points are sorted along a space-filling curve. Whichever targets come next in line bound the distance,
+    and do so tightly in dense and in empty land alike.
+    """
+    in_line = points.repartitionByRange("_z1", "_z2").sortWithinPartitions("_z1", "_z2").drop("_z1", "_z2")
+    placed = _placed(in_line, "_r")
+    schema = placed.withColumn("_reach", F.col("_rx")).schema
+    return placed.mapInArrow(partial(_bound_by_next_in_line, count=count), schema)
 
 
 def k_nearest(points: DataFrame, k: int) -> DataFrame:
     """For each ``id`` with ``lon`` and ``lat``, its ``k`` nearest other ids, however far away they are.
 
-    Points are first sorted along a space-filling curve, where any ``k`` points next in line bound the
-    distance to search. One join with that radius per point then finds the true neighbours. Of the points
-    on one spot only the first ``k + 1`` ids can be chosen, and only the first has to search.
+    Each point gets a radius that is sure to hold enough others, and one join with these radii finds the
+    true neighbours. Of the points on one spot only the first ``k + 1`` ids can be chosen, and only the first
+    has to search.
     """
     points = checkpoint(points.select("id", "lon", "lat", *_z_order()))
     eligible = top_per_group(points, ["lon", "lat"], ["id"], k + 1, "_seat")
-    in_line = eligible.repartitionByRange("_z1", "_z2").sortWithinPartitions("_z1", "_z2")
-    in_line = _placed(in_line.drop("_z1", "_z2"), "_r")
-    bounded = in_line.mapInArrow(partial(_with_upper_bound, k=k), in_line.withColumn("_reach", F.col("_rx")).schema)
+    bounded = _with_reach(eligible.withColumn("_is_target", F.lit(True)), k + 1)
     side = F.coalesce(*(F.when(2 * F.col("_reach") <= size, size) for size in _CUBE_SIDES))
     bounded, seeker_counts = checkpoint_observing(
         bounded.withColumn("_side", side),
@@ -184,14 +194,15 @@ def nearest_shape(spots: DataFrame, shapes: DataFrame, radius_m: float) -> DataF
     """For each distinct ``lon`` and ``lat`` with a footprint in range, the nearest one's ``id`` and ``distance_m``.
 
     ``shapes`` has ``id``, ``geometry``, ``box`` and one vertex as ``lon`` and ``lat``, and is read twice.
-    The nearest such vertex in a spot's own tile narrows the search, so few exact distances are needed.
+    The distance to a vertex nearby narrows each spot's search, so few exact distances are needed.
     """
-    tile = F.xxhash64(*(F.floor(F.col(axis) / FOOTPRINT_GRIDS[0]) for axis in ("lon", "lat"))).alias("_tile")
-    vertices = _placed(shapes.select("lon", "lat").distinct(), "_s").select(tile, "_sx", "_sy", "_sz")
-    sightings = _placed(spots.select("lon", "lat", tile).distinct(), "_r").join(vertices, "_tile", "left")
-    reach = F.least(F.min(_gap()) * _MODEL_SLACK, F.lit(radius_m)) + TIE_SLACK_M
-    searches = sightings.groupBy("lon", "lat").agg((reach * _MODEL_SLACK / _SHORTEST_DEGREE_M).alias("_up"))
+    vertices = shapes.select("lon", "lat", F.lit(True).alias("_is_target"))
+    mixed = vertices.unionByName(spots.select("lon", "lat").distinct().withColumn("_is_target", F.lit(False)))
+    bounded = _with_reach(mixed.select("*", *_z_order()), 1).where("NOT _is_target")
+    reach = F.least(F.col("_reach") * _MODEL_SLACK, F.lit(radius_m + TIE_SLACK_M))
+    searches = bounded.select("lon", "lat", (reach * _MODEL_SLACK / _SHORTEST_DEGREE_M).alias("_up"))
 
+    # A window that crosses the date line is searched on both sides of it.
     searches = searches.selectExpr(
         "*",
         "least(_up / cos(radians(least(abs(lat) + _up, 90D))), 180D) AS _aside",

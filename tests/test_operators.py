@@ -65,7 +65,19 @@ def test_a_hot_group_is_split_when_it_is_joined_to_its_summary(spark, settings,
     assert "skew=true" in plan_of(total)
 
 
-def test_a_hot_tile_is_split_between_tasks(spark, settings):
+@pytest.mark.parametrize("limit", ["-1", "50m"])
+def test_a_crowded_tile_is_subdivided_without_losing_or_repeating_pairs(spark, settings, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    rng, grain = random.Random(9), 2.0**-18
+    corners = [(rng.randint(-270, 10) * grain, rng.randint(-10, 270) * grain) for _ in range(3000)]
+    crowd = [Box(x, y, x + 3 * grain, y + 2 * grain) for x, y in corners] + random_boxes(5, 20)
+    others = crowd[:200] + random_boxes(6, 100) + [Box(-0.002, -0.002, -0.0005, 0.002)]
+    index = BoxIndex.build(box_table(spark, "a", crowd), "a_box")
+    assert len(index.crowded) == 1
+    assert_rows(index.join(box_table(spark, "b", others), "b_box").select("a", "b"), meeting_pairs(crowd, others))
+
+
+def test_a_hot_spot_is_split_between_tasks(spark, settings):
     settings(SMALL_SKEW_LIMITS)
 
     def points(count, name, x):
