@@ -35,7 +35,7 @@ TILE = "xxhash64(_lane, _size, _column, _line) AS _tile"
 _TILE_COLUMNS = ("_lane", "_size", "_column", "_line", "_tile")
 
 
-def in_lanes(df: DataFrame, sizes: Sequence[float]) -> DataFrame:
+def _in_lanes(df: DataFrame, sizes: Sequence[float]) -> DataFrame:
     """One copy of each row per lane, a numbered grid with the tile size ``_size``."""
     lanes = ", ".join(f"named_struct('_lane', {lane}, '_size', {size!r}D)" for lane, size in enumerate(sizes))
     return df.selectExpr("*", f"inline(array({lanes}))")
@@ -61,9 +61,8 @@ def over_tiles(df: DataFrame, box: str, everywhere: str = "true") -> DataFrame:
     return df.selectExpr("*", TILE)
 
 
-def _subdivide(tiled: DataFrame, box: str, size: float, crowded: dict[int, int]) -> DataFrame:
-    """Replace each crowded tile of the given size by smaller ones, more of them the fuller it is."""
-    cuts = {tile: min(2 ** math.ceil(math.log(count / ROWS_PER_PIECE, 4)), MAX_CUTS) for tile, count in crowded.items()}
+def _subdivide(tiled: DataFrame, box: str, size: float, cuts: dict[int, int]) -> DataFrame:
+    """Replace each tile of the given size that ``cuts`` names by that many pieces in each direction."""
     lookup = f"map({', '.join(f'{tile}L, {cut}' for tile, cut in cuts.items())})[{_tile_address('_column', '_line')}]"
     pieces = tiled.drop("_tile").selectExpr("*", f"if(_size = {size}D, nvl({lookup}, 1), 1) AS _cuts")
     pieces = pieces.withColumn("_size", F.expr("_size / _cuts"))
@@ -121,9 +120,10 @@ class BoxIndex:
     rows: DataFrame
     box: str
     grids: Sequence[float]
-    level_bytes: dict[int, float]
+    level_bytes: dict[int, float]  # For each grid that has boxes, their size once they are tiled.
     extent: Box
-    crowded: dict[int, int]
+    longest_side: float
+    cuts: dict[int, int]  # For each crowded tile, into how many pieces across it is cut.
 
     @classmethod
     def build(cls, df: DataFrame, box: str = "box", grids: Sequence[float] = FOOTPRINT_GRIDS) -> "BoxIndex":
@@ -133,11 +133,15 @@ class BoxIndex:
         for level, tile in enumerate(grids):
             spans = (f"(abs(floor({box}.{v}max / {tile}D) - floor({box}.{v}min / {tile}D)) + 1)" for v in "xy")
             sizes[f"level_{level}"] = F.sum(F.when(own_level == level, size * F.expr(" * ".join(spans))))
-        fullest = _fullest_tiles(box, grids[0])
-        rows, figures = checkpoint_observing(df, fullest=fullest, **sizes, **extent_aggregates(box))
+        spread = {"fullest": _fullest_tiles(box, grids[0]), "longest": F.max(boxes.longest_side(box))}
+        rows, figures = checkpoint_observing(df, **sizes, **spread, **extent_aggregates(box))
         level_bytes = {level: figures[name] for level, name in enumerate(sizes) if figures[name]}
-        crowded = {tile: count for tile, count in figures["fullest"] if tile is not None and count > CROWDED_TILE_ROWS}
-        return cls(rows, box, grids, level_bytes or {0: 0}, observed_extent(figures), crowded)
+        cuts = {
+            tile: min(2 ** math.ceil(math.log(count / ROWS_PER_PIECE, 4)), MAX_CUTS)
+            for tile, count in figures["fullest"]
+            if tile is not None and count > CROWDED_TILE_ROWS
+        }
+        return cls(rows, box, grids, level_bytes or {0: 0}, observed_extent(figures), figures["longest"] or 0, cuts)
 
     def with_suffix(self, suffix: str) -> "BoxIndex":
         """The same index under other column names, to join it with itself."""
@@ -152,32 +156,40 @@ class BoxIndex:
         return self.join_index(BoxIndex.build(other, box, self.grids))
 
     def join_index(self, other: "BoxIndex") -> DataFrame:
+        """Like ``join``, for a side that is indexed already."""
         lanes = [_Lane(level, [level], [k for k in other.level_bytes if k <= level]) for level in self.level_bytes]
         lanes += [_Lane(level, [k for k in self.level_bytes if k < level], [level]) for level in other.level_bytes]
+        left, right = (replace(side, cuts=self.cuts | other.cuts) for side in (self, other))
 
         # A few outsize boxes are broadcast on their own, so they never drag the other side into a coarse shuffle.
         limit, by_hints = broadcast_limit(self.rows.sparkSession), {}
         for lane in (lane for lane in lanes if lane.left and lane.right):
-            if sum(self.level_bytes[level] for level in lane.left) <= limit:
+            if left._bytes_in_lane(lane.level, lane.left) <= limit:
                 hints = "broadcast", None
-            elif sum(other.level_bytes[level] for level in lane.right) <= limit:
+            elif right._bytes_in_lane(lane.level, lane.right) <= limit:
                 hints = None, "broadcast"
             else:
                 hints = "merge", None
             by_hints.setdefault(hints, []).append(lane)
 
-        joins, crowded = [], self.crowded | other.crowded
+        joins = []
         for (left_hint, right_hint), group in by_hints.items():
-            levels, left, right = zip(*group)
-            sides = self._tiled(levels, left, crowded, left_hint), other._tiled(levels, right, crowded, right_hint)
-            joins.append(join_tiles(sides[0], self.box, sides[1], other.box))
+            levels, left_members, right_members = zip(*group)
+            tiled = left._tiled(levels, left_members, left_hint), right._tiled(levels, right_members, right_hint)
+            joins.append(join_tiles(tiled[0], left.box, tiled[1], right.box))
         return reduce(DataFrame.unionByName, joins)
 
-    def _tiled(self, levels: Sequence[int], members: Sequence[list[int]], crowded: dict, hint: str | None) -> DataFrame:
+    def _bytes_in_lane(self, level: int, members: list[int]) -> float:
+        """An upper bound, which allows for every box lying in the most finely cut tile."""
+        cuts = max(self.cuts.values(), default=1) if level == 0 else 1
+        pieces_across = min(math.ceil(self.longest_side / self.grids[0] * cuts) + 1, cuts)
+        return pieces_across**2 * sum(self.level_bytes[member] for member in members)
+
+    def _tiled(self, levels: Sequence[int], members: Sequence[list[int]], hint: str | None) -> DataFrame:
         admitted = [lane * len(self.grids) + level for lane, own in enumerate(members) for level in own]
-        laned = in_lanes(self.rows, [self.grids[level] for level in levels])
+        laned = _in_lanes(self.rows, [self.grids[level] for level in levels])
         laned = laned.where((F.col("_lane") * len(self.grids) + _level(self.box, self.grids)).isin(admitted))
         tiled = over_tiles(laned, self.box)
-        if crowded:
-            tiled = _subdivide(tiled, self.box, self.grids[0], crowded)
+        if self.cuts:
+            tiled = _subdivide(tiled, self.box, self.grids[0], self.cuts)
         return tiled.hint(hint) if hint else tiled

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parapet.operators.components import connected_components, with_component
-from parapet.operators.proximity import chord, find_crowds, with_cube, within_radius
+from parapet.operators.proximity import find_crowds, within_radius
+from parapet.operators.sphere import chord, with_cube
 from parapet.operators.skew import join_summary
 from parapet.session import checkpoint
 

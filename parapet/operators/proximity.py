@@ -1,81 +1,22 @@
-"""Distance joins between lon/lat points, and from points to footprints.
+"""Aggregating over all points within a fixed distance."""
 
-Points are placed on a sphere in three dimensions and joined on the cubes of a grid around it. Straight
-distance orders pairs exactly as great-circle distance does, needs no trigonometry per pair, and has no
-special cases at the poles or the date line.
-"""
+from collections.abc import Callable, Mapping
+from functools import reduce
 
-import math
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parapet.functions import boxes
-from parapet.functions.arrow import with_fields
-from parapet.functions.geometry import distance_in_metres
-from parapet.operators.box_join import BoxIndex
-from parapet.operators.ranking import top_per_group
-from parapet.operators.sizing import broadcast_limit
-from parapet.operators.skew import join_summary
+from parapet.operators.sphere import chord, gap, search, with_cube, with_position
 from parapet.session import checkpoint, checkpoint_observing
 
-EARTH_RADIUS_M = 6_371_008.8
-# More points than this within an eighth of the search radius are handled as one crowd.
+# More than CROWD_SIZE points in a cube whose side is this share of the radius are handled as one crowd.
 CROWD_SIZE = 64
-# Distances are ranked after rounding to millimetres, so searches look this much further.
-TIE_SLACK_M = 0.002
-
-_CUBE_SIDES = [4.0**power for power in range(-3, 14)]
-_SEEKER_BYTES = 4 * 80
-_CURVE_BITS, _CURVE_LOOKS = 24, 8
-_SHORTEST_DEGREE_M = 110_574.0
-# Sphere, ellipsoid and UTM plane agree on any short distance to within this factor.
-_MODEL_SLACK = 1.02
-
-
-def _placed(points: DataFrame, prefix: str) -> DataFrame:
-    """Add the coordinates ``<prefix>x``, ``y`` and ``z`` in metres."""
-    across = f"{EARTH_RADIUS_M}D * cos(radians(lat))"
-    x, y, z = f"{across} * cos(radians(lon))", f"{across} * sin(radians(lon))", f"{EARTH_RADIUS_M}D * sin(radians(lat))"
-    return points.selectExpr("*", f"{x} AS {prefix}x", f"{y} AS {prefix}y", f"{z} AS {prefix}z")
-
-
-def _gap() -> Column:
-    """The straight distance between a seeker ``_s`` and a resident ``_r``."""
-    return F.expr("sqrt({})".format(" + ".join(f"(_s{v} - _r{v}) * (_s{v} - _r{v})" for v in "xyz")))
-
-
-def chord(great_circle_m: float) -> float:
-    return 2 * EARTH_RADIUS_M * math.sin(min(great_circle_m / (2 * EARTH_RADIUS_M), math.pi / 2))
-
-
-def with_cube(points: DataFrame, side_m: float, name: str) -> DataFrame:
-    """Add the cube of the given size that holds each point."""
-    cube = ", ".join(f"floor(_c{v} / {side_m}D) AS {v}" for v in "xyz")
-    return _placed(points, "_c").select(*points.columns, F.expr(f"struct({cube})").alias(name))
-
-
-def _search(seekers: DataFrame, residents: DataFrame, hint: str = "merge") -> DataFrame:
-    """Pair seekers with the residents within their ``_reach``. Both carry the ``_side`` of their grid's cubes."""
-    for v in "xyz":
-        numbers = f"sequence(floor((_s{v} - _reach) / _side), floor((_s{v} + _reach) / _side))"
-        seekers = seekers.selectExpr("*", f"explode({numbers}) AS _{v}")
-    centre = " + ".join(f"pow(_{v} + 0.5D, 2)" for v in "xyz")
-    # A cube further from the surface than half its diagonal holds no point.
-    seekers = seekers.where(f"abs(sqrt({centre}) - {EARTH_RADIUS_M}D / _side) < 0.87D")
-    seekers = seekers.withColumn("_cube", F.xxhash64("_side", "_x", "_y", "_z")).drop("_side", "_x", "_y", "_z")
-    home = F.expr("xxhash64(_side, floor(_rx / _side), floor(_ry / _side), floor(_rz / _side))")
-    pairs = residents.withColumn("_cube", home).join(seekers.hint(hint), "_cube")
-    return pairs.where(_gap() <= F.col("_reach"))
+CROWD_SHARE = 1 / 8
 
 
 def find_crowds(points: DataFrame, radius_m: float) -> DataFrame | None:
     """The small cubes in which ``points`` pile up, for ``within_radius``; None if there are none."""
-    sizes = with_cube(points, radius_m / 8, "_crowd").groupBy("_crowd").count()
+    sizes = with_cube(points, CROWD_SHARE * radius_m, "_crowd").groupBy("_crowd").count()
     crowds, figures = checkpoint_observing(sizes.where(F.col("count") > CROWD_SIZE).drop("count"), found=F.count("*"))
     return crowds if figures["found"] else None
 
@@ -94,10 +35,12 @@ def within_radius(
     """
     reach = chord(radius_m)
     side = F.lit(2 * reach)
-    residents = _placed(spots, "_r").withColumn("_side", side)
-    seekers = _placed(with_cube(targets.select("lon", "lat", *merge), radius_m / 8, "_crowd"), "_s").drop("lon", "lat")
+    residents = with_position(spots, "_r").withColumn("_side", side)
+    # The targets do the visiting, so all pairs of a spot arise in one task and are aggregated there.
+    seekers = with_cube(targets.select("lon", "lat", *merge), CROWD_SHARE * radius_m, "_crowd")
+    seekers = with_position(seekers, "_s").drop("lon", "lat")
     loose = seekers if crowds is None else seekers.join(crowds, "_crowd", "left_anti")
-    found = [_search(loose.withColumns({"_reach": F.lit(reach), "_side": side}), residents)]
+    found = [search(loose.withColumns({"_reach": F.lit(reach), "_side": side}), residents)]
     if crowds is not None:
         members = seekers.join(crowds, "_crowd", "left_semi")
         diagonal = " + ".join(f"pow(max(_s{v}) - min(_s{v}), 2)" for v in "xyz")
@@ -106,116 +49,8 @@ def within_radius(
             F.expr(f"sqrt({diagonal}) / 2 + 1e-6 AS _spread"),
             *(function(name).alias(name) for name, function in merge.items()),
         )
-        near = checkpoint(_search(merged.withColumns({"_reach": reach + F.col("_spread"), "_side": side}), residents))
-        wholly = _gap() + F.col("_spread") <= reach
+        near = checkpoint(search(merged.withColumns({"_reach": reach + F.col("_spread"), "_side": side}), residents))
+        wholly = gap() + F.col("_spread") <= reach
         on_rim = near.where(~wholly).select(*residents.columns, "_crowd").join(members, "_crowd")
-        found += [near.where(wholly), on_rim.where(_gap() <= reach)]
+        found += [near.where(wholly), on_rim.where(gap() <= reach)]
     return reduce(DataFrame.unionByName, (pairs.select(*spots.columns, *merge) for pairs in found))
-
-
-def _z_order() -> list[Column]:
-    """A point's place on the Z-order curve, to a fraction of a millimetre, as two sort keys."""
-
-    def spread(axis: str, word: int) -> str:
-        digits = f"floor(({axis} + 180) / 512 * {2.0 ** (word * _CURVE_BITS)}D) % {2**_CURVE_BITS}"
-        return f"bigint(conv(bin({digits}), 4, 10))"  # Binary digits read in base 4 leave every other bit free.
-
-    return [F.expr(f"2 * {spread('lat', word)} + {spread('lon', word)} AS _z{word}") for word in (1, 2)]
-
-
-def _bound_by_next_in_line(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    looks = max(count, _CURVE_LOOKS)
-    before = beyond = np.full((looks, 3), np.inf)
-    for batch in batches:
-        here = np.column_stack([batch.column(f"_r{v}").to_numpy() for v in "xyz"])
-        is_target = batch.column("_is_target").to_numpy(zero_copy_only=False)
-        line, passed = np.concatenate([before, here[is_target], beyond]), np.cumsum(is_target)
-        gaps = [np.linalg.norm(line[passed + shift] - here, axis=1) for shift in range(2 * looks)]
-        reach = np.minimum(np.partition(gaps, count - 1, axis=0)[count - 1], 2 * EARTH_RADIUS_M)
-        before = line[-2 * looks : -looks]
-        yield batch.append_column("_reach", pa.array(reach + TIE_SLACK_M))
-
-
-def _with_reach(points: DataFrame, count: int) -> DataFrame:
-    """Place the points and add ``_reach``, a distance within which ``count`` rows with ``_is_target`` lie.
-
-    Points are sorted along a space-filling curve. Whichever targets come next in line bound the distance,
-    and do so tightly in dense and in empty land alike.
-    """
-    in_line = points.repartitionByRange("_z1", "_z2").sortWithinPartitions("_z1", "_z2").drop("_z1", "_z2")
-    placed = _placed(in_line, "_r")
-    schema = placed.withColumn("_reach", F.col("_rx")).schema
-    return placed.mapInArrow(partial(_bound_by_next_in_line, count=count), schema)
-
-
-def k_nearest(points: DataFrame, k: int) -> DataFrame:
-    """For each ``id`` with ``lon`` and ``lat``, its ``k`` nearest other ids, however far away they are.
-
-    Each point gets a radius that is sure to hold enough others, and one join with these radii finds the
-    true neighbours. Of the points on one spot only the first ``k + 1`` ids can be chosen, and only the first
-    has to search.
-    """
-    points = checkpoint(points.select("id", "lon", "lat", *_z_order()))
-    eligible = top_per_group(points, ["lon", "lat"], ["id"], k + 1, "_seat")
-    bounded = _with_reach(eligible.withColumn("_is_target", F.lit(True)), k + 1)
-    side = F.coalesce(*(F.when(2 * F.col("_reach") <= size, size) for size in _CUBE_SIDES))
-    bounded, seeker_counts = checkpoint_observing(
-        bounded.withColumn("_side", side),
-        **{str(at): F.expr(f"count_if(_seat = 1 AND _side = {size}D)") for at, size in enumerate(_CUBE_SIDES)},
-    )
-
-    # The few isolated points are broadcast, so that their huge cubes never become shuffle keys.
-    room, sides = broadcast_limit(points.sparkSession), {}
-    for count, size in sorted((count, _CUBE_SIDES[int(at)]) for at, count in seeker_counts.items() if count):
-        room -= count * _SEEKER_BYTES
-        sides.setdefault("broadcast" if room >= 0 else "merge", []).append(size)
-    seekers = bounded.where("_seat = 1").selectExpr("lon", "lat", "_reach", "_side", *(f"_r{v} _s{v}" for v in "xyz"))
-    residents = bounded.selectExpr("id AS neighbour_id", "_rx", "_ry", "_rz")
-    searches = [
-        _search(seekers.where(F.col("_side").isin(sizes)), residents.withColumn("_side", F.explode(F.lit(sizes))), hint)
-        for hint, sizes in (sides or {"merge": _CUBE_SIDES[:1]}).items()
-    ]
-
-    distance = 2 * EARTH_RADIUS_M * F.asin(F.least(_gap() / (2 * EARTH_RADIUS_M), F.lit(1.0)))
-    entry = F.struct(_millimetres(distance), "neighbour_id", distance.alias("distance_m")).alias("entry")
-    pairs = reduce(DataFrame.unionByName, searches).select("lon", "lat", entry)
-    nearest = top_per_group(pairs, ["lon", "lat"], ["entry"], k + 1)
-    lists = nearest.groupBy("lon", "lat").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    others = F.slice(F.filter("entries", lambda entry: entry.neighbour_id != F.col("id")), 1, k)
-    ranked = join_summary(points, lists, ["lon", "lat"]).select("id", F.posexplode(others))
-    return ranked.select("id", (F.col("pos") + 1).alias("neighbour_rank"), "col.neighbour_id", "col.distance_m")
-
-
-def _millimetres(distance: Column) -> Column:
-    return F.floor(distance * 1000 + 0.5).alias("millimetres")
-
-
-def nearest_shape(spots: DataFrame, shapes: DataFrame, radius_m: float) -> DataFrame:
-    """For each distinct ``lon`` and ``lat`` with a footprint in range, the nearest one's ``id`` and ``distance_m``.
-
-    ``shapes`` has ``id``, ``geometry``, ``box`` and one vertex as ``lon`` and ``lat``, and is read twice.
-    The distance to a vertex nearby narrows each spot's search, so few exact distances are needed.
-    """
-    vertices = shapes.select("lon", "lat", F.lit(True).alias("_is_target"))
-    mixed = vertices.unionByName(spots.select("lon", "lat").distinct().withColumn("_is_target", F.lit(False)))
-    bounded = _with_reach(mixed.select("*", *_z_order()), 1).where("NOT _is_target")
-    reach = F.least(F.col("_reach") * _MODEL_SLACK, F.lit(radius_m + TIE_SLACK_M))
-    searches = bounded.select("lon", "lat", (reach * _MODEL_SLACK / _SHORTEST_DEGREE_M).alias("_up"))
-
-    # A window that crosses the date line is searched on both sides of it.
-    searches = searches.selectExpr(
-        "*",
-        "least(_up / cos(radians(least(abs(lat) + _up, 90D))), 180D) AS _aside",
-        "explode(array(lon - 360, lon, lon + 360)) AS _middle",
-    ).where("abs(_middle) - _aside <= 180")
-    window = boxes.box(*map(F.expr, ("_middle - _aside", "lat - _up", "_middle + _aside", "lat + _up")))
-    index = BoxIndex.build(searches.select("lon", "lat", window.alias("_window")), "_window")
-
-    # A wall that is straight in metres bows slightly out of its lon/lat box.
-    bow = F.radians(F.pow(boxes.longest_side("box"), 2))
-    roomy = boxes.box(*(F.col(f"box.{side}") + sign * bow for side, sign in zip(boxes.SIDES, (-1, -1, 1, 1))))
-    pairs = index.join(shapes.select("id", "geometry", roomy.alias("box")))
-    measured = with_fields(pairs, F.struct(distance_in_metres("geometry", "lon", "lat").alias("distance_m")))
-    best = F.min(F.struct(_millimetres(F.col("distance_m")), "id", "distance_m")).alias("best")
-    nearest = measured.where(F.col("distance_m").isNotNull()).groupBy("lon", "lat").agg(best)
-    return nearest.select("lon", "lat", "best.id", "best.distance_m").where(F.col("distance_m") <= radius_m)

@@ -9,8 +9,8 @@ from parapet.functions import measures
 from parapet.operators.box_join import BoxIndex
 from parapet.operators.clustering import density_clusters
 from parapet.operators.footprints import CENTROID_MEASURES, distinct_footprints, distinct_shapes, drop_repeats
+from parapet.operators.nearest import k_nearest
 from parapet.operators.overlaps import candidate_pairs, with_linked_group
-from parapet.operators.proximity import k_nearest
 from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import intersecting_pairs, similar_pairs
 from parapet.session import checkpoint, new_work_folder

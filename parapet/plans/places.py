@@ -12,7 +12,8 @@ from parapet.operators.footprints import (
     drop_repeats,
     footprints,
 )
-from parapet.operators.proximity import find_crowds, nearest_shape, within_radius
+from parapet.operators.nearest import nearest_shape
+from parapet.operators.proximity import find_crowds, within_radius
 from parapet.operators.ranking import most_frequent
 from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import points_on_shapes

@@ -11,7 +11,8 @@ from parapet.functions.boxes import BOX_TYPE, Box
 from parapet.operators.box_join import BoxIndex
 from parapet.operators.components import connected_components
 from parapet.operators.depth import with_depth
-from parapet.operators.proximity import find_crowds, k_nearest, within_radius
+from parapet.operators.nearest import k_nearest
+from parapet.operators.proximity import find_crowds, within_radius
 from parapet.operators.ranking import scan_in_order
 from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import spatial_join
@@ -73,7 +74,7 @@ def test_a_crowded_tile_is_subdivided_without_losing_or_repeating_pairs(spark, s
     crowd = [Box(x, y, x + 3 * grain, y + 2 * grain) for x, y in corners] + random_boxes(5, 20)
     others = crowd[:200] + random_boxes(6, 100) + [Box(-0.002, -0.002, -0.0005, 0.002)]
     index = BoxIndex.build(box_table(spark, "a", crowd), "a_box")
-    assert len(index.crowded) == 1
+    assert len(index.cuts) == 1
     assert_rows(index.join(box_table(spark, "b", others), "b_box").select("a", "b"), meeting_pairs(crowd, others))
 
 
