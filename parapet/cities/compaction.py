@@ -1,7 +1,7 @@
 """Rewriting a store's many small enriched files into few files ordered by cell.
 
-    <folder>/city_key=port_averil/file_no=1/
-    <folder>/_index/cells/
+    <root>/compacted/city_key=port_averil/file_no=1/
+    <root>/compacted/_index/cells/
 
 The result goes to a folder of its own and the index is written last, so the old files stay readable
 throughout and a folder without a finished index is simply written again.
@@ -19,7 +19,7 @@ from parapet.sources.geoparquet import write_geoparquet
 from parapet.sources.tables import write_parquet
 
 ROWS_PER_FILE = 1_000_000
-INDEX = "_index/cells"
+FOLDER, INDEX = "compacted", "_index/cells"
 
 
 def plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
@@ -36,14 +36,14 @@ def plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
     return lots.withColumn("file_no", F.dense_rank().over(city.orderBy("lot"))).drop("lot")
 
 
-def compact(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write enriched rows that carry their ``city_key``, and return them as read back, with ``file_no``."""
-    plan = checkpoint(plan_files(rows, rows_per_file))
+    folder, plan = f"{root}/{FOLDER}", checkpoint(plan_files(rows, rows_per_file))
     cell = F.struct("city_key", "h3_r7").alias("_cell")
     numbered = rows.select("*", cell).join(plan.select(cell, "file_no"), "_cell").drop("_cell")
     file = ["city_key", "file_no"]
     ordered = numbered.repartition(*file).sortWithinPartitions(*file, F.asc_nulls_last("h3_r7"), "h3_r9")
-    write_geoparquet(ordered, folder, partition_by=file)
+    write_geoparquet(ordered, folder, replace=True, partition_by=file)
     index = plan.groupBy(*file).agg(
         F.min("h3_r7").alias("first_cell"),
         F.max("h3_r7").alias("last_cell"),
@@ -54,8 +54,9 @@ def compact(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) ->
     return rows.sparkSession.read.schema(ordered.schema).parquet(folder)
 
 
-def read_cells(spark: SparkSession, folder: str, city: City, cells: Sequence[int]) -> DataFrame:
+def read_cells(spark: SparkSession, root: str, city: City, cells: Sequence[int]) -> DataFrame:
     """A city's rows in the given resolution-7 cells, from only the files that the index points to."""
+    folder = f"{root}/{FOLDER}"
     if not folders.is_finished(spark, f"{folder}/{INDEX}"):
         raise FileNotFoundError(f"{folder} holds no finished compaction")
     in_city = F.col("city_key") == city.key

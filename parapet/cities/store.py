@@ -68,7 +68,9 @@ class CityStore:
         actions = dict.fromkeys(cities, Action.REUSED)
         if missing := self._lacking(Layer.ENRICHED, cities):
             actions |= dict.fromkeys(missing, Action.ENRICHED) | dict.fromkeys(self.extract(missing), Action.EXTRACTED)
-            self.write(Layer.ENRICHED, enrich(self.scan(Layer.RAW, missing)), missing)
+            # The writer has to sort by city anyway. Sorting by cell too gives row groups tight boxes to prune by.
+            enriched = enrich(self.scan(Layer.RAW, missing)).sortWithinPartitions("city_key", "h3_r9")
+            self.write(Layer.ENRICHED, enriched, missing)
         return actions
 
     def write(self, layer: Layer, rows: DataFrame, cities: Sequence[City]) -> None:

@@ -51,7 +51,7 @@ def train_heights(buildings: DataFrame, folder: str) -> DataFrame:
     # Logarithms keep the estimates positive and blunt the heights that were entered ten times too large.
     forest = RandomForestRegressor(featureSubsetStrategy="0.7", **FOREST)
     model = forest.fit(rows.where("data_split = 'train'").select("features", F.log("known_height").alias("label")))
-    model.write().overwrite().save(f"{folder}/model")
+    model.save(f"{folder}/model")
     scored = checkpoint(_heights(model, rows).select(*columns, "estimated_height"))
     error, baseline = (F.avg(F.abs(F.col("known_height") - value)) for value in (F.col("estimated_height"), guess))
     _write_report(scored, folder, mean_absolute_error=error, baseline_error=baseline)
@@ -75,7 +75,7 @@ def train_classes(buildings: DataFrame, folder: str) -> DataFrame:
     numbering = StringIndexer(inputCol="known_class", outputCol="label", handleInvalid="keep")
     stages = [numbering, RandomForestClassifier(featureSubsetStrategy="0.5", **FOREST)]
     model = Pipeline(stages=stages).fit(rows.where("data_split = 'train'"))
-    model.write().overwrite().save(f"{folder}/model")
+    model.save(f"{folder}/model")
     if model.stages[-1].numClasses == 2:
         # A two-class model's training summary holds the session and cannot be sent to tasks; the stored copy has none.
         model = PipelineModel.load(f"{folder}/model")
@@ -119,4 +119,4 @@ def _classes(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def _write_report(scored: DataFrame, folder: str, **figures: Column) -> None:
     columns = (figure.alias(name) for name, figure in figures.items())
     report = scored.where("data_split = 'test'").agg(F.count("*").alias("held_out"), *columns)
-    report.write.mode("overwrite").json(f"{folder}/report")
+    report.write.json(f"{folder}/report")

@@ -6,46 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parapet.functions.cells import cell_disk
+from parapet.functions.names import quoted
 from parapet.kernels.hexgrid import MAX_RESOLUTION
 from parapet.session import checkpoint_observing
 
-# A block is the cells that share an ancestor this many levels up: at most 7 ** 4 of them.
-BLOCK_LEVELS = 4
+# A block is the cells that share an ancestor this many levels up: at most 7 ** 5, or 16,807.
+BLOCK_LEVELS = 5
 _UNKNOWN = 1 << 30
 
 
 def _settle_block(block: pa.Table) -> pa.Table:
-    """Tighten the bounds of a block's own cells, given those of the cells that border it."""
+    """The least depths of a block's own cells, given those of the cells that border it."""
     block = block.sort_by("h3_cell")
-    cells, is_own = block["h3_cell"].to_numpy(), block["_is_own"].to_numpy()
-    own = block.filter(is_own)
-    around = own["_around"].combine_chunks()
+    cells, own = block["h3_cell"].to_numpy(), np.flatnonzero(block["_is_own"].to_numpy())
+    around = block["_around"].take(own).combine_chunks()
     neighbours, starts = around.flatten().to_numpy(), around.offsets.to_numpy()[:-1]
     slot = np.where(np.isin(neighbours, cells), np.searchsorted(cells, neighbours), -1)
-    bounds = np.zeros((len(cells) + 1, 2), np.int32)  # The extra last line stands for all open cells.
-    bounds[:-1] = np.where(is_own[:, None], _UNKNOWN, np.column_stack([block["_least"], block["depth"]]))
-    rows = np.flatnonzero(is_own)
-    while ((better := np.minimum.reduceat(bounds[slot], starts) + 1) < bounds[rows]).any():
-        bounds[rows] = np.minimum(bounds[rows], better)
-    settled = own.drop_columns(["_least", "depth", "_block", "_is_own"])
-    return settled.append_column("_least", pa.array(bounds[rows, 0])).append_column("depth", pa.array(bounds[rows, 1]))
+    depth = np.append(block["depth"].to_numpy(), np.int32(0))  # The extra last slot stands for all open cells.
+    before = depth[own]
+    while ((nearer := np.minimum.reduceat(depth[slot], starts) + 1) < depth[own]).any():
+        depth[own] = np.minimum(depth[own], nearer)
+    settled = block.drop_columns(["depth", "_changed", "_block", "_is_own"]).take(own)
+    return settled.append_column("depth", [depth[own]]).append_column("_changed", [depth[own] < before])
 
 
 def with_depth(cells: DataFrame, resolution: int, block_levels: int = BLOCK_LEVELS) -> DataFrame:
     """Add ``depth`` to a table with one row per ``h3_cell``; it is 1 next to an open cell.
 
-    Each pass settles whole blocks of bounded size and hands their borders on, so the number of passes
-    follows the depth in blocks and not in cells. A lower and an upper bound close in until they agree.
+    Each pass settles whole blocks of bounded size and hands their borders on, until nothing changes.
+    So the number of passes follows the depth in blocks and not in cells.
     """
     shift = 3 * (MAX_RESOLUTION - max(resolution - block_levels, 0))
     around = cell_disk("h3_cell", radius=1).neighbour_cell
-    state = cells.withColumns({"_around": around, "_least": F.lit(1), "depth": F.lit(_UNKNOWN)})
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in state.dtypes)
+    state = cells.withColumns({"_around": around, "depth": F.lit(_UNKNOWN), "_changed": F.lit(True)})
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in state.dtypes)
     while True:
         sent = state.selectExpr("*", f"explode(array_distinct(transform(_around, cell -> cell >> {shift}))) AS _block")
         blocks = sent.selectExpr("*", f"_block = shiftright(h3_cell, {shift}) AS _is_own").groupBy("_block")
-        state, figures = checkpoint_observing(
-            blocks.applyInArrow(_settle_block, schema), unsettled=F.count_if(F.col("_least") < F.col("depth"))
-        )
-        if not figures["unsettled"]:
-            return state.drop("_around", "_least")
+        settled = blocks.applyInArrow(_settle_block, schema)
+        state, figures = checkpoint_observing(settled, changed=F.count_if("_changed"))
+        if not figures["changed"]:
+            return state.drop("_around", "_changed")

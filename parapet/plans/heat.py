@@ -66,8 +66,8 @@ def hot_cell_roof_mix(spark: SparkSession, data_dir: str, top: int = 15) -> Data
 
 
 def heat_map_export(spark: SparkSession, data_dir: str, out: str | None = None, resolution: int = 7) -> DataFrame:
-    """Export every hexagon's outline, score and class as GeoJSON, and read the export back."""
-    out = out or new_work_folder(spark, "heat-map")
+    """Write or replace ``<out>/features``, every hexagon's outline, score and class as GeoJSON, and read it back."""
+    folder = f"{out or new_work_folder(spark, 'heat-map')}/features"
     cells = cell_totals(read_table(spark, data_dir, "buildings"), resolution)
     ranked = scan_in_order(cells, [], ["heat_proxy_score", "h3_cell"])
     features = ranked.withColumns({
@@ -76,9 +76,9 @@ def heat_map_export(spark: SparkSession, data_dir: str, out: str | None = None,
         "corners": cell_corners("h3_cell", continuous=True),
     })
     properties = {"building_count": "bigint", "heat_proxy_score": "double", "heat_class": "int"}
-    geojson.write_features(features, out, "h3_text", "corners", list(properties))
+    geojson.write_features(features, folder, "h3_text", "corners", list(properties), replace=True)
 
-    stored = geojson.read_features(spark, out, ", ".join(f"{name}: {kind}" for name, kind in properties.items()))
+    stored = geojson.read_features(spark, folder, ", ".join(f"{name}: {kind}" for name, kind in properties.items()))
     bounds = (
         f"array_{end}(transform(rings[0], corner -> corner[{at}])) AS {axis}{end}"
         for end in ("min", "max")

@@ -30,12 +30,13 @@ def geoparquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def geoparquet_write(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the layer with centroids as GeoParquet that any reader accepts, and read it back.
 
-    Geometry becomes little-endian, and null where it is unusable.
+    It replaces an earlier ``<out>/footprints``. Geometry becomes little-endian, and null where it is unusable.
     """
-    out = out or new_work_folder(spark, "export")
+    folder = f"{out or new_work_folder(spark, 'export')}/footprints"
     buildings = read_geoparquet(spark, table_path(data_dir, "buildings"))
-    write_geoparquet(with_measures(buildings, geometry=measures.STANDARD_WKB, centroid=measures.CENTROID), out)
-    return with_fields(read_geoparquet(spark, out), centroid_coordinates("centroid")).select(
+    standard = with_measures(buildings, geometry=measures.STANDARD_WKB, centroid=measures.CENTROID)
+    write_geoparquet(standard, folder, replace=True)
+    return with_fields(read_geoparquet(spark, folder), centroid_coordinates("centroid")).select(
         "id",
         F.lower(F.hex("geometry")).alias("geometry_hex"),
         "centroid_lon",
@@ -47,10 +48,10 @@ def geoparquet_write(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def footprint_enrich(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the whole layer with each row's centroid and three cells, and read it back."""
-    out = out or new_work_folder(spark, "enriched")
-    write_geoparquet(enrich(read_geoparquet(spark, table_path(data_dir, "buildings"))), out)
-    stored = with_fields(read_geoparquet(spark, out), centroid_coordinates("centroid"))
+    """Write or replace ``<out>/enriched_layer``, each row with its centroid and cells, and read it back."""
+    folder = f"{out or new_work_folder(spark, 'layer')}/enriched_layer"
+    write_geoparquet(enrich(read_geoparquet(spark, table_path(data_dir, "buildings"))), folder, replace=True)
+    stored = with_fields(read_geoparquet(spark, folder), centroid_coordinates("centroid"))
     return stored.select("id", "centroid_lon", "centroid_lat", *CELL_RESOLUTIONS, "height", "class")
 
 

@@ -79,7 +79,7 @@ def store_compaction(
     """Rewrite the store's enriched files by cell into ``<out>/compacted``, and show where each cell went."""
     store = CityStore.over(spark, data_dir, out)
     store.build(store.cities)
-    rows = compaction.compact(store.scan(Layer.ENRICHED, store.cities), f"{store.root}/compacted", rows_per_file)
+    rows = compaction.compact(store.scan(Layer.ENRICHED, store.cities), store.root, rows_per_file)
     cells = rows.groupBy("city_key", F.col("h3_r7").alias("h3_cell"), "file_no").agg(
         F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")
     )

@@ -44,7 +44,7 @@ CELL_PROFILE_STATEMENT = """
                max(cbd_count) FILTER (WHERE cell = h3_cell) AS cbd_count,
                max(total_sqm) FILTER (WHERE cell = h3_cell) AS total_sqm,
                count_if(cell != h3_cell) AS occupied_neighbours
-        FROM cells LATERAL VIEW explode(ST_H3KRing(cell, 1, false)) AS h3_cell
+        FROM cells LATERAL VIEW explode(ST_H3KRing(cell, 1, false)) ring AS h3_cell
         GROUP BY h3_cell
     )
     SELECT h3_cell, building_count, cbd_count, total_sqm,

@@ -5,7 +5,8 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,7 +28,6 @@ RECOMMENDED_SETTINGS = JOB_DEFAULTS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -84,6 +84,19 @@ def _supply_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(uri)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that losing an executor loses nothing."""
     shared_folder(df.sparkSession)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_features(df: DataFrame, folder: str, feature_id: str, corners: str, properties: Sequence[str]) -> None:
-    """Replace the folder with one polygon feature per row.
+def write_features(
+    df: DataFrame, folder: str, feature_id: str, corners: str, properties: Sequence[str], replace: bool = False
+) -> None:
+    """Write a new folder with one polygon feature per row, or wholly ``replace`` one.
 
     ``corners`` is an array of lon/lat structs, counter-clockwise; the ring is closed here.
     """
@@ -18,7 +20,7 @@ def write_features(df: DataFrame, folder: str, feature_id: str, corners: str, pr
         F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates")).alias("geometry"),
         F.struct(*properties).alias("properties"),
     )
-    features.write.mode("overwrite").json(folder, ignoreNullFields=False)
+    features.write.mode("overwrite" if replace else "errorifexists").json(folder, ignoreNullFields=False)
 
 
 def read_features(spark: SparkSession, folder: str, properties_schema: str) -> DataFrame:

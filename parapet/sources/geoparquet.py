@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType
 from parapet.functions import measures
 from parapet.functions.arrow import arrow_function
 from parapet.sources import folders
-from parapet.sources.tables import overwrite_partitions, read_parquet, require_columns, unmarked_writer
+from parapet.sources.tables import overwrite_partitions, read_parquet, require_columns, write_unmarked
 
 _COPY_BYTES = 8 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -31,14 +31,14 @@ def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
     return df if "bbox" in df.columns else measures.with_measures(df, bbox=measures.BOX)
 
 
-def write_geoparquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the folder's content with ``df``. It is marked finished only when every file is complete."""
-    unmarked_writer(require_columns(df, geometry=BinaryType)).partitionBy(*partition_by).parquet(folder)
+def write_geoparquet(df: DataFrame, folder: str, replace: bool = False, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder, or wholly ``replace`` one. It is marked finished only when every file is complete."""
+    write_unmarked(require_columns(df, geometry=BinaryType), folder, replace, partition_by)
     _finish(df, [folder])
 
 
 def write_geoparquet_partitions(df: DataFrame, root: str, column: str, values: Sequence[str]) -> None:
-    """Like ``write_geoparquet`` for each folder ``root/column=value``, in one pass over ``df``."""
+    """Write or replace each folder ``root/column=value``, in one pass over ``df``."""
     overwrite_partitions(require_columns(df, geometry=BinaryType), root, column, values)
     _finish(df, [f"{root}/{column}={value}" for value in values])
 

@@ -34,7 +34,7 @@ class KeyedTable:
         spark: SparkSession,
         root: str,
         key: Sequence[str],
-        write: Callable[[DataFrame, str], None] = write_parquet,
+        write: Callable[..., None] = write_parquet,
         max_deltas: int = 30,
     ):
         self.spark, self.root, self.key = spark, root, list(key)
@@ -85,7 +85,7 @@ class KeyedTable:
         return self._scan([f"{'delta' if batch in self._finished['delta'] else 'full'}={batch}" for batch in batches])
 
     def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
-        self._write(rows, f"{self.root}/{kind}={batch}")
+        self._write(rows, f"{self.root}/{kind}={batch}", replace=True)  # Only an unfinished attempt can be there.
         self._finished[kind].add(batch)
         self._schema = rows.schema
 

@@ -1,12 +1,13 @@
 """Plain Parquet. An input table is a file or folder named ``<table>.parquet`` in the data folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
+from parapet.session import temporary_defaults
 from parapet.sources import folders
 
 ID_TYPES = (IntegralType, StringType)
@@ -45,15 +46,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table))
 
 
-def unmarked_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target and leaves it to the caller to mark that finished."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+def write_unmarked(
+    df: DataFrame, folder: str, replace: bool, partition_by: Sequence[str] = (), scope: str = "static"
+) -> None:
+    """Write Parquet and leave marking it finished to the caller.
+
+    An existing folder is an error unless ``replace`` is set. A 'dynamic' ``scope`` replaces only the
+    partitions that are written.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by)
+    writer = writer.option("partitionOverwriteMode", scope)
+    # Spark's default is a deprecated timestamp type that other readers take for local time.
+    with temporary_defaults(df.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
 
 
-def write_parquet(df: DataFrame, folder: str) -> None:
-    """Replace the folder's content and mark it finished, even on a cluster that has such markers off."""
-    unmarked_writer(df).parquet(folder)
+def write_parquet(df: DataFrame, folder: str, replace: bool = False) -> None:
+    """Write a folder and mark it finished, even on a cluster that has such markers off."""
+    write_unmarked(df, folder, replace)
     folders.mark_finished(df.sparkSession, folder)
 
 
@@ -64,9 +74,9 @@ def overwrite_partitions(df: DataFrame, root: str, column: str, values: Collecti
     """
     written = Observation()
     observed = df.observe(written, F.collect_set(column).alias("values"))
-    unmarked_writer(observed).option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
+    write_unmarked(observed, root, replace=True, partition_by=[column], scope="dynamic")
     for value in set(values) - set(written.get["values"]):
-        unmarked_writer(df.drop(column).limit(0)).parquet(f"{root}/{column}={value}")
+        write_unmarked(df.drop(column).limit(0), f"{root}/{column}={value}", replace=True)
 
 
 def require_columns(df: DataFrame, **expected: type[DataType] | tuple[type[DataType], ...]) -> DataFrame:

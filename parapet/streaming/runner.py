@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from parapet.session import is_local
+from parapet.session import is_local, temporary_defaults
 from parapet.sources.keyed_table import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -32,14 +32,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     if is_local(spark):
         # Each partition opens a store of its own, and adaptive execution does not merge them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with temporary_defaults(spark, defaults):
         return writer.start()  # The stream keeps its own copy of the settings.
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def upserts_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:

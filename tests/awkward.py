@@ -194,8 +194,8 @@ def _districts():
     ]
 
 
-def awkward_tables():
-    rng = random.Random(11)
+def awkward_tables(seed=11):
+    rng = random.Random(seed)
     shapes = list(_shapes(rng))
     moments = [None, *(NEW_YEAR - timedelta(days=days) for days in (3, 3, 400))]
     ids = rng.sample(range(-50, 4000), len(shapes) + len(BROKEN))

@@ -56,6 +56,12 @@ def world(request, worlds):
     return worlds(request.param)
 
 
+@pytest.fixture
+def out(tmp_path):
+    """A folder that doesn't exist yet."""
+    return tmp_path / "out"
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

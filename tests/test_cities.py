@@ -71,6 +71,12 @@ def test_a_second_load_writes_nothing_and_lists_the_real_columns(spark, awkward,
     assert files_under(built) == before
 
 
+def test_enriched_files_are_ordered_by_cell(built):
+    paths = built.glob("enriched/*/*.parquet")
+    files = [pq.ParquetFile(path).read()["h3_r9"].drop_null().to_pylist() for path in paths]
+    assert max(map(len, files)) > 100 and all(cells == sorted(cells) for cells in files)
+
+
 def test_status_follows_a_city_through_its_stages(spark, awkward, store, tmp_path):
     views, city = CityViews(store), store.cities[0]
 
@@ -136,7 +142,7 @@ def test_compaction_keeps_every_row_and_orders_whole_cells_into_files(spark, awk
     assert_rows(compacted.selectExpr(whole_row), rows_of(rows.selectExpr(whole_row)))
     assert files_under(built) == before
 
-    files = spark.read.parquet(f"{tmp_path}/{compaction.INDEX}").orderBy("file_no").collect()
+    files = spark.read.parquet(f"{tmp_path}/{compaction.FOLDER}/{compaction.INDEX}").orderBy("file_no").collect()
     assert len(files) == len(list(tmp_path.rglob("*.geo.parquet"))) > 6
     for own in grouped(files, lambda file: file.city_key).values():
         assert [file.file_no for file in own] == list(range(1, len(own) + 1))

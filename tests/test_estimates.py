@@ -49,9 +49,9 @@ def test_district_estimates_move_no_building_over_250_metres(spark, world, tmp_p
         for a in world.areas
     ]
     assert_rows(districts.approx_district_counts(spark, world.data_dir, str(tmp_path)), expected)
-    files = set(tmp_path.iterdir())
+    files = set(tmp_path.rglob("*"))
     districts.approx_district_counts(spark, world.data_dir, str(tmp_path))
-    assert set(tmp_path.iterdir()) == files
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_heights_beat_the_median_and_ignore_all_heights_when_scoring(spark, sample, tmp_path):
@@ -109,8 +109,8 @@ def test_models_cope_with_a_handful_of_buildings(spark, tmp_path, count):
     assert_rows(estimates.neighbourhood_typology(spark, data_dir).select("cell_type"), zip(range(1, count + 1)))
 
 
-def test_typology_explains_most_variance_and_repeats(spark, sample, settings, tmp_path):
-    result = estimates.neighbourhood_typology(spark, sample.data_dir, str(tmp_path))
+def test_typology_explains_most_variance_and_repeats(spark, sample, settings, out):
+    result = estimates.neighbourhood_typology(spark, sample.data_dir, str(out))
     expected = [
         (cell, len(rows), mean(r.area for r in rows), mean(normalised(r.subtype) == "residential" for r in rows))
         for cell, rows in sample.cells(8, sample.distinct).items()
@@ -121,7 +121,7 @@ def test_typology_explains_most_variance_and_repeats(spark, sample, settings, tm
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(kind) == {1, 2, 3, 4, 5}
     assert sum(scaled[kind == k].var(axis=0).sum() * (kind == k).sum() for k in set(kind)) <= 0.4 * (scaled**2).sum()
-    stored = spark.read.parquet(str(tmp_path)).where("feature = 'log_avg_sqm'").orderBy("cell_type").collect()
+    stored = spark.read.parquet(str(out)).where("feature = 'log_avg_sqm'").orderBy("cell_type").collect()
     assert [row.mean for row in stored] == pytest.approx([np.log(area[kind == k]).mean() for k in range(1, 6)])
 
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

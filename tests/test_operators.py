@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from parapet.operators.ranking import scan_in_order
 from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import spatial_join
 from parapet.operators.zones import MAX_INLINE_RECTANGLES, Rectangles, intersecting
-from parapet.session import small_table
+from parapet.session import checkpoint_observing, small_table
 from parapet.sources.tables import read_table
 from tests.awkward import PENTAGON, star
 from tests.brute import geometry as g
@@ -139,6 +140,15 @@ def test_components_of_a_chain_a_hub_and_scattered_links(spark, settings, kind,
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
 
+def test_a_long_chain_of_rising_ids_takes_few_passes(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    passes = Mock(wraps=checkpoint_observing)
+    monkeypatch.setattr("parapet.operators.components.checkpoint_observing", passes)
+    chain = spark.range(20_000).selectExpr("id", "id + 1").repartition(8, "id")
+    assert_rows(connected_components(chain, 500).groupBy("component").count(), [(0, 20_001)])
+    assert passes.call_count <= 10
+
+
 def test_scan_carries_totals_and_next_values_across_slices(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(4)
@@ -163,6 +173,15 @@ def test_depth_crosses_many_blocks_and_sees_enclosed_gaps(spark):
     assert_rows(with_depth(small_table(spark, zip(cells), "h3_cell bigint"), 9, block_levels=2), expected)
 
 
+def test_depth_takes_few_passes_however_deep_the_city(spark, monkeypatch):
+    passes = Mock(wraps=checkpoint_observing)
+    monkeypatch.setattr("parapet.operators.depth.checkpoint_observing", passes)
+    steps = steps_from(cell_at((151.2, -33.9), 9), 90)
+    found = with_depth(small_table(spark, zip(steps), "h3_cell bigint"), 9)
+    assert_rows(found, [(cell, 91 - count) for cell, count in steps.items()])
+    assert passes.call_count <= 10
+
+
 def test_a_crowd_is_counted_exactly_without_forming_its_pairs(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.uniform(0, 5e-5, (3000, 2)), rng.uniform(-1.2e-3, 1.2e-3, (60, 2))]) + (20, 60)

@@ -5,6 +5,7 @@ import json
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from parapet.operators.footprints import enrich, validate
 from parapet.plans import heat, layers, neighbours, outlines
@@ -26,7 +27,9 @@ def test_geoparquet_round_trip_replaces_the_folder_and_loses_nothing(spark, buil
     folder, enriched = tmp_path / "odd name 100%", enrich(buildings)
     write_geoparquet(buildings.select("geometry").repartition(5), str(folder))
     assert read_geoparquet(spark, str(folder)).columns == ["geometry", "bbox"]
-    write_geoparquet(enriched.repartition(3), str(folder))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_geoparquet(enriched, str(folder))
+    write_geoparquet(enriched.repartition(3), str(folder), replace=True)
     stored = read_geoparquet(spark, str(folder))
     assert stored.dtypes == enriched.dtypes
     assert_rows(stored, rows_of(enriched))
@@ -34,17 +37,19 @@ def test_geoparquet_round_trip_replaces_the_folder_and_loses_nothing(spark, buil
     for file in files:
         geo = json.loads(pq.read_metadata(file).metadata[b"geo"])
         assert (geo["primary_column"], list(geo["columns"])) == ("geometry", ["geometry", "centroid"])
+        assert str(pq.read_schema(file).field("update_time").type) == "timestamp[us, tz=UTC]"
 
 
 def test_another_engine_reads_the_export_as_geometry(spark, worlds, tmp_path):
     layers.geoparquet_write(spark, worlds("awkward").data_dir, str(tmp_path))
-    texts = duckdb.sql(f"SELECT ST_AsText(geometry), ST_AsText(centroid) FROM '{tmp_path}/*.parquet'").fetchall()
+    files = f"{tmp_path}/footprints/*.parquet"
+    texts = duckdb.sql(f"SELECT ST_AsText(geometry), ST_AsText(centroid) FROM '{files}'").fetchall()
     kinds = [(shape.split()[0], point.split()[0]) for shape, point in texts if shape]
     assert set(kinds) == {("POLYGON", "POINT"), ("MULTIPOLYGON", "POINT")}
     assert len(kinds) == len(worlds("awkward").footprints)
 
 
-def test_the_footer_tasks_can_run_twice(spark, buildings, tmp_path, monkeypatch):
+def test_the_footer_tasks_can_run_twice(spark, buildings, out, monkeypatch):
     step = geoparquet._footer_step
 
     def step_after_a_lost_attempt(*arguments):
@@ -53,15 +58,15 @@ def test_the_footer_tasks_can_run_twice(spark, buildings, tmp_path, monkeypatch)
         return tasks
 
     monkeypatch.setattr(geoparquet, "_footer_step", step_after_a_lost_attempt)
-    write_geoparquet(buildings.repartition(2), str(tmp_path))
-    assert [b"geo" in pq.read_metadata(file).metadata for file in tmp_path.glob("*.parquet")] == [True, True]
-    assert_rows(read_geoparquet(spark, str(tmp_path)), rows_of(buildings))
+    write_geoparquet(buildings.repartition(2), str(out))
+    assert [b"geo" in pq.read_metadata(file).metadata for file in out.glob("*.parquet")] == [True, True]
+    assert_rows(read_geoparquet(spark, str(out)), rows_of(buildings))
 
 
-def test_a_failed_write_is_not_marked_finished(buildings, tmp_path):
+def test_a_failed_write_is_not_marked_finished(buildings, out):
     with pytest.raises(Exception, match="stopped"):
-        write_geoparquet(buildings.selectExpr("geometry", "if(id > 0, raise_error('stopped'), 0) AS n"), str(tmp_path))
-    assert not (tmp_path / "_SUCCESS").exists()
+        write_geoparquet(buildings.selectExpr("geometry", "if(id > 0, raise_error('stopped'), 0) AS n"), str(out))
+    assert not (out / "_SUCCESS").exists()
 
 
 def test_tables_without_the_needed_columns_are_refused(spark, tables, buildings):
@@ -101,18 +106,20 @@ def test_outlines_are_stored_or_quarantined_and_then_repaired(spark, world, tmp_
     assert not world.outlines or "closed" in {row.repair for row in repaired.values()}
 
 
-def test_survivors_are_stored_with_all_their_columns(spark, tables, buildings, tmp_path):
-    verdicts = neighbours.duplicate_footprint_merge(spark, tables("sf0.001"), str(tmp_path))
+def test_survivors_are_stored_with_all_their_columns(spark, tables, buildings, out):
+    verdicts = neighbours.duplicate_footprint_merge(spark, tables("sf0.001"), str(out))
     survivors = {row.survivor_id for row in verdicts.collect()}
     expected = {row[0]: row for row in rows_of(buildings) if row[0] in survivors}
-    assert_rows(read_geoparquet(spark, str(tmp_path)), expected.values())
+    assert_rows(read_geoparquet(spark, str(out)), expected.values())
 
 
 def test_heat_map_is_geojson_with_closed_counter_clockwise_rings(spark, tables, tmp_path):
-    (tmp_path / "part-earlier.json").write_text("{}")
+    (tmp_path / "features").mkdir()
+    (tmp_path / "features" / "part-earlier.json").write_text("{}")
+    (tmp_path / "unrelated.txt").write_text("not the job's")
     count = heat.heat_map_export(spark, tables("awkward"), str(tmp_path)).count()
-    features = [json.loads(line) for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
-    assert len(features) == count > 0
+    features = [json.loads(line) for file in tmp_path.glob("*/*.json") for line in file.read_text().splitlines()]
+    assert len(features) == count > 0 and (tmp_path / "unrelated.txt").exists()
     for feature in features:
         (ring,) = feature["geometry"]["coordinates"]
         assert (feature["type"], feature["geometry"]["type"], ring[0]) == ("Feature", "Polygon", ring[-1])

@@ -52,6 +52,11 @@ def test_refused(spark, sql, text):
         ("  with x AS (SELECT 1) SELECT * FROM x ; -- done", 1),
         ("/* a; b */ (SELECT 'x; DROP \\' --', \"/*\" AS `;`, 'reflect(1)' AS reflect)", 1),
         ("SELECT /*+ COALESCE(1) */ id AS insert FROM numbers WHERE id < 0", 0),
+        ("SELECT rank() OVER w FROM numbers WHERE id IN (SELECT 1) WINDOW w AS (PARTITION BY id ORDER BY id DESC)", 1),
+        ("SELECT x'00', INTERVAL 1 DAY, DATE '2025-01-01', transform(array(1.5), n -> n::int), map(1, NULL)", 1),
+        ("SELECT * FROM VALUES (1, 2) t(a, b) PIVOT (sum(b) FOR a IN (1)) LATERAL VIEW explode(array(1, 2)) e", 2),
+        ("WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 3) SELECT i FROM n", 3),
+        ("SELECT id % 2, count(*) FILTER (WHERE id > 1) FROM numbers GROUP BY ROLLUP (id % 2) HAVING true", 3),
         ("SHOW VIEWS", None),
         ("desc numbers;", None),
     ],
