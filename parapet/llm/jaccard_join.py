@@ -6,8 +6,8 @@
   costs nothing and so has no partner. Only the other sets are stored and indexed with their deletions.
 * A set is first verified against a few central members of the lists that it probes. That joins a group of near copies
   with a few comparisons per member.
-* What remains are pairs from different groups. All of them are verified, except those that are ruled out by how many
-  shingles each side shares with any other group.
+* What remains are pairs from different groups. All of them are verified, except those that two exact bounds rule
+  out: how many shingles a set shares with any other group, and in how many bits two sets' parity bitmaps differ.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -28,7 +28,8 @@ from parapet.operators.skew import join_summary
 
 _TEXT = ["text_hash", "text_check"]
 _LIST = ["signature", "deleted"]
-BLOCK_ROWS = 256
+_PARITY_WORDS = 8
+BLOCK_ROWS = 64
 
 
 def _text_key() -> tuple[Column, Column]:
@@ -54,39 +55,44 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _filled_segments(texts: pa.Array, text_hash: pa.Array, text_check: pa.Array, width: int, scheme: Partitioning):
     shingles, bounds = shingle_sets(texts, width)
     cut = scheme.cut(shingles, bounds)
-    size = np.diff(bounds)[cut.owner]
-    partner = np.where(cut.at_home, scheme.largest_partner(size), (1 << cut.band) - 1)
     filled = np.flatnonzero(np.bincount(cut.segment))
     placement = cut.placement[filled]
+    owner = cut.owner[placement]
     return {
         "signature": cut.signature[filled].view(np.int64),
-        "text_hash": text_hash.take(cut.owner[placement]),
-        "text_check": text_check.take(cut.owner[placement]),
-        "size": size[placement],
+        "text_hash": text_hash.take(owner),
+        "text_check": text_check.take(owner),
+        "size": np.diff(bounds)[owner],
         "band": cut.band[placement],
-        "bands": np.bincount(cut.owner)[cut.owner][placement],
-        "allowed": scheme.max_difference(size, partner)[placement],
     }
 
 
 def _lone_texts(texts: DataFrame, width: int, scheme: Partitioning) -> DataFrame:
     """The texts that, in each of their bands, have more segments to themselves than a partner may differ in."""
-    facts = ["text_check", "size", "band", "bands", "allowed"]
-    fields = "signature BIGINT, text_hash BIGINT, " + ", ".join(f"{name} INT" for name in facts)
+    fields = "signature BIGINT, text_hash BIGINT, text_check INT, size INT, band INT"
     segments = map_lots(texts, partial(_filled_segments, width=width, scheme=scheme), fields)
+    placement = [*_TEXT, "size", "band"]
     owners = segments.groupBy("signature").agg(
-        F.max("text_hash").alias("last_hash"), *(F.min(name).alias(name) for name in ["text_hash", *facts])
+        F.max("text_hash").alias("last_hash"), *(F.min(name).alias(name) for name in placement)
     )
-    own = owners.where("text_hash = last_hash").groupBy("text_hash", *facts).count()
-    cleared = own.where("count > allowed").groupBy(*_TEXT, "size", "bands").count()
-    return settle(cleared.where("count = bands").select(*_TEXT, "size"))
+    own = owners.where("text_hash = last_hash").groupBy(placement).count()
+    cleared = own.where(F.col("count") > scheme.max_difference_in_band("size", "band")).groupBy(*_TEXT, "size").count()
+    return settle(cleared.where(F.col("count") == scheme.band_count("size")).select(*_TEXT, "size"))
 
 
 def _sets(texts: pa.Array, text_hash: pa.Array, text_check: pa.Array, width: int) -> Columns:
+    """Each text's shingles, and a ``parity`` bitmap in which every shingle flips one bit."""
     once = run_starts(text_hash.to_numpy(), text_check.to_numpy())  # A sorted join leaves copies side by side.
     shingles, bounds = shingle_sets(texts.filter(once), width)
-    sets = nested(bounds, shingles.view(np.int64))
-    return {"text_hash": text_hash.filter(once), "text_check": text_check.filter(once), "shingles": sets}
+    parity = np.zeros((len(bounds) - 1, _PARITY_WORDS), np.uint64)
+    place = np.repeat(np.arange(len(parity)), np.diff(bounds)), (shingles >> 6) % _PARITY_WORDS
+    np.bitwise_xor.at(parity, place, np.uint64(1) << shingles % 64)
+    return {
+        "text_hash": text_hash.filter(once),
+        "text_check": text_check.filter(once),
+        "shingles": nested(bounds, shingles.view(np.int64)),
+        "parity": nested(np.arange(len(bounds)) * _PARITY_WORDS, parity.ravel().view(np.int64)),
+    }
 
 
 class JaccardJoin:
@@ -104,7 +110,7 @@ class JaccardJoin:
         texts = docs.select("text", *_text_key())
         self._lone = _lone_texts(texts, shingle_words, self._scheme)
         others = texts.join(self._lone, _TEXT, "anti").select(texts.columns)
-        fields = "text_hash BIGINT, text_check INT, shingles ARRAY<BIGINT>"
+        fields = "text_hash BIGINT, text_check INT, shingles ARRAY<BIGINT>, parity ARRAY<BIGINT>"
         sets = map_lots(others, partial(_sets, width=shingle_words), fields).dropDuplicates(_TEXT)
         numbered = sets.withColumns({"size": F.size("shingles"), "node": F.monotonically_increasing_id()})
         self._sets = settle(numbered.where("size > 0"))
@@ -174,43 +180,50 @@ class JaccardJoin:
             F.expr("count(*) > 1 AND sum(probes) BETWEEN 1 AND sum(n) - 1").alias("is_open"),
         )
         postings = settle(join_summary(postings, mixed.where("is_open"), _LIST))
-        postings = settle(self._within_reach(postings))
-        probes, listed, is_main = postings.where("probe"), postings.where("NOT probe"), F.expr("component = main")
-        pairs = self._meet(probes.where(~is_main), listed).union(self._meet(probes.where(is_main), listed.where(~is_main)))
-        return pairs.distinct()
+        return self._meet(settle(self._within_reach(postings)))
 
     def _within_reach(self, postings: DataFrame) -> DataFrame:
-        """Add ``shared``, how many of a set's shingles another component has, and drop the rows that this rules out."""
+        """Add ``shared``, how many of a set's shingles another component has, and drop the rows that it rules out."""
         nodes = postings.select("node", "component").distinct()
-        shingles = self._sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("shingle"))
+        sets = self._sets.join(nodes, "node")
+        shingles = sets.select("node", "component", F.explode("shingles").alias("shingle"))
         common = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component)").alias("common"))
         shared = join_summary(shingles, common.where("common"), ["shingle"]).groupBy("node")
-        postings = postings.join(settle(shared.agg(F.count("*").alias("shared"))), "node")
-        postings = postings.where(100 * F.col("shared") >= self._scheme.percent * F.col("size").cast("long"))
+        shared = shared.agg(F.count("*").alias("shared")).join(self._sets.select("node", "size", "parity"), "node")
+        shared = shared.where(100 * F.col("shared") >= self._scheme.percent * F.col("size").cast("long"))
+        postings = postings.join(settle(shared.drop("size")), "node")
         smallest = postings.groupBy(*_LIST, (~F.col("probe")).alias("probe")).agg(F.min("size").alias("smallest"))
         opposed = join_summary(postings, smallest, [*_LIST, "probe"])
         return opposed.where(self._scheme.is_enough(F.col("shared"), F.col("size"), F.col("smallest")))
 
-    def _meet(self, probes: DataFrame, listed: DataFrame) -> DataFrame:
-        """Pair probes with the smaller sets on their lists. A long list is cut into blocks that are joined apart."""
-        lengths = probes.unionByName(listed).groupBy(_LIST).agg(
+    def _meet(self, postings: DataFrame) -> DataFrame:
+        """Pair probes with the smaller sets on their lists. A long list is cut into blocks that are joined apart.
+
+        Probes from a list's main component meet only the sets outside it, in a part of their own.
+        """
+        parts = "CASE WHEN probe THEN array(component = main) ELSE array_distinct(array(false, component != main)) END"
+        postings, part = postings.withColumn("for_main", F.explode(F.expr(parts))), [*_LIST, "for_main"]
+        blocks = postings.groupBy(part).agg(
             F.ceil(F.count_if("probe") / self._block_rows).alias("rows"),
             F.ceil(F.count_if(~F.col("probe")) / self._block_rows).alias("columns"),
         )
+        postings = join_summary(postings, blocks.where("rows > 0 AND columns > 0"), part)
 
-        def in_blocks(side: DataFrame, own: str, other: str, name: str) -> DataFrame:
-            return join_summary(side, lengths.where("rows > 0 AND columns > 0"), _LIST).select(
-                *_LIST,
+        def in_blocks(side: str, own: str, other: str, name: str) -> DataFrame:
+            return postings.where(side).select(
+                *part,
                 F.pmod(F.xxhash64("node"), own).alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-                F.struct("size", "node", "component", "shared").alias(name),
+                F.struct("size", "node", "component", "shared", "parity").alias(name),
             )
 
         a, b = F.col("a"), F.col("b")
-        left, right = in_blocks(probes, "rows", "columns", "a"), in_blocks(listed, "columns", "rows", "b")
-        possible = self._scheme.is_enough(F.least(a.shared, b.shared), a["size"], b["size"])
-        pairs = left.join(right, [*_LIST, "rows", "columns"]).where((b < a) & (a.component != b.component) & possible)
-        return pairs.select(a.node.alias("a"), b.node.alias("b"))
+        probes, listed = in_blocks("probe", "rows", "columns", "a"), in_blocks("NOT probe", "columns", "rows", "b")
+        flipped = sum(F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in range(_PARITY_WORDS))
+        most_overlap = F.least(a.shared, b.shared, (a["size"] + b["size"] - flipped) / 2)
+        is_possible = (a.component != b.component) & self._scheme.is_enough(most_overlap, a["size"], b["size"])
+        pairs = probes.join(listed, [*part, "rows", "columns"]).where(is_possible & (b < a))
+        return pairs.select(a.node.alias("a"), b.node.alias("b")).distinct()
 
     @cached_property
     def _first_ids(self) -> DataFrame:

@@ -58,6 +58,16 @@ class Partitioning:
         """In how many shingles two similar sets of these sizes can differ."""
         return (size + other) * (100 - self.percent) // (100 + self.percent)
 
+    def max_difference_in_band(self, size: str, band: str) -> Column:
+        """``max_difference`` between a set and the largest partner that it can meet in one of its bands."""
+        size, top = f"bigint({size})", f"(shiftleft(1L, {band}) - 1)"
+        partner = f"IF({size} <= {top}, {size} * 100 div {self.percent}, {top})"
+        return F.expr(f"({size} + {partner}) * {100 - self.percent} div {100 + self.percent}")
+
+    def band_count(self, size: str) -> Column:
+        """In how many bands a set is placed."""
+        return F.expr(f"length(bin({size})) - length(bin((bigint({size}) * {self.percent} + 99) div 100)) + 1")
+
     def is_enough(self, overlap: Column, size: Column, other: Column) -> Column:
         """Whether sets of these sizes are similar if they share ``overlap`` shingles."""
         return 100 * overlap.cast("long") >= self.percent * (size.cast("long") + other - overlap)
