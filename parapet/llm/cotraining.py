@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from parapet.functions.names import quoted
 from parapet.kernels.arrays import offsets
 from parapet.llm.boosting import logistic
-from parapet.llm.frames import Columns, list_bounds, nested, settle, with_computed
+from parapet.llm.frames import Columns, fixed_sample, list_bounds, nested, settle, with_computed
 from parapet.llm.words import Words, run_starts
 from parapet.operators.ranking import top_per_group
 
@@ -211,8 +211,8 @@ class CoTraining:
         valid = {name: F.when(F.col(name).cast("int").isin(0, 1), F.col(name).cast("int")) for name in targets}
         agreed = [F.when(F.min(value) == F.max(value), F.min(value)).alias(name) for name, value in valid.items()]
         self._labels = settle(labels.groupBy("doc_id").agg(*agreed).dropna("all", subset=list(targets)))
-        labelled = self._features.select("doc_id", "key").distinct().join(self._labels, "doc_id").drop("doc_id")
-        sample = self._fetch(labelled.orderBy("key").limit(max_labelled))
+        labelled = self._features.select("doc_id", "key").join(self._labels, "doc_id").drop("doc_id")
+        sample = self._fetch(fixed_sample(labelled, max_labelled))
 
         self._learners = [learner for name in targets for learner in _learners(sample, name)]
         for exchange in range(1, exchanges + 1):

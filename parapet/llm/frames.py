@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parapet.functions.arrow import with_fields
+from parapet.functions.names import all_columns
 from parapet.kernels.arrays import offsets
 from parapet.session import checkpoint, new_work_folder, prepare, temporary_defaults
 from parapet.sources import folders
@@ -106,6 +107,16 @@ def settle(df: DataFrame) -> DataFrame:
         return checkpoint(df.select("*"))  # A plan reads the setting when it is made.
 
 
+def fixed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` of the distinct rows, chosen by their hashes alone.
+
+    The rows are thinned before the limit, which would otherwise gather ``size`` rows from every task.
+    """
+    rows, order = settle(rows.distinct()), F.xxhash64(*all_columns(rows))
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(order / 2.0**64 + 0.5 <= share).orderBy(order).limit(size)
+
+
 def share_file(spark: SparkSession, content: bytes) -> str:
     """Store a small file in the shared folder, from where executors fetch it. Returns its name for ``SparkFiles``."""
     name = f"parapet-{hashlib.sha256(content).hexdigest()}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parapet.llm.boosting import BoostedTrees
 from parapet.llm.dom import TEXT, Forest
-from parapet.llm.frames import Columns, with_computed
+from parapet.llm.frames import Columns, fixed_sample, with_computed
 from parapet.llm.patience import align
 from parapet.llm.starter_pages import starter_pages
 
@@ -49,8 +49,7 @@ class MainTextExtractor:
 
         Rows with a null in either column are ignored, and repeated rows count once.
         """
-        sample = labelled.select("html", "text").dropna().distinct().orderBy(F.xxhash64("html", "text"))
-        if not (pages := sample.take(max_pages)):
+        if not (pages := fixed_sample(labelled.select("html", "text").dropna(), max_pages).collect()):
             raise ValueError("There is no labelled page to train on")
         return cls._trained(pages)
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parapet.llm.frames import let, unpack_row
+from parapet.llm.frames import fixed_sample, let, unpack_row
 
 GRAM_LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 15
@@ -70,8 +70,7 @@ class UrlModel:
 
         Rows with a null in either column are ignored, and repeated rows count once. Without rows, every score is 0.5.
         """
-        rows = labelled.select("url", F.col("blocked").cast("int")).dropna().distinct()
-        sample = rows.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_urls)
+        sample = fixed_sample(labelled.select("url", F.col("blocked").cast("int")).dropna(), max_urls)
         url = F.col("url")
         examples = sample.select(_features(host_of(url), path_of(url), buckets), "blocked").collect()
         # The intercept is one more bucket that every URL has.
