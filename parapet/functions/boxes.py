@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,10 +72,39 @@ def may_meet(extents: Sequence[Box], name: str = "bbox") -> Column:
 
     It is made of plain comparisons, so Parquet skips whole row groups before any geometry is read.
     """
-    xmin, ymin, xmax, ymax = sides = [f"{name}.{side}" for side in SIDES]
+    literals = [[f"{bound}D" for bound in extent] for extent in extents]
+    return F.expr(may_meet_sql([f"{name}.{side}" for side in SIDES], literals))
+
+
+def may_meet_sql(sides: Sequence[str], extents: Sequence[Sequence[str]]) -> str:
+    """``may_meet`` as SQL text, over bounds that are SQL expressions."""
+    xmin, ymin, xmax, ymax = sides
     overlaps = [
-        f"{xmin} <= {east}D AND {xmax} >= {west}D AND {ymin} <= {north}D AND {ymax} >= {south}D"
+        f"{xmin} <= {east} AND {xmax} >= {west} AND {ymin} <= {north} AND {ymax} >= {south}"
         for west, south, east, north in extents
     ]
     unfilled = [f"{side} IS NULL OR {side} >= double('inf') OR {side} <= double('-inf')" for side in sides]
-    return F.expr(" OR ".join(overlaps + unfilled))
+    return " OR ".join(overlaps + unfilled)
+
+
+def merged(extents: Sequence[Box], count: int) -> list[Box]:
+    """At most ``count`` boxes that cover all ``extents``. Each step makes the one split that saves the most area."""
+
+    def running_areas(members: np.ndarray) -> np.ndarray:
+        return np.prod(np.maximum.accumulate(members[:, 2:]) - np.minimum.accumulate(members[:, :2]), axis=1)
+
+    def best_split(members: np.ndarray) -> tuple[float, list[np.ndarray]]:
+        best = 0.0, [members]
+        for axis in range(2 * (len(members) > 1)):
+            ordered = members[np.argsort(members[:, axis] + members[:, axis + 2])]
+            heads, tails = running_areas(ordered), running_areas(ordered[::-1])[::-1]
+            if (saved := heads[-1] - heads[:-1] - tails[1:]).max() > best[0]:
+                best = saved.max(), np.split(ordered, [saved.argmax() + 1])
+        return best
+
+    groups = [np.array(extents)] if extents else []
+    for _ in range((count - 1) * len(groups)):
+        splits = [best_split(members) for members in groups]
+        chosen = np.argmax([saved for saved, _ in splits])
+        groups[chosen : chosen + 1] = splits[chosen][1]
+    return [Box(*members[:, :2].min(axis=0).tolist(), *members[:, 2:].max(axis=0).tolist()) for members in groups]

@@ -5,7 +5,7 @@ meets in the coarser of its two grids. So a shed and a province can be in one ta
 being compared with a whole city or the province being copied a million times. A pair is kept only in
 the tile that holds the lower left corner of the overlap, so nothing has to be deduplicated.
 
-Tiles that a frequent-items sketch finds crowded are subdivided on both sides. The joins also read straight
+Rows are counted per tile, and every crowded tile is subdivided on both sides. The joins also read straight
 from their shuffles, which lets adaptive execution split whatever else is hot.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from parapet.functions import boxes
 from parapet.functions.boxes import Box
 from parapet.operators.sizing import broadcast_limit, row_bytes
+from parapet.operators.skew import join_summary
 from parapet.session import checkpoint_observing
 
 # Tile sizes in degrees. Powers of two, so that dividing by them is exact.
@@ -30,6 +31,7 @@ MAX_TILES_ACROSS = 32
 # A finest tile with this many points or tiny boxes is cut into pieces, so that they don't all meet each other.
 CROWDED_TILE_ROWS = 2_000
 ROWS_PER_PIECE, MAX_CUTS = 16, 256
+_CUT_BYTES = 40
 
 TILE = "xxhash64(_lane, _size, _column, _line) AS _tile"
 _TILE_COLUMNS = ("_lane", "_size", "_column", "_line", "_tile")
@@ -61,10 +63,24 @@ def over_tiles(df: DataFrame, box: str, everywhere: str = "true") -> DataFrame:
     return df.selectExpr("*", TILE)
 
 
-def _subdivide(tiled: DataFrame, box: str, size: float, cuts: dict[int, int]) -> DataFrame:
+class _Cuts(NamedTuple):
+    """The crowded tiles of the finest grid: each ``_address`` with the number of ``_cuts`` across it."""
+
+    table: DataFrame
+    tiles: int
+    most: int
+
+    def united(self, other: "_Cuts") -> "_Cuts":
+        table = self.table.union(other.table).groupBy("_address").agg(F.max("_cuts").alias("_cuts"))
+        return self if other is self else _Cuts(table, self.tiles + other.tiles, max(self.most, other.most))
+
+
+def _subdivide(tiled: DataFrame, box: str, size: float, cuts: _Cuts) -> DataFrame:
     """Replace each tile of the given size that ``cuts`` names by that many pieces in each direction."""
-    lookup = f"map({', '.join(f'{tile}L, {cut}' for tile, cut in cuts.items())})[{_tile_address('_column', '_line')}]"
-    pieces = tiled.drop("_tile").selectExpr("*", f"if(_size = {size}D, nvl({lookup}, 1), 1) AS _cuts")
+    address = f"if(_size = {size}D, {_tile_address('_column', '_line')}, NULL) AS _address"
+    crowded = cuts.table.hint("broadcast" if cuts.tiles * _CUT_BYTES <= broadcast_limit(tiled.sparkSession) else "merge")
+    pieces = join_summary(tiled.drop("_tile").selectExpr("*", address), crowded, ["_address"], "left")
+    pieces = pieces.drop("_address").withColumn("_cuts", F.expr("nvl(_cuts, 1)"))
     pieces = pieces.withColumn("_size", F.expr("_size / _cuts"))
     for name, axis in ("_column", "x"), ("_line", "y"):
         first = f"greatest({_tile_number(f'{box}.{axis}min')}, {name} * _cuts)"
@@ -94,11 +110,13 @@ def _level(box: str, grids: Sequence[float]) -> Column:
     return sum(((longest > MAX_TILES_ACROSS * size).cast("int") for size in grids[:-1]), F.lit(0))
 
 
-def _fullest_tiles(box: str, size: float) -> Column:
-    """Aggregate: the tiles in which the most small boxes start, as ``item`` and estimated ``count``."""
-    address = _tile_address(*(f"floor({box}.{axis}min / {size}D)" for axis in "xy"))
-    small = F.when(boxes.longest_side(box) < size / 16, F.expr(address))
-    return F.call_function("approx_top_k", small, F.lit(100), F.lit(1_000))
+def _crowded_tiles(small: DataFrame, box: str, size: float) -> _Cuts | None:
+    """The tiles in which too many of these small boxes start."""
+    address = F.expr(_tile_address(*(f"floor({box}.{axis}min / {size}D)" for axis in "xy"))).alias("_address")
+    crowded = small.groupBy(address).count().where(F.col("count") > CROWDED_TILE_ROWS)
+    across = f"int(least(pow(2, ceil(log(4, count / {ROWS_PER_PIECE}))), {MAX_CUTS})) AS _cuts"
+    table, figures = checkpoint_observing(crowded.selectExpr("_address", across), tiles=F.count("*"), most=F.max("_cuts"))
+    return _Cuts(table, **figures) if figures["tiles"] else None
 
 
 class _Lane(NamedTuple):
@@ -123,7 +141,7 @@ class BoxIndex:
     level_bytes: dict[int, float]  # For each grid that has boxes, their size once they are tiled.
     extent: Box
     longest_side: float
-    cuts: dict[int, int]  # For each crowded tile, into how many pieces across it is cut.
+    cuts: _Cuts | None
 
     @classmethod
     def build(cls, df: DataFrame, box: str = "box", grids: Sequence[float] = FOOTPRINT_GRIDS) -> "BoxIndex":
@@ -133,14 +151,11 @@ class BoxIndex:
         for level, tile in enumerate(grids):
             spans = (f"(abs(floor({box}.{v}max / {tile}D) - floor({box}.{v}min / {tile}D)) + 1)" for v in "xy")
             sizes[f"level_{level}"] = F.sum(F.when(own_level == level, size * F.expr(" * ".join(spans))))
-        spread = {"fullest": _fullest_tiles(box, grids[0]), "longest": F.max(boxes.longest_side(box))}
+        is_small = boxes.longest_side(box) < grids[0] / 16
+        spread = {"small": F.count_if(is_small), "longest": F.max(boxes.longest_side(box))}
         rows, figures = checkpoint_observing(df, **sizes, **spread, **extent_aggregates(box))
         level_bytes = {level: figures[name] for level, name in enumerate(sizes) if figures[name]}
-        cuts = {
-            tile: min(2 ** math.ceil(math.log(count / ROWS_PER_PIECE, 4)), MAX_CUTS)
-            for tile, count in figures["fullest"]
-            if tile is not None and count > CROWDED_TILE_ROWS
-        }
+        cuts = _crowded_tiles(rows.where(is_small), box, grids[0]) if figures["small"] > CROWDED_TILE_ROWS else None
         return cls(rows, box, grids, level_bytes or {0: 0}, observed_extent(figures), figures["longest"] or 0, cuts)
 
     def with_suffix(self, suffix: str) -> "BoxIndex":
@@ -159,7 +174,8 @@ class BoxIndex:
         """Like ``join``, for a side that is indexed already."""
         lanes = [_Lane(level, [level], [k for k in other.level_bytes if k <= level]) for level in self.level_bytes]
         lanes += [_Lane(level, [k for k in self.level_bytes if k < level], [level]) for level in other.level_bytes]
-        left, right = (replace(side, cuts=self.cuts | other.cuts) for side in (self, other))
+        cuts = self.cuts.united(other.cuts) if self.cuts and other.cuts else self.cuts or other.cuts
+        left, right = (replace(side, cuts=cuts) for side in (self, other))
 
         # A few outsize boxes are broadcast on their own, so they never drag the other side into a coarse shuffle.
         limit, by_hints = broadcast_limit(self.rows.sparkSession), {}
@@ -181,7 +197,7 @@ class BoxIndex:
 
     def _bytes_in_lane(self, level: int, members: list[int]) -> float:
         """An upper bound, which allows for every box lying in the most finely cut tile."""
-        cuts = max(self.cuts.values(), default=1) if level == 0 else 1
+        cuts = self.cuts.most if self.cuts and level == 0 else 1
         pieces_across = min(math.ceil(self.longest_side / self.grids[0] * cuts) + 1, cuts)
         return pieces_across**2 * sum(self.level_bytes[member] for member in members)
 

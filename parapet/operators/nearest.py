@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parapet.functions import boxes
@@ -15,14 +15,16 @@ from parapet.operators.box_join import BoxIndex
 from parapet.operators.ranking import top_per_group
 from parapet.operators.sizing import broadcast_limit
 from parapet.operators.skew import join_summary
-from parapet.operators.sphere import EARTH_RADIUS_M, gap, search, with_position
+from parapet.operators.sphere import EARTH_RADIUS_M, cube_of, gap, search, visits, with_position
 from parapet.session import checkpoint, checkpoint_observing
 
 # Distances are ranked after rounding to millimetres, so searches look this much further.
 TIE_SLACK_M = 0.002
 
 # In metres, from under two centimetres to more than twice the Earth's diameter.
-_CUBE_SIDES = [4.0**power for power in range(-3, 14)]
+_CUBE_SIDES = [4.0**power for power in (*range(-3, 5), *range(5, 14, 2))]
+# Cubes above this size are not searched whole, but opened in steps down to the leaf size.
+_WIDEST_SEARCH, _LEAF_SIDE, _STEP = 1024.0, 64.0, 16
 # A seeker's row, in each of the eight cubes that it may visit.
 _SEEKER_BYTES = 8 * 64
 _CURVE_BITS, _CURVE_LOOKS = 24, 8
@@ -66,6 +68,33 @@ def _with_reach(points: DataFrame, count: int) -> DataFrame:
     return placed.mapInArrow(partial(_bound_by_next_in_line, count=count), schema)
 
 
+def _descend(seekers: DataFrame, residents: DataFrame, widest: float, count: int) -> DataFrame:
+    """Pair isolated seekers with the residents of only those leaf cubes that can hold one of their ``count`` nearest.
+
+    Each step joins the counts and bounds of the next smaller cubes. The far corner of any that holds enough residents
+    shortens the seeker's reach, and those that then lie beyond it stay closed.
+    """
+    bounds = {f"_{end}{v}": (F.min if end == "low" else F.max) for end in ("low", "high") for v in "xyz"}
+    cubes = residents.select(F.lit(1).alias("_count"), *(F.col(f"_r{name[-1]}").alias(name) for name in bounds))
+    levels, side = {}, _LEAF_SIDE
+    while side < widest:
+        figures = F.sum("_count").alias("_count"), *(bound(name).alias(name) for name, bound in bounds.items())
+        cubes = cubes.groupBy(cube_of("_low", f"{side}D").alias("_inner")).agg(*figures)
+        side *= _STEP
+        levels[side] = cubes.withColumn("_cube", cube_of("_low", f"{side}D"))
+
+    nearest = F.sqrt(sum(F.expr(f"pow(greatest(_low{v} - _s{v}, _s{v} - _high{v}, 0D), 2)") for v in "xyz"))
+    furthest = F.sqrt(sum(F.expr(f"pow(greatest(_s{v} - _low{v}, _high{v} - _s{v}), 2)") for v in "xyz"))
+    enough = F.min(F.when(F.col("_count") >= count, furthest)).over(Window.partitionBy("lon", "lat")) + TIE_SLACK_M
+    opened = []
+    for side, inner in reversed(levels.items()):
+        arriving = reduce(DataFrame.unionByName, [*opened, visits(seekers.where(F.col("_side") == side))])
+        inside = arriving.join(inner, "_cube").where(nearest <= F.col("_reach"))
+        inside = inside.withColumn("_reach", F.least("_reach", enough)).where(nearest <= F.col("_reach"))
+        opened = [inside.withColumn("_cube", F.col("_inner")).select(arriving.columns)]
+    return residents.withColumn("_cube", cube_of("_r", f"{_LEAF_SIDE}D")).join(*opened, "_cube")
+
+
 def k_nearest(points: DataFrame, k: int) -> DataFrame:
     """For each ``id`` with ``lon`` and ``lat``, its ``k`` nearest other ids, however far away they are.
 
@@ -82,9 +111,10 @@ def k_nearest(points: DataFrame, k: int) -> DataFrame:
         **{str(at): F.expr(f"count_if(_seat = 1 AND _side = {size}D)") for at, size in enumerate(_CUBE_SIDES)},
     )
 
-    # The few isolated points are broadcast, so that their huge cubes never become shuffle keys.
+    # A cube size that few points need is broadcast, so that it never makes the whole layer shuffle.
     room, sides = broadcast_limit(points.sparkSession), {}
-    for count, size in sorted((count, _CUBE_SIDES[int(at)]) for at, count in seeker_counts.items() if count):
+    needed = sorted((count, _CUBE_SIDES[int(at)]) for at, count in seeker_counts.items() if count)
+    for count, size in (entry for entry in needed if entry[1] <= _WIDEST_SEARCH):
         room -= count * _SEEKER_BYTES
         sides.setdefault("broadcast" if room >= 0 else "merge", []).append(size)
     seekers = bounded.where("_seat = 1").selectExpr("lon", "lat", "_reach", "_side", *(f"_r{v} _s{v}" for v in "xyz"))
@@ -93,10 +123,12 @@ def k_nearest(points: DataFrame, k: int) -> DataFrame:
         search(seekers.where(F.col("_side").isin(sizes)), residents.withColumn("_side", F.explode(F.lit(sizes))), hint)
         for hint, sizes in (sides or {"merge": _CUBE_SIDES[:1]}).items()
     ]
+    if (widest := max((size for _, size in needed), default=0)) > _WIDEST_SEARCH:
+        searches.append(_descend(seekers.where(F.col("_side") > _WIDEST_SEARCH), residents, widest, k + 1))
 
     distance = 2 * EARTH_RADIUS_M * F.asin(F.least(gap() / (2 * EARTH_RADIUS_M), F.lit(1.0)))
     entry = F.struct(_millimetres(distance), "neighbour_id", distance.alias("distance_m")).alias("entry")
-    pairs = reduce(DataFrame.unionByName, searches).select("lon", "lat", entry)
+    pairs = reduce(DataFrame.unionByName, (found.select("lon", "lat", entry) for found in searches))
     nearest = top_per_group(pairs, ["lon", "lat"], ["entry"], k + 1)
     lists = nearest.groupBy("lon", "lat").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     others = F.slice(F.filter("entries", lambda entry: entry.neighbour_id != F.col("id")), 1, k)

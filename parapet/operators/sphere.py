@@ -39,15 +39,23 @@ def with_cube(points: DataFrame, side_m: float, name: str) -> DataFrame:
     return with_position(points, "_c").select(*points.columns, F.expr(f"struct({cube})").alias(name))
 
 
-def search(seekers: DataFrame, residents: DataFrame, hint: str = "merge") -> DataFrame:
-    """Pair seekers with the residents within their ``_reach``. Both carry the ``_side`` of their grid's cubes."""
+def cube_of(prefix: str, side: str) -> Column:
+    """The key of the cube that holds a point."""
+    return F.expr(f"xxhash64({side}, {', '.join(f'floor({prefix}{v} / {side})' for v in 'xyz')})")
+
+
+def visits(seekers: DataFrame) -> DataFrame:
+    """One copy of each seeker for every ``_cube`` of its ``_side`` that lies within its ``_reach``."""
     for v in "xyz":
         numbers = f"sequence(floor((_s{v} - _reach) / _side), floor((_s{v} + _reach) / _side))"
         seekers = seekers.selectExpr("*", f"explode({numbers}) AS _{v}")
     centre = " + ".join(f"pow(_{v} + 0.5D, 2)" for v in "xyz")
     # A cube further from the surface than half its diagonal holds no point.
     seekers = seekers.where(f"abs(sqrt({centre}) - {EARTH_RADIUS_M}D / _side) < 0.87D")
-    seekers = seekers.withColumn("_cube", F.xxhash64("_side", "_x", "_y", "_z")).drop("_side", "_x", "_y", "_z")
-    home = F.expr("xxhash64(_side, floor(_rx / _side), floor(_ry / _side), floor(_rz / _side))")
-    pairs = residents.withColumn("_cube", home).join(seekers.hint(hint), "_cube")
+    return seekers.withColumn("_cube", F.xxhash64("_side", "_x", "_y", "_z")).drop("_side", "_x", "_y", "_z")
+
+
+def search(seekers: DataFrame, residents: DataFrame, hint: str = "merge") -> DataFrame:
+    """Pair seekers with the residents within their ``_reach``. Both carry the ``_side`` of their grid's cubes."""
+    pairs = residents.withColumn("_cube", cube_of("_r", "_side")).join(visits(seekers).hint(hint), "_cube")
     return pairs.where(gap() <= F.col("_reach"))

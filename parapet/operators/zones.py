@@ -10,13 +10,14 @@ from parapet.functions.geometry import bounds_of, meets_box, placement
 from parapet.functions.measures import Measure
 from parapet.functions.names import all_columns
 from parapet.operators.area_join import AreaIndex
-from parapet.operators.box_join import ZONE_GRIDS, BoxIndex
+from parapet.operators.box_join import ZONE_GRIDS, BoxIndex, extent_aggregates
 from parapet.operators.footprints import footprints
 from parapet.session import small_table
 
 # Up to this size a shape is cheaper to test directly than to cut into tiles.
 MAX_INLINE_SHAPE_BYTES = 512
 MAX_INLINE_RECTANGLES = 24
+_CLUSTER_GRID = 256
 
 
 def zone_rectangle() -> Column:
@@ -28,7 +29,7 @@ class Rectangles:
     """A table of labelled rectangles, such as cities or zones, to match rows against.
 
     A handful become a literal, which needs no join and prunes the scan by each rectangle. More are
-    indexed for a box join.
+    indexed for a box join, and prune it by as many boxes around clusters of them.
     """
 
     def __init__(self, table: DataFrame, box: str):
@@ -36,7 +37,15 @@ class Rectangles:
         few = table.where(F.col(box).isNotNull()).select(box, F.to_json(F.struct("*"))).take(MAX_INLINE_RECTANGLES + 1)
         self._index = BoxIndex.build(table, box, ZONE_GRIDS) if len(few) > MAX_INLINE_RECTANGLES else None
         self._literal = f"[{','.join(text for _, text in few)}]"
-        self.extents = [self._index.extent] if self._index else [boxes.Box(*extent) for extent, _ in few]
+        self.extents = self._clusters() if self._index else [boxes.Box(*extent) for extent, _ in few]
+
+    def _clusters(self) -> list[boxes.Box]:
+        """Spark merges the rectangles on a fixed grid over their extent, which bounds what is left to cluster here."""
+        west, south, east, north = self._index.extent
+        step = max(east - west, north - south) / _CLUSTER_GRID or 1.0
+        square = (F.floor(F.col(f"{self.box}.{side}") / step) for side in ("xmin", "ymin"))
+        squares = self._index.rows.dropna(subset=self.box).groupBy(*square).agg(*extent_aggregates(self.box).values())
+        return boxes.merged([boxes.Box(*row[2:]) for row in squares.collect()], MAX_INLINE_RECTANGLES)
 
     def join(self, df: DataFrame, box: str) -> DataFrame:
         """Each row with the columns of every rectangle that its box overlaps or touches."""
@@ -77,13 +86,15 @@ def within_reach(buildings: DataFrame, *extents: boxes.Box) -> DataFrame:
 def placed_against(buildings: DataFrame, shape: bytes) -> DataFrame:
     """Add ``intersects``, ``is_contained`` and ``centroid_inside``, which say how each row lies to a WKB polygon.
 
-    Rows that are plainly elsewhere are skipped.
+    Only the rows for which one of them holds are returned.
     """
     nearby = within_reach(buildings, bounds_of(shape))
     if len(shape) <= MAX_INLINE_SHAPE_BYTES:
-        return with_fields(nearby, placement("geometry", F.lit(shape)))
-    area = AreaIndex.build(small_table(buildings.sparkSession, [(shape,)], "geometry binary"))
-    return area.placing(footprints(nearby, *all_columns(buildings), box=measures.BOX)).drop("box")
+        placed = with_fields(nearby, placement("geometry", F.lit(shape)))
+    else:
+        area = AreaIndex.build(small_table(buildings.sparkSession, [(shape,)], "geometry binary"))
+        placed = area.placing(footprints(nearby, *all_columns(buildings), box=measures.BOX)).drop("box")
+    return placed.where("intersects OR centroid_inside")
 
 
 def intersecting(buildings: DataFrame, shape: bytes) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parapet.cities.config import city_extents, city_footprints
-from parapet.functions import measures
+from parapet.functions import boxes, measures
 from parapet.functions.cells import (
     cell_area,
     cell_corners,
@@ -20,7 +20,7 @@ from parapet.operators.depth import with_depth
 from parapet.operators.footprints import CELL_MEASURES, CELL_RESOLUTIONS, distinct_footprints, footprints
 from parapet.operators.hexagons import cell_counts, cell_totals, cover_with_cells, neighbourhood_sums, with_neighbours
 from parapet.operators.ranking import most_frequent
-from parapet.operators.zones import zone_rectangle
+from parapet.operators.zones import Rectangles, within_reach, zone_rectangle
 from parapet.sources.tables import read_table
 
 
@@ -119,9 +119,20 @@ def cbd_cell_distance(spark: SparkSession, data_dir: str, resolution: int = 8) -
     return once.withColumn("grid_steps", grid_steps("origin", "h3_cell").cast("int")).drop("origin")
 
 
+def _extents_of_rings(around: DataFrame) -> list[boxes.Box]:
+    """Boxes that hold each zone's cells, with room for their curved edges. Across the date line, the whole globe."""
+    corners = around.select("zone_id", F.inline(cell_corners("neighbour_cell"))).groupBy("zone_id")
+    west, south, east, north = F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat")
+    room = (east - west + north - south) / 20
+    roomy, globe = boxes.box(west - room, south - room, east + room, north + room), (-180.0, -90.0, 180.0, 90.0)
+    extent = F.when(east - west < 180, roomy).otherwise(boxes.box(*map(F.lit, globe)))
+    return Rectangles(corners.agg(extent.alias("extent")), "extent").extents
+
+
 def cbd_density_gradient(spark: SparkSession, data_dir: str, resolution: int = 8, rings: int = 30) -> DataFrame:
     """Show how density and height fall off, ring by ring, around each central business district."""
-    buildings = read_table(spark, data_dir, "buildings")
+    around = with_neighbours(_cbd_origins(spark, data_dir, resolution).withColumnRenamed("origin", "h3_cell"), rings)
+    buildings = within_reach(read_table(spark, data_dir, "buildings"), *_extents_of_rings(around))
     measured = footprints(buildings, "height", neighbour_cell=measures.cell(resolution), area_sqm=measures.AREA)
     cells = measured.groupBy("neighbour_cell").agg(
         F.count("*").alias("buildings"),
@@ -129,7 +140,6 @@ def cbd_density_gradient(spark: SparkSession, data_dir: str, resolution: int = 8
         F.sum(finite("height")).alias("height_sum"),
         F.count(finite("height")).alias("height_count"),
     )
-    around = with_neighbours(_cbd_origins(spark, data_dir, resolution).withColumnRenamed("origin", "h3_cell"), rings)
     count = F.zeroifnull(F.sum("buildings"))
     per_ring = around.join(cells, "neighbour_cell", "left").groupBy("zone_id", F.col("grid_steps").alias("ring_no"))
     gradient = per_ring.agg(

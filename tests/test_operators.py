@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parapet.functions.boxes import BOX_TYPE, Box
+from parapet.functions.geometry import polygon
+from parapet.operators import nearest
 from parapet.operators.box_join import BoxIndex
 from parapet.operators.components import connected_components
 from parapet.operators.depth import with_depth
@@ -17,13 +19,13 @@ from parapet.operators.proximity import find_crowds, within_radius
 from parapet.operators.ranking import scan_in_order
 from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import spatial_join
-from parapet.operators.zones import MAX_INLINE_RECTANGLES, Rectangles, intersecting
+from parapet.operators.zones import MAX_INLINE_RECTANGLES, Rectangles, intersecting, placed_against, within_reach
 from parapet.session import checkpoint_observing, small_table
 from parapet.sources.tables import read_table
 from tests.awkward import PENTAGON, star
 from tests.brute import geometry as g
 from tests.brute.world import adjacent, boxes_meet, cell_at, components, grouped, steps_from
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,10 +77,43 @@ def test_a_crowded_tile_is_subdivided_without_losing_or_repeating_pairs(spark, s
     crowd = [Box(x, y, x + 3 * grain, y + 2 * grain) for x, y in corners] + random_boxes(5, 20)
     others = crowd[:200] + random_boxes(6, 100) + [Box(-0.002, -0.002, -0.0005, 0.002)]
     index = BoxIndex.build(box_table(spark, "a", crowd), "a_box")
-    assert len(index.cuts) == 1
+    assert index.cuts.tiles == 1
     assert_rows(index.join(box_table(spark, "b", others), "b_box").select("a", "b"), meeting_pairs(crowd, others))
 
 
+def test_every_crowded_tile_is_found_among_millions_of_scattered_rows(spark):
+    tile, box = "if(id < 900000, id % 300, id)", "named_struct('xmin', x, 'ymin', y, 'xmax', x, 'ymax', y) AS box"
+    x, y = f"({tile} % 2000 + id / 1e7) / 1024 AS x", f"({tile} div 2000 + 0.5D) / 1024 AS y"
+    assert BoxIndex.build(spark.range(4_000_000).selectExpr(x, y).selectExpr(box)).cuts.tiles == 300
+
+
+def test_both_spellings_of_a_shape_place_the_same_rows(spark, tables):
+    buildings = read_table(spark, tables("sf0.001"), "buildings").select("id", "geometry", "bbox")
+    corners = [(151.25, -34.0), (151.25, -33.75), (151.0, -34.0)]
+    plain = placed_against(buildings, polygon(corners))
+    detailed = placed_against(buildings, polygon(corners + [(151 + step / 256, -34.0) for step in range(1, 64)]))
+    assert "Join" in plan_of(detailed) and plain.count() > 10
+    assert_rows(detailed, rows_of(plain))
+
+
+def test_many_rectangles_still_prune_the_land_between_them(spark, tables):
+    towns = [Box(x, y + step / 8, x + 0.1, y + step / 8 + 0.1) for x, y in [(100, -50), (170, -10)] for step in range(30)]
+    extents = Rectangles(box_table(spark, "a", towns), "a_box").extents
+    assert len(extents) <= MAX_INLINE_RECTANGLES
+    assert all(any(a <= w and b <= s and e <= c and n <= d for a, b, c, d in extents) for w, s, e, n in towns)
+    nearby = within_reach(read_table(spark, tables("sf0.001"), "buildings"), *extents)
+    assert "PushedFilters: [Or(" in plan_of(nearby) and nearby.where("bbox.xmin BETWEEN 114 AND 156").isEmpty()
+
+
+def test_an_isolated_point_meets_only_the_edge_of_the_city_beside_it(spark, monkeypatch):
+    candidates, descend = [], nearest._descend
+    monkeypatch.setattr(nearest, "_descend", lambda *given: candidates.append(descend(*given)) or candidates[-1])
+    city = spark.range(40_000).selectExpr("id", "10 + id % 200 * 3e-4 AS lon", "10 + (id div 200) * 3e-4 AS lat")
+    found = k_nearest(city.union(spark.sql("SELECT -1L, 9.1D, 9.2D")), 3).where("id = -1")
+    assert_rows(found.select("neighbour_rank", "neighbour_id"), [(1, 0), (2, 200), (3, 1)])
+    assert candidates[0].count() < 100
+
+
 def test_a_hot_spot_is_split_between_tasks(spark, settings):
     settings(SMALL_SKEW_LIMITS)
 
