@@ -1,7 +1,7 @@
 """Random forests that estimate a footprint's height and suggest its class.
 
-Training writes ``<folder>/model``, from which new footprints are scored, and ``<folder>/report``, one
-JSON line that sets the held-out result beside that of a constant guess.
+Training writes ``<folder>/categories`` and ``<folder>/model``, from which new footprints are scored, and
+``<folder>/report``, one JSON line that sets the held-out result beside that of a constant guess.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,13 +12,14 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parapet.functions.values import normalised
 from parapet.models.features import (
-    CATEGORY_COUNT,
     SHAPE,
     SURROUNDINGS,
     TEXT_ATTRIBUTES,
     data_split,
     describe_footprints,
+    fit_categories,
     with_features,
 )
 from parapet.session import checkpoint, checkpoint_observing
@@ -27,7 +28,7 @@ from parapet.session import checkpoint, checkpoint_observing
 FOREST = {
     "numTrees": 12,
     "maxDepth": 7,
-    "maxBins": CATEGORY_COUNT,
+    "maxBins": 64,
     "minInstancesPerNode": 3,
     "bootstrap": False,
     "seed": 1,
@@ -43,7 +44,7 @@ def train_heights(buildings: DataFrame, folder: str) -> DataFrame:
     """Learn and store the height model. Returns ``id``, ``data_split``, ``known_height``, ``estimated_height``."""
     label = F.when(F.col("height") > 0, F.col("height"))
     median = F.percentile_approx(_if_training("known_height"), 0.5, _MEDIAN_ACCURACY)
-    rows, guess = _examples(buildings, HEIGHT_INPUTS, "known_height", label, median)
+    rows, guess = _examples(buildings, HEIGHT_INPUTS, folder, "known_height", label, median)
     columns = "id", "data_split", "known_height"
     if guess is None:
         return rows.select(*columns, F.lit(None).cast("double").alias("estimated_height"))
@@ -60,14 +61,14 @@ def train_heights(buildings: DataFrame, folder: str) -> DataFrame:
 
 def estimate_heights(buildings: DataFrame, folder: str) -> DataFrame:
     """``id`` and ``estimated_height`` from the stored model."""
-    rows = with_features(describe_footprints(buildings), *HEIGHT_INPUTS)
+    rows = with_features(describe_footprints(buildings), HEIGHT_INPUTS[0], PipelineModel.load(f"{folder}/categories"))
     return _heights(RandomForestRegressionModel.load(f"{folder}/model"), rows).select("id", "estimated_height")
 
 
 def train_classes(buildings: DataFrame, folder: str) -> DataFrame:
     """Learn and store the class model. Returns ``id``, ``data_split``, ``known_class`` and the prediction."""
     commonest = F.mode(_if_training("known_class"), deterministic=True)
-    rows, guess = _examples(buildings, CLASS_INPUTS, "known_class", F.col("class"), commonest)
+    rows, guess = _examples(buildings, CLASS_INPUTS, folder, "known_class", F.col("class"), commonest)
     columns = "id", "data_split", "known_class"
     if guess is None:
         return rows.selectExpr(*columns, "string(NULL) AS predicted_class", "double(NULL) AS confidence")
@@ -87,7 +88,7 @@ def train_classes(buildings: DataFrame, folder: str) -> DataFrame:
 
 def predict_classes(buildings: DataFrame, folder: str) -> DataFrame:
     """``id``, ``predicted_class`` and ``confidence`` from the stored model."""
-    rows = with_features(describe_footprints(buildings), *CLASS_INPUTS)
+    rows = with_features(describe_footprints(buildings), CLASS_INPUTS[0], PipelineModel.load(f"{folder}/categories"))
     return _classes(PipelineModel.load(f"{folder}/model"), rows).select("id", "predicted_class", "confidence")
 
 
@@ -95,14 +96,15 @@ def _if_training(label: str) -> Column:
     return F.when(F.col("data_split") == "train", F.col(label))
 
 
-def _examples(buildings: DataFrame, inputs: tuple, name: str, label: Column, guess: Column) -> tuple[DataFrame, object]:
+def _examples(
+    buildings: DataFrame, inputs: tuple, folder: str, name: str, label: Column, guess: Column
+) -> tuple[DataFrame, object]:
     """Every footprint's features, label and split, and the best constant guess; None without training rows."""
-    rows = with_features(describe_footprints(buildings), *inputs).select("id", "features", label.alias(name))
-    rows = rows.withColumn("data_split", data_split(name))
-    rows, figures = checkpoint_observing(rows, guess=guess, examples=F.count(_if_training(name)))
-    if figures["examples"] < CATEGORY_COUNT:
-        # Trees refuse more categories than examples; without the metadata they read them as numbers.
-        rows = rows.withMetadata("features", {})
+    described, (numbers, texts) = describe_footprints(buildings), inputs
+    categories = fit_categories(buildings.select(*(normalised(text).alias(text) for text in texts)), texts)
+    categories.save(f"{folder}/categories")
+    rows = with_features(described, numbers, categories).select("id", "features", label.alias(name))
+    rows, figures = checkpoint_observing(rows.withColumn("data_split", data_split(name)), guess=guess)
     return rows, figures["guess"]
 
 

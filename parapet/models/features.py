@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +16,6 @@ from parapet.session import checkpoint
 TEXT_ATTRIBUTES = ("class", "subtype", "roof_material", "roof_shape")
 SHAPE = ("area_sqm", "compactness", "vertex_count", "hole_count")
 SURROUNDINGS = tuple(f"{cell}_{figure}" for cell in ("block", "quarter") for figure in ("count", "sqm", "floors"))
-# Texts are hashed into this many categories, so no vocabulary has to be learned or stored.
-CATEGORY_COUNT = 64
 HELD_OUT_ONE_IN = 5
 _MISSING = -1000.0
 
@@ -50,12 +49,18 @@ def data_split(label: str) -> Column:
     return F.when(F.col(label).isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def with_features(described: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+def fit_categories(described: DataFrame, texts: Sequence[str]) -> PipelineModel:
+    """Give every value of the ``texts`` an indicator of its own. Null and values first seen later share one more."""
+    numbered, indicators = ([f"_{name}_{form}" for name in texts] for form in ("number", "indicators"))
+    numbering = StringIndexer(inputCols=list(texts), outputCols=numbered, handleInvalid="keep")
+    encoding = OneHotEncoder(inputCols=numbered, outputCols=indicators, dropLast=False)
+    return Pipeline(stages=[numbering, encoding]).fit(described)
+
+
+def with_features(described: DataFrame, numbers: Sequence[str], categories: PipelineModel) -> DataFrame:
     """Add the vector ``features``. Missing numbers get a value of their own, which trees can split off."""
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": CATEGORY_COUNT}}
-    inputs = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)).alias(f"_{name}") for name in numbers]
-    for name in texts:
-        category = F.pmod(F.xxhash64(name), F.lit(CATEGORY_COUNT))
-        inputs.append(category.cast("double").alias(f"_{name}", metadata=nominal))
-    names = [f"_{name}" for name in (*numbers, *texts)]
-    return VectorAssembler(inputCols=names, outputCol="features").transform(described.select("*", *inputs)).drop(*names)
+    filled = {f"_{name}": F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in numbers}
+    assembler = VectorAssembler(inputCols=[*filled, *categories.stages[-1].getOutputCols()], outputCol="features")
+    assembled = assembler.transform(categories.transform(described.withColumns(filled)))
+    # As plain numbers, indicators split exactly as they would as categories, and from a single example on.
+    return assembled.select(*described.columns, "features").withMetadata("features", {})

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parapet.models import attributes
+from parapet.models import attributes, features
 from parapet.plans import districts, estimates
 from parapet.sources.tables import read_table
 from tests.awkward import UNIT_SHAPES, placed, write_tables
@@ -126,3 +126,9 @@ def test_typology_explains_most_variance_and_repeats(spark, sample, settings, ou
 
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_rows(estimates.neighbourhood_typology(spark, sample.data_dir), rows_of(result))
+
+
+def test_no_two_categories_share_a_code(spark):
+    rows = spark.range(300).selectExpr("nullif(string(id), '0') AS class")
+    encoded = features.with_features(rows, [], features.fit_categories(rows, ["class"]))
+    assert len({row.features for row in encoded.collect()}) == 300
