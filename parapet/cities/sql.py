@@ -7,9 +7,9 @@ security boundary: a query can still read whatever the session can.
 import re
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from parapet.functions.spatial_sql import register_spatial_functions
 
@@ -22,9 +22,10 @@ _QUOTE_OR_COMMENT = re.compile(
     re.DOTALL,
 )
 _COMMENT_EDGE = re.compile(r"/\*(?!\+)|\*/")
-# How a parsed query shows the ways in which it could run outside code.
+# How a parsed or analysed query shows the ways in which it could run outside code.
 _OUTSIDE_CODE = re.compile(
-    r'"class":"[\w.]+\.ScriptTransformation"|"nameParts":"\[(?:[^"]*, )?(?:try_reflect|reflect|java_method)\]"',
+    r'"class":"[\w.]+\.(?:ScriptTransformation|CallMethodViaReflection|TryReflect)"'
+    r'|"nameParts":"\[(?:[^"]*, )?(?:try_reflect|reflect|java_method)\]"',
     re.IGNORECASE,
 )
 
@@ -54,6 +55,11 @@ def _code_only(text: str) -> str:
     return "".join(pieces) + text[at:]
 
 
+def _refuse_outside_code(plan) -> None:
+    if _OUTSIDE_CODE.search(plan.toJSON()):
+        raise RefusedStatement("A query may not run scripts or call Java methods")
+
+
 class ReadOnlySql:
     """Runs users' SQL, with the spatial functions, and silently caps each result at ``max_rows``."""
 
@@ -70,15 +76,21 @@ class ReadOnlySql:
         """Run the text to its end and say how that went, without raising."""
         try:
             statement, is_query = self._check(text)
-            row_count = len(self._result(statement).collect())
+            result, counted = self._result(statement), Observation()
+            # Every column is evaluated, but in the JVM: Python has no form for some of Spark's values.
+            columns = result.toDF(*(f"column_{number}" for number in range(len(result._jdf.columns()))))
+            columns.observe(counted, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+            return Answer("ok", counted.get["rows"] if is_query else None)
         except RefusedStatement as refusal:
             return Answer("refused", reason=str(refusal))
-        except (PySparkException, Py4JJavaError) as error:
+        except Exception as error:  # Whatever one statement raises must not cost the others their answers.
             return Answer("failed", reason=str(error).strip().partition("\nJVM stacktrace")[0])
-        return Answer("ok", row_count if is_query else None)
 
     def _result(self, statement: str) -> DataFrame:
-        return self.spark.sql(statement).limit(self.max_rows)
+        result = self.spark.sql(statement)
+        # Only analysis reveals a function that IDENTIFIER() names or that a view calls.
+        _refuse_outside_code(result._jdf.queryExecution().analyzed())
+        return result.limit(self.max_rows)
 
     def _check(self, text: str | None) -> tuple[str, bool]:
         """The one statement in the text, and whether it is a query."""
@@ -96,9 +108,7 @@ class ReadOnlySql:
 
     def _check_query(self, statement: str) -> None:
         """Let Spark's own grammar tell a query from a write that starts like one."""
-        plan = self._parser.parsePlan(statement)
-        if _OUTSIDE_CODE.search(plan.toJSON()):
-            raise RefusedStatement("A query may not run scripts or call Java methods")
+        _refuse_outside_code(self._parser.parsePlan(statement))
         try:
             self._parser.parseQuery(statement)
         except ParseException:

@@ -4,8 +4,9 @@ Values are WKB points, polygons and multipolygons. ``ST_Transform`` marks a resu
 its EPSG code, as extended WKB does; every other value is lon/lat. Null in gives null out. Unusable
 geometry has no centroid, cell or area and meets no condition, but never fails a statement.
 
-A predicate typed as SQL is tested on every row or pair that reaches it. Large joins belong to
-``parapet.operators``, which find the candidates first.
+A predicate is tested on every row or pair that reaches it, so narrow these down first. The plain comparisons of
+``box_may_meet(bbox.xmin, bbox.ymin, bbox.xmax, bbox.ymax, west, south, east, north)`` reach the Parquet scan, and the
+views ``cover_<city>`` turn a spatial join into an equi-join on ``h3_cell``.
 """
 
 from functools import cached_property
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from parapet.functions import boxes
 from parapet.functions.arrow import arrow_function, integers, lists, nullable, numbers
 from parapet.functions.cells import distinct_cells, hexagons, steps_of_batch
 from parapet.functions.measures import check_resolution, parse_crs
@@ -75,18 +77,29 @@ def _transform(geometry: pa.Array, source_crs: pa.Array, target_crs: pa.Array) -
 
 
 def _envelope(*bounds: pa.Array) -> pa.Array:
-    sides = [numbers(bound) for bound in bounds]
-    return wkb.encode(Shapes.from_bounds(*sides).only(np.isfinite(sides).all(axis=0)))
+    sides = np.array([numbers(bound) for bound in bounds])
+    is_new = (np.diff(sides, prepend=np.nan) != 0).any(axis=0)  # A constant rectangle is built once.
+    sides = sides[:, is_new]
+    return wkb.encode(Shapes.from_bounds(*sides).only(np.isfinite(sides).all(axis=0))).take(np.cumsum(is_new) - 1)
+
+
+class _Operand:
+    """One side of a predicate. Each distinct value, such as a constant, is decoded once."""
+
+    def __init__(self, column: pa.Array):
+        distinct = column.cast(pa.binary()).dictionary_encode("encode")
+        batch, row = _Geometries(distinct.dictionary), integers(distinct.indices)
+        self.shapes, self.points, self.known = batch.shapes.take(row), batch.points[row], batch.known[row]
 
 
 def _intersects(first: pa.Array, second: pa.Array) -> pa.Array:
-    a, b = _Geometries(first), _Geometries(second)
+    a, b = _Operand(first), _Operand(second)
     ways = [*planar.locate(a.shapes, b.points), *planar.locate(b.shapes, a.points), a.points == b.points]
     return nullable(planar.relate(a.shapes, b.shapes).intersects | np.any(ways, axis=0), a.known & b.known)
 
 
 def _contains(first: pa.Array, second: pa.Array) -> pa.Array:
-    a, b = _Geometries(first), _Geometries(second)
+    a, b = _Operand(first), _Operand(second)
     holds_point = planar.locate(a.shapes, b.points)[0] | (a.points == b.points)
     return nullable(planar.relate(a.shapes, b.shapes).contains | holds_point, a.known & b.known)
 
@@ -145,3 +158,8 @@ def register_spatial_functions(spark: SparkSession) -> None:
     for name, (compute, return_type) in SPATIAL_FUNCTIONS.items():
         if not spark.catalog.functionExists(name):
             spark.udf.register(name, arrow_function(compute, return_type, name))
+    extent = "west", "south", "east", "north"
+    parameters = ", ".join(f"{name} DOUBLE" for name in (*boxes.SIDES, *extent))
+    if not spark.catalog.functionExists("box_may_meet"):
+        body = boxes.may_meet_sql(boxes.SIDES, [extent])
+        spark.sql(f"CREATE TEMPORARY FUNCTION box_may_meet({parameters}) RETURNS BOOLEAN RETURN {body}")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parapet.cities.sql import ReadOnlySql
 from parapet.functions.spatial_sql import register_spatial_functions
-from parapet.operators.zones import within_reach
 from parapet.plans.landmarks import CBDS, SYDNEY
 from parapet.plans.loading import published_cities
 from parapet.session import small_table
-from parapet.sources.tables import read_table
+from parapet.sources.geoparquet import read_geoparquet
+from parapet.sources.tables import read_table, table_path
 
 CONCURRENT_STATEMENTS = 8
 
@@ -33,7 +33,8 @@ CELL_PROFILE_STATEMENT = """
                ST_Contains({cbd}, geometry) AS in_cbd,
                ST_Area(ST_Transform(geometry, 'EPSG:4326', 'EPSG:32756')) AS area_sqm
         FROM {{buildings}}
-        WHERE ST_Intersects(geometry, {region}) AND ST_Area(geometry) > 0
+        WHERE box_may_meet(bbox.xmin, bbox.ymin, bbox.xmax, bbox.ymax, {extent})
+          AND ST_Intersects(geometry, ST_PolygonFromEnvelope({extent})) AND ST_Area(geometry) > 0
     ), cells AS (
         SELECT cell, count(*) AS building_count, count_if(in_cbd) AS cbd_count, sum(area_sqm) AS total_sqm
         FROM footprints
@@ -85,6 +86,6 @@ def capped_sql_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def spatial_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile Sydney's hexagons in one SQL statement that uses all ten spatial functions."""
     register_spatial_functions(spark)
-    region, cbd = (f"ST_PolygonFromEnvelope{tuple(box)}" for box in (SYDNEY.extent, CBDS["sydney"]))
-    nearby = within_reach(read_table(spark, data_dir, "buildings"), SYDNEY.extent)
-    return spark.sql(CELL_PROFILE_STATEMENT.format(region=region, cbd=cbd), buildings=nearby)
+    extent, cbd = ", ".join(map(str, SYDNEY.extent)), f"ST_PolygonFromEnvelope{tuple(CBDS['sydney'])}"
+    buildings = read_geoparquet(spark, table_path(data_dir, "buildings"))
+    return spark.sql(CELL_PROFILE_STATEMENT.format(extent=extent, cbd=cbd), buildings=buildings)

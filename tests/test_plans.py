@@ -26,6 +26,11 @@ def test_box_and_height_conditions_reach_the_scan(plan):
     assert "Exchange" not in text and "common" not in text
 
 
+@pytest.mark.parametrize("job", ["spatial_sql_functions", "cbd_density_gradient", "district_hierarchy_rollup"])
+def test_the_area_of_interest_prunes_the_scan(plan, job):
+    assert re.search(r"PushedFilters: \[.*LessThanOrEqual\(bbox.xmin,1\d\d", plan(job))
+
+
 def test_each_city_prunes_the_scan_and_limits_apply_before_the_shuffle(plan):
     text = plan("city_preview")
     assert text.count("GreaterThanOrEqual(bbox.xmax,1") == 12
