@@ -1,25 +1,26 @@
 """Rewriting a store's many small enriched files into few files ordered by cell.
 
-    <root>/compacted/city_key=port_averil/file_no=1/
-    <root>/compacted/_index/cells/
+    <root>/compacted/<generation>/city_key=port_averil/file_no=1/
+    <root>/compacted/<generation>/_index/cells/
 
-The result goes to a folder of its own and the index is written last, so the old files stay readable
-throughout and a folder without a finished index is simply written again.
+Every run writes a new generation, and the store switches to it last. So whatever was readable before
+stays so, and a stopped run is simply run again.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parapet.cities.config import City
-from parapet.session import checkpoint
-from parapet.sources import folders
+from parapet.cities.store import CityStore, Layer
+from parapet.session import checkpoint_observing
 from parapet.sources.geoparquet import write_geoparquet
 from parapet.sources.tables import write_parquet
 
 ROWS_PER_FILE = 1_000_000
-FOLDER, INDEX = "compacted", "_index/cells"
+INDEX = "_index/cells"
 
 
 def plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
@@ -36,14 +37,16 @@ def plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
     return lots.withColumn("file_no", F.dense_rank().over(city.orderBy("lot"))).drop("lot")
 
 
-def compact(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write enriched rows that carry their ``city_key``, and return them as read back, with ``file_no``."""
-    folder, plan = f"{root}/{FOLDER}", checkpoint(plan_files(rows, rows_per_file))
+def compact(store: CityStore, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Compact a store whose cities are enriched. Returns the rows as read back, with ``city_key`` and ``file_no``."""
+    latest = max((store.generation(city) or "0" for city in store.cities), default="0")
+    generation = f"{int(latest.partition('-')[0]) + 1:06d}-{uuid.uuid4().hex}"
+    folder, rows = store.generation_folder(generation), store.scan(Layer.ENRICHED, store.cities)
+    plan, figures = checkpoint_observing(plan_files(rows, rows_per_file), filled=F.collect_set("city_key"))
     cell = F.struct("city_key", "h3_r7").alias("_cell")
     numbered = rows.select("*", cell).join(plan.select(cell, "file_no"), "_cell").drop("_cell")
-    file = ["city_key", "file_no"]
-    ordered = numbered.repartition(*file).sortWithinPartitions(*file, F.asc_nulls_last("h3_r7"), "h3_r9")
-    write_geoparquet(ordered, folder, replace=True, partition_by=file)
+    file, by_cell = ["city_key", "file_no"], [F.asc_nulls_last("h3_r7"), "h3_r9"]
+    write_geoparquet(numbered.repartition(*file), folder, partition_by=file, order_by=by_cell)
     index = plan.groupBy(*file).agg(
         F.min("h3_r7").alias("first_cell"),
         F.max("h3_r7").alias("last_cell"),
@@ -51,16 +54,17 @@ def compact(rows: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> D
         F.sum("row_count").alias("row_count"),
     )
     write_parquet(index, f"{folder}/{INDEX}")
-    return rows.sparkSession.read.schema(ordered.schema).parquet(folder)
+    store.switch_to(generation, [city for city in store.cities if city.key in figures["filled"]])
+    return store.spark.read.schema(numbered.schema).parquet(folder)
 
 
-def read_cells(spark: SparkSession, root: str, city: City, cells: Sequence[int]) -> DataFrame:
-    """A city's rows in the given resolution-7 cells, from only the files that the index points to."""
-    folder = f"{root}/{FOLDER}"
-    if not folders.is_finished(spark, f"{folder}/{INDEX}"):
-        raise FileNotFoundError(f"{folder} holds no finished compaction")
+def read_cells(store: CityStore, city: City, cells: Sequence[int]) -> DataFrame:
+    """A city's rows in the given resolution-7 cells. Once compacted, only the files that the index names are read."""
+    if not (generation := store.generation(city)):
+        return store.read(Layer.ENRICHED, city).where(F.col("h3_r7").isin(*cells))
+    spark, folder = store.spark, store.generation_folder(generation)
     in_city = F.col("city_key") == city.key
     in_range = F.exists(F.lit(list(cells)), lambda cell: cell.between(F.col("first_cell"), F.col("last_cell")))
     wanted = [row.file_no for row in spark.read.parquet(f"{folder}/{INDEX}").where(in_city & in_range).collect()]
-    files = spark.read.parquet(folder)
-    return files.where(in_city & F.col("file_no").isin(wanted) & F.col("h3_r7").isin(*cells))
+    files = spark.read.parquet(folder).where(in_city & F.col("file_no").isin(wanted))
+    return files.where(F.col("h3_r7").isin(*cells)).drop("city_key", "file_no")

@@ -24,15 +24,24 @@ def normalise_name(typed: str | None) -> str | None:
 
 @dataclass(frozen=True)
 class City:
-    """A named extent. A city without a valid extent holds no buildings."""
+    """A named extent. A city without a valid extent holds no buildings.
+
+    Its raw and its enriched data lie under the store's root, unless it names a path for them.
+    """
 
     name: str
     extent: Box | None
+    raw_path: str | None = None
+    enriched_path: str | None = None
 
     @property
     def view_name(self) -> str:
         return "buildings_" + self.name.lower().replace(" ", "_")
 
+    @property
+    def cover_view_name(self) -> str:
+        return "cover_" + self.view_name.removeprefix("buildings_")
+
     @property
     def key(self) -> str:
         """A spelling of the name that is safe in a path and differs from city to city."""
@@ -45,11 +54,11 @@ def city_extents(cities: DataFrame) -> DataFrame:
     return cities.select("city", boxes.parse_extent("bbox").alias("extent"))
 
 
-def configured_cities(cities: DataFrame) -> list[City]:
-    """The cities of a configuration table, in name order."""
-    rows = city_extents(cities).orderBy("city").take(MAX_CITIES + 1)
-    if len(rows) > MAX_CITIES:
-        raise ValueError(f"A store holds at most {MAX_CITIES} cities")
+def configured_cities(cities: DataFrame, max_cities: int = MAX_CITIES) -> list[City]:
+    """The cities of a configuration table, in name order. A table of more than ``max_cities`` is refused."""
+    rows = city_extents(cities).orderBy("city").take(max_cities + 1)
+    if len(rows) > max_cities:
+        raise ValueError(f"There are more than {max_cities} cities; raise max_cities if that is meant")
     return [City(row.city, row.extent and Box(*row.extent)) for row in rows]
 
 

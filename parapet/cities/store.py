@@ -10,18 +10,23 @@ pass without a shuffle, so the source is scanned once however many cities are cu
 from collections.abc import Sequence
 from enum import StrEnum
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parapet.cities.config import City, city_rows, configured_cities, extents_table
+from parapet.cities.config import MAX_CITIES, City, city_rows, configured_cities, extents_table
+from parapet.functions.names import quoted
 from parapet.operators.footprints import enrich
 from parapet.session import new_work_folder, small_table
 from parapet.sources import folders
-from parapet.sources.geoparquet import read_geoparquet, write_geoparquet_partitions
+from parapet.sources.geoparquet import reachable, read_geoparquet, write_geoparquet_folders
 from parapet.sources.tables import ID_TYPES, read_table, require_columns, table_path
 
+# Notes inside a city's folder, under names that Spark does not read as data.
+_EXTRACTED, _SUPPLIED, _COMPACTED = "_extracted", "_supplied", "_compacted"
+
 
 class Layer(StrEnum):
     RAW = "raw"
@@ -36,25 +41,44 @@ class Action(StrEnum):
     REUSED = "reused"
 
 
+class _Stored(NamedTuple):
+    """Where a city's files of one layer are read from."""
+
+    folder: str
+    schema: StructType
+
+
 class CityStore:
-    """Cities cut from the footprint layer at ``source`` and kept under ``root``, a local or remote folder."""
+    """Cities cut from the footprint layer at ``source`` and kept under ``root``, a local or remote folder.
+
+    Data that lies at a city's own ``raw_path`` is the user's: it is taken whole, needs no marker and is never replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str, source: str, cities: Sequence[City]):
         self.spark, self.root, self.source, self.cities = spark, root.rstrip("/"), source, list(cities)
-        self._schemas: dict[tuple[Layer, City], StructType] = {}
+        self._found: dict[tuple[Layer, City], _Stored] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "CityStore":
+    def over(
+        cls, spark: SparkSession, data_dir: str, root: str | None = None, max_cities: int = MAX_CITIES
+    ) -> "CityStore":
         """The store for a data folder's ``buildings`` and ``cities``; without ``root``, a new and empty one."""
-        cities = configured_cities(read_table(spark, data_dir, "cities"))
+        cities = configured_cities(read_table(spark, data_dir, "cities"), max_cities)
         return cls(spark, root or new_work_folder(spark, "cities"), table_path(data_dir, "buildings"), cities)
 
     def folder(self, layer: Layer, city: City) -> str:
-        return f"{self.root}/{layer}/city_key={city.key}"
-
-    def finished(self, layer: Layer) -> set[City]:
-        names = folders.finished_children(self.spark, f"{self.root}/{layer}")
-        return {city for city in self.cities if f"city_key={city.key}" in names}
+        return _own_path(layer, city) or f"{self.root}/{layer}/city_key={city.key}"
+
+    def finished(self, layer: Layer, cities: Sequence[City] | None = None) -> set[City]:
+        """Those of the cities, by default of all, that have the layer."""
+        cities = self.cities if cities is None else cities
+        in_root = folders.finished_children(self.spark, f"{self.root}/{layer}")
+        is_there = folders.holds_data if layer == Layer.RAW else folders.is_finished
+        return {
+            city
+            for city in cities
+            if (is_there(self.spark, path) if (path := _own_path(layer, city)) else f"city_key={city.key}" in in_root)
+        }
 
     def extract(self, cities: Sequence[City]) -> list[City]:
         """Write the raw extracts that aren't finished, and return their cities."""
@@ -67,34 +91,66 @@ class CityStore:
         """Bring cities to the enriched layer, running only the stages whose output is missing or unfinished."""
         actions = dict.fromkeys(cities, Action.REUSED)
         if missing := self._lacking(Layer.ENRICHED, cities):
+            reachable(self.spark, list({city.enriched_path or self.root for city in missing}))
             actions |= dict.fromkeys(missing, Action.ENRICHED) | dict.fromkeys(self.extract(missing), Action.EXTRACTED)
-            # The writer has to sort by city anyway. Sorting by cell too gives row groups tight boxes to prune by.
-            enriched = enrich(self.scan(Layer.RAW, missing)).sortWithinPartitions("city_key", "h3_r9")
-            self.write(Layer.ENRICHED, enriched, missing)
+            self.write(Layer.ENRICHED, enrich(self.scan(Layer.RAW, missing)), missing)
         return actions
 
+    def was_supplied(self, city: City) -> bool:
+        """Whether the city was enriched from a user's own raw data."""
+        return folders.exists(self.spark, f"{self.folder(Layer.ENRICHED, city)}/{_SUPPLIED}")
+
     def write(self, layer: Layer, rows: DataFrame, cities: Sequence[City]) -> None:
-        """Replace the cities' folders with ``rows``, which carry their ``city_key``."""
-        write_geoparquet_partitions(rows, f"{self.root}/{layer}", "city_key", [city.key for city in cities])
-        self._schemas |= dict.fromkeys(((layer, city) for city in cities), rows.drop("city_key").schema)
+        """Write the cities' folders from ``rows``, which carry their ``city_key``. Those under the root are replaced."""
+        folder_of = {city.key: self.folder(layer, city) for city in cities}
+        in_root = [folder_of[city.key] for city in cities if not _own_path(layer, city)]
+        # The writer has to sort by city anyway. Sorting by cell too gives row groups tight boxes to prune by.
+        write_geoparquet_folders(rows, "city_key", folder_of, in_root, ["h3_r9"] * (layer == Layer.ENRICHED))
+        schema = rows.drop("city_key").schema
+        for city in cities:
+            self._found[layer, city] = _Stored(folder_of[city.key], schema)
+            if layer == Layer.RAW and city.raw_path:
+                folders.write_bytes(self.spark, f"{city.raw_path}/{_EXTRACTED}", b"")
+            elif city.raw_path and not folders.exists(self.spark, f"{city.raw_path}/{_EXTRACTED}"):
+                folders.write_bytes(self.spark, f"{folder_of[city.key]}/{_SUPPLIED}", b"")
+            folders.mark_finished(self.spark, folder_of[city.key])
+
+    def generation_folder(self, generation: str) -> str:
+        return f"{self.root}/compacted/{generation}"
+
+    def generation(self, city: City) -> str | None:
+        """The latest compaction of the city's enriched files, which is read in their place."""
+        pointers = folders.finished_children(self.spark, f"{self.folder(Layer.ENRICHED, city)}/{_COMPACTED}")
+        return max(pointers, default=None)
+
+    def switch_to(self, generation: str, cities: Sequence[City]) -> None:
+        """Point readers to a finished compaction. A city that is enriched anew loses its pointers with its folder."""
+        for city in cities:
+            folders.mark_finished(self.spark, f"{self.folder(Layer.ENRICHED, city)}/{_COMPACTED}/{generation}")
+            self._found.pop((Layer.ENRICHED, city), None)
 
     def read(self, layer: Layer, city: City) -> DataFrame:
-        return self.spark.read.schema(self._schema(layer, city)).parquet(self.folder(layer, city))
+        if layer == Layer.RAW and city.raw_path:
+            return read_geoparquet(self.spark, city.raw_path)
+        folder, schema = self._stored(layer, city)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
     def scan(self, layer: Layer, cities: Sequence[City]) -> DataFrame:
         """Stack cities under their ``city_key``. Columns match by name, and those a city lacks are null."""
         if not cities:
             nothing = read_geoparquet(self.spark, self.source).limit(0).withColumn("city_key", F.lit(""))
             return nothing if layer == Layer.RAW else enrich(nothing)
-        alike = {}
+        scans, alike = [], {}
         for city in cities:
-            alike.setdefault(self._schema(layer, city), []).append(self.folder(layer, city))
-        scans = (
-            self.spark.read.schema(StructType([*schema]).add("city_key", "string"))
-            .option("basePath", f"{self.root}/{layer}")
-            .parquet(*paths)
-            for schema, paths in alike.items()
-        )
+            if _own_path(layer, city):
+                scans.append(self.read(layer, city).withColumn("city_key", F.lit(city.key)))
+            else:
+                folder, schema = self._stored(layer, city)
+                alike.setdefault((folder.rpartition("/")[0], schema), []).append(folder)
+        for (parent, schema), paths in alike.items():
+            labelled = StructType([*schema]).add("city_key", "string")
+            files = self.spark.read.schema(labelled).option("basePath", parent).parquet(*paths)
+            scans.append(files.select(*map(quoted, labelled.names)))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
     def union(self, layer: Layer, cities: Sequence[City]) -> DataFrame:
@@ -107,10 +163,18 @@ class CityStore:
         return rows.drop("city").join(names, "city_key").drop("city_key")
 
     def _lacking(self, layer: Layer, cities: Sequence[City]) -> list[City]:
-        finished = self.finished(layer)
+        finished = self.finished(layer, cities)
         return [city for city in cities if city not in finished]
 
-    def _schema(self, layer: Layer, city: City) -> StructType:
-        if (layer, city) not in self._schemas:
-            self._schemas[layer, city] = self.spark.read.parquet(self.folder(layer, city)).schema
-        return self._schemas[layer, city]
+    def _stored(self, layer: Layer, city: City) -> _Stored:
+        if (layer, city) not in self._found:
+            folder = self.folder(layer, city)
+            if layer == Layer.ENRICHED and (generation := self.generation(city)):
+                folder = f"{self.generation_folder(generation)}/city_key={city.key}"
+            files = self.spark.read.option("recursiveFileLookup", True).parquet(folder)
+            self._found[layer, city] = _Stored(folder, files.schema)
+        return self._found[layer, city]
+
+
+def _own_path(layer: Layer, city: City) -> str | None:
+    return city.raw_path if layer == Layer.RAW else city.enriched_path

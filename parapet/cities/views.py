@@ -1,5 +1,10 @@
-"""Publishing stored cities as cached views named ``buildings_<city>``, and reporting on them."""
+"""Publishing stored cities as cached views named ``buildings_<city>``, and reporting on them.
 
+Beside each lies ``cover_<city>``, with a row for every footprint and every ``h3_cell`` of resolution 9 that it touches.
+Footprints that meet share such a cell, so SQL can find them with an equi-join.
+"""
+
+import json
 from collections.abc import Sequence
 from enum import StrEnum
 from typing import NamedTuple
@@ -10,10 +15,13 @@ from pyspark.sql import functions as F
 from parapet.cities.config import City, normalise_name
 from parapet.cities.store import Action, CityStore, Layer
 from parapet.functions.names import quoted
+from parapet.functions.spatial_sql import register_spatial_functions
 from parapet.functions.values import normalised
 from parapet.session import small_table
 from parapet.sources import folders
 
+# The session notes under this prefix what each view shows and how many rows it has, so asking reads nothing.
+_NOTE = "parapet.view."
 _STATUS_SCHEMA = """
     city string, state string, supported boolean, in_spark boolean, on_disk boolean, enriched_location string,
     needs_download boolean, view_name string, building_count bigint, size_mb double
@@ -36,12 +44,27 @@ class View(NamedTuple):
     action: Action
 
 
+class Status(NamedTuple):
+    """``state`` is the first that holds of 'unsupported', 'loaded', 'enriched', 'raw_only' and 'needs_download'."""
+
+    city: str | None
+    state: str
+    supported: bool
+    in_spark: bool | None = None
+    on_disk: bool | None = None
+    enriched_location: str | None = None
+    needs_download: bool | None = None
+    view_name: str | None = None
+    building_count: int | None = None
+    size_mb: float | None = None
+
+
 class UnknownCityError(LookupError):
     pass
 
 
 class CityViews:
-    """The views of one user session. ``close`` drops them; the store outlives them.
+    """A store's views in a Spark session, whichever call published them. ``close`` drops them; the store outlives them.
 
     Turn ``cache`` off for cities that are too large to keep on the executors.
     """
@@ -49,30 +72,34 @@ class CityViews:
     def __init__(self, store: CityStore, cache: bool = True):
         self.store, self.spark, self.cache = store, store.spark, cache
         self._by_name = {city.name: city for city in store.cities}
-        self._views: dict[City, View] = {}
+        self._views: dict[str, View] = {}
 
     @property
     def known_cities(self) -> str:
         return ", ".join(sorted(self._by_name))
 
-    def published(self) -> dict[City, View]:
-        """The cities whose view is still the one made here; others may have dropped or replaced it."""
-        self._views = {city: view for city, view in self._views.items() if self._is_live(view)}
-        return dict(self._views)
+    def published(self, cities: Sequence[City] | None = None) -> dict[City, View]:
+        """Those of the cities, by default of all, whose view in the session's catalog shows this store."""
+        views = {city: self._find(city) for city in (self.store.cities if cities is None else cities)}
+        return {city: view for city, view in views.items() if view}
 
     def publish(self, cities: Sequence[City]) -> list[City]:
         """Build, cache, count and publish the cities that aren't published yet, and return these."""
-        published = self.published()
+        published = self.published(cities)
         if new := [city for city in dict.fromkeys(cities) if city not in published]:
             actions = self.store.build(new)
+            register_spatial_functions(self.spark)
             tables = {city: self.store.read(Layer.ENRICHED, city) for city in new}
             for city, rows in tables.items():
                 rows.createOrReplaceTempView(quoted(city.view_name))
+                cover = rows.selectExpr("*", "explode(ST_H3CellIDs(geometry, 9, true)) AS h3_cell")
+                cover.createOrReplaceTempView(quoted(city.cover_view_name))
                 if self.cache:
                     rows.cache()
             counts = dict(_stacked(list(tables.items())).groupBy("city").count().collect())
             for city, rows in tables.items():
-                self._views[city] = View(city.view_name, rows, counts.get(city.name, 0), actions[city])
+                note = [self._identity(city, rows), counts.get(city.name, 0), actions[city]]
+                self.spark.conf.set(_NOTE + city.view_name, json.dumps(note))
         return new
 
     def city(self, name: str) -> City:
@@ -85,7 +112,7 @@ class CityViews:
         """One city's view, published now if it wasn't before."""
         city = self.city(name)
         self.publish([city])
-        return self._views[city]
+        return self._find(city)
 
     def serve(self, names: Sequence[str | None]) -> list[tuple[Outcome, View | None]]:
         """Answer requests for cities in order. The new cities among them are built together."""
@@ -93,7 +120,7 @@ class CityViews:
         new = set(self.publish([city for city in cities if city]))
         answers = []
         for city in cities:
-            view = self._views.get(city)
+            view = city and self._find(city)
             if city in new:
                 new.remove(city)
                 answers.append((Outcome.RELOADED if view.action == Action.REUSED else Outcome.BUILT, view))
@@ -102,8 +129,10 @@ class CityViews:
         return answers
 
     def close(self) -> None:
-        for view in self.published().values():
+        for city, view in self.published().items():
             self.spark.catalog.dropTempView(view.name)
+            self.spark.catalog.dropTempView(city.cover_view_name)
+            self.spark.conf.unset(_NOTE + view.name)
             view.rows.unpersist()
         self._views = {}
 
@@ -133,32 +162,49 @@ class CityViews:
 
     def status(self, requests: DataFrame | None = None) -> DataFrame:
         """How far each city has got, and which names in ``requests.city`` are unsupported. Loads nothing."""
-        stages = {
-            "loaded": (views := self.published()),
-            "enriched": self.store.finished(Layer.ENRICHED),
-            "raw_only": self.store.finished(Layer.RAW),
-        }
-        location, rows = folders.storage_kind(self.spark, self.store.root), []
-        for city in self.store.cities:
-            state = next((stage for stage, cities in stages.items() if city in cities), "needs_download")
-            row = {"city": city.name, "state": state, "supported": True, "needs_download": state == "needs_download"}
-            row |= {"in_spark": city in views, "on_disk": city in stages["enriched"]}
-            if row["in_spark"]:
-                row |= {"view_name": views[city].name, "building_count": views[city].row_count}
-            if row["on_disk"]:
-                size = folders.size_in_bytes(self.spark, self.store.folder(Layer.ENRICHED, city))
-                row |= {"enriched_location": location, "size_mb": size / 1_000_000}
-            rows.append(row)
-        report = small_table(self.spark, rows, _STATUS_SCHEMA)
+        report = small_table(self.spark, self._statuses(self.store.cities), _STATUS_SCHEMA)
         if requests is None:
             return report
         asked = requests.select(normalised("city").alias("city")).dropna().distinct()
         unsupported = asked.join(report, "city", "left_anti").selectExpr("*", "'unsupported' state", "false supported")
         return report.unionByName(unsupported, allowMissingColumns=True)
 
-    def _is_live(self, view: View) -> bool:
-        name = quoted(view.name)
-        return self.spark.catalog.tableExists(name) and self.spark.table(name).sameSemantics(view.rows)
+    def status_of(self, name: str | None) -> Status:
+        """How far one city has got, by its name in any case or padding. Loads nothing."""
+        city = self._by_name.get(normalise_name(name))
+        return self._statuses([city])[0] if city else Status(normalise_name(name), "unsupported", False)
+
+    def _statuses(self, cities: Sequence[City]) -> list[Status]:
+        stages = {
+            "loaded": (views := self.published(cities)),
+            "enriched": (on_disk := self.store.finished(Layer.ENRICHED, cities)),
+            "raw_only": self.store.finished(Layer.RAW, [city for city in cities if city not in on_disk]),
+        }
+        statuses = []
+        for city in cities:
+            state = next((stage for stage, members in stages.items() if city in members), "needs_download")
+            details = {"needs_download": state == "needs_download"}
+            if city in views:
+                details |= {"view_name": views[city].name, "building_count": views[city].row_count}
+            if city in on_disk:
+                folder = self.store.folder(Layer.ENRICHED, city)
+                details["enriched_location"] = folders.storage_kind(self.spark, folder)
+                details["size_mb"] = folders.size_in_bytes(self.spark, folder) / 1_000_000
+            statuses.append(Status(city.name, state, True, city in views, city in on_disk, **details))
+        return statuses
+
+    def _identity(self, city: City, rows: DataFrame) -> str:
+        return f"{rows.semanticHash()} {self.store.folder(Layer.ENRICHED, city)}"
+
+    def _find(self, city: City) -> View | None:
+        """The city's view, unless it was never published from this store, or was dropped or replaced since."""
+        note, name = self.spark.conf.get(_NOTE + city.view_name, None), quoted(city.view_name)
+        if not note or not self.spark.catalog.tableExists(name):
+            return None
+        (identity, row_count, action), rows = json.loads(note), self.spark.table(name)
+        if identity != self._identity(city, rows):
+            return None
+        return self._views.setdefault(note, View(city.view_name, rows, row_count, Action(action)))
 
 
 def _stacked(tables: list[tuple[City, DataFrame]]) -> DataFrame:

@@ -39,6 +39,12 @@ def convert_and_check(geometry: pa.Array, epsg: pa.Array) -> pa.Array:
     return record(converted=wkb.encode(shapes), is_valid=validity.is_valid(shapes))
 
 
+@column_function("binary")
+def to_lon_lat(geometry: pa.Array, epsg: pa.Array) -> pa.Array:
+    """The shape in lon/lat, null if that is unusable."""
+    return wkb.encode(wkb.screen(*_in_lon_lat(geometry, epsg))[0])
+
+
 @column_function("struct<mended:binary,repair:string>")
 def convert_and_mend(geometry: pa.Array, epsg: pa.Array) -> pa.Array:
     """A valid lon/lat shape and the least repair that gave it: 'none', 'closed' or 'rebuilt'. Else nulls."""

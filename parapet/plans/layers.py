@@ -8,8 +8,11 @@ from parapet.functions.arrow import with_fields
 from parapet.functions.geometry import centroid_coordinates
 from parapet.functions.measures import with_measures
 from parapet.functions.names import all_columns
+from parapet.operators.box_join import extent_aggregates
 from parapet.operators.footprints import CELL_RESOLUTIONS, enrich, validate
-from parapet.session import checkpoint, new_work_folder
+from parapet.session import checkpoint, new_work_folder, small_table
+from parapet.sources import folders
+from parapet.sources.deliveries import combine, find_deliveries
 from parapet.sources.geoparquet import read_geoparquet, write_geoparquet
 from parapet.sources.tables import read_table, table_path, write_parquet
 
@@ -47,6 +50,31 @@ def geoparquet_write(spark: SparkSession, data_dir: str, out: str | None = None)
     )
 
 
+def geoparquet_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Combine all GeoParquet files below the data folder into one lon/lat layer in ``out``, and report on them.
+
+    There is one row for each coordinate system and geometry column that the files declare, with the ``reason`` if its
+    files were refused.
+    """
+    out, deliveries = out or new_work_folder(spark, "import"), find_deliveries(spark, data_dir)
+    write_geoparquet(combine(spark, deliveries), out)
+    stored = spark.read.parquet(out).selectExpr("delivered_epsg epsg", "delivered_column primary_column", "geometry")
+    bounds = (bound.alias(side) for side, bound in extent_aggregates("box").items())
+    groups = with_measures(stored, box=measures.BOX).groupBy("epsg", "primary_column")
+    usable = groups.agg(F.count("geometry").alias("usable_count"), *bounds)
+    rows = [(*delivery[:3], delivery.refusal) for delivery in deliveries]
+    report = small_table(spark, rows, "epsg int, primary_column string, row_count bigint, reason string")
+    return report.join(usable, ["epsg", "primary_column"], "left").selectExpr(
+        "epsg",
+        "primary_column",
+        "if(reason IS NULL, 'imported', 'refused') AS status",
+        "row_count",
+        "if(reason IS NULL, nvl(usable_count, 0), NULL) AS usable_count",
+        *extent_aggregates("box"),
+        "reason",
+    )
+
+
 def footprint_enrich(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write or replace ``<out>/enriched_layer``, each row with its centroid and cells, and read it back."""
     folder = f"{out or new_work_folder(spark, 'layer')}/enriched_layer"
@@ -60,6 +88,7 @@ def footprint_validation(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or new_work_folder(spark, "validation")
     buildings = read_table(spark, data_dir, "buildings")
     checked = checkpoint(validate(buildings))
-    write_geoparquet(checked.where("status = 'ok'").select(*all_columns(buildings)), f"{out}/clean")
+    if not folders.is_finished(spark, f"{out}/clean"):  # A stopped run may have got that far.
+        write_geoparquet(checked.where("status = 'ok'").select(*all_columns(buildings)), f"{out}/clean")
     write_parquet(checked.where("status != 'ok'"), f"{out}/quarantine")
     return checked.select("id", "status", "copies", "bbox_missing", "bad_height")

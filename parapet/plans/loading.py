@@ -1,5 +1,6 @@
 """Getting cities from the source layer into the store and into views."""
 
+from dataclasses import replace
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from parapet.cities import compaction
 from parapet.cities.config import with_row_box
 from parapet.cities.store import CityStore, Layer
 from parapet.cities.views import CityViews
+from parapet.operators.footprints import CELL_RESOLUTIONS
 from parapet.operators.skew import join_summary
 from parapet.session import small_table
 from parapet.sources.tables import read_table
@@ -41,15 +43,15 @@ def city_load_restart(spark: SparkSession, data_dir: str, out: str | None = None
 
 def city_publish(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Serve users' load requests in order. A new user session starts without views but finds the store."""
-    store, answers = CityStore.over(spark, data_dir, out), []
+    views, answers = CityViews(CityStore.over(spark, data_dir, out)), []
     requests = read_table(spark, data_dir, "load_requests").orderBy("request_id").toLocalIterator()
     for _, session in groupby(requests, lambda request: request.session_id):
         request_ids, names = zip(*((request.request_id, request.city) for request in session))
-        views = CityViews(store)
+        views.close()
         for request_id, (outcome, view) in zip(request_ids, views.serve(names)):
             details = (view.name, view.row_count, None) if view else (None, None, views.known_cities)
             answers.append((request_id, str(outcome), *details))
-        views.close()
+    views.close()
     schema = "request_id bigint, outcome string, view_name string, building_count bigint, known_cities string"
     return small_table(spark, answers, schema)
 
@@ -59,6 +61,46 @@ def city_status_report(spark: SparkSession, data_dir: str, out: str | None = Non
     return CityViews(CityStore.over(spark, data_dir, out)).status(read_table(spark, data_dir, "load_requests"))
 
 
+def city_status_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """For each load request in order, say how far the typed city has got before and after it is served."""
+    store, answers = CityStore.over(spark, data_dir, out), []
+    requests = read_table(spark, data_dir, "load_requests").orderBy("request_id").toLocalIterator()
+    for _, session in groupby(requests, lambda request: request.session_id):
+        CityViews(store).close()
+        for request in session:
+            if (before := CityViews(store).status_of(request.city)).supported:
+                CityViews(store).load(request.city)
+            after = CityViews(store).status_of(request.city)
+            loaded = ", ".join(city.name for city in CityViews(store).published())
+            states = before.state, after.state, after.view_name, after.building_count
+            answers.append((request.request_id, after.city, *states, loaded))
+    schema = """
+        request_id bigint, city string, state_before string, state_after string, view_name string,
+        building_count bigint, loaded_cities string
+    """
+    return small_table(spark, answers, schema)
+
+
+def city_raw_import(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    raw_paths: dict[str, str] | None = None,
+    enriched_paths: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load every city, from the user's own raw GeoParquet where there is some, and list the published rows.
+
+    Both kinds of path go by city name. A city without one uses the store in ``out``.
+    """
+    raw, enriched, store = raw_paths or {}, enriched_paths or {}, CityStore.over(spark, data_dir, out)
+    cities = [replace(city, raw_path=raw.get(city.name), enriched_path=enriched.get(city.name)) for city in store.cities]
+    store = CityStore(spark, store.root, store.source, cities)
+    CityViews(store).publish(cities)
+    is_supplied = F.col("city").isin([city.name for city in cities if store.was_supplied(city)])
+    origin = F.when(is_supplied, "supplied").otherwise("extracted").alias("origin")
+    return store.union(Layer.ENRICHED, cities).select("city", origin, "id", "height", "class", *CELL_RESOLUTIONS)
+
+
 def view_schema_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """List the city views with their row counts, columns and types."""
     return published_cities(spark, data_dir, out).columns()
@@ -76,10 +118,10 @@ def city_union(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 def store_compaction(
     spark: SparkSession, data_dir: str, out: str | None = None, rows_per_file: int = compaction.ROWS_PER_FILE
 ) -> DataFrame:
-    """Rewrite the store's enriched files by cell into ``<out>/compacted``, and show where each cell went."""
+    """Rewrite the store's enriched files by cell for all later readers, and show where each cell went."""
     store = CityStore.over(spark, data_dir, out)
     store.build(store.cities)
-    rows = compaction.compact(store.scan(Layer.ENRICHED, store.cities), store.root, rows_per_file)
+    rows = compaction.compact(store, rows_per_file)
     cells = rows.groupBy("city_key", F.col("h3_r7").alias("h3_cell"), "file_no").agg(
         F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")
     )

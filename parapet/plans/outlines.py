@@ -10,6 +10,7 @@ from parapet.operators.footprints import drop_repeats, footprints
 from parapet.operators.outlines import accepted, check_outlines, repair_outlines
 from parapet.operators.spatial_join import similar_pairs, spatial_join
 from parapet.session import checkpoint, new_work_folder
+from parapet.sources import folders
 from parapet.sources.geoparquet import write_geoparquet
 from parapet.sources.tables import read_table, write_parquet
 
@@ -27,7 +28,8 @@ def outline_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -
     location = {"centroid_lon": measures.LON, "centroid_lat": measures.LAT, "h3_r9": measures.cell(9)}
     checked = check_outlines(read_table(spark, data_dir, "traced_outlines"))
     checked = checkpoint(with_measures(checked, "converted", bbox=measures.BOX, **location))
-    write_geoparquet(accepted(checked).withColumnRenamed("epsg", "traced_epsg"), f"{out}/accepted")
+    if not folders.is_finished(spark, f"{out}/accepted"):  # A stopped run may have got that far.
+        write_geoparquet(accepted(checked).withColumnRenamed("epsg", "traced_epsg"), f"{out}/accepted")
     rejected = checked.where(F.col("status") != "accepted").drop("converted", "bbox", *location)
     write_parquet(rejected, f"{out}/quarantine")
     return checked.select("outline_id", "status", "epsg", *location)

@@ -1,19 +1,76 @@
 """Folder checks through Hadoop's file system API, so that any path Spark can read works here too."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+_CONCURRENT_RENAMES = 16
 _SCHEMES_WITH_FOLDER_TIMES = ("file", "hdfs")
 
 
+def _path(spark: SparkSession, path):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    location = _path(spark, path)
+    try:
+        file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    except Py4JJavaError as error:
+        raise OSError(f"{path} cannot be reached: {error.java_exception.getMessage()}") from None
     return file_system, file_system.makeQualified(location)
 
 
+def _nearest_folder(file_system, location):
+    nearest = location
+    while not file_system.exists(nearest):
+        nearest = nearest.getParent()
+    if not file_system.getFileStatus(nearest).isDirectory():
+        raise NotADirectoryError(f"{location.toString()} cannot be used: {nearest.toString()} is not a folder")
+    return nearest
+
+
+def resolved(spark: SparkSession, folder: str) -> str:
+    """The URI of a folder, which need not exist yet, on the file system behind any mount point."""
+    file_system, location = _open(spark, folder)
+    nearest = _nearest_folder(file_system, location)
+    rest = location.toString().removeprefix(nearest.toString().rstrip("/"))
+    return file_system.resolvePath(nearest).toString().rstrip("/") + rest
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with anything in it that Spark does not take for hidden."""
+    file_system, location = _open(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
+def rename_all(spark: SparkSession, new_names: Mapping[str, str]) -> None:
+    """Give files or folders that this run has written their final names."""
+
+    def rename(old: str) -> None:
+        file_system, location = _open(spark, old)
+        if not file_system.rename(location, _path(spark, new_names[old])):
+            raise OSError(f"{old} could not be renamed to {new_names[old]}")
+
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(rename, new_names))
+
+
+def footer_entry(spark: SparkSession, uri: str, key: str) -> str | None:
+    """One entry of a Parquet file's key-value metadata."""
+    location = _path(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, settings)
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return reader.getFileMetaData().getKeyValueMetaData().get(key)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write one small file and return its full URI."""
     file_system, location = _open(spark, path)
@@ -29,9 +86,13 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     write_bytes(spark, f"{folder}/{FINISHED_MARKER}", b"")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    file_system, marker = _open(spark, f"{folder}/{FINISHED_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
 def finished_children(spark: SparkSession, folder: str) -> set[str]:
@@ -41,11 +102,7 @@ def finished_children(spark: SparkSession, folder: str) -> set[str]:
     for empty would start a needless rebuild over good data.
     """
     file_system, location = _open(spark, folder)
-    nearest = location
-    while not file_system.exists(nearest):
-        nearest = nearest.getParent()
-    if not file_system.getFileStatus(nearest).isDirectory():
-        raise NotADirectoryError(f"{folder} cannot be listed: {nearest.toString()} is not a folder")
+    nearest = _nearest_folder(file_system, location)
     listing = file_system.listStatus(nearest)
     if nearest is not location:
         return set()

@@ -1,119 +1,202 @@
 """GeoParquet in and out.
 
-Geometry stays WKB in a binary column, so reading is Spark's own Parquet scan with its pushdown and
-pruning. Writing is Spark's own too. Its writer cannot add the ``geo`` footer entry, so a second
-distributed step adds that to each new file without decoding a row.
+Geometry stays WKB in a binary column, so reading is Spark's own Parquet scan with its pushdown and pruning. Spark's
+writer cannot add the ``geo`` footer entry, so each task writes its files with PyArrow, once and under hidden names.
+Only the files of attempts that Spark counted as successful are then given their real names.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
+from itertools import groupby
+from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType
+from pyspark.errors import PythonException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
 from parapet.functions import measures
-from parapet.functions.arrow import arrow_function
+from parapet.functions.arrow import column_function
+from parapet.functions.names import quoted
+from parapet.kernels.utm import LON_LAT
+from parapet.session import prepare, small_table
 from parapet.sources import folders
-from parapet.sources.tables import overwrite_partitions, read_parquet, require_columns, write_unmarked
+from parapet.sources.tables import SchemaError, read_parquet, require_columns, write_unmarked
 
-_COPY_BYTES = 8 << 20
+_ROW_GROUP_BYTES = 64 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder of footprints, with or without ``geo`` metadata; derive ``bbox`` if it has none."""
-    df = require_columns(read_parquet(spark, path), geometry=BinaryType)
-    return df if "bbox" in df.columns else measures.with_measures(df, bbox=measures.BOX)
-
-
-def write_geoparquet(df: DataFrame, folder: str, replace: bool = False, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder, or wholly ``replace`` one. It is marked finished only when every file is complete."""
-    write_unmarked(require_columns(df, geometry=BinaryType), folder, replace, partition_by)
-    _finish(df, [folder])
-
-
-def write_geoparquet_partitions(df: DataFrame, root: str, column: str, values: Sequence[str]) -> None:
-    """Write or replace each folder ``root/column=value``, in one pass over ``df``."""
-    overwrite_partitions(require_columns(df, geometry=BinaryType), root, column, values)
-    _finish(df, [f"{root}/{column}={value}" for value in values])
+class Declared(NamedTuple):
+    """What a file's footer says. ``epsg`` is None if the coordinate system is unknown or has no such code."""
 
+    primary_column: str = "geometry"
+    epsg: int | None = LON_LAT
 
-def geo_metadata(columns: Sequence[str]) -> dict:
-    """The GeoParquet description of a table. Leaving out ``crs`` declares WGS84 lon/lat."""
-    kinds = {"geometry": [], "centroid": ["Point"]}
-    described = {name: {"encoding": "WKB", "geometry_types": kinds[name]} for name in kinds if name in columns}
-    return {"version": "1.1.0", "primary_column": "geometry", "columns": described}
+    @classmethod
+    def parse(cls, entry: str | bytes | None) -> "Declared":
+        if not entry:
+            return cls()
+        geo = json.loads(entry)
+        primary = geo["primary_column"]
+        if "crs" not in geo["columns"][primary]:
+            return cls(primary)
+        crs = geo["columns"][primary]["crs"]
+        name = "{authority}:{code}".format(**crs["id"]) if isinstance(crs, dict) and "id" in crs else str(crs)
+        code = name.upper().replace("OGC:CRS84", str(LON_LAT)).removeprefix("EPSG:")
+        return cls(primary, int(code) if code.isdecimal() else None)
 
 
-def _finish(df: DataFrame, new_folders: Sequence[str]) -> None:
-    _footer_step(df, new_folders).write.format("noop").mode("append").save()
-    for folder in new_folders:
-        folders.mark_finished(df.sparkSession, folder)
+def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or folder of lon/lat footprints, with or without ``geo`` metadata; derive ``bbox`` if it has none.
+
+    The primary column becomes ``geometry``, and another coordinate system is refused. Like the schema, both are taken
+    from one file; ``parapet.sources.deliveries`` combines files that differ.
+    """
+    df = read_parquet(spark, path)
+    primary, epsg = _declared(spark, path, folders.version(spark, path))
+    if epsg != LON_LAT:
+        raise SchemaError(f"{path} is in {f'EPSG:{epsg}' if epsg else 'an unknown coordinate system'}, not in lon/lat")
+    if primary != "geometry":
+        df = df.withColumnRenamed("geometry", "secondary_geometry").withColumnRenamed(primary, "geometry")
+    require_columns(df, geometry=BinaryType)
+    return df if "bbox" in df.columns else measures.with_measures(df, bbox=measures.BOX)
 
 
-def _footer_step(df: DataFrame, new_folders: Sequence[str]) -> DataFrame:
-    # A task that runs again finds the files gone that its first attempt had finished.
-    listing = df.sparkSession.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    geo = json.dumps(geo_metadata(df.columns)).encode()
-    describe = arrow_function(partial(_describe_files, geo=geo), "boolean", "add_geo_footer").asNondeterministic()
-    return listing.load(list(new_folders)).select(describe("path"))
+@lru_cache(maxsize=256)
+def _declared(spark: SparkSession, path: str, version: object) -> Declared:
+    return Declared.parse(folders.footer_entry(spark, min(read_parquet(spark, path).inputFiles()), "geo"))
 
 
-def _describe_files(uris: pa.Array, geo: bytes) -> pa.Array:
-    for uri in uris.to_pylist():
-        _add_geo_footer(*_file_system(uri), geo)
-    return uris.is_valid()
+def write_geoparquet(
+    df: DataFrame,
+    folder: str,
+    replace: bool = False,
+    partition_by: Sequence[str] = (),
+    order_by: Sequence[Column | str] = (),
+    geo: dict | None = None,
+) -> None:
+    """Write a new folder, or wholly ``replace`` one. It is marked finished only when every file is complete.
 
+    What a stopped write left behind is hidden and does not block the next. Values of ``partition_by`` must be safe in
+    a path. ``geo`` describes a table whose geometry is not the usual lon/lat ``geometry``.
+    """
+    spark, schema = df.sparkSession, _file_schema(df.drop(*partition_by), geo)
+    (uri,) = reachable(spark, [folder])
+    _make_room(spark, folder, replace)
 
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    def uri_of(values: tuple) -> str:
+        return "/".join([uri, *(f"{name}={value}" for name, value in zip(partition_by, values))])
 
+    if not _write(df, schema, partition_by, order_by, uri_of) and not partition_by:
+        _write_empty(spark, folder, schema)
+    folders.mark_finished(spark, folder)
 
-def _add_geo_footer(file_system: pyarrow.fs.FileSystem, plain: str, geo: bytes) -> None:
-    """Swap a file that this write has just made for a copy with the ``geo`` entry. Safe to retry."""
-    folder, _, name = plain.rpartition("/")
-    described = f"{plain.removesuffix('.parquet')}.geo.parquet"
-    if not file_system.get_file_info(described).is_file:
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        with file_system.open_input_file(plain) as source, file_system.open_output_stream(draft) as target:
-            _copy_with_entry(source, target, b"geo", geo)
-        file_system.move(draft, described)
-    for leftover in file_system.get_file_info([plain, f"{folder}/.{name}.crc"]):
-        if leftover.is_file:
-            file_system.delete_file(leftover.path)
 
+def write_geoparquet_folders(
+    df: DataFrame, column: str, folder_of: Mapping[str, str], replace: Iterable[str] = (), order_by: Sequence[str] = ()
+) -> None:
+    """Write the folder of each value of ``column`` in one pass, and leave marking them finished to the caller.
 
-def _copy_with_entry(source: pa.NativeFile, target: pa.NativeFile, key: bytes, value: bytes) -> None:
-    """Copy a Parquet file, putting one more entry at the front of its footer's list of keys and values."""
-    metadata = pq.read_metadata(source)
-    body_size, count = source.size() - 8 - metadata.serialized_size, len(metadata.metadata)
-    footer = source.read_at(metadata.serialized_size, body_size)
-    first = min(footer.rindex(_entry(*entry)) for entry in metadata.metadata.items())
-    if not footer.endswith(_list_head(count), 0, first):
-        raise ValueError("The Parquet footer does not list its metadata in the standard encoding")
-    before = footer[:first].removesuffix(_list_head(count))
-    footer = before + _list_head(count + 1) + _entry(key, value) + footer[first:]
-    for start in range(0, body_size, _COPY_BYTES):
-        target.write(source.read_at(min(_COPY_BYTES, body_size - start), start))
-    target.write(footer + len(footer).to_bytes(4, "little") + b"PAR1")
+    Only the folders in ``replace`` may hold data already.
+    """
+    spark, schema, replace = df.sparkSession, _file_schema(df.drop(column), None), set(replace)
+    uris = dict(zip(folder_of, reachable(spark, list(folder_of.values()))))
+    for folder in folder_of.values():
+        _make_room(spark, folder, folder in replace)
+    filled = _write(df, schema, [column], order_by, lambda values: uris[values[0]])
+    for value, folder in folder_of.items():
+        if uris[value] not in filled:
+            _write_empty(spark, folder, schema)
 
 
-# The three pieces of Thrift's compact encoding that such a list is made of.
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+def geo_metadata(columns: Sequence[str]) -> dict:
+    """The GeoParquet description of a table. Leaving out ``crs`` declares WGS84 lon/lat."""
+    kinds = {"geometry": [], "centroid": ["Point"]}
+    described = {name: {"encoding": "WKB", "geometry_types": kinds[name]} for name in kinds if name in columns}
+    return {"version": "1.1.0", "primary_column": "geometry", "columns": described}
 
 
-def _list_head(count: int) -> bytes:
-    return bytes([count << 4 | 12]) if count < 15 else b"\xfc" + _varint(count)
+def reachable(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The paths as URIs that tasks can open. PyArrow lacks Hadoop's settings, so a task tries each remote one."""
+    uris = [folders.resolved(spark, path) for path in paths]
+    if remote := [(uri,) for uri in uris if not uri.startswith("file:")]:
+        try:
+            small_table(spark, remote, "uri string").select(_exists("uri")).collect()
+        except PythonException as error:
+            raise OSError(f"Executors cannot reach {remote[0][0]}: {str(error).strip().splitlines()[-1]}") from None
+    return uris
 
 
-def _entry(key: bytes, value: bytes) -> bytes:
-    return b"".join(b"\x18" + _varint(len(text)) + text for text in (key, value)) + b"\x00"
+def file_system_of(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@=')}")
+
+
+@column_function("boolean")
+def _exists(uris: pa.Array) -> pa.Array:
+    found = (file_system.get_file_info(path) for file_system, path in map(file_system_of, uris.to_pylist()))
+    return pa.array([info.type != pyarrow.fs.FileType.NotFound for info in found])
+
+
+def _file_schema(df: DataFrame, geo: dict | None) -> pa.Schema:
+    geo = geo or geo_metadata(require_columns(df, geometry=BinaryType).columns)
+    columns: StructType = df.schema.toNullable()
+    footer = {"geo": json.dumps(geo), "org.apache.spark.sql.parquet.row.metadata": columns.json()}
+    return to_arrow_schema(columns).with_metadata(footer)
+
+
+def _make_room(spark: SparkSession, folder: str, replace: bool) -> None:
+    if folders.holds_data(spark, folder):
+        # Spark's save modes decide: a write of no partitions empties the folder, or refuses it.
+        write_unmarked(spark.range(0).selectExpr("id", "id AS part"), folder, replace, ["part"])
+
+
+def _write_empty(spark: SparkSession, folder: str, schema: pa.Schema) -> None:
+    pq.write_table(schema.empty_table(), content := pa.BufferOutputStream())
+    folders.write_bytes(spark, f"{folder}/part-empty.geo.parquet", content.getvalue().to_pybytes())
+
+
+def _write(df: DataFrame, schema: pa.Schema, keys: Sequence[str], order_by: Sequence, uri_of: Callable) -> set[str]:
+    """Write and commit the files, and return the folders that got any."""
+    prepare(df.sparkSession)
+    ordered = df.sortWithinPartitions(*keys, *order_by) if keys or order_by else df
+    # mapInArrow cannot take a name with a dot in it.
+    numbered = (F.col(quoted(name)).alias(f"_{number}") for number, name in enumerate(schema.names))
+    write = partial(_write_files, schema=schema, keys=list(keys), uri_of=uri_of)
+    files = ordered.select(*keys, *numbered).mapInArrow(write, "folder string, name string").collect()
+    folders.rename_all(df.sparkSession, {f"{folder}/.{name}": f"{folder}/{name}" for folder, name in files})
+    return {folder for folder, _ in files}
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Cut sorted batches where the keys change."""
+    for batch in batches:
+        rows, start = pa.table(batch), 0
+        for values, run in groupby(zip(*(rows[key].to_numpy().tolist() for key in keys)) if keys else [()] * len(rows)):
+            yield values, rows.slice(start, length := len(list(run))).drop_columns(keys)
+            start += length
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, keys: list[str], uri_of: Callable):
+    for values, runs in groupby(_runs(batches, keys), lambda run: run[0]):
+        file_system, folder = file_system_of(uri_of(values))
+        name, waiting = f"part-{uuid.uuid4().hex}.geo.parquet", []
+        file_system.create_dir(folder)
+        with pq.ParquetWriter(f"{folder}/.{name}", schema, file_system, write_page_index=True) as writer:
+            for _, rows in runs:
+                if sum(table.nbytes for table in waiting) >= _ROW_GROUP_BYTES:
+                    writer.write_table(pa.concat_tables(waiting))
+                    waiting = []
+                waiting.append(rows.rename_columns(schema.names).cast(schema))
+            writer.write_table(pa.concat_tables(waiting))
+        yield pa.record_batch({"folder": [uri_of(values)], "name": [name]})

@@ -1,5 +1,6 @@
 """Plain Parquet. An input table is a file or folder named ``<table>.parquet`` in the data folder."""
 
+import uuid
 from collections.abc import Collection, Sequence
 from functools import lru_cache
 
@@ -62,9 +63,17 @@ def write_unmarked(
 
 
 def write_parquet(df: DataFrame, folder: str, replace: bool = False) -> None:
-    """Write a folder and mark it finished, even on a cluster that has such markers off."""
-    write_unmarked(df, folder, replace)
-    folders.mark_finished(df.sparkSession, folder)
+    """Write a folder and mark it finished, even on a cluster that has such markers off.
+
+    A new folder gets its name only once it is complete, so a stopped write does not block the next.
+    """
+    spark, (parent, slash, name) = df.sparkSession, folder.rstrip("/").rpartition("/")
+    is_new = not replace and not folders.exists(spark, folder)
+    attempt = f"{parent}{slash}_{name}-{uuid.uuid4().hex}" if is_new else folder
+    write_unmarked(df, attempt, replace)
+    folders.mark_finished(spark, attempt)
+    if is_new:
+        folders.rename_all(spark, {attempt: folder})
 
 
 def overwrite_partitions(df: DataFrame, root: str, column: str, values: Collection) -> None:

@@ -1,5 +1,7 @@
 """The city store and its views, across stops and sessions."""
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from parapet.operators.hexagons import hottest_cells
 from parapet.plans import loading
 from parapet.session import small_table
 from parapet.sources.tables import read_table
-from tests.brute.expected import heat_rows
+from tests.brute.expected import EXPECTED, heat_rows
 from tests.brute.world import grouped
 from tests.compare import assert_rows, rows_of
 
@@ -134,16 +136,82 @@ def test_heat_from_a_view_uses_its_stored_cells(spark, awkward, built):
     assert_rows(hottest_cells(view.rows), expected)
 
 
-def test_compaction_keeps_every_row_and_orders_whole_cells_into_files(spark, awkward, built, tmp_path):
-    store = CityStore.over(spark, awkward.data_dir, str(built))
-    rows, before = store.scan(Layer.ENRICHED, store.cities), files_under(built)
-    compacted = compaction.compact(rows, str(tmp_path), rows_per_file=50)
+def test_a_later_call_finds_the_views_that_an_earlier_one_published(spark, awkward, built, monkeypatch):
+    loading.city_load(spark, awkward.data_dir, str(built))
+    report = loading.city_status_report(spark, awkward.data_dir, str(built)).where("supported")
+    expected = [(city, "loaded", len(rows)) for city, rows in awkward.cities.items()]
+    assert_rows(report.select("city", "state", "building_count"), expected)
+
+    views = CityViews(CityStore.over(spark, awkward.data_dir, str(built)))
+    monkeypatch.delattr(CityStore, "read")
+    assert views.load("harbour town").row_count == views.status_of(" Harbour TOWN").building_count == expected[0][2]
+    assert views.status_of("Atlantis")[:3] == ("atlantis", "unsupported", False)
+
+
+def test_status_lookup_agrees_with_serving_the_requests(spark, awkward):
+    before = {"built": "needs_download", "reloaded": "enriched", "already_loaded": "loaded", "unsupported": "unsupported"}
+    expected = [
+        (request, before[outcome], "loaded" if view else "unsupported", view, count)
+        for request, outcome, view, count, _ in EXPECTED["city_publish"](awkward)
+    ]
+    answers = loading.city_status_lookup(spark, awkward.data_dir)
+    assert_rows(answers.drop("city", "loaded_cities"), expected)
+    assert all(row.city in row.loaded_cities.split(", ") for row in answers.collect() if row.view_name)
+
+
+def test_a_users_raw_file_is_taken_whole_and_left_alone(spark, awkward, tmp_path):
+    supplied, extracted, *_ = awkward.cities
+    own = pq.read_table(f"{awkward.data_dir}/buildings.parquet").slice(0, 7)
+    pq.write_table(own, tmp_path / "mine.parquet")
+    raw = {supplied: f"{tmp_path}/mine.parquet", extracted: f"{tmp_path}/elsewhere"}
+    paths = str(tmp_path / "store"), raw, {supplied: f"{tmp_path}/enriched"}
+    expected = [(supplied, "supplied", number) for number in own["id"].to_pylist()]
+    expected += [(city, "extracted", row.id) for city, rows in awkward.cities.items() if city != supplied for row in rows]
+    before = files_under(tmp_path)
+    assert_rows(loading.city_raw_import(spark, awkward.data_dir, *paths).select("city", "origin", "id"), expected)
+    assert (after := files_under(tmp_path)).items() > before.items()
+    assert_rows(loading.city_raw_import(spark, awkward.data_dir, *paths).select("city", "origin", "id"), expected)
+    assert files_under(tmp_path) == after
+
+
+def test_a_mounted_root_works_and_an_unreachable_one_fails_before_any_write(spark, awkward, tmp_path):
+    with pytest.raises(OSError, match="cannot be reached"):
+        loading.city_raw_import(spark, awkward.data_dir, str(tmp_path), {}, {"harbour town": "nowhere://bucket/city"})
+    assert not files_under(tmp_path)
+    spark.conf.set("fs.viewfs.mounttable.cities.link./store", tmp_path.as_uri())
+    loaded = loading.city_load(spark, awkward.data_dir, "viewfs://cities/store/new")
+    assert_rows(loaded, EXPECTED["city_load"](awkward))
+
+
+def test_readers_switch_to_a_compaction_only_once_it_is_finished(spark, awkward, store, monkeypatch):
+    def files_read():
+        rows = CityStore.over(spark, awkward.data_dir, store.root).read(Layer.ENRICHED, store.cities[0])
+        assert rows.count() == len(awkward.cities["harbour town"]) and "file_no" not in rows.columns
+        return rows.inputFiles()
+
+    cells = loading.store_compaction(spark, awkward.data_dir, store.root, rows_per_file=50)
+    expected = [
+        (city, cell, len(members))
+        for city, rows in awkward.cities.items()
+        for cell, members in grouped(rows, lambda row: row.cell(7)).items()
+    ]
+    assert_rows(cells.select("city", "h3_cell", "row_count"), expected)
+    assert len(first := files_read()) > 1 and all("/compacted/000001-" in file for file in first)
+    monkeypatch.setattr(compaction, "write_parquet", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        loading.store_compaction(spark, awkward.data_dir, store.root)
+    assert files_read() == first
+
+
+def test_compaction_keeps_every_row_and_orders_whole_cells_into_files(spark, awkward, store, tmp_path):
+    store.build(store.cities)
+    rows = store.scan(Layer.ENRICHED, store.cities)
+    compacted = compaction.compact(store, rows_per_file=50)
     whole_row = f"to_json(struct({', '.join(rows.columns)}))"
     assert_rows(compacted.selectExpr(whole_row), rows_of(rows.selectExpr(whole_row)))
-    assert files_under(built) == before
 
-    files = spark.read.parquet(f"{tmp_path}/{compaction.FOLDER}/{compaction.INDEX}").orderBy("file_no").collect()
-    assert len(files) == len(list(tmp_path.rglob("*.geo.parquet"))) > 6
+    files = spark.read.parquet(*map(str, tmp_path.glob(f"compacted/*/{compaction.INDEX}"))).orderBy("file_no").collect()
+    assert len(files) == len(list(tmp_path.glob("compacted/**/*.geo.parquet"))) > 6
     for own in grouped(files, lambda file: file.city_key).values():
         assert [file.file_no for file in own] == list(range(1, len(own) + 1))
         for one, following in zip(own, own[1:]):
@@ -151,5 +219,5 @@ def test_compaction_keeps_every_row_and_orders_whole_cells_into_files(spark, awk
             assert one.row_count + following.row_count > 50
 
     cell, members = next(iter(awkward.cells(7, awkward.cities["harbour town"]).items()))
-    found = compaction.read_cells(spark, str(tmp_path), store.cities[0], [cell])
+    found = compaction.read_cells(store, store.cities[0], [cell])
     assert_rows(found.select("id"), [(row.id,) for row in members])

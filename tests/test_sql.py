@@ -3,10 +3,12 @@
 import pytest
 
 from parapet.cities.sql import ReadOnlySql
-from parapet.plans import statements
+from parapet.plans import loading, statements
 from tests.awkward import awkward_tables, write_tables
 from tests.brute import geometry as g
+from tests.brute.expected import EXPECTED
 from tests.brute.world import cell_at, cells_over, centre, hexagon, in_rectangle
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +29,8 @@ def sql(spark):
         "INSERT INTO numbers VALUES (1)",
         "SET parapet.note = 1",
         "EXPLAIN SELECT 1",
+        "SELECT IDENTIFIER('reflect')('java.lang.System', 'nanoTime')",
+        "SELECT (SELECT IDENTIFIER('try_' || 'reflect')('java.lang.System', 'nanoTime'))",
         "SELECT 1; DROP VIEW numbers",
         "SHOW VIEWS; DROP VIEW numbers",
         "/* SELECT */ DROP VIEW numbers",
@@ -149,3 +153,22 @@ def test_requests_run_over_the_city_views_and_survive_bad_geometry(spark, worlds
     data_dir = write_tables(tmp_path, **awkward_tables(), sql_requests=list(enumerate(texts)))
     answers = statements.readonly_sql_requests(spark, data_dir).orderBy("request_id").drop("request_id").collect()
     assert answers == [("refused", None), ("failed", None), *(("ok", len(found)) for found in conditions.values())]
+
+
+@pytest.mark.parametrize("value", ["timestamp_seconds(1700000000000)", "map(array(1), 2)", "INTERVAL 1 YEAR", "1, 1"])
+def test_values_that_python_cannot_hold_are_still_answered(sql, value):
+    assert sql.answer(f"SELECT {value}") == ("ok", 1, None)
+    assert sql.answer(f"SELECT {value} WHERE false") == ("ok", 0, None)
+
+
+def test_cover_views_make_a_spatial_join_in_sql_an_equi_join(spark, sql, worlds):
+    awkward = worlds("awkward")
+    loading.published_cities(spark, awkward.data_dir, None)
+    pairs = spark.sql("""
+        WITH small AS (SELECT * FROM cover_harbour_town WHERE bbox.xmax - bbox.xmin < 0.01)
+        SELECT DISTINCT a.id AS one, b.id AS other FROM small a JOIN small b USING (h3_cell)
+        WHERE a.id < b.id AND ST_Intersects(a.geometry, b.geometry)
+    """)
+    assert "Cartesian" not in plan_of(pairs) and "NestedLoop" not in plan_of(pairs)
+    ids = {row.id for row in spark.table("buildings_harbour_town").where("bbox.xmax - bbox.xmin < 0.01").collect()}
+    assert_rows(pairs, [pair[:2] for pair in EXPECTED["footprint_overlaps"](awkward) if ids.issuperset(pair[:2])])
