@@ -13,7 +13,7 @@ from parapet.functions.names import all_columns, quoted
 from parapet.functions.values import utc_date
 from parapet.operators.footprints import drop_repeats
 from parapet.operators.ranking import scan_in_order, top_per_group
-from parapet.session import checkpoint
+from parapet.session import checkpoint, small_table
 from parapet.sources.keyed_table import BATCH, KeyedTable
 
 VERSION_COLUMNS = ("change_id", "changed_at", "is_deleted")
@@ -36,14 +36,22 @@ def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
     return top_per_group(versions, ["id", *within], [F.desc("changed_at"), F.desc("change_id")], 1)
 
 
-def monthly_batches(changes: DataFrame) -> tuple[Column, list[int]]:
-    """Each edit's ``BATCH`` by the UTC month in which it was received, and all such numbers.
+def monthly_batches(changes: DataFrame, ledger: KeyedTable, applied: Sequence[int]) -> tuple[Column, list[int]]:
+    """Each edit's ``BATCH`` by the UTC month in which it was received, and the numbers that are still to be applied.
 
-    A number is the month followed by its count of rows, so a month that has grown since it was applied
-    is applied again as a later batch.
+    ``ledger``, keyed by ``month``, records which edits each month held when it was last given a number. A month that
+    holds others now, however old it is, gets the next number. Repeats change nothing.
     """
     month = F.date_format(utc_date("received_at"), "yyyyMM").cast("bigint")
-    numbers = {key: key * 10**12 + count for key, count in changes.groupBy(month).count().collect()}
+    content = F.concat_ws(" ", F.count("*"), F.bit_xor(F.xxhash64("change_id")))
+    months = changes.select(month.alias("month"), "change_id").distinct().groupBy("month").agg(content).collect()
+    recorded = ledger.read().collect() if ledger.batches else []
+    done = {(row.month, row.content) for row in recorded if row.number in applied}
+    first = max([0, *ledger.batches, *applied]) + 1
+    new = [(*entry, number) for number, entry in enumerate(sorted(set(map(tuple, months)) - done), first)]
+    if new:
+        ledger.upsert(small_table(changes.sparkSession, new, "month bigint, content string, number bigint"), new[-1][2])
+    numbers = {key: number for key, _, number in new}
     lookup = F.map_from_arrays(*(F.lit(list(side)).cast("array<bigint>") for side in (numbers, numbers.values())))
     return lookup[month].alias(BATCH), list(numbers.values())
 

@@ -13,7 +13,7 @@ class FootprintTable:
     """One enriched row per ``id``, stored as GeoParquet under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = KeyedTable(spark, root, ["id"], write_geoparquet)
+        self._table = KeyedTable(spark, root, ["id"], write_geoparquet, by_key=True)
 
     def start(self, buildings: DataFrame) -> None:
         """Store the published layer, unless the table has been started before."""

@@ -21,7 +21,7 @@ class RunningTotals:
 
     def __init__(self, spark: SparkSession, root: str, key: str, contributions: Callable[[DataFrame], DataFrame]):
         self.key, self._contributions = key, contributions
-        self.buildings = KeyedTable(spark, f"{root}/buildings", ["id"])
+        self.buildings = KeyedTable(spark, f"{root}/buildings", ["id"], by_key=True)
         self.totals = KeyedTable(spark, f"{root}/totals", [key])
 
     def start(self, published: DataFrame) -> None:
@@ -33,7 +33,7 @@ class RunningTotals:
     def apply(self, versions: DataFrame, batches: Sequence[int]) -> None:
         """Apply edits by their ``BATCH``. Each batch rewrites only the totals that it affects, and only once.
 
-        A backlog of batches shares one scan of the stored buildings.
+        A backlog of batches shares one scan of those stored files that its ids fall in.
         """
         if new := self.buildings.pending(batches):
             self.buildings.upsert_backlog(newer_versions(self.buildings, versions.where(F.col(BATCH).isin(new))), new)

@@ -15,7 +15,7 @@ from parapet.operators.hexagons import heat_score
 from parapet.operators.running_totals import RunningTotals
 from parapet.operators.skew import join_summary
 from parapet.session import new_work_folder
-from parapet.sources.keyed_table import BATCH
+from parapet.sources.keyed_table import BATCH, KeyedTable
 from parapet.sources.tables import read_table, write_parquet
 
 TRACKED = ("geometry", "height", "class")
@@ -85,9 +85,10 @@ def heat_incremental_refresh(
     """Keep the heat scores in ``out`` current from monthly batches of edits, applying none twice."""
     buildings, changes = read_table(spark, data_dir, "buildings"), read_table(spark, data_dir, "building_changes")
     wanted = {"h3_cell": measures.cell(resolution), "area_sqm": measures.AREA}
-    cells = RunningTotals(spark, out or new_work_folder(spark, "heat"), "h3_cell", _heat_contributions)
+    out = out or new_work_folder(spark, "heat")
+    cells = RunningTotals(spark, out, "h3_cell", _heat_contributions)
     cells.start(drop_repeats(with_measures(buildings, **wanted).select("id", *wanted)))
-    batch, batches = monthly_batches(changes)
+    batch, batches = monthly_batches(changes, KeyedTable(spark, f"{out}/months", ["month"]), cells.buildings.batches)
     cells.apply(as_versions(with_measures(changes, **wanted), *wanted, also=[batch]), batches)
     return cells.start_and_now().where("building_count > 0 OR start IS NOT NULL").select(
         "h3_cell",

@@ -2,6 +2,7 @@
 
     <root>/full=0/     every row, as of batch 0
     <root>/delta=1/    the rows that batch 1 inserted or replaced
+    <root>/merged=30/  the deltas up to batch 30 in one
 
 A folder counts once it is marked finished. So a batch costs what it changes, a stopped batch leaves the
 table as it was, and the finished folders are the record of what has been applied.
@@ -9,9 +10,12 @@ table as it was, and the finished folders are the record of what has been applie
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parapet.functions.arrow import column_function
 from parapet.operators.ranking import top_per_group
 from parapet.sources import folders
 from parapet.sources.tables import overwrite_partitions, write_parquet
@@ -23,10 +27,21 @@ def in_batch(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
 
 
+@column_function("bigint")
+def _range_of(keys: pa.Array, *, starts: list) -> pa.Array:
+    """In which of the ranges that ``starts`` divides each key falls. Null comes first."""
+    found = np.zeros(len(keys), np.int64)
+    present = keys.is_valid().to_numpy(zero_copy_only=False)
+    found[present] = np.searchsorted(starts, keys.drop_null().to_numpy(zero_copy_only=False), "right")
+    return pa.array(found)
+
+
 class KeyedTable:
     """One row per ``key``; the row from the latest batch wins. One writer at a time.
 
-    After ``max_deltas`` batches the whole table is written out again, which keeps reads short.
+    After ``max_deltas`` batches the deltas are merged, which keeps reads short. The whole table is written out again only
+    once they have grown to a quarter of its size. With ``by_key`` its files hold ranges of the first key column, and a
+    ``lookup`` opens only those that its keys fall in.
     """
 
     def __init__(
@@ -36,10 +51,11 @@ class KeyedTable:
         key: Sequence[str],
         write: Callable[..., None] = write_parquet,
         max_deltas: int = 30,
+        by_key: bool = False,
     ):
         self.spark, self.root, self.key = spark, root, list(key)
-        self._write, self._max_deltas, self._schema = write, max_deltas, None
-        self._finished = {"full": set(), "delta": set()}
+        self._write, self._max_deltas, self._by_key, self._schema = write, max_deltas, by_key, None
+        self._finished = {"full": set(), "merged": set(), "delta": set()}
         for kind, _, number in (name.partition("=") for name in folders.finished_children(spark, root)):
             if kind in self._finished:
                 self._finished[kind].add(int(number))
@@ -78,27 +94,50 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``, with their ``BATCH``. No other row is resolved."""
-        return self._latest(self._match(self._scan(self._layers()), keys, "left_semi"))
+        full, *deltas = self._layers()
+        pieces = self._files_holding(full, keys) if self._by_key else [full]
+        return self._latest(self._match(self._scan(pieces + deltas), keys, "left_semi"))
 
     def written_by(self, batches: Sequence[int]) -> DataFrame:
         """The rows that the given batches inserted or replaced, with their ``BATCH``."""
         return self._scan([f"{'delta' if batch in self._finished['delta'] else 'full'}={batch}" for batch in batches])
 
     def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
+        if kind == "full" and self._by_key:
+            rows = rows.repartitionByRange(self.key[0]).sortWithinPartitions(*self.key)
         self._write(rows, f"{self.root}/{kind}={batch}", replace=True)  # Only an unfinished attempt can be there.
         self._finished[kind].add(batch)
         self._schema = rows.schema
 
     def _compact_if_due(self) -> None:
-        if len(self._layers()) > self._max_deltas:
-            self._store(self._current(), "full", self.batches[-1])
+        layers = self._layers()
+        if sum(layer.startswith("delta") for layer in layers) >= self._max_deltas:
+            whole, *changed = (folders.size_in_bytes(self.spark, f"{self.root}/{layer}") for layer in layers)
+            if 4 * sum(changed) >= whole:
+                self._store(self._current(), "full", self.batches[-1])
+            else:
+                self._store(self._latest(self._scan(layers[1:])), "merged", self.batches[-1])
 
     def _layers(self) -> list[str]:
-        """The last full folder and the deltas after it."""
+        """The last full folder, the last merged one after it, and the deltas after both."""
         if not self._finished["full"]:
             raise FileNotFoundError(f"{self.root} holds no finished batch")
         full = max(self._finished["full"])
-        return [f"full={full}", *(f"delta={batch}" for batch in self._finished["delta"] if batch > full)]
+        merged = max([full, *self._finished["merged"]])
+        deltas = (f"delta={batch}" for batch in self._finished["delta"] if batch > merged)
+        return [f"full={full}", *[f"merged={merged}"] * (merged > full), *deltas]
+
+    def _files_holding(self, layer: str, keys: DataFrame) -> list[str]:
+        """The files whose range holds any of ``keys``, or else the first. The index is made on first use."""
+        index, key = f"{self.root}/{layer}/_index/ranges", self.key[0]
+        if not folders.is_finished(self.spark, index):
+            by_file = self._scan([layer]).groupBy(F.col("_metadata.file_name").alias("file"))
+            write_parquet(by_file.agg(F.min(F.struct(key))[key].alias("start")), index)
+        ranges = sorted(self.spark.read.parquet(index).collect(), key=lambda file: (file.start is not None, file.start))
+        if len(ranges) < 2:
+            return [layer]
+        touched = keys.select(_range_of(key, starts=[file.start for file in ranges[1:]])).distinct().collect()
+        return [f"{layer}/{ranges[number].file}" for (number,) in touched or [(0,)]]
 
     def _current(self) -> DataFrame:
         full, *deltas = self._layers()

@@ -1,19 +1,22 @@
 """What the writers leave on disk, as other tools and later runs see it."""
 
 import json
+from functools import partial
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from parapet.functions.geometry import polygon
 from parapet.operators.footprints import enrich, validate
 from parapet.plans import heat, layers, neighbours, outlines
 from parapet.session import small_table
 from parapet.sources import geoparquet
 from parapet.sources.geoparquet import read_geoparquet, write_geoparquet
 from parapet.sources.keyed_table import KeyedTable, in_batch
-from parapet.sources.tables import SchemaError, read_table
+from parapet.sources.tables import SchemaError, read_table, write_parquet
 from tests.brute import geometry as g
 from tests.compare import assert_rows, rows_of
 
@@ -49,24 +52,42 @@ def test_another_engine_reads_the_export_as_geometry(spark, worlds, tmp_path):
     assert len(kinds) == len(worlds("awkward").footprints)
 
 
-def test_the_footer_tasks_can_run_twice(spark, buildings, out, monkeypatch):
-    step = geoparquet._footer_step
+def test_a_task_that_runs_twice_doubles_nothing(spark, buildings, out, monkeypatch):
+    def with_a_lost_attempt(batches, write=geoparquet._write_files, **options):
+        batches = list(batches)
+        list(write(batches, **options))
+        return write(batches, **options)
 
-    def step_after_a_lost_attempt(*arguments):
-        tasks = step(*arguments)
-        tasks.collect()
-        return tasks
-
-    monkeypatch.setattr(geoparquet, "_footer_step", step_after_a_lost_attempt)
+    monkeypatch.setattr(geoparquet, "partial", lambda _, **options: partial(with_a_lost_attempt, **options))
     write_geoparquet(buildings.repartition(2), str(out))
-    assert [b"geo" in pq.read_metadata(file).metadata for file in out.glob("*.parquet")] == [True, True]
+    assert [b"geo" in pq.read_metadata(file).metadata for file in out.glob("part*.parquet")] == [True, True]
     assert_rows(read_geoparquet(spark, str(out)), rows_of(buildings))
 
 
-def test_a_failed_write_is_not_marked_finished(buildings, out):
+@pytest.mark.parametrize("write", [write_geoparquet, write_parquet])
+def test_a_failed_write_is_not_marked_finished_and_can_be_retried(spark, buildings, out, write):
     with pytest.raises(Exception, match="stopped"):
-        write_geoparquet(buildings.selectExpr("geometry", "if(id > 0, raise_error('stopped'), 0) AS n"), str(out))
+        write(buildings.selectExpr("geometry", "if(id > 0, int(raise_error('stopped')), 0) AS n"), str(out))
     assert not (out / "_SUCCESS").exists()
+    write(buildings, str(out))
+    assert_rows(read_geoparquet(spark, str(out)), rows_of(buildings))
+
+
+def test_the_footer_names_the_geometry_column_and_the_coordinate_system(spark, tmp_path):
+    def delivered(name, **crs):
+        geo = {"version": "1.1.0", "primary_column": "shape", "columns": {"shape": {"encoding": "WKB"} | crs}}
+        table = pa.table({"shape": [polygon([(0, 0), (1, 0), (0, 1)])]}, metadata={"geo": json.dumps(geo)})
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+        return f"{tmp_path}/{name}.parquet"
+
+    plain = read_geoparquet(spark, delivered("plain", crs={"id": {"authority": "OGC", "code": "CRS84"}}))
+    assert plain.columns == ["geometry", "bbox"] and plain.first().bbox == (0, 0, 1, 1)
+    for name, code in {"metres": 32631, "web": 3857, "unknown": None}.items():
+        with pytest.raises(SchemaError, match="not in lon/lat"):
+            read_geoparquet(spark, delivered(name, crs=code and {"id": {"authority": "EPSG", "code": code}}))
+    report = layers.geoparquet_import(spark, str(tmp_path)).selectExpr("epsg", "status", "usable_count", "round(xmin, 2)")
+    refused = [(code, "refused", None, None) for code in (3857, None)]
+    assert_rows(report, [(4326, "imported", 1, 0.0), (32631, "imported", 1, -1.49), *refused])
 
 
 def test_tables_without_the_needed_columns_are_refused(spark, tables, buildings):
@@ -151,3 +172,16 @@ def test_keyed_table_upserts_skips_replays_and_ignores_unfinished_batches(spark,
     assert_rows(found, [(0, "zero 4", 4), (1, "later", 8), (None, "null 4", 4)])
     with pytest.raises(ValueError, match="comes before"):
         reopened().upsert(rows(), 6)
+
+
+def test_an_edit_reads_and_compacts_only_a_small_part_of_a_table(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=2, by_key=True)
+    table.upsert(spark.range(80_000).selectExpr("nullif(id, 5) AS id", "id AS value"), 0)
+    for batch in 1, 2, 3:
+        table.upsert(spark.range(batch, 4).selectExpr("id", f"-{batch}L AS value"), batch)
+    assert sorted(folder.name for folder in tmp_path.glob("[fm]*")) == ["full=0", "merged=2"]
+    found = table.lookup(small_table(spark, [(None,), (1,), (2,), (3,), (79_999,), (10**6,)], "id bigint"))
+    assert_rows(found, [(None, 5, 0), (1, -1, 1), (2, -2, 2), (3, -3, 3), (79_999, 79_999, 0)])
+    assert sum("full=0" in file for file in found.inputFiles()) == 2 and len(list(tmp_path.glob("full=0/part*"))) == 8
+    assert table.lookup(spark.range(80_000)).count() == 79_999

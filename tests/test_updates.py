@@ -38,10 +38,15 @@ def test_shuffled_deliveries_and_a_replayed_batch_give_the_batch_result(spark, w
     assert_rows(result, EXPECTED[job](worlds("awkward")))
 
 
-def test_refresh_picks_up_the_rest_of_a_month_that_was_still_open(spark, worlds, tmp_path):
+@pytest.mark.parametrize("order", ["received", "delivered", "shuffled"])
+def test_refresh_takes_late_and_repeated_changes_of_any_month(spark, worlds, tmp_path, order):
     tables = awkward_tables()
-    changes = sorted(tables.pop("building_changes"), key=lambda change: change["received_at"])
-    for received in changes[:60], changes:
+    changes = tables.pop("building_changes")
+    if order == "received":
+        changes.sort(key=lambda change: change["received_at"])
+    elif order == "shuffled":
+        random.Random(2).shuffle(changes)
+    for received in changes[:60], changes[:-30], changes:
         data_dir = write_tables(tmp_path / str(len(received)), **tables, building_changes=received)
         result = find_jobs()["heat_incremental_refresh"](spark, data_dir, str(tmp_path / "out"))
     assert_rows(result, EXPECTED["heat_incremental_refresh"](worlds("awkward")))
@@ -51,13 +56,13 @@ def test_refresh_picks_up_the_rest_of_a_month_that_was_still_open(spark, worlds,
 def test_refresh_heals_a_stop_midway_and_applies_nothing_twice(spark, worlds, tmp_path, monkeypatch, table):
     refresh, world, mark_finished = find_jobs()["heat_incremental_refresh"], worlds("awkward"), folders.mark_finished
 
-    def stop_in_april(session, folder):
-        if f"{table}/delta=202504" in folder:
+    def stop_at_the_fourth_month(session, folder):
+        if f"{table}/delta=4" in folder:
             raise InterruptedError
         mark_finished(session, folder)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(folders, "mark_finished", stop_in_april)
+        patched.setattr(folders, "mark_finished", stop_at_the_fourth_month)
         refresh(spark, world.data_dir, str(tmp_path))
     refresh(spark, world.data_dir, str(tmp_path))
     files = set(tmp_path.rglob("*"))
