@@ -29,6 +29,18 @@ def test_well_known_cells(lon, lat, resolution, cell):
     assert hexgrid.cell_of(np.array([complex(lon, lat)]), resolution)[0] == cell
 
 
+@pytest.mark.parametrize(
+    ("lon", "lat", "cells"),
+    [
+        (151.205, -33.87, [0x87BE0E35CFFFFFF, 0x88BE0E35CBFFFFF, 0x89BE0E35CB7FFFF]),
+        (144.965, -37.81, [0x87BE63563FFFFFF, 0x88BE635637FFFFF, 0x89BE6356347FFFF]),
+        (153.035, -27.465, [0x87BE8D105FFFFFF, 0x88BE8D1051FFFFF, 0x89BE8D10507FFFF]),
+    ],
+)
+def test_cells_of_sydney_melbourne_and_brisbane(lon, lat, cells):
+    assert [hexgrid.cell_of(np.array([complex(lon, lat)]), resolution)[0] for resolution in (7, 8, 9)] == cells
+
+
 def test_well_known_centre_and_corner():
     cell = np.array([0x85283473FFFFFFF])
     assert hexgrid.centres(cell)[0] == pytest.approx(-121.976375972551 + 37.345793375368j, abs=1e-11)
