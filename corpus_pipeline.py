@@ -25,20 +25,19 @@ def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select("text", *needed, F.struct("*").dropFields("text").alias("others"))
 
 
-def _unboxed(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
-    columns = {"text": F.col("text")} | changed
-    return rows.select(*(columns.get(name, F.col("others").getField(name)).alias(name) for name in docs.columns))
-
-
 def _cleaned(rows: DataFrame, docs: DataFrame, was_cut: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the operator's ``clean_text``."""
     n_chars = F.when(was_cut, F.length("clean_text")).otherwise(F.col("others.n_chars"))
-    return _unboxed(rows, docs, text=F.col("clean_text"), n_chars=n_chars)
+    changed = {"text": F.col("clean_text"), "n_chars": n_chars}
+    return rows.select(*(changed.get(name, F.col("others").getField(name)).alias(name) for name in docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share one verdict."""
-    rules = QualityRules(_boxed(docs, "doc_id", "lang"), read_table(spark, sf_dir, "labels"))
-    return _unboxed(rules.verdicts().where("kept"), docs)
+    judged = "doc_id", "text", "lang"
+    key = F.struct(F.xxhash64(*judged), F.hash(*judged)).alias("key")
+    rules = QualityRules(docs.select(*judged, key), read_table(spark, sf_dir, "labels"), keep_text=False)
+    return docs.select(key, F.struct("*").alias("row")).join(rules.verdicts().where("kept"), "key", "semi").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
