@@ -7,6 +7,7 @@ decides how fast a text is encoded but never into what.
 
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parapet.kernels.arrays import offsets
-from parapet.llm.frames import Columns, list_bounds, map_lots, nested, share_file, with_computed
+from parapet.llm.frames import Columns, list_bounds, map_lots, nested, settle, share_file, with_computed
 from parapet.llm.lexicon import Lexicon, compile_lexicon
 from parapet.llm.merges import MAX_SHORT_WORD, MergeRules, interleave
 from parapet.llm.words import Words
@@ -60,10 +61,17 @@ class BpeCodec:
         return codec
 
     def with_lexicon(self, docs: DataFrame, max_words: int = LEXICON_WORDS) -> "BpeCodec":
-        """The same codec with the ``max_words`` most frequent words of all of ``docs`` compiled in."""
+        """The same codec with the most frequent words of all of ``docs`` compiled in, at most ``max_words`` of them.
+
+        Words are taken by classes of nearly equal counts. A top-k would have every task send in k words.
+        """
         counts = map_lots(docs.select("text"), self._count_words, "word STRING, n BIGINT", _LOT_BYTES)
-        totals = counts.where(F.octet_length("word") <= MAX_SHORT_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-        words = [row.word for row in totals.orderBy(F.desc("n"), "word").take(max_words)]
+        short = counts.where(F.octet_length("word") <= MAX_SHORT_WORD)
+        totals = settle(short.groupBy("word").agg(F.floor(64 * F.log2(F.sum("n"))).alias("frequency")))
+        classes = sorted(totals.groupBy("frequency").count().collect(), reverse=True)
+        running = zip(classes, accumulate(size for _, size in classes))
+        too_rare = next((frequency for (frequency, _), total in running if total > max_words), -1)
+        words = [row.word for row in totals.where(F.col("frequency") > too_rare).collect()]
         ids = _rules(self.tokenizer_file).merge(pa.array(words, pa.string())).to_pylist()
         lexicon = compile_lexicon(zip(map(str.encode, words), ids))
         return replace(self, lexicon_file=share_file(docs.sparkSession, lexicon))
