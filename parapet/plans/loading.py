@@ -1,9 +1,10 @@
 """Getting cities from the source layer into the store and into views."""
 
+from collections.abc import Iterator
 from dataclasses import replace
-from itertools import groupby
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parapet.cities import compaction
@@ -12,7 +13,7 @@ from parapet.cities.store import CityStore, Layer
 from parapet.cities.views import CityViews
 from parapet.operators.footprints import CELL_RESOLUTIONS
 from parapet.operators.skew import join_summary
-from parapet.session import small_table
+from parapet.session import LOT_ROWS, table_in_lots
 from parapet.sources.tables import read_table
 
 
@@ -41,19 +42,26 @@ def city_load_restart(spark: SparkSession, data_dir: str, out: str | None = None
     return overview.select("city", "action", "building_count", "distinct_ids", "cells_r9")
 
 
+def _user_sessions(spark: SparkSession, data_dir: str) -> Iterator[Iterator[Row]]:
+    requests = read_table(spark, data_dir, "load_requests").orderBy("request_id").toLocalIterator()
+    return (session for _, session in groupby(requests, lambda request: request.session_id))
+
+
 def city_publish(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Serve users' load requests in order. A new user session starts without views but finds the store."""
-    views, answers = CityViews(CityStore.over(spark, data_dir, out)), []
-    requests = read_table(spark, data_dir, "load_requests").orderBy("request_id").toLocalIterator()
-    for _, session in groupby(requests, lambda request: request.session_id):
-        request_ids, names = zip(*((request.request_id, request.city) for request in session))
+    views = CityViews(CityStore.over(spark, data_dir, out))
+
+    def answers() -> Iterator[tuple]:
+        for session in _user_sessions(spark, data_dir):
+            views.close()
+            for lot in batched(session, LOT_ROWS):
+                for request, (outcome, view) in zip(lot, views.serve([request.city for request in lot])):
+                    details = (view.name, view.row_count, None) if view else (None, None, views.known_cities)
+                    yield request.request_id, str(outcome), *details
         views.close()
-        for request_id, (outcome, view) in zip(request_ids, views.serve(names)):
-            details = (view.name, view.row_count, None) if view else (None, None, views.known_cities)
-            answers.append((request_id, str(outcome), *details))
-    views.close()
+
     schema = "request_id bigint, outcome string, view_name string, building_count bigint, known_cities string"
-    return small_table(spark, answers, schema)
+    return table_in_lots(spark, answers(), schema)
 
 
 def city_status_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -63,22 +71,24 @@ def city_status_report(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def city_status_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """For each load request in order, say how far the typed city has got before and after it is served."""
-    store, answers = CityStore.over(spark, data_dir, out), []
-    requests = read_table(spark, data_dir, "load_requests").orderBy("request_id").toLocalIterator()
-    for _, session in groupby(requests, lambda request: request.session_id):
-        CityViews(store).close()
-        for request in session:
-            if (before := CityViews(store).status_of(request.city)).supported:
-                CityViews(store).load(request.city)
-            after = CityViews(store).status_of(request.city)
-            loaded = ", ".join(city.name for city in CityViews(store).published())
-            states = before.state, after.state, after.view_name, after.building_count
-            answers.append((request.request_id, after.city, *states, loaded))
+    store = CityStore.over(spark, data_dir, out)
+
+    def answers() -> Iterator[tuple]:
+        for session in _user_sessions(spark, data_dir):
+            CityViews(store).close()
+            for request in session:
+                if (before := CityViews(store).status_of(request.city)).supported:
+                    CityViews(store).load(request.city)
+                after = CityViews(store).status_of(request.city)
+                loaded = ", ".join(city.name for city in CityViews(store).published())
+                states = before.state, after.state, after.view_name, after.building_count
+                yield request.request_id, after.city, *states, loaded
+
     schema = """
         request_id bigint, city string, state_before string, state_after string, view_name string,
         building_count bigint, loaded_cities string
     """
-    return small_table(spark, answers, schema)
+    return table_in_lots(spark, answers(), schema)
 
 
 def city_raw_import(

@@ -10,7 +10,7 @@ from parapet.cities.sql import ReadOnlySql
 from parapet.functions.spatial_sql import register_spatial_functions
 from parapet.plans.landmarks import CBDS, SYDNEY
 from parapet.plans.loading import published_cities
-from parapet.session import small_table
+from parapet.session import table_in_lots
 from parapet.sources.geoparquet import read_geoparquet
 from parapet.sources.tables import read_table, table_path
 
@@ -60,16 +60,15 @@ CELL_PROFILE_STATEMENT = """
 def sql_request_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run users' statements over the city views, with the reason for each refusal or failure."""
     published_cities(spark, data_dir, out)
-    entry_point, answers = ReadOnlySql(spark), []
+    entry_point, requests = ReadOnlySql(spark), read_table(spark, data_dir, "sql_requests").toLocalIterator()
 
     @inheritable_thread_target(spark)
     def answer(request):
         return request.request_id, *entry_point.answer(request.query_text)
 
     with ThreadPoolExecutor(CONCURRENT_STATEMENTS) as pool:
-        for lot in batched(read_table(spark, data_dir, "sql_requests").toLocalIterator(), 16 * CONCURRENT_STATEMENTS):
-            answers += pool.map(answer, lot)
-    return small_table(spark, answers, "request_id bigint, outcome string, row_count bigint, reason string")
+        answers = (row for lot in batched(requests, 16 * CONCURRENT_STATEMENTS) for row in pool.map(answer, lot))
+        return table_in_lots(spark, answers, "request_id bigint, outcome string, row_count bigint, reason string")
 
 
 def readonly_sql_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

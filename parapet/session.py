@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ RECOMMENDED_SETTINGS = JOB_DEFAULTS | {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOT_ROWS = 10_000
 
 _prepared = weakref.WeakSet()
 
@@ -117,3 +119,12 @@ def small_table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str)
     if not records:
         return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in struct))
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def table_in_lots(spark: SparkSession, rows: Iterable[tuple], schema: str, lot_rows: int = LOT_ROWS) -> DataFrame:
+    """A DataFrame of rows that arise one by one, such as answers to requests. Each full lot is stored at once."""
+    table = small_table(spark, [], schema)
+    for lot in batched(rows, lot_rows):
+        part = small_table(spark, lot, schema)
+        table = table.union(checkpoint(part) if len(lot) == lot_rows else part)
+    return table
