@@ -13,6 +13,8 @@ from parapet.session import checkpoint
 
 # More footprints than this with nearly the same box are a pile.
 PILE_SIZE = 12
+# Piles that must be compared member by member are dealt out in slices of about this size.
+SLICE_SIZE = 64
 
 LinkFilter = Callable[[DataFrame, str, str], DataFrame]
 
@@ -29,14 +31,14 @@ def with_linked_group(shapes: DataFrame, keep_linked: LinkFilter, name: str) ->
     and their two geometry columns; it must keep equal shapes and drop shapes that don't meet.
     """
     index = BoxIndex.build(shapes)
-    if index.rows.groupBy(_rough_box()).count().where(F.col("count") > PILE_SIZE).isEmpty():
+    if index.rows.groupBy(rough_box()).count().where(F.col("count") > PILE_SIZE).isEmpty():
         links = keep_linked(candidate_pairs(index), "geometry_a", "geometry_b").select("id_a", "id_b")
     else:
         links = _links_among_piles(index.rows.select("id", "geometry", "box"), keep_linked)
     return with_component(index.rows, "id", connected_components(links), name)
 
 
-def _rough_box() -> Column:
+def rough_box() -> Column:
     """A key that is equal for boxes that agree to about an eighth of their size."""
     parts = []
     for axis in "xy":
@@ -51,7 +53,7 @@ def _links_among_piles(shapes: DataFrame, keep_linked: LinkFilter) -> DataFrame:
     Copies link to their first id, and the members of a pile to one leader. Piles then meet through their
     leaders. Members of two piles are compared only if the piles' boxes meet and no chain joins them yet.
     """
-    originals = checkpoint(shapes.groupBy("geometry", "box").agg(F.min("id").alias("id")).select("*", _rough_box()))
+    originals = checkpoint(shapes.groupBy("geometry", "box").agg(F.min("id").alias("id")).select("*", rough_box()))
     copies = shapes.join(originals.selectExpr("geometry", "id AS original"), "geometry").select("id", "original")
 
     leader = F.min_by(F.struct("id", "geometry"), F.xxhash64("id")).alias("leader")
@@ -65,13 +67,23 @@ def _links_among_piles(shapes: DataFrame, keep_linked: LinkFilter) -> DataFrame:
         F.count("*").alias("size"),
     )
 
-    pairs = candidate_pairs(BoxIndex.build(piles.withColumnRenamed("pile", "id")))
+    index = BoxIndex.build(piles.withColumnRenamed("pile", "id"))
+    pairs = candidate_pairs(index)
     known = connected_components(keep_linked(pairs, "geometry_a", "geometry_b").select("id_a", "id_b"))
-    doubtful = pairs.where("size_a + size_b > 2").select("id_a", "id_b")
+    doubtful = pairs.where("size_a + size_b > 2").select("id_a", "id_b", "size_a", "size_b")
     for end in "ab":
         doubtful = with_component(doubtful, f"id_{end}", known, f"group_{end}")
-    doubtful = doubtful.where("group_a != group_b")
-    for end in "ab":
-        doubtful = doubtful.join(members.drop("id").toDF(f"geometry_{end}", f"box_{end}", f"id_{end}"), f"id_{end}")
-    late = keep_linked(doubtful.where(boxes.meet("box_a", "box_b")), "geometry_a", "geometry_b")
+    sized = join_summary(members, index.rows.selectExpr("id AS pile", "size"), ["pile"])
+    late = keep_linked(_member_pairs(doubtful.where("group_a != group_b"), sized), "geometry_a", "geometry_b")
     return copies.union(members.select("id", "pile")).union(known).union(late.select("id_a", "id_b"))
+
+
+def _member_pairs(pile_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of each two piles whose boxes meet. They are joined by slices, so no key holds a whole pile."""
+    own_slice = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / SLICE_SIZE))
+    sliced = members.select("pile", own_slice, "geometry", "box")
+    for end in "ab":
+        slices = F.explode(F.sequence(F.lit(0), F.ceil(F.col(f"size_{end}") / SLICE_SIZE) - 1))
+        side = sliced.toDF(f"id_{end}", f"slice_{end}", f"geometry_{end}", f"box_{end}").hint("merge")
+        pile_pairs = pile_pairs.withColumn(f"slice_{end}", slices).join(side, [f"id_{end}", f"slice_{end}"])
+    return pile_pairs.where(boxes.meet("box_a", "box_b"))

@@ -12,12 +12,15 @@ from parapet.session import checkpoint, checkpoint_observing
 # More than CROWD_SIZE points in a cube whose side is this share of the radius are handled as one crowd.
 CROWD_SIZE = 64
 CROWD_SHARE = 1 / 8
+# Where a crowd has to be taken point by point, it is dealt out in slices of about this size.
+SLICE_SIZE = 256
 
 
 def find_crowds(points: DataFrame, radius_m: float) -> DataFrame | None:
     """The small cubes in which ``points`` pile up, for ``within_radius``; None if there are none."""
     sizes = with_cube(points, CROWD_SHARE * radius_m, "_crowd").groupBy("_crowd").count()
-    crowds, figures = checkpoint_observing(sizes.where(F.col("count") > CROWD_SIZE).drop("count"), found=F.count("*"))
+    crowds = sizes.where(F.col("count") > CROWD_SIZE).selectExpr("_crowd", f"ceil(count / {SLICE_SIZE}) AS _slices")
+    crowds, figures = checkpoint_observing(crowds, found=F.count("*"))
     return crowds if figures["found"] else None
 
 
@@ -42,15 +45,17 @@ def within_radius(
     loose = seekers if crowds is None else seekers.join(crowds, "_crowd", "left_anti")
     found = [search(loose.withColumns({"_reach": F.lit(reach), "_side": side}), residents)]
     if crowds is not None:
-        members = seekers.join(crowds, "_crowd", "left_semi")
+        members = seekers.join(crowds, "_crowd").withColumn("_slice", F.expr("pmod(xxhash64(_sx, _sy, _sz), _slices)"))
         diagonal = " + ".join(f"pow(max(_s{v}) - min(_s{v}), 2)" for v in "xyz")
-        merged = members.groupBy("_crowd").agg(
+        merged = members.groupBy("_crowd", "_slices").agg(
             *(F.expr(f"(min(_s{v}) + max(_s{v})) / 2 AS _s{v}") for v in "xyz"),
             F.expr(f"sqrt({diagonal}) / 2 + 1e-6 AS _spread"),
             *(function(name).alias(name) for name, function in merge.items()),
         )
         near = checkpoint(search(merged.withColumns({"_reach": reach + F.col("_spread"), "_side": side}), residents))
         wholly = gap() + F.col("_spread") <= reach
-        on_rim = near.where(~wholly).select(*residents.columns, "_crowd").join(members, "_crowd")
+        slices = F.expr("explode(sequence(0, _slices - 1)) AS _slice")
+        on_rim = near.where(~wholly).select(*residents.columns, "_crowd", slices)
+        on_rim = on_rim.join(members.hint("merge"), ["_crowd", "_slice"])
         found += [near.where(wholly), on_rim.where(gap() <= reach)]
     return reduce(DataFrame.unionByName, (pairs.select(*spots.columns, *merge) for pairs in found))

@@ -1,6 +1,7 @@
 """The paths that operators take only on large or skewed input, forced here by small limits."""
 
 import random
+import re
 from itertools import accumulate, pairwise
 from unittest.mock import Mock
 
@@ -14,13 +15,15 @@ from parapet.operators import nearest
 from parapet.operators.box_join import BoxIndex
 from parapet.operators.components import connected_components
 from parapet.operators.depth import with_depth
+from parapet.operators.footprints import distinct_shapes
 from parapet.operators.nearest import k_nearest
+from parapet.operators.overlaps import with_linked_group
 from parapet.operators.proximity import find_crowds, within_radius
 from parapet.operators.ranking import scan_in_order
 from parapet.operators.skew import join_summary
-from parapet.operators.spatial_join import spatial_join
+from parapet.operators.spatial_join import intersecting_pairs, spatial_join
 from parapet.operators.zones import MAX_INLINE_RECTANGLES, Rectangles, intersecting, placed_against, within_reach
-from parapet.session import checkpoint_observing, small_table
+from parapet.session import checkpoint_observing, small_table, table_in_lots
 from parapet.sources.tables import read_table
 from tests.awkward import PENTAGON, star
 from tests.brute import geometry as g
@@ -226,6 +229,24 @@ def test_a_crowd_is_counted_exactly_without_forming_its_pairs(spark):
     expected = [(at, int((g.great_circle(point, points) <= 100).sum())) for at, point in enumerate(points)]
     assert_rows(pairs.groupBy("id").sum("n"), expected)
     assert pairs.count() < len(points) ** 2 / 20
+    assert re.search(r"hashpartitioning\(_crowd#\d+, _slice", plan_of(pairs))
+
+
+def test_one_touch_between_two_large_piles_joins_them(spark):
+    def pile(west, reach):
+        widths = [1024 + step / 16 for step in range(200)] + [reach]
+        return [g.rectangle(1 + west / 2**22, 1, 1 + (west + width) / 2**22, 1 + 2**-12) for width in widths]
+
+    mirrored = [[(2 + 2100 / 2**22 - x, y) for x, y in ring] for ring in pile(0, 1050)]
+    rows = [(number, g.to_wkb([[ring]])) for number, ring in enumerate(pile(0, 1050) + mirrored + pile(4096, 1050))]
+    shapes = distinct_shapes(small_table(spark, rows, "id bigint, geometry binary"))
+    assert_rows(with_linked_group(shapes, intersecting_pairs, "block").groupBy("block").count(), [(0, 402), (402, 201)])
+
+
+def test_rows_that_arise_one_by_one_are_stored_lot_by_lot(spark):
+    table = table_in_lots(spark, zip(range(7)), "number int", lot_rows=3)
+    assert_rows(table, zip(range(7)))
+    assert plan_of(table).count("Scan ExistingRDD") == 2
 
 
 def test_nearest_reach_across_the_globe_and_stop_when_there_are_no_more(spark):
