@@ -115,6 +115,13 @@ def intersection_over_union(a: pa.Array, b: pa.Array) -> pa.Array:
     return nullable(shared / (first.area + second.area - shared), first.present & second.present)
 
 
+@column_function("double")
+def intersection_over_smaller(a: pa.Array, b: pa.Array) -> pa.Array:
+    first, second = _shapes(a).oriented(), _shapes(b).oriented()
+    shared = planar.shared_area(first, second)
+    return nullable(shared / np.minimum(first.area, second.area), first.present & second.present)
+
+
 @column_function("double")
 def fraction_in_patch(footprint: pa.Array, patch: pa.Array, box: pa.Array) -> pa.Array:
     """The share of a footprint's area that lies in the result of ``cut_patch``."""

@@ -87,6 +87,17 @@ def area_in(crs: str) -> Measure:
     return Measure("double", lambda b: b.if_usable_or_empty(utm.project(b.shapes, np.full(b.shapes.size, epsg)).area))
 
 
+def holes_from(min_sqm: float) -> Measure:
+    """How many holes have at least this area, in the shape's own UTM zone."""
+
+    def count(batch: Decoded) -> pa.Array:
+        shapes = batch.in_metres
+        is_large = ~shapes.is_shell & (np.abs(shapes.signed_ring_area) >= min_sqm)
+        return batch.if_usable(shapes.per_row(is_large).astype(np.int32))
+
+    return Measure("int", count)
+
+
 def _of_shapes(sql_type: str, compute: Callable[[Shapes], np.ndarray]) -> Measure:
     dtype = {"int": np.int32, "bigint": np.int64, "double": float, "boolean": bool}[sql_type]
     return Measure(sql_type, lambda batch: batch.if_usable(compute(batch.shapes).astype(dtype)))

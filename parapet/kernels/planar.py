@@ -121,6 +121,27 @@ def winding(edges: Edges, row: np.ndarray, points: np.ndarray, toward: np.ndarra
     return turns.astype(int), on_edge
 
 
+def _crossing_point(*ends: complex) -> complex:
+    """Rounded once from the exact point, so that all edges through one point agree on it."""
+    ratios = [coordinate.as_integer_ratio() for end in ends for coordinate in (end.real, end.imag)]
+    scale = max(below for _, below in ratios)
+    px, py, qx, qy, rx, ry, sx, sy = (above * (scale // below) for above, below in ratios)
+    part, whole = (rx - px) * (sy - ry) - (ry - py) * (sx - rx), (qx - px) * (sy - ry) - (qy - py) * (sx - rx)
+    return complex(*((p * whole + part * (q - p)) / (whole * scale) for p, q in ((px, qx), (py, qy))))
+
+
+def cover_changes(paths: Edges, edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How ``winding`` changes along each path: per start and per contact, the path's index, the point and the step."""
+    i, j, crossing = contacts(paths, edges)
+    a, b = paths.where(i), edges.where(j)
+    before, after = side(a.start, a.end, b.start), side(a.start, a.end, b.end)
+    points, steps = np.where(before == 0, b.start, b.end), (before > 0).astype(int) - (after > 0)
+    on_the_way = crossing | splits(a, points)
+    points[crossing] = list(map(_crossing_point, *(end[crossing].tolist() for end in (*a[:2], *b[:2]))))
+    starts = np.arange(len(paths.row)), paths.start, winding(edges, paths.row, paths.start, paths.end)[0]
+    return tuple(np.append(first, rest[on_the_way]) for first, rest in zip(starts, (i, points, steps)))
+
+
 def locate(shapes: Shapes, points: np.ndarray, row: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Whether each point lies in the interior of its row's shape, and whether on its boundary."""
     known = np.isfinite(points)

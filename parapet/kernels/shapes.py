@@ -30,6 +30,9 @@ class Edges(NamedTuple):
     def where(self, keep: np.ndarray) -> "Edges":
         return Edges(*(field[keep] for field in self))
 
+    def reversed(self) -> "Edges":
+        return self._replace(start=self.end, end=self.start)
+
     def reach(self, xmin, ymin, xmax, ymax) -> np.ndarray:
         """Whether each edge's own box meets the box given for its row."""
         a, b, row = self.start, self.end, self.row

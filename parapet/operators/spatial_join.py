@@ -1,6 +1,8 @@
 """Spatial joins between two large layers: a box join for the candidates, then an exact test."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parapet.functions import boxes, measures
@@ -40,10 +42,12 @@ def intersecting_pairs(candidates: DataFrame, a: str, b: str) -> DataFrame:
     return with_fields(candidates, relation(a, b)).where("intersects").drop("intersects")
 
 
-def similar_pairs(candidates: DataFrame, a: str, b: str, min_ratio: float) -> DataFrame:
-    """Keep the rows whose ``overlap_ratio``, intersection over union to six places, reaches ``min_ratio``."""
-    ratio = F.round(intersection_over_union(a, b), 6).alias("overlap_ratio")
-    return with_fields(candidates, F.struct(ratio)).where(F.col("overlap_ratio") >= min_ratio)
+def similar_pairs(
+    candidates: DataFrame, a: str, b: str, min_ratio: float, ratio: Callable[..., Column] = intersection_over_union
+) -> DataFrame:
+    """Keep the rows whose ``overlap_ratio``, the geometries' ``ratio`` to six places, reaches ``min_ratio``."""
+    rounded = F.round(ratio(a, b), 6).alias("overlap_ratio")
+    return with_fields(candidates, F.struct(rounded)).where(F.col("overlap_ratio") >= min_ratio)
 
 
 def points_on_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:

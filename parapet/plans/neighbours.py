@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from parapet.functions import measures
 from parapet.operators.box_join import BoxIndex
 from parapet.operators.clustering import density_clusters
+from parapet.operators.dissolve import dissolve
 from parapet.operators.footprints import CENTROID_MEASURES, distinct_footprints, distinct_shapes, drop_repeats
 from parapet.operators.nearest import k_nearest
 from parapet.operators.overlaps import candidate_pairs, with_linked_group
 from parapet.operators.skew import join_summary
 from parapet.operators.spatial_join import intersecting_pairs, similar_pairs
 from parapet.session import checkpoint, new_work_folder
-from parapet.sources.geoparquet import write_geoparquet
+from parapet.sources.geoparquet import read_geoparquet, write_geoparquet
 from parapet.sources.tables import read_table
 
 
@@ -40,6 +41,21 @@ def attached_building_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_summary(members, groups, ["group_id"]).select("id", *groups.columns)
 
 
+def footprint_dissolve(
+    spark: SparkSession, data_dir: str, out: str | None = None, min_courtyard_sqm: float = 1.0
+) -> DataFrame:
+    """Merge attached and overlapping footprints into one shape per block, store those in ``out`` and measure them.
+
+    Built-on ground then counts once, and shared walls are no part of the perimeter.
+    """
+    out = out or new_work_folder(spark, "blocks")
+    blocks = dissolve(distinct_shapes(read_table(spark, data_dir, "buildings")))
+    write_geoparquet(measures.with_measures(blocks, geometry=measures.STANDARD_WKB, bbox=measures.BOX), out)
+    courtyards = measures.holes_from(min_courtyard_sqm)
+    figures = {"ground_sqm": measures.AREA, "perimeter_m": measures.PERIMETER, "courtyard_count": courtyards}
+    return measures.with_measures(read_geoparquet(spark, out), **figures).select("block_id", "building_count", *figures)
+
+
 def duplicate_footprint_merge(
     spark: SparkSession, data_dir: str, out: str | None = None, min_ratio: float = 0.5
 ) -> DataFrame:

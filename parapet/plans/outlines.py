@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from parapet.functions import measures
 from parapet.functions.measures import with_measures
+from parapet.functions.names import all_columns
+from parapet.functions.values import finite
 from parapet.operators.box_join import BoxIndex
-from parapet.operators.footprints import drop_repeats, footprints
+from parapet.operators.conflation import conflate
+from parapet.operators.footprints import drop_repeats, enrich, footprints
 from parapet.operators.outlines import accepted, check_outlines, repair_outlines
 from parapet.operators.spatial_join import similar_pairs, spatial_join
 from parapet.session import checkpoint, new_work_folder
 from parapet.sources import folders
-from parapet.sources.geoparquet import write_geoparquet
+from parapet.sources.geoparquet import read_geoparquet, write_geoparquet
 from parapet.sources.tables import read_table, write_parquet
 
 
@@ -75,3 +78,23 @@ def outline_best_match(spark: SparkSession, data_dir: str, min_ratio: float = 0.
         F.count("*").cast("int").alias("candidate_count"),
     )
     return index.rows.select("outline_id").join(best, "outline_id", "left").fillna(0, ["candidate_count"])
+
+
+def layer_conflation(spark: SparkSession, data_dir: str, out: str | None = None, min_share: float = 0.5) -> DataFrame:
+    """Add the buildings that only the traced layer shows to the published ones, and store one merged layer in ``out``.
+
+    Outlines are taken by falling confidence. One is dropped if it shares ``min_share`` of the smaller shape with a
+    published footprint or with an outline that was kept before it.
+    """
+    out = out or new_work_folder(spark, "merged-layer")
+    buildings = drop_repeats(read_table(spark, data_dir, "buildings"))
+    outlines = accepted(check_outlines(read_table(spark, data_dir, "traced_outlines")))
+    outlines = outlines.withColumnsRenamed({"outline_id": "id", "epsg": "traced_epsg"})
+    layers = (footprints(layer, *all_columns(layer), box=measures.BOX) for layer in (buildings, outlines))
+    published, traced = conflate(*layers, -finite("confidence"), min_share)
+    traced = traced.withColumnRenamed("box", "bbox").withColumn("origin", F.lit("traced"))
+    published = published.drop("box").withColumn("origin", F.lit("published"))
+    merged = published.unionByName(traced, allowMissingColumns=True)
+    write_geoparquet(enrich(merged.withColumnRenamed("id", "origin_id")), out)
+    stored = with_measures(read_geoparquet(spark, out), area_sqm=measures.AREA)
+    return stored.select("origin", "origin_id", "area_sqm", "h3_r9", "dropped_count")

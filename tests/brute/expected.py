@@ -560,6 +560,23 @@ def outline_best_match(w):
         yield outline.outline_id, *(candidates or [(None, None)])[0], len(candidates)
 
 
+@expected
+def layer_conflation(w):
+    def conflict(a, b):
+        shared = boxes_meet(a.bounds, b.bounds) and g.shared_area(a.shape, b.shape)
+        return shared and rounded(float(shared / min(g.area(a.shape), g.area(b.shape))), 6) >= 0.5
+
+    def precedence(outline):
+        return math.inf if finite(outline.confidence) is None else -outline.confidence, outline.outline_id
+
+    kept, dropped = [], []
+    for outline in sorted((outline for outline in w.outlines if outline.shape), key=precedence):
+        (dropped if any(conflict(outline, row) for row in w.near(outline.bounds) + kept) else kept).append(outline)
+    counts = Counter(row for outline in dropped for row in w.near(outline.bounds) + kept if conflict(outline, row))
+    yield from (("published", row.id, row.area, row.cell(9), counts[row]) for row in w.distinct)
+    yield from (("traced", row.outline_id, row.area, row.cell(9), counts[row]) for row in kept)
+
+
 @expected
 def footprint_overlaps(w):
     names = {(True, True): "equal", (True, False): "contains", (False, True): "within", (False, False): "overlaps"}

@@ -206,6 +206,27 @@ def overlap_ratio(a, b):
     return float(shared / (area(a) + area(b) - shared))
 
 
+def rim(shapes, aside=1e-12):
+    """The stretches of wall with land of these shapes on their left only, as seen from just beside their middles."""
+    edges, boxes, found = [edge for shape in shapes for edge in edges_of(shape)], list(map(bounds, shapes)), set()
+
+    def is_land(x, y):
+        near = (shape for shape, box in zip(shapes, boxes) if box[0] < x < box[2] and box[1] < y < box[3])
+        return any(position((x, y), shape) != "outside" for shape in near)
+
+    for e in edges:
+        cuts = {f[0] for f in edges if on_edge(f[0], e)}
+        for f in (f for f in edges if cross_properly(e, f)):
+            before, after = turn(*f, e[0]), turn(*f, e[1])
+            cuts.add(tuple((q * before - p * after) / ((before - after) * SCALE) for p, q in zip(*map(exact, e))))
+        for p, q in pairwise(sorted(cuts)):
+            x, y, step = (p[0] + q[0]) / 2, (p[1] + q[1]) / 2, aside / math.dist(p, q)
+            left, right = (is_land(x - way * (q[1] - p[1]), y + way * (q[0] - p[0])) for way in (step, -step))
+            if left != right:
+                found.add((p, q) if left else (q, p))
+    return found
+
+
 def is_valid(shape):
     rings = [(part, edges_of([[vertices]])) for part, polygon in enumerate(shape) for vertices in polygon]
     edges = [(number, edge) for number, (_, own) in enumerate(rings) for edge in own]

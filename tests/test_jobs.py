@@ -43,6 +43,7 @@ JOBS_THAT_LOOK_AT_THEIR_INPUT_FIRST = [
     "district_hierarchy_rollup",
     "heat_hotspots",
     "heat_incremental_refresh",
+    "layer_conflation",
     "nearest_neighbours",
     "stream_heat_proxy",
 ]
