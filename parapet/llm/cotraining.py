@@ -19,12 +19,12 @@ from parapet.functions.names import quoted
 from parapet.kernels.arrays import offsets
 from parapet.llm.boosting import logistic
 from parapet.llm.frames import Columns, fixed_sample, list_bounds, nested, settle, with_computed
-from parapet.llm.words import Words, run_starts
+from parapet.llm.words import ALPHANUMERIC, Words, run_starts
 from parapet.operators.ranking import top_per_group
 
 VIEWS = ("content", "metadata")
 _TOKEN_BITS = 20
-_SELECTED_TOKENS = 128
+_SELECTED_TOKENS = 256
 _MIN_CHI_SQUARE = 15.0
 _HELD_OUT_EVERY = 4
 # Capitals, digits, sentence punctuation, exclamations, symbols and white space; all other bytes count as letters.
@@ -33,8 +33,8 @@ _CLASS_OF_BYTE = np.array([sum(n * (byte in own) for n, own in enumerate(_BYTE_C
 
 
 def _content_view(texts: pa.Array) -> Columns:
-    """Hashed distinct words, and the shares of byte classes, word lengths and repeated words."""
-    words, size = Words(texts, fold_case=True), len(texts)
+    """Hashed distinct words without their punctuation, and the shares of byte classes, word lengths and repeated words."""
+    words, size = Words(texts, ALPHANUMERIC, fold_case=True), len(texts)
     row = np.repeat(np.arange(size), words.counts)
     keys = np.sort(row << _TOKEN_BITS | (words.hashes >> 64 - _TOKEN_BITS).astype(np.int64))
     first = np.flatnonzero(run_starts(keys))
