@@ -31,6 +31,35 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+# What ``near_duplicate_groups`` returns, for DuckDB.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+        ) AS words
+        FROM documents
+    ), placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM worded
+    ), shingles AS (
+        SELECT DISTINCT doc_id,
+               concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+               AS shingle
+        FROM placed
+        WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+        QUALIFY place <= greatest(n_words - 4, 1)
+    ), sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ), shared AS (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    ), links AS MATERIALIZED (
+        SELECT a, b FROM shared JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
+        WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)
+    ), reached AS (
+        SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+    )
+    SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -68,10 +97,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated", "hit_spans")
 
 
-def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of every page, without menus, adverts, comments and markup."""
-    extracted = MainTextExtractor.starter().extract(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", "n_chars")
+def main_text(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and markup.
+
+    The model learns from ``labelled`` pages (html, text), or else from the built-in layouts.
+    """
+    extractor = MainTextExtractor.starter() if labelled is None else MainTextExtractor.fit(labelled)
+    return extractor.extract(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +120,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumns({"is_good": is_good, "is_toxic": is_toxic, "kept": is_good & ~is_toxic})
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL: by ``URL_RULES``, or else by a model of unwanted sites."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), UrlModel.fit(starter_urls(spark)), URL_RULES)
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by its URL: by ``URL_RULES``, or else by a model of unwanted sites.
+
+    The model learns from ``labelled`` URLs (url, blocked), or else from the built-in table.
+    """
+    model = UrlModel.fit(starter_urls(spark) if labelled is None else labelled)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
@@ -112,3 +148,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = QualityRules(docs, labels, keep_text=False).verdicts()
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+JOBS = (
+    main_text,
+    url_verdicts,
+    license_scan,
+    quality_verdicts,
+    quality_scores,
+    near_duplicate_groups,
+    repeated_passages,
+    benchmark_contamination,
+    sentence_token_counts,
+    bpe_round_trip,
+)

@@ -1,9 +1,9 @@
 """The jobs and the pipeline over whole folders of tables."""
 
 import html
-import inspect
 import re
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +11,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from parapet.llm import queries
+from parapet.llm.__main__ import main
 from tests.compare import assert_rows, plan_of
 from tests.llm import brute
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 
-JOBS = [job for _, job in inspect.getmembers(queries, inspect.isfunction) if job.__module__ == queries.__name__]
-JOBS = [job for job in JOBS if "data_dir" in inspect.signature(job).parameters]
-
 
 @pytest.fixture(scope="module")
 def sample(tables):
@@ -38,7 +36,8 @@ def write_tables(folder, sample, **given):
 
 
 def test_bpe_digests(spark, sample):
-    library, (ids, texts) = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_BPE)), zip(*read(sample, "documents", "doc_id", "text"))
+    library = Tokenizer.from_file(queries.tokenizer_path(queries.WORD_BPE))
+    ids, texts = zip(*read(sample, "documents", "doc_id", "text"))
     expected = [
         (doc_id, len(own), brute.sha256(" ".join(map(str, own.ids))), brute.sha256(library.decode(own.ids, False)))
         for doc_id, own in zip(ids, library.encode_batch(texts, add_special_tokens=False))
@@ -66,7 +65,35 @@ def test_main_text_is_the_article(spark, sample):
 
 def test_near_duplicate_groups(spark, sample):
     expected = brute.near_duplicate_groups(read(sample, "documents", "doc_id", "text"))
-    assert_rows(queries.near_duplicate_groups(spark, sample), expected)
+    assert_rows(found := queries.near_duplicate_groups(spark, sample), expected)
+    database = duckdb.connect()
+    database.sql(f"CREATE TABLE documents AS FROM '{sample}/documents.parquet'")
+    assert_rows(found, database.sql(queries.NEAR_DUPLICATE_GROUPS_SQL).fetchall())
+
+
+def test_rules_decide_their_urls_and_the_model_blocks_just_the_spam_sites(spark, sample, out):
+    main(["url_verdicts", "--data", sample, "--save", str(out)])
+    expected = []
+    for page_id, url in read(sample, "pages", "page_id", "url"):
+        host, path, rule = brute.url_rule(url, queries.URL_RULES)
+        by_name = "block" if re.search("casino-win|free-bets|ads-track|spam-farm|cheap-pills", host) else "allow"
+        expected.append((page_id, host, path, rule and rule.host + rule.path, rule.verdict if rule else by_name))
+    assert_rows(spark.read.parquet(str(out)).drop("block_score"), expected)
+
+
+def test_every_license_notice_is_found_and_nothing_else(spark, sample):
+    notices = {
+        "General Public License, version 3": "GPL-3.0",
+        "All rights reserved": "LicenseRef-All-Rights-Reserved",
+        "under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "under the MIT License": "MIT",
+        "Apache License, Version 2.0": "Apache-2.0",
+    }
+    docs = [(doc_id, " ".join(text.lower().split())) for doc_id, text in read(sample, "documents", "doc_id", "text")]
+    expected = [(doc_id, name) for doc_id, text in docs for words, name in notices.items() if words.lower() in text]
+    found = queries.license_scan(spark, sample).selectExpr("doc_id", "explode(array_distinct(matches.license))")
+    assert len(expected) > 20
+    assert_rows(found, expected)
 
 
 def test_repeated_passages(spark, sample):
@@ -82,6 +109,7 @@ def test_quality_on_labels_that_were_held_back(spark, tables, tmp_path):
     scores = {row.doc_id: row for row in queries.quality_scores(spark, folder).collect()}
     assert sum(scores[i].is_good == good for i, good, _ in held_back) > 0.97 * len(held_back)
     assert sum(scores[i].is_toxic == toxic for i, _, toxic in held_back) > 0.96 * len(held_back)
+    assert sum(scores[i].is_toxic for i, _, toxic in held_back if toxic) > 0.7 * sum(row[2] for row in held_back)
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, folder).collect()}
     judged = [verdicts[i].kept == good for i, good, _ in held_back if not verdicts[i].base_failed]
     assert sum(judged) > 0.97 * len(judged)
@@ -92,7 +120,7 @@ def test_rule_jobs_run_no_python_and_end_without_a_shuffle(spark, sample, job):
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", plan_of(job(spark, sample)))
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables(spark, sample, tmp_path, job):
     assert job(spark, write_tables(tmp_path, sample)).collect() == []
 
