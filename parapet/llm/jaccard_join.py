@@ -3,9 +3,10 @@
 ``pigeonhole`` finds the candidates. Three things keep the work in proportion to the corpus:
 
 * A first pass counts segment subsets only. A set with enough segments that nobody shares has an allocation that
-  costs nothing and so has no partner. Only the other sets are stored and indexed with their deletions.
-* A set is first verified against a few central members of the lists that it probes. That joins a group of near copies
-  with a few comparisons per member.
+  costs nothing and so has no partner. Only the other sets are stored.
+* Each of those is verified against a few central sets that share a subset with it. That joins a group of near copies
+  with a few comparisons per member. A set with enough segments that no other group shares has no further partner,
+  and only the rest are indexed with their deletions.
 * What remains are pairs from different groups. All of them are verified, except those that two exact bounds rule
   out: how many shingles a set shares with any other group, and in how many bits two sets' parity bitmaps differ.
 
@@ -16,11 +17,11 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parapet.kernels.arrays import offsets
-from parapet.llm.frames import Columns, id_rank, map_lots, nested, settle, unpack_row
+from parapet.llm.frames import Columns, id_rank, list_bounds, map_lots, nested, settle, unpack_row
 from parapet.llm.pigeonhole import Partitioning
 from parapet.llm.words import Words, mix, run_starts, spread, window_hashes
 from parapet.operators.components import connected_components, with_component
@@ -28,6 +29,7 @@ from parapet.operators.skew import join_summary
 
 _TEXT = ["text_hash", "text_check"]
 _LIST = ["signature", "deleted"]
+_SUBSET_FIELDS = "signature BIGINT, size INT, band INT"
 _PARITY_WORDS = 8
 BLOCK_ROWS = 64
 
@@ -52,32 +54,50 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], offsets(np.bincount(row[distinct], minlength=len(texts)))
 
 
-def _filled_segments(texts: pa.Array, text_hash: pa.Array, text_check: pa.Array, width: int, scheme: Partitioning):
-    shingles, bounds = shingle_sets(texts, width)
+def _filled_segments(shingles: np.ndarray, bounds: np.ndarray, scheme: Partitioning, **keys: pa.Array) -> Columns:
+    """Every subset that isn't empty, with its set's ``keys`` and the number of such subsets that it has in the band."""
     cut = scheme.cut(shingles, bounds)
     filled = np.flatnonzero(np.bincount(cut.segment))
     placement = cut.placement[filled]
     owner = cut.owner[placement]
-    return {
+    return {name: key.take(owner) for name, key in keys.items()} | {
         "signature": cut.signature[filled].view(np.int64),
-        "text_hash": text_hash.take(owner),
-        "text_check": text_check.take(owner),
         "size": np.diff(bounds)[owner],
         "band": cut.band[placement],
+        "filled": np.bincount(placement)[placement],
     }
 
 
+def _cleared(own: DataFrame, keys: list[str], scheme: Partitioning) -> DataFrame:
+    """The sets whose ``count`` of unshared segments is, in each of their bands, more than a partner may differ in."""
+    bands = own.where(F.col("count") > scheme.max_difference_in_band("size", "band")).groupBy(*keys, "size").count()
+    return settle(bands.where(F.col("count") == scheme.band_count("size")).select(*keys, "size"))
+
+
 def _lone_texts(texts: DataFrame, width: int, scheme: Partitioning) -> DataFrame:
-    """The texts that, in each of their bands, have more segments to themselves than a partner may differ in."""
-    fields = "signature BIGINT, text_hash BIGINT, text_check INT, size INT, band INT"
-    segments = map_lots(texts, partial(_filled_segments, width=width, scheme=scheme), fields)
+    """The texts that have so many segments to themselves that no other text can be similar."""
+
+    def subsets(lot: pa.Array, text_hash: pa.Array, text_check: pa.Array) -> Columns:
+        return _filled_segments(*shingle_sets(lot, width), scheme, text_hash=text_hash, text_check=text_check)
+
+    segments = map_lots(texts, subsets, f"{_SUBSET_FIELDS}, text_hash BIGINT, text_check INT")
     placement = [*_TEXT, "size", "band"]
     owners = segments.groupBy("signature").agg(
         F.max("text_hash").alias("last_hash"), *(F.min(name).alias(name) for name in placement)
     )
-    own = owners.where("text_hash = last_hash").groupBy(placement).count()
-    cleared = own.where(F.col("count") > scheme.max_difference_in_band("size", "band")).groupBy(*_TEXT, "size").count()
-    return settle(cleared.where(F.col("count") == scheme.band_count("size")).select(*_TEXT, "size"))
+    return _cleared(owners.where("text_hash = last_hash").groupBy(placement).count(), _TEXT, scheme)
+
+
+def _shared_subsets(sets: DataFrame, scheme: Partitioning) -> DataFrame:
+    """The subsets that several sets hold. A set's ``weight`` tells how common its subsets are, so how central it is."""
+
+    def subsets(lot: pa.Array, node: pa.Array) -> Columns:
+        return _filled_segments(lot.flatten().to_numpy().view(np.uint64), list_bounds(lot), scheme, node=node)
+
+    segments = map_lots(sets.select("shingles", "node"), subsets, f"{_SUBSET_FIELDS}, node BIGINT, filled INT")
+    shared = join_summary(segments, segments.groupBy("signature").count().where("count > 1"), ["signature"])
+    weight = F.sum("count").over(Window.partitionBy("node", "band")) / F.col("size")
+    return settle(shared.withColumn("weight", weight).drop("count"))
 
 
 def _sets(texts: pa.Array, text_hash: pa.Array, text_check: pa.Array, width: int) -> Columns:
@@ -114,7 +134,6 @@ class JaccardJoin:
         sets = map_lots(others, partial(_sets, width=shingle_words), fields).dropDuplicates(_TEXT)
         numbered = sets.withColumns({"size": F.size("shingles"), "node": F.monotonically_increasing_id()})
         self._sets = settle(numbered.where("size > 0"))
-        self._postings = self._scheme.postings(self._sets)
 
     def groups(self) -> DataFrame:
         """Every row with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
@@ -143,7 +162,7 @@ class JaccardJoin:
 
         Unlike ``groups``, this result is by nature quadratic in the size of a group of near copies.
         """
-        links = self._verified(self._pairs_between(self._each_alone(self._postings)))
+        links = self._verified(self._pairs_between(self._each_alone(self._scheme.postings(self._sets))))
         names = self._sets.join(self._first_ids, _TEXT)
         for end in "a", "b":
             links = links.join(names.selectExpr(f"node AS {end}", f"doc_id AS name_{end}"), end)
@@ -152,11 +171,22 @@ class JaccardJoin:
 
     @cached_property
     def _components(self) -> DataFrame:
-        first_links = self._verified(_pivot_pairs(self._postings)).select("a", "b")
-        grouped = with_component(self._postings, "node", connected_components(first_links), "component")
+        subsets = _shared_subsets(self._sets, self._scheme)
+        first_links = self._verified(_pivot_pairs(subsets)).select("a", "b")
+        first_groups = connected_components(first_links)
+        postings = self._scheme.postings(self._unsettled(subsets, first_groups))
+        grouped = with_component(postings, "node", first_groups, "component")
         last_links = self._verified(self._pairs_between(grouped)).select("a", "b")
         return with_component(self._sets, "node", connected_components(first_links.union(last_links)), "component")
 
+    def _unsettled(self, subsets: DataFrame, groups: DataFrame) -> DataFrame:
+        """The sets that share so many segments with other groups that they may have a partner there."""
+        holders = with_component(subsets, "node", groups, "component").groupBy("signature")
+        mixed = holders.agg(F.expr("min(component) < max(component)").alias("mixed")).where("mixed")
+        placements = join_summary(subsets, mixed, ["signature"], "left").groupBy("node", "size", "band", "filled")
+        own = placements.agg((F.col("filled") - F.count("mixed")).alias("count"))
+        return settle(self._sets.join(_cleared(own, ["node"], self._scheme), "node", "anti").select("shingles", "node"))
+
     @staticmethod
     def _each_alone(nodes: DataFrame) -> DataFrame:
         return nodes.withColumn("component", F.col("node"))
@@ -243,14 +273,15 @@ class JaccardJoin:
         return unpack_row(rows.select("row", size, F.coalesce("name", "row.doc_id").alias(name)))
 
 
-def _pivot_pairs(postings: DataFrame) -> DataFrame:
-    """A list's pivot is its most central member. In each band, a set meets the most central pivot of the lists that it
-    probes, which leads to the core of its group, and the pivot of the shortest, which leads to its closest kin.
+def _pivot_pairs(subsets: DataFrame) -> DataFrame:
+    """Each subset votes for its most central holder. A set meets the winner of each band and ``scale`` of holders.
+
+    So rare subsets lead it to its closest kin, and common ones to the core of its group, even beside a larger group.
+    Which pivot wins a tie changes only how much is left for the exact search.
     """
-    pivots = postings.where("NOT probe").groupBy(_LIST).agg(
-        F.max(F.struct("weight", "node")).alias("pivot"), F.count("*").alias("length")
-    )
-    offers = join_summary(postings.where("probe"), pivots, _LIST).where("node != pivot.node")
-    chosen = F.array(F.max("pivot")["node"], F.min(F.struct("length", "pivot.node"))["node"])
-    pairs = offers.groupBy("node", "band").agg(chosen.alias("pivots")).select("node", F.explode("pivots").alias("pivot"))
+    scale = F.floor(F.log2(F.count("*"))).alias("scale")
+    pivots = subsets.groupBy("signature").agg(F.max_by("node", "weight").alias("pivot"), scale)
+    offers = join_summary(subsets, pivots, ["signature"]).where(F.col("node") != F.col("pivot"))
+    votes = offers.groupBy("node", "band", "scale", "pivot").count()
+    pairs = votes.groupBy("node", "band", "scale").agg(F.max_by("pivot", "count").alias("pivot"))
     return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()

@@ -112,8 +112,7 @@ class Partitioning:
         """The inverted lists that a table of (``shingles``, ``node``) shares, with each set's cheapest lookups.
 
         A list is a ``signature`` with the flag ``deleted``. Rows with ``probe`` look a list up and the others are on
-        it. Of any two similar sets, the larger probes a list that the smaller is on. ``weight`` tells how common a
-        set's segments are, and so how central it is among its near copies.
+        it. Of any two similar sets, the larger probes a list that the smaller is on.
         """
         fields = "signature BIGINT, deleted BOOLEAN, node BIGINT, size INT, band INT, at_home BOOLEAN, spare INT"
         entries = map_lots(sets.select("shingles", "node"), self._entries, f"{fields}, segment INT", 1 << 20)
@@ -138,13 +137,11 @@ def _allocate(entries: DataFrame) -> DataFrame:
     costed = entries.repartition("node", "band").withColumns({"exact": exact, "near": near})
     steps = costed.selectExpr("*", "posexplode(array(exact, greatest(exact, near))) AS (step, cost)")
 
-    placement = Window.partitionBy("node", "band")
-    dearest_first = placement.orderBy(F.desc("cost"), F.desc("step"), "segment")
-    weight = F.sum(F.expr("IF(step = 0 AND NOT deleted, subsets, 0)")).over(placement) / F.col("size")
-    ranked = steps.withColumns({"taken": F.dense_rank().over(dearest_first) > F.col("spare"), "weight": weight})
+    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("step"), "segment")
+    ranked = steps.withColumn("taken", F.dense_rank().over(dearest_first) > F.col("spare"))
     roles = """stack(3,
         false, deleted,     step = 0 AND at_home,
         true,  false,       step = 0 AND taken AND NOT deleted AND exact > 0,
         true,  NOT deleted, step = 1 AND taken AND IF(deleted, subsets, deletions) > 0
     ) AS (probe, deleted, applies)"""
-    return ranked.selectExpr("signature", "node", "size", "band", "weight", roles).where("applies").drop("applies")
+    return ranked.selectExpr("signature", "node", "size", "band", roles).where("applies").drop("applies")

@@ -50,7 +50,12 @@ def test_large_groups_take_few_comparisons_per_document(spark, monkeypatch):
     texts = [edited(text, n, 1) + f" tail{n}" for text in (base, other_version) for n in range(400)]
     texts += [f"{template} {prose(100 + n, 30)}" for n in range(400)] + [prose(4, 90)] * 600
     compared, verified = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs))
+
+    def counted(join, pairs):
+        compared.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
     groups = JaccardJoin(documents(spark, enumerate(texts))).groups().select("doc_id", "component_id")
     assert_rows(groups, enumerate([0] * 400 + [400] * 400 + list(range(800, 1200)) + [1200] * 600))
     assert sum(compared) < 10 * len(texts)
