@@ -102,9 +102,10 @@ def _examples(
     """Every footprint's features, label and split, and the best constant guess; None without training rows."""
     described, (numbers, texts) = describe_footprints(buildings), inputs
     categories = fit_categories(buildings.select(*(normalised(text).alias(text) for text in texts)), texts)
-    categories.save(f"{folder}/categories")
     rows = with_features(described, numbers, categories).select("id", "features", label.alias(name))
     rows, figures = checkpoint_observing(rows.withColumn("data_split", data_split(name)), guess=guess)
+    if figures["guess"] is not None:
+        categories.save(f"{folder}/categories")
     return rows, figures["guess"]
 
 
