@@ -56,13 +56,13 @@ def test_refresh_takes_late_and_repeated_changes_of_any_month(spark, worlds, tmp
 def test_refresh_heals_a_stop_midway_and_applies_nothing_twice(spark, worlds, tmp_path, monkeypatch, table):
     refresh, world, mark_finished = find_jobs()["heat_incremental_refresh"], worlds("awkward"), folders.mark_finished
 
-    def stop_at_the_fourth_month(session, folder):
-        if f"{table}/delta=4" in folder:
+    def stop_at_the_second_month(session, folder):
+        if f"{table}/delta=2" in folder:
             raise InterruptedError
         mark_finished(session, folder)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(folders, "mark_finished", stop_at_the_fourth_month)
+        patched.setattr(folders, "mark_finished", stop_at_the_second_month)
         refresh(spark, world.data_dir, str(tmp_path))
     refresh(spark, world.data_dir, str(tmp_path))
     files = set(tmp_path.rglob("*"))
