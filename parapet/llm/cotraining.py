@@ -26,6 +26,8 @@ VIEWS = ("content", "metadata")
 _TOKEN_BITS = 20
 _SELECTED_TOKENS = 256
 _MIN_CHI_SQUARE = 15.0
+_MIN_CUE_CHI_SQUARE = 4.0
+_STEM_BYTES = 6
 _HELD_OUT_EVERY = 4
 # Capitals, digits, sentence punctuation, exclamations, symbols and white space; all other bytes count as letters.
 _BYTE_CLASSES = (bytes(range(65, 91)), b"0123456789", b".,;:'\"()-", b"!?", b"#$%&*+/<=>@[\\]^_`{|}~", b" \t\r\n")
@@ -33,11 +35,17 @@ _CLASS_OF_BYTE = np.array([sum(n * (byte in own) for n, own in enumerate(_BYTE_C
 
 
 def _content_view(texts: pa.Array) -> Columns:
-    """Hashed distinct words without their punctuation, and the shares of byte classes, word lengths and repeated words."""
+    """Hashed distinct words and word stems, and the shares of byte classes, word lengths and repeated words."""
     words, size = Words(texts, ALPHANUMERIC, fold_case=True), len(texts)
     row = np.repeat(np.arange(size), words.counts)
-    keys = np.sort(row << _TOKEN_BITS | (words.hashes >> 64 - _TOKEN_BITS).astype(np.int64))
+
+    def keyed(hashes: np.ndarray) -> np.ndarray:
+        return row << _TOKEN_BITS | (hashes >> 64 - _TOKEN_BITS).astype(np.int64)
+
+    keys = np.sort(keyed(words.hashes))
     first = np.flatnonzero(run_starts(keys))
+    tokens = np.sort(np.append(keys[first], keyed(words.stem_hashes(_STEM_BYTES))))
+    tokens = tokens[run_starts(tokens)]
     owner, uses = keys[first] >> _TOKEN_BITS, np.diff(first, append=len(keys))
     distinct, commonest = np.bincount(owner, minlength=size), np.zeros(size)
     np.maximum.at(commonest, owner, uses.astype(float))
@@ -49,7 +57,7 @@ def _content_view(texts: pa.Array) -> Columns:
     per_byte = classes / np.maximum(classes.sum(axis=1), 1)[:, None]
     numbers = np.column_stack((per_byte, per_word, np.log1p(distinct)))
     parts = {
-        "tokens": nested(offsets(distinct), keys[first] & (1 << _TOKEN_BITS) - 1),
+        "tokens": nested(offsets(np.bincount(tokens >> _TOKEN_BITS, minlength=size)), tokens & (1 << _TOKEN_BITS) - 1),
         "numbers": nested(np.arange(size + 1) * numbers.shape[1], numbers.ravel()),
     }
     return {"content": pa.StructArray.from_arrays(list(parts.values()), list(parts))}
@@ -92,11 +100,58 @@ class _Features:
         self.row, self.token = np.repeat(np.arange(self.size), np.diff(list_bounds(tokens))), tokens.flatten().to_numpy()
         self.numbers = numbers.flatten().to_numpy().astype(float).reshape(self.size, -1 if self.size else 0)
 
+    def strongest(self, strength_of_token: np.ndarray) -> np.ndarray:
+        """Per row, the greatest strength among its tokens, or 0."""
+        strengths, greatest = strength_of_token.astype(np.float32)[self.token], np.zeros(self.size, np.float32)
+        found = np.flatnonzero(strengths)
+        np.maximum.at(greatest, self.row[found], strengths[found])
+        return greatest
+
+
+def _by_token(tokens: np.ndarray, values: np.ndarray) -> np.ndarray:
+    table = np.zeros(1 << _TOKEN_BITS, np.float32)
+    table[tokens] = values
+    return table
+
+
+@dataclass(frozen=True)
+class _Cues:
+    """Tokens that point to the rarer class, each with a strength between 0 and 1.
+
+    One insult makes a text toxic, but most are too rare to earn a weight of their own. A row's strongest cue lets them
+    share one, and unlike a sum it does not grow with the length of a harmless text.
+    """
+
+    tokens: np.ndarray
+    strengths: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: _Features, target: np.ndarray) -> tuple["_Cues", np.ndarray]:
+        """The cues, and each row's strongest as the other rows alone would rate it, so that its label does not leak."""
+        is_rare = target == (target.mean() <= 0.5)
+        rate = is_rare.mean()
+        rare, seen = (np.bincount(own, minlength=1 << _TOKEN_BITS) for own in (rows.token[is_rare[rows.row]], rows.token))
+        tokens = np.flatnonzero(rare)
+        rare, seen = rare[tokens], seen[tokens]
+
+        def strengths(rare: np.ndarray, seen: np.ndarray) -> np.ndarray:
+            excess = np.maximum(rare - seen * rate, 0)
+            is_cue = excess**2 / (seen * rate * (1 - rate) + 1) > _MIN_CUE_CHI_SQUARE
+            return is_cue * (excess / (seen + 1) / (1 - rate)) ** 2
+
+        left_out = (rows.strongest(_by_token(tokens, strengths(rare - own, seen - 1))) for own in (1, 0))
+        overall = strengths(rare, seen)
+        return cls(tokens[overall > 0], overall[overall > 0]), np.where(is_rare, *left_out)
+
+    def strongest(self, rows: _Features) -> np.ndarray:
+        return rows.strongest(_by_token(self.tokens, self.strengths))
+
 
 @dataclass(frozen=True)
 class _ViewModel:
-    """A logistic regression on a view's numbers and on the tokens that say most about the label."""
+    """A logistic regression on a view's numbers, its strongest cue and the tokens that say most about the label."""
 
+    cues: _Cues
     tokens: np.ndarray
     token_weights: np.ndarray
     number_weights: np.ndarray | float
@@ -104,7 +159,7 @@ class _ViewModel:
 
     @classmethod
     def constant(cls, logit: float) -> "_ViewModel":
-        return cls(np.arange(0), np.zeros(0), 0.0, logit)
+        return cls(_Cues(np.arange(0), np.zeros(0)), np.arange(0), np.zeros(0), 0.0, logit)
 
     @classmethod
     def fit(cls, rows: _Features, target: np.ndarray) -> "_ViewModel":
@@ -115,24 +170,27 @@ class _ViewModel:
         tokens = np.sort(tokens[np.argsort(-chi_square[tokens], kind="stable")[:_SELECTED_TOKENS]])
         present, chosen = np.zeros((rows.size, len(tokens))), np.isin(rows.token, tokens)
         present[rows.row[chosen], np.searchsorted(tokens, rows.token[chosen])] = 1
-        mean, spread = rows.numbers.mean(axis=0), 2 * rows.numbers.std(axis=0) + 0.01
-        weights = _fit_logistic(np.column_stack((present, (rows.numbers - mean) / spread)), target, ridge=0.3)
+        cues, strongest = _Cues.fit(rows, target)
+        numbers = np.column_stack((rows.numbers, strongest))
+        mean, spread = numbers.mean(axis=0), 2 * numbers.std(axis=0) + 0.01
+        weights = _fit_logistic(np.column_stack((present, (numbers - mean) / spread)), target, ridge=0.3)
         number_weights = weights[len(tokens) : -1] / spread
-        return cls(tokens, weights[: len(tokens)], number_weights, weights[-1] - mean @ number_weights)
+        return cls(cues, tokens, weights[: len(tokens)], number_weights, weights[-1] - mean @ number_weights)
 
-    def calibrated(self, rows: _Features, target: np.ndarray) -> "_ViewModel":
-        """Platt scaling on held-out rows, whose softened targets keep a small sample from claiming certainty."""
+    def calibration(self, rows: _Features, target: np.ndarray) -> np.ndarray:
+        """Platt's scale and shift from held-out rows, whose softened targets keep a small sample from claiming certainty."""
         positives, negatives = target.sum(), (1 - target).sum()
         softened = np.where(target, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-        scale, shift = _fit_logistic(self.logits(rows)[:, None], softened, ridge=1.0)
+        return _fit_logistic(self.logits(rows)[:, None], softened, ridge=1.0)
+
+    def scaled(self, scale: float, shift: float) -> "_ViewModel":
         weights = self.token_weights * scale, self.number_weights * scale
-        return _ViewModel(self.tokens, *weights, self.intercept * scale + shift)
+        return _ViewModel(self.cues, self.tokens, *weights, self.intercept * scale + shift)
 
     def logits(self, rows: _Features) -> np.ndarray:
-        weight_of = np.zeros(1 << _TOKEN_BITS, np.float32)
-        weight_of[self.tokens] = self.token_weights
-        by_tokens = np.bincount(rows.row, weight_of[rows.token], rows.size)
-        return by_tokens + (rows.numbers * self.number_weights).sum(axis=1) + self.intercept
+        by_tokens = np.bincount(rows.row, _by_token(self.tokens, self.token_weights)[rows.token], rows.size)
+        numbers = np.column_stack((rows.numbers, self.cues.strongest(rows)))
+        return by_tokens + (numbers * self.number_weights).sum(axis=1) + self.intercept
 
 
 @dataclass(frozen=True)
@@ -150,7 +208,9 @@ class _Learner:
     def column(self) -> str:
         return f"{self.label}_by_{self.view}"
 
-    def model(self) -> _ViewModel:
+    def model(self, final: bool) -> _ViewModel:
+        """The calibrated model. A ``final`` one keeps that calibration but learns from the held-out rows as well."""
+
         def examples(*tables: pa.Table | None) -> tuple[_Features, np.ndarray]:
             own = [table.select([self.view, "target"]) for table in tables if table is not None]
             rows = pa.concat_tables(own, promote_options="permissive")
@@ -160,7 +220,10 @@ class _Learner:
         if len(np.unique(training[1])) < 2:
             return _ViewModel.constant(self.prior)
         model = _ViewModel.fit(*training)
-        return model.calibrated(*held_out) if len(np.unique(held_out[1])) == 2 else model
+        calibration = model.calibration(*held_out) if len(np.unique(held_out[1])) == 2 else (1.0, 0.0)
+        if final:
+            model = _ViewModel.fit(*examples(self.training, self.held_out, self.lessons))
+        return model.scaled(*calibration)
 
 
 def _learners(sample: pa.Table, label: str) -> list[_Learner]:
@@ -238,10 +301,10 @@ class CoTraining:
             own = {learner.column: F.col(quoted(learner.column)) for learner in (content, metadata)}
             logits |= {f"{content.label}_score": sum(own.values()) - content.prior} | own
         chances = [(1 / (1 + F.exp(-logit))).alias(name) for name, logit in logits.items()]
-        return self._with_logits().select("doc_id", *chances)
+        return self._with_logits(final=True).select("doc_id", *chances)
 
-    def _with_logits(self) -> DataFrame:
-        models = {(learner.view, learner.column): learner.model() for learner in self._learners}
+    def _with_logits(self, final: bool = False) -> DataFrame:
+        models = {(learner.view, learner.column): learner.model(final) for learner in self._learners}
         fields = ", ".join(f"{quoted(column)} DOUBLE" for _, column in models)
         return with_computed(self._features, partial(_logits, models=models), fields, *map(F.col, VIEWS))
 

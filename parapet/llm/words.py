@@ -60,7 +60,14 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, equal in every lot."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
+        return self._hashed(self.vocabulary)
+
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A hash of each word's first ``length`` bytes, which its inflections and compounds tend to share."""
+        return self._hashed(pc.binary_slice(self.vocabulary, 0, length))
+
+    def _hashed(self, spellings: pa.BinaryArray) -> np.ndarray:
+        distinct = spellings.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
     def text_of(self, words: np.ndarray) -> np.ndarray:

@@ -34,6 +34,18 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     assert all(accuracy(trained, f"quality_{view}") > 0.95 for view in ("score", "by_content", "by_metadata"))
 
 
+def test_rare_words_and_new_inflections_mark_a_document(spark):
+    def marker(doc_id):
+        """A word of the label 1: one of many rare ones, or a known stem with an ending that no other text has."""
+        return f"zq{doc_id // 20 % 13}x" if doc_id % 20 else f"grumbl{doc_id}"
+
+    texts = {n: f"{prose(n, 40)} {marker(n) if n % 10 == 0 else f'plain{n}'}" for n in range(1600)}
+    docs = small_table(spark, [(n, text, "en", "site", 100) for n, text in texts.items()], DOCUMENTS)
+    known = labels(spark, [(n, int(n % 10 == 0)) for n in range(1200)])
+    marked = CoTraining(docs, known, exchanges=0).scores().where("doc_id >= 1200 AND quality_score > 0.5")
+    assert_rows(marked.select("doc_id"), [(n,) for n in range(1200, 1600, 10)])
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "a", "en", "s", -1)] * 2
     docs = small_table(spark, rows + rows[:2], DOCUMENTS).withColumns({"key": F.lit(1), "content": F.lit(1)})

@@ -108,8 +108,8 @@ def test_quality_on_labels_that_were_held_back(spark, tables, tmp_path):
     folder = write_tables(tmp_path, large, documents=docs, labels=labels[::2])
     scores = {row.doc_id: row for row in queries.quality_scores(spark, folder).collect()}
     assert sum(scores[i].is_good == good for i, good, _ in held_back) > 0.97 * len(held_back)
-    assert sum(scores[i].is_toxic == toxic for i, _, toxic in held_back) > 0.96 * len(held_back)
-    assert sum(scores[i].is_toxic for i, _, toxic in held_back if toxic) > 0.7 * sum(row[2] for row in held_back)
+    assert sum(scores[i].is_toxic == toxic for i, _, toxic in held_back) > 0.98 * len(held_back)
+    assert sum(scores[i].is_toxic for i, _, toxic in held_back if toxic) > 0.85 * sum(row[2] for row in held_back)
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, folder).collect()}
     judged = [verdicts[i].kept == good for i, good, _ in held_back if not verdicts[i].base_failed]
     assert sum(judged) > 0.97 * len(judged)
