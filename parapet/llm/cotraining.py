@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from parapet.functions.names import quoted
 from parapet.kernels.arrays import offsets
 from parapet.llm.boosting import logistic
-from parapet.llm.frames import Columns, fixed_sample, list_bounds, nested, settle, with_computed
+from parapet.llm.frames import Columns, best_graded, fixed_sample, list_bounds, nested, settle, with_computed
 from parapet.llm.words import ALPHANUMERIC, Words, run_starts
-from parapet.operators.ranking import top_per_group
 
 VIEWS = ("content", "metadata")
 _TOKEN_BITS = 20
@@ -309,14 +308,14 @@ class CoTraining:
         return with_computed(self._features, partial(_logits, models=models), fields, *map(F.col, VIEWS))
 
     def _most_confident(self, count: int, confidence: float) -> DataFrame:
+        """About ``count`` pseudo-labels of each learner. Log-odds within about a percent of each other tie."""
         logits = F.array(*(quoted(learner.column) for learner in self._learners))
         offers = self._with_logits().select("doc_id", "key", F.posexplode(logits).alias("teacher", "logit"))
-        offers = offers.where(F.abs("logit") >= np.log(confidence / (1 - confidence))).distinct()
-        offers = offers.join(self._labels, "doc_id", "anti").withColumn("target", (F.col("logit") > 0).cast("int"))
-        ranked = top_per_group(offers, ["teacher", "target"], [F.abs("logit").desc(), "key"], count, rank="place")
+        offers = offers.where(F.abs("logit") >= np.log(confidence / (1 - confidence))).join(self._labels, "doc_id", "anti")
+        offers = offers.selectExpr("key", "teacher", "int(logit > 0) AS target", "floor(100 * log1p(abs(logit))) AS grade")
         positive = F.array(*(F.lit(logistic(learner.prior)) for learner in self._learners))[F.col("teacher")]
         quota = F.ceil(count * F.when(F.col("target") == 1, positive).otherwise(1 - positive))
-        return ranked.where(F.col("place") <= quota).select("key", "teacher", "target")
+        return best_graded(offers, ["teacher", "target"], "grade", quota).drop("grade")
 
     def _fetch(self, chosen: DataFrame) -> pa.Table:
         """The views of rows whose number the parameters bound, in a fixed order."""

@@ -1,13 +1,13 @@
 """What the text operators share on the Spark side: bounded Arrow lots, result columns and checkpoints."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,6 +117,22 @@ def fixed_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(order / 2.0**64 + 0.5 <= share).orderBy(order).limit(size)
 
 
+def best_graded(rows: DataFrame, group: Sequence[str], grade: str, quota: Column) -> DataFrame:
+    """The ``quota`` distinct rows of each group with the highest ``grade``. Ties go by the rows' hashes.
+
+    Groups and grades must be few and not null. Counts per grade tell where each group's quota ends, so at most that
+    many grades are broadcast and about that many rows are ranked. A plain top-k would gather a quota from every task.
+    """
+    columns, order = all_columns(rows), F.xxhash64(*all_columns(rows))
+    rows, best_first = settle(rows.distinct()), Window.partitionBy(*group).orderBy(F.desc(grade))
+    grades = rows.groupBy(*group, grade).agg(F.count("*").alias("_size"))
+    grades = grades.withColumn("_room", quota - F.sum("_size").over(best_first) + F.col("_size")).where("_room > 0")
+    share = (2 * F.col("_room") + 100) / F.col("_size")
+    thinned = rows.join(F.broadcast(grades), [*group, grade]).where(order / 2.0**64 + 0.5 <= share)
+    place = F.row_number().over(best_first.orderBy(F.desc(grade), order))
+    return thinned.withColumn("_place", place).where(F.col("_place") <= quota).select(*columns)
+
+
 def share_file(spark: SparkSession, content: bytes) -> str:
     """Store a small file in the shared folder, from where executors fetch it. Returns its name for ``SparkFiles``."""
     name = f"parapet-{hashlib.sha256(content).hexdigest()}"
