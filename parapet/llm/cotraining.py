@@ -246,7 +246,8 @@ class CoTraining:
     The content view reads ``text``. The metadata view reads the columns ``categories``, ``n_chars`` and the number of
     lines. Models are fitted on a fixed sample of at most ``max_labelled`` labelled documents. Each of the
     ``exchanges`` lets a view give ``per_exchange`` more pseudo-labels, chosen anew among all unlabelled documents
-    whose calibrated probability is at least ``confidence``, in the proportion of the classes.
+    whose calibrated probability is at least ``confidence``, in the proportion of the classes. A view takes no
+    pseudo-label whose opposite it holds with that same confidence.
 
     A null text is empty, a null category is a value of its own, and a null size is 0. Labels that are null or
     contradict each other are ignored, and repeated rows count once. A target that lacks one of its classes gives every
@@ -310,8 +311,10 @@ class CoTraining:
     def _most_confident(self, count: int, confidence: float) -> DataFrame:
         """About ``count`` pseudo-labels of each learner. Log-odds within about a percent of each other tie."""
         logits = F.array(*(quoted(learner.column) for learner in self._learners))
-        offers = self._with_logits().select("doc_id", "key", F.posexplode(logits).alias("teacher", "logit"))
-        offers = offers.where(F.abs("logit") >= np.log(confidence / (1 - confidence))).join(self._labels, "doc_id", "anti")
+        offers = self._with_logits().select("*", F.posexplode(logits).alias("teacher", "logit"))
+        sure, pupil = np.log(confidence / (1 - confidence)), logits[F.col("teacher").bitwiseXOR(1)]
+        is_lesson = (F.abs("logit") >= sure) & (F.signum("logit") * pupil > -sure)
+        offers = offers.where(is_lesson).join(self._labels.select("doc_id"), "doc_id", "anti")
         offers = offers.selectExpr("key", "teacher", "int(logit > 0) AS target", "floor(100 * log1p(abs(logit))) AS grade")
         positive = F.array(*(F.lit(logistic(learner.prior)) for learner in self._learners))[F.col("teacher")]
         quota = F.ceil(count * F.when(F.col("target") == 1, positive).otherwise(1 - positive))
