@@ -96,23 +96,37 @@ class _Features:
 
     def __init__(self, view: pa.StructArray):
         self.size, tokens, numbers = len(view), view.field("tokens"), view.field("numbers")
-        self.row, self.token = np.repeat(np.arange(self.size), np.diff(list_bounds(tokens))), tokens.flatten().to_numpy()
+        self.row = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(list_bounds(tokens)))
+        self.token = tokens.flatten().to_numpy()
         self.numbers = numbers.flatten().to_numpy().astype(float).reshape(self.size, -1 if self.size else 0)
 
+    def holders(self, among: np.ndarray | None = None) -> np.ndarray:
+        """Per token, how many rows hold it, or how many of those that ``among`` marks."""
+        counts = np.zeros(1 << _TOKEN_BITS, np.int32)
+        np.add.at(counts, self.token if among is None else self.token[among[self.row]], np.int32(1))
+        return counts
+
     def strongest(self, strength_of_token: np.ndarray) -> np.ndarray:
         """Per row, the greatest strength among its tokens, or 0."""
-        strengths, greatest = strength_of_token.astype(np.float32)[self.token], np.zeros(self.size, np.float32)
-        found = np.flatnonzero(strengths)
-        np.maximum.at(greatest, self.row[found], strengths[found])
+        found, greatest = (strength_of_token > 0)[self.token], np.zeros(self.size, np.float32)
+        np.maximum.at(greatest, self.row[found], strength_of_token[self.token[found]])
         return greatest
 
 
-def _by_token(tokens: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _by_token(tokens: np.ndarray, values: np.ndarray | float) -> np.ndarray:
     table = np.zeros(1 << _TOKEN_BITS, np.float32)
     table[tokens] = values
     return table
 
 
+def _most_telling(rows: _Features, target: np.ndarray) -> np.ndarray:
+    """The tokens with the greatest chi-square against the label, in rising order."""
+    seen, rate = rows.holders(), target.mean()
+    chi_square = (rows.holders(target == 1) - seen * rate) ** 2 / (seen * rate * (1 - rate) + 1)
+    tokens = np.flatnonzero(chi_square > _MIN_CHI_SQUARE)
+    return np.sort(tokens[np.argsort(-chi_square[tokens], kind="stable")[:_SELECTED_TOKENS]])
+
+
 @dataclass(frozen=True)
 class _Cues:
     """Tokens that point to the rarer class, each with a strength between 0 and 1.
@@ -129,7 +143,7 @@ class _Cues:
         """The cues, and each row's strongest as the other rows alone would rate it, so that its label does not leak."""
         is_rare = target == (target.mean() <= 0.5)
         rate = is_rare.mean()
-        rare, seen = (np.bincount(own, minlength=1 << _TOKEN_BITS) for own in (rows.token[is_rare[rows.row]], rows.token))
+        rare, seen = rows.holders(is_rare), rows.holders()
         tokens = np.flatnonzero(rare)
         rare, seen = rare[tokens], seen[tokens]
 
@@ -162,13 +176,9 @@ class _ViewModel:
 
     @classmethod
     def fit(cls, rows: _Features, target: np.ndarray) -> "_ViewModel":
-        seen, rate = np.bincount(rows.token, minlength=1), target.mean()
-        excess = np.bincount(rows.token, (target - rate)[rows.row], 1)
-        chi_square = excess**2 / (seen * rate * (1 - rate) + 1)
-        tokens = np.flatnonzero(chi_square > _MIN_CHI_SQUARE)
-        tokens = np.sort(tokens[np.argsort(-chi_square[tokens], kind="stable")[:_SELECTED_TOKENS]])
-        present, chosen = np.zeros((rows.size, len(tokens))), np.isin(rows.token, tokens)
-        present[rows.row[chosen], np.searchsorted(tokens, rows.token[chosen])] = 1
+        tokens = _most_telling(rows, target)
+        present, chosen = np.zeros((rows.size, len(tokens)), bool), (_by_token(tokens, 1) > 0)[rows.token]
+        present[rows.row[chosen], np.searchsorted(tokens, rows.token[chosen])] = True
         cues, strongest = _Cues.fit(rows, target)
         numbers = np.column_stack((rows.numbers, strongest))
         mean, spread = numbers.mean(axis=0), 2 * numbers.std(axis=0) + 0.01
@@ -221,6 +231,7 @@ class _Learner:
         model = _ViewModel.fit(*training)
         calibration = model.calibration(*held_out) if len(np.unique(held_out[1])) == 2 else (1.0, 0.0)
         if final:
+            del training, held_out
             model = _ViewModel.fit(*examples(self.training, self.held_out, self.lessons))
         return model.scaled(*calibration)
 
