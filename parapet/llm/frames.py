@@ -77,18 +77,23 @@ def unpack_row(df: DataFrame) -> DataFrame:
     return df.select(*(F.col("row").getField(name).alias(name) for name in own if name not in replaced), *added)
 
 
-def map_lots(df: DataFrame, compute: Callable[..., Columns], fields: str, lot_bytes: int = LOT_BYTES) -> DataFrame:
-    """Turn each lot of rows, sized by the first column, into any number of new rows."""
+def map_batches(df: DataFrame, compute: Callable[..., Iterator[Columns]], fields: str) -> DataFrame:
+    """Turn the Arrow batches of each partition into any number of new rows."""
     prepare(df.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
+    return df.mapInArrow(lambda batches: (_batch(columns, schema) for columns in compute(batches)), struct)
+
+
+def map_lots(df: DataFrame, compute: Callable[..., Columns], fields: str, lot_bytes: int = LOT_BYTES) -> DataFrame:
+    """Turn each lot of rows, sized by the first column, into any number of new rows."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for lot in lots(batch.column(0), lot_bytes):
-                yield _batch(compute(*batch[lot].columns), schema)
+                yield compute(*batch[lot].columns)
 
-    return df.mapInArrow(run, struct)
+    return map_batches(df, run, fields)
 
 
 def id_rank(name: str) -> Column:

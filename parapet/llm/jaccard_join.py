@@ -14,6 +14,7 @@ Shingles are compared by their 64-bit hashes.
 """
 
 from functools import cached_property, partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from parapet.kernels.arrays import offsets
 from parapet.llm.frames import Columns, id_rank, list_bounds, map_lots, nested, settle, unpack_row
+from parapet.llm.packed import PACKED_FIELDS, PackedAggregate, bucket_count
 from parapet.llm.pigeonhole import Partitioning
 from parapet.llm.words import Words, mix, run_starts, spread, window_hashes
 from parapet.operators.components import connected_components, with_component
@@ -30,6 +32,10 @@ from parapet.operators.skew import join_summary
 _TEXT = ["text_hash", "text_check"]
 _LIST = ["signature", "deleted"]
 _SUBSET_FIELDS = "signature BIGINT, size INT, band INT"
+_PLACEMENT = {"text_hash": "<i8", "text_check": "<i4", "size": "<i4", "band": "i1"}
+_SUBSET = np.dtype([("signature", "<u8"), *_PLACEMENT.items()])
+_TALLY = np.dtype([*_PLACEMENT.items(), ("count", "<i4")])
+_TEXT_BYTES_PER_BUCKET = 12 << 20
 _PARITY_WORDS = 8
 BLOCK_ROWS = 64
 
@@ -54,7 +60,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], offsets(np.bincount(row[distinct], minlength=len(texts)))
 
 
-def _filled_segments(shingles: np.ndarray, bounds: np.ndarray, scheme: Partitioning, **keys: pa.Array) -> Columns:
+def _filled_segments(shingles: np.ndarray, bounds: np.ndarray, scheme: Partitioning, **keys) -> Columns:
     """Every subset that isn't empty, with its set's ``keys`` and the number of such subsets that it has in the band."""
     cut = scheme.cut(shingles, bounds)
     filled = np.flatnonzero(np.bincount(cut.segment))
@@ -74,18 +80,49 @@ def _cleared(own: DataFrame, keys: list[str], scheme: Partitioning) -> DataFrame
     return settle(bands.where(F.col("count") == scheme.band_count("size")).select(*keys, "size"))
 
 
-def _lone_texts(texts: DataFrame, width: int, scheme: Partitioning) -> DataFrame:
-    """The texts that have so many segments to themselves that no other text can be similar."""
+def _sole_holders(subsets: np.ndarray) -> np.ndarray:
+    """One record per signature. Its ``size`` is 0 if different texts hold it."""
+    is_first = run_starts(subsets["signature"])
+    is_rival = ~is_first & run_starts(*(subsets[name] for name in _PLACEMENT))
+    holders = subsets.take(np.flatnonzero(is_first))
+    holders["size"][np.cumsum(is_first)[is_rival] - 1] = 0
+    return holders
+
+
+def _tally_key(tallies: np.ndarray) -> np.ndarray:
+    return (tallies["text_hash"] ^ tallies["band"]).view(np.uint64)
+
+
+def _summed(tallies: np.ndarray) -> np.ndarray:
+    first = np.flatnonzero(run_starts(*(tallies[name] for name in _PLACEMENT)))
+    sums = tallies.take(first)
+    sums["count"] = np.add.reduceat(tallies["count"], first)
+    return sums
+
+
+def _lone_texts(texts: DataFrame, width: int, scheme: Partitioning, buckets: int) -> DataFrame:
+    """The texts that have so many segments to themselves that no other text can be similar.
+
+    This pass has a record for about every second word of the corpus, so its records travel packed.
+    """
+    by_signature = PackedAggregate(_SUBSET, itemgetter("signature"), _sole_holders, buckets)
+    by_placement = PackedAggregate(_TALLY, _tally_key, _summed, buckets)
 
     def subsets(lot: pa.Array, text_hash: pa.Array, text_check: pa.Array) -> Columns:
-        return _filled_segments(*shingle_sets(lot, width), scheme, text_hash=text_hash, text_check=text_check)
+        keys = {"text_hash": text_hash.to_numpy(), "text_check": text_check.to_numpy()}
+        return by_signature.pack(**_filled_segments(*shingle_sets(lot, width), scheme, **keys))
+
+    def unshared(holders: np.ndarray) -> Columns:
+        sole = holders.take(np.flatnonzero(holders["size"]))
+        return by_placement.pack(count=1, **{name: sole[name] for name in _PLACEMENT})
 
-    segments = map_lots(texts, subsets, f"{_SUBSET_FIELDS}, text_hash BIGINT, text_check INT")
-    placement = [*_TEXT, "size", "band"]
-    owners = segments.groupBy("signature").agg(
-        F.max("text_hash").alias("last_hash"), *(F.min(name).alias(name) for name in placement)
-    )
-    return _cleared(owners.where("text_hash = last_hash").groupBy(placement).count(), _TEXT, scheme)
+    def as_rows(tallies: np.ndarray) -> Columns:
+        return {name: tallies[name].copy() for name in _TALLY.names}
+
+    tallies = by_signature.finish(map_lots(texts, subsets, PACKED_FIELDS), unshared, PACKED_FIELDS)
+    own = by_placement.finish(tallies, as_rows, "text_hash BIGINT, text_check INT, size INT, band INT, count INT")
+    # Placements whose keys collide may still be in several rows.
+    return _cleared(own.groupBy(*_PLACEMENT).agg(F.sum("count").alias("count")), _TEXT, scheme)
 
 
 def _shared_subsets(sets: DataFrame, scheme: Partitioning) -> DataFrame:
@@ -128,7 +165,12 @@ class JaccardJoin:
             raise ValueError("shingle_words must be at least 1")
         self._docs, self._scheme, self._block_rows = docs, Partitioning(percent), block_rows
         texts = docs.select("text", *_text_key())
-        self._lone = _lone_texts(texts, shingle_words, self._scheme)
+        copies = docs.select("doc_id", F.octet_length("text").alias("bytes"), *_text_key()).groupBy(_TEXT)
+        distinct = settle(copies.agg(*(F.min(name).alias(name) for name in ("doc_id", "bytes"))))
+        text_bytes = distinct.agg(F.sum("bytes")).first()[0] or 0
+        buckets = bucket_count(docs.sparkSession, text_bytes // _TEXT_BYTES_PER_BUCKET)
+        self._first_ids = distinct.drop("bytes")
+        self._lone = _lone_texts(texts, shingle_words, self._scheme, buckets)
         others = texts.join(self._lone, _TEXT, "anti").select(texts.columns)
         fields = "text_hash BIGINT, text_check INT, shingles ARRAY<BIGINT>, parity ARRAY<BIGINT>"
         sets = map_lots(others, partial(_sets, width=shingle_words), fields).dropDuplicates(_TEXT)
@@ -255,10 +297,6 @@ class JaccardJoin:
         pairs = probes.join(listed, [*part, "rows", "columns"]).where(is_possible & (b < a))
         return pairs.select(a.node.alias("a"), b.node.alias("b")).distinct()
 
-    @cached_property
-    def _first_ids(self) -> DataFrame:
-        return settle(self._docs.select("doc_id", *_text_key()).groupBy(_TEXT).agg(F.min("doc_id").alias("doc_id")))
-
     def _named(self, sets: DataFrame) -> DataFrame:
         """Per text with words: the ``name`` of its component, and whether it ``is_first`` there."""
         lone = self._lone.join(self._first_ids, _TEXT).selectExpr(*_TEXT, "size", "doc_id AS name", "true AS is_first")
