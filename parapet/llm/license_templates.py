@@ -4,12 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``required`` are the words that tell this license from similar ones; a match must align all of them."""
+    """``required`` are the words that tell this license from similar ones; a match must align all of them.
+
+    ``max_gap`` sets how many words may stand between two aligned ones, for a phrase of everyday words.
+    """
 
     license: str
     category: str
     text: str
     required: str = ""
+    max_gap: int | None = None
 
 
 PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
@@ -83,5 +87,5 @@ TEMPLATES = (
             (f"Licensed under a Creative Commons {name} {version} License.", f"Commons {name}"),
         )
     ),
-    Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved.", "reserved"),
+    Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved.", "reserved", max_gap=6),
 )

@@ -1,13 +1,14 @@
 """Finding license texts and notices anywhere in a document, by patience alignment with templates.
 
-An alignment that covers enough of a template must contain one of a few *seed* words, so only the stretches around
-those are aligned. Everything else is passed over with one vectorised look at its words.
+An alignment that covers enough of a template must contain one of a few *seed* words, so only the stretches that
+grow from those are aligned. Everything else is passed over with one vectorised look at its words.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parapet.llm.frames import Columns, with_computed
 from parapet.llm.license_templates import TEMPLATES, Template
-from parapet.llm.patience import align
+from parapet.llm.patience import Pair, align
 from parapet.llm.words import ALPHANUMERIC, Words
 
 # Templates are ASCII, so any other character, such as a curly quote, parts words.
@@ -34,36 +35,102 @@ class _Match(NamedTuple):
     coverage: float
     first: int
     end: int
-    template: Template
+    pairs: list[Pair]
+    pattern: "_Pattern"
+
+
+class _Reach(NamedTuple):
+    """A point up to which a stretch can grow on one side."""
+
+    aligned: int
+    length: int
+
+    @property
+    def gain(self) -> int:
+        """What growing this far adds to the merit."""
+        return 3 * self.aligned - self.length
 
 
 class _Pattern:
     """A template as codes of the templates' joint vocabulary."""
 
-    def __init__(self, template: Template, words: list[int], required: list[int], rarity: list, min_coverage: float):
+    def __init__(
+        self, template: Template, words: list[int], required: list[int], rarity: list, min_coverage: float, gap: int
+    ):
         if not words or not set(required) <= set(words):
             raise ValueError(f"The template for {template.license} must have words, among them its required ones")
         self.template, self.words, self.required, self.bag = template, words, set(required), Counter(words)
         self.needed = math.ceil(min_coverage * len(words) - 1e-9)
-        self.margin = len(words) // 3 + 1
-        # A match lacks at most len - needed words, so it has one of any more than that.
+        self.spare = len(words) - self.needed
+        self.max_gap = gap + len(words) // 2 if template.max_gap is None else template.max_gap
+        self.positions = {word: [at for at, own in enumerate(words) if own == word] for word in self.bag}
+        # A match lacks at most the spare words, so it has one of any more than that.
         rarest_first = sorted(required or words, key=rarity.__getitem__, reverse=True)
-        seeds = set(rarest_first[: 1 if required else len(words) - self.needed + 1])
+        seeds = set(rarest_first[: 1 if required else self.spare + 1])
         self.seeds = [(word, position) for position, word in enumerate(words) if word in seeds]
 
-    def match(self, stretch: list[int], origin: int) -> _Match | None:
-        if not self.required.issubset(stretch) or (self.bag & Counter(stretch)).total() < self.needed:
-            return None
-        pairs = align(stretch, self.words)
-        if len(pairs) < self.needed or not self.required.issubset(self.words[at] for _, at in pairs):
-            return None
-        first, end = origin + pairs[0][0], origin + pairs[-1][0] + 1
-        merit = 3 * len(pairs) - len(self.words) - (end - first)
-        return _Match(merit, len(pairs) / len(self.words), first, end, self.template)
+    def may_match(self, bag: Counter) -> bool:
+        return self.required <= bag.keys() and (self.bag & bag).total() >= self.needed
+
+    def grow(self, codes: list[int], start: Pair, step: int) -> list[_Reach]:
+        """Follow the template from an aligned pair, by a ``step`` of 1 or -1, while its words come within the gap."""
+        # chains[n] has the last pairs of the chains of n words, as distances from the start in text and template.
+        chains, reaches, length, last = [[(0, 0)]], [_Reach(0, 0)], 1, 0
+        while (oldest := length - self.max_gap - 1) <= last and 0 <= (at := start[0] + step * length) < len(codes):
+            for position in self.positions.get(codes[at], ()):
+                passed = step * (position - start[1])
+                for aligned in range(min(len(chains), passed), max(passed - self.spare - 1, 0), -1):
+                    if any(oldest <= a < length and b < passed for a, b in reversed(chains[aligned - 1])):
+                        if aligned == len(chains):
+                            chains.append([])
+                        if aligned == len(chains) - 1:
+                            reaches.append(_Reach(aligned, length))
+                        chains[aligned].append((last := length, passed))
+                        break
+            length += 1
+        return reaches
+
+    def match(self, codes: list[int], seed: Pair) -> _Match | None:
+        """Of the stretches that grow from a seed and cover enough, the one with the most merit."""
+        sides = product(self.grow(codes, seed, -1), self.grow(codes, seed, 1))
+        stretches = {
+            (-left.gain - right.gain, seed[0] - left.length, seed[0] + right.length + 1)
+            for left, right in sides
+            if left.aligned + 1 + right.aligned >= self.needed
+        }
+        for _, low, high in sorted(stretches):
+            if not self.required.issubset(stretch := codes[low:high]):
+                continue
+            pairs = [(low + at, position) for at, position in align(stretch, self.words)]
+            if len(pairs) >= self.needed and self.required.issubset(self.words[at] for _, at in pairs):
+                first, end = pairs[0][0], pairs[-1][0] + 1
+                merit = 3 * len(pairs) - len(self.words) - (end - first)
+                return _Match(merit, len(pairs) / len(self.words), first, end, pairs, self)
+        return None
+
+    def complete(self, match: _Match, codes: list[int], taken: np.ndarray) -> _Match:
+        """Add the template's first and last words from beyond an insertion, short of the words that are ``taken``.
+
+        They must all be there or outweigh the insertion, so that stray words of the text around don't count.
+        """
+
+        def furthest(start: Pair, step: int, remaining: int) -> _Reach:
+            beyond = taken[start[0] :: step][1:]
+            free = (reach for reach in self.grow(codes, start, step) if not beyond[: reach.length].any())
+            return max(free, key=lambda reach: (reach.aligned == remaining, reach.gain))
+
+        left = furthest(match.pairs[0], -1, match.pairs[0][1])
+        right = furthest(match.pairs[-1], 1, len(self.words) - 1 - match.pairs[-1][1])
+        coverage = (left.aligned + len(match.pairs) + right.aligned) / len(self.words)
+        return match._replace(coverage=coverage, first=match.first - left.length, end=match.end + right.length)
+
+
+def _rank(match: _Match) -> tuple:
+    return -match.merit, -match.coverage, match.first, match.end, match.pattern.template.license
 
 
 class _Catalogue:
-    def __init__(self, templates: Sequence[Template], min_coverage: float):
+    def __init__(self, templates: Sequence[Template], min_coverage: float, gap: int):
         wordings = pa.array([part for template in templates for part in (template.text, template.required)], pa.string())
         words = Words(wordings, _WORD_BYTES, fold_case=True)
         self.vocabulary = words.vocabulary
@@ -73,26 +140,29 @@ class _Catalogue:
         codes = [own.tolist() for own in np.split(words.codes, words.bounds[1:-1])]
         self.seeded = defaultdict(list)
         for template, own, required in zip(templates, codes[::2], codes[1::2]):
-            pattern = _Pattern(template, own, required, rarity, min_coverage)
+            pattern = _Pattern(template, own, required, rarity, min_coverage, gap)
             for word, position in pattern.seeds:
                 self.seeded[word].append((pattern, position))
 
     def matches(self, codes: list[int], seeds: list[int]) -> list[_Match]:
         """The matches in one text, best first. Of those that overlap, only the best stays."""
-        stretches = {
-            (pattern, (seed - position) // pattern.margin * pattern.margin)
-            for seed in seeds
-            for pattern, position in self.seeded[codes[seed]]
-        }
-        found = set()
-        for pattern, start in stretches:
-            low, high = max(start - pattern.margin, 0), start + len(pattern.words) + 2 * pattern.margin
-            found.add(pattern.match(codes[low:high], low))
+        bag, found, aligned = Counter(codes), [], defaultdict(set)
+        seeded = {pattern for word in bag.keys() & self.seeded.keys() for pattern, _ in self.seeded[word]}
+        possible = {pattern for pattern in seeded if pattern.may_match(bag)}
+        for seed in seeds:
+            for pattern, position in self.seeded[codes[seed]]:
+                is_open = pattern in possible and (seed, position) not in aligned[pattern]
+                if is_open and (match := pattern.match(codes, (seed, position))):
+                    found.append(match)
+                    aligned[pattern].update(match.pairs)
         chosen, taken = [], np.zeros(len(codes), bool)
-        for match in sorted(found - {None}, key=lambda match: (-match.merit, -match.coverage, *match[2:])):
+        for match in sorted(found, key=_rank):
             if not taken[match.first : match.end].any():
                 taken[match.first : match.end] = True
                 chosen.append(match)
+        for number, match in enumerate(chosen):
+            chosen[number] = match = match.pattern.complete(match, codes, taken)
+            taken[match.first : match.end] = True
         return chosen
 
 
@@ -105,22 +175,31 @@ def _scan(texts: pa.Array, catalogue: _Catalogue) -> Columns:
         own = slice(*words.bounds[row : row + 2])
         for match in catalogue.matches(codes[own].tolist(), np.flatnonzero(is_seed[own]).tolist()):
             span = words.character_span(own.start + match.first, own.start + match.end)
-            matches[row].append((match.template.license, match.template.category, match.coverage, *span))
+            template = match.pattern.template
+            matches[row].append((template.license, template.category, match.coverage, *span))
     license, category, coverage = zip(*(own[0][:3] if own else (None, None, 0.0) for own in matches))
     return {"license": license, "category": category, "coverage": coverage, "matches": matches}
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8, gap: int = 16
+) -> DataFrame:
     """Add the ``matches`` in each row's ``text``, and the ``license``, ``category`` and ``coverage`` of the best one.
 
-    Coverage is the share of a template's words that align, in order, with a stretch of about its length; case,
-    punctuation and line breaks don't count. A match needs ``min_coverage`` and tells its ``start`` and ``end`` in code
-    points. The best has the most aligned words net of missing and inserted ones; ties go to the higher coverage, then
-    to the earlier place, then to the license's name.
+    Coverage is the share of a template's words that align, in order, with a stretch of the text; case, punctuation and
+    line breaks don't count. Between two aligned words may stand ``gap`` others, enough for a clause, plus half as many
+    as the template has, unless it sets its own ``max_gap``.
+
+    A match needs ``min_coverage`` and tells its ``start`` and ``end`` in code points. The best has the stretch with the
+    most aligned words net of missing and inserted ones; ties go to the higher coverage, then to the earlier place, then
+    to the license's name.
 
     A text that is null or has no match gets an empty list, nulls and a coverage of 0. Each row is scanned by itself.
     Columns with the result's names are replaced, and all others pass through.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
-    return with_computed(docs, partial(_scan, catalogue=_Catalogue(templates, min_coverage)), _FIELDS, F.col("text"))
+    if gap < 0:
+        raise ValueError("gap must not be negative")
+    catalogue = _Catalogue(templates, min_coverage, gap)
+    return with_computed(docs, partial(_scan, catalogue=catalogue), _FIELDS, F.col("text"))

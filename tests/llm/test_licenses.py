@@ -55,6 +55,35 @@ def test_edited_repeated_and_misleading_notices(spark):
     assert_rows(scan_licenses(documents(spark, enumerate(cases))).select("doc_id", "matches.license"), enumerate(cases.values()))
 
 
+def found_in(spark, texts):
+    """For each text, the license, coverage and wording of its matches."""
+    rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    return [[(own.license, own.coverage, row.text[own.start : own.end]) for own in row.matches] for row in rows]
+
+
+def test_a_notice_with_an_inserted_clause_matches_alike_at_every_offset(spark):
+    notice = "under the terms of the GNU General Public License as published by the Free Software Foundation, version 3"
+    header = f"This program is free software: you can redistribute it and/or modify it {notice}."
+    texts = [f"{prose(offset, offset)} {header} {prose(0, 30)}" for offset in range(60)]
+    assert found_in(spark, texts) == [[("GPL-3.0", 8 / 9, notice)]] * 60
+
+
+def test_a_stretch_grows_over_clauses_but_not_into_its_neighbours(spark):
+    # These notices are made up for the test.
+    clause = "as both of its authors agreed in writing last spring"
+    wordy = f"Licensed, {clause}, under the Apache License, {clause}, Version 2.0"
+    cases = {
+        wordy: [("Apache-2.0", 1.0, wordy)],
+        f"Licensed under the Apache License {prose(1, 100)} Version 2.0": [],
+        "Released under the MIT License. Fonts are under the BSD 2-Clause License.": [
+            ("MIT", 1.0, "Released under the MIT License"),
+            ("BSD-2-Clause", 6 / 7, "under the BSD 2-Clause License"),
+        ],
+        "All who came for the talk on fishing rights found that the seats in front were reserved.": [],
+    }
+    assert found_in(spark, cases) == list(cases.values())
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "p q x s t"), (None, "p q x s t")]
     docs = documents(spark, rows).withColumn("License", F.lit(3))
