@@ -1,4 +1,7 @@
-"""The standard wording of common licenses and of the one-line notices that name them, under their SPDX ids."""
+"""The standard wording of common licenses and of the notices that name them, under their SPDX ids.
+
+MIT, ISC, BSD and the Unlicense are here in full. Apache, GNU, MPL and Creative Commons have only their notices.
+"""
 
 from typing import NamedTuple
 
@@ -7,6 +10,7 @@ class Template(NamedTuple):
     """``required`` are the words that tell this license from similar ones; a match must align all of them.
 
     ``max_gap`` sets how many words may stand between two aligned ones, for a phrase of everyday words.
+    ``opening`` is a start of ``text`` that is enough to name the license. Coverage still counts against all of it.
     """
 
     license: str
@@ -14,6 +18,7 @@ class Template(NamedTuple):
     text: str
     required: str = ""
     max_gap: int | None = None
+    opening: str = ""
 
 
 PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
@@ -41,6 +46,35 @@ _MPL = """This Source Code Form is subject to the terms of the Mozilla Public Li
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# What follows the openings above, to the end of each license.
+_MIT_REST = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_UNLICENSE_REST = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In
+jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY
+OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to https://unlicense.org/"""
+
 # Per GNU license: its id, its kind and its version.
 _GNU_LICENSES = [
     ("GPL-2.0", "General", "2"),
@@ -60,16 +94,16 @@ _COMMONS_LICENSES = [
 ]
 
 TEMPLATES = (
-    Template("MIT", PERMISSIVE, _MIT),
+    Template("MIT", PERMISSIVE, f"{_MIT} {_MIT_REST}", opening=_MIT),
     Template("MIT", PERMISSIVE, "Released under the MIT License.", "MIT License"),
-    Template("ISC", PERMISSIVE, _ISC),
-    Template("BSD-2-Clause", PERMISSIVE, _BSD_2),
+    Template("ISC", PERMISSIVE, f"{_ISC} {_ISC_REST}", opening=_ISC),
+    Template("BSD-2-Clause", PERMISSIVE, f"{_BSD_2} {_BSD_REST}", opening=_BSD_2),
     Template("BSD-2-Clause", PERMISSIVE, "Released under the BSD 2-Clause License.", "BSD 2"),
-    Template("BSD-3-Clause", PERMISSIVE, _BSD_3, "endorse"),
+    Template("BSD-3-Clause", PERMISSIVE, f"{_BSD_3} {_BSD_REST}", "endorse", opening=_BSD_3),
     Template("BSD-3-Clause", PERMISSIVE, "Released under the BSD 3-Clause License.", "BSD 3"),
     Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache"),
     Template("Apache-2.0", PERMISSIVE, "Licensed under the Apache License, Version 2.0.", "Apache 2"),
-    Template("Unlicense", PERMISSIVE, _UNLICENSE, "unencumbered"),
+    Template("Unlicense", PERMISSIVE, f"{_UNLICENSE} {_UNLICENSE_REST}", "unencumbered", opening=_UNLICENSE),
     Template("CC0-1.0", PERMISSIVE, "CC0 1.0 Universal", "CC0"),
     Template("MPL-2.0", COPYLEFT, _MPL, "Mozilla"),
     Template("MPL-2.0", COPYLEFT, "Licensed under the Mozilla Public License 2.0.", "Mozilla 2"),

@@ -6,9 +6,10 @@ grow from those are aligned. Everything else is passed over with one vectorised
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import product
+from itertools import batched, product
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from parapet.llm.frames import Columns, with_computed
 from parapet.llm.license_templates import TEMPLATES, Template
 from parapet.llm.patience import Pair, align
-from parapet.llm.words import ALPHANUMERIC, Words
+from parapet.llm.words import ALPHANUMERIC, Words, spread
 
 # Templates are ASCII, so any other character, such as a curly quote, parts words.
 _WORD_BYTES = ALPHANUMERIC & (np.arange(256) < 0x80)
+# With more seeds than this in a text, it pays to rule out in one sweep those that cannot grow far enough.
+_FEW_SEEDS = 4
 _FIELDS = """
     license STRING, category STRING, coverage DOUBLE,
     matches ARRAY<STRUCT<license: STRING, category: STRING, coverage: DOUBLE, start: INT, end: INT>>
@@ -62,8 +65,12 @@ class _Pattern:
         self.template, self.words, self.required, self.bag = template, words, set(required), Counter(words)
         self.needed = math.ceil(min_coverage * len(words) - 1e-9)
         self.spare = len(words) - self.needed
-        self.max_gap = gap + len(words) // 2 if template.max_gap is None else template.max_gap
+        self.gap, self.long_gap = (gap, gap + len(words) // 2) if template.max_gap is None else [template.max_gap] * 2
         self.positions = {word: [at for at, own in enumerate(words) if own == word] for word in self.bag}
+        self.triples = defaultdict(list)
+        for position, triple in enumerate(zip(words, words[1:], words[2:])):
+            self.triples[1, *triple].append(position)
+            self.triples[-1, *triple].append(position + 2)
         # A match lacks at most the spare words, so it has one of any more than that.
         rarest_first = sorted(required or words, key=rarity.__getitem__, reverse=True)
         seeds = set(rarest_first[: 1 if required else self.spare + 1])
@@ -72,24 +79,72 @@ class _Pattern:
     def may_match(self, bag: Counter) -> bool:
         return self.required <= bag.keys() and (self.bag & bag).total() >= self.needed
 
+    def _chain_lengths(self, codes: np.ndarray, step: int) -> dict[Pair, int]:
+        """The words that each pair can reach against ``step``, itself included. Hopeless pairs are left out."""
+        text, words, lengths, longest = np.append(codes[::step], [-1, -1]), self.words[::step], {}, 0
+        behind = np.zeros(len(text) + self.long_gap, np.int32)
+        for passed, position in enumerate(range(len(words))[::step], 1):
+            at = np.flatnonzero(text == words[passed - 1])
+            at = at[passed - behind[at] - 1 <= self.spare]
+            aligned = behind[at] + 1
+            if passed - (longest := aligned.max(initial=longest)) > self.spare:
+                return {}
+            in_a_row = passed > 2 and (text[at - 1] == words[passed - 2]) & (text[at - 2] == words[passed - 3])
+            which, within = spread(at + 1, at + 2 + np.where(in_a_row, self.long_gap, self.gap))
+            np.maximum.at(behind, within, aligned[which])
+            places = at if step == 1 else len(codes) - 1 - at
+            lengths.update(zip(product(places.tolist(), [position]), aligned.tolist()))
+        return lengths
+
+    def find(self, codes: list[int], seeds: list[Pair]) -> Iterator[_Match]:
+        """The matches that grow from a text's seeds."""
+        if len(seeds) > _FEW_SEEDS:
+            before = self._chain_lengths(text := np.array(codes), 1)
+            after = before and self._chain_lengths(text, -1)
+            seeds = [seed for seed in seeds if before.get(seed, 0) + after.get(seed, 0) > self.needed]
+
+        def agreeing_neighbours(seed: Pair) -> int:
+            (at, position), back = seed, min(*seed, 4)
+            return sum(map(eq, codes[at - back : at + 5], self.words[position - back : position + 5]))
+
+        # The surest seeds go first. Those inside a good match would only find it again.
+        settled = set()
+        for seed in sorted(seeds, key=agreeing_neighbours, reverse=True):
+            if seed[0] not in settled and (match := self.match(codes, seed)):
+                yield match
+                if match.merit > 0:
+                    settled.update(range(match.first, match.end))
+
     def grow(self, codes: list[int], start: Pair, step: int) -> list[_Reach]:
         """Follow the template from an aligned pair, by a ``step`` of 1 or -1, while its words come within the gap."""
         # chains[n] has the last pairs of the chains of n words, as distances from the start in text and template.
         chains, reaches, length, last = [[(0, 0)]], [_Reach(0, 0)], 1, 0
-        while (oldest := length - self.max_gap - 1) <= last and 0 <= (at := start[0] + step * length) < len(codes):
-            for position in self.positions.get(codes[at], ()):
-                passed = step * (position - start[1])
-                for aligned in range(min(len(chains), passed), max(passed - self.spare - 1, 0), -1):
-                    if any(oldest <= a < length and b < passed for a, b in reversed(chains[aligned - 1])):
-                        if aligned == len(chains):
-                            chains.append([])
+        while length - last - 1 <= self.long_gap and 0 <= (at := start[0] + step * length) < len(codes):
+            if positions := self.positions.get(codes[at]):
+                resumed = self.triples.get((step, *codes[max(at + step - 1, 0) : at + step + 2]), ())
+                for position in positions if length - last - 1 <= self.gap else resumed:
+                    passed = step * (position - start[1])
+                    oldest = length - 1 - (self.long_gap if position in resumed else self.gap)
+                    if aligned := self._lengthen(chains, oldest, length, passed):
+                        last = length
                         if aligned == len(chains) - 1:
                             reaches.append(_Reach(aligned, length))
-                        chains[aligned].append((last := length, passed))
-                        break
             length += 1
         return reaches
 
+    def _lengthen(self, chains: list[list[Pair]], oldest: int, length: int, passed: int) -> int:
+        """Add a pair to the longest chain that can take it, and return that chain's words; 0 if there is none."""
+        for aligned in range(min(len(chains), passed), max(passed - self.spare - 1, 0), -1):
+            for in_text, in_template in reversed(chains[aligned - 1]):
+                if in_text < oldest:
+                    break
+                if in_template < passed and in_text < length:
+                    if aligned == len(chains):
+                        chains.append([])
+                    chains[aligned].append((length, passed))
+                    return aligned
+        return 0
+
     def match(self, codes: list[int], seed: Pair) -> _Match | None:
         """Of the stretches that grow from a seed and cover enough, the one with the most merit."""
         sides = product(self.grow(codes, seed, -1), self.grow(codes, seed, 1))
@@ -131,37 +186,41 @@ def _rank(match: _Match) -> tuple:
 
 class _Catalogue:
     def __init__(self, templates: Sequence[Template], min_coverage: float, gap: int):
-        wordings = pa.array([part for template in templates for part in (template.text, template.required)], pa.string())
+        wordings = pa.array([part for own in templates for part in (own.text, own.required, own.opening)], pa.string())
         words = Words(wordings, _WORD_BYTES, fold_case=True)
         self.vocabulary = words.vocabulary
         # Long words, and those that few templates repeat, are the least likely in ordinary text.
         uses = Counter(word for text in wordings.to_pylist() for word in text.encode().split() if word.islower())
         rarity = [(word.isalpha(), len(word) > 4 or word not in uses, len(word)) for word in self.vocabulary.to_pylist()]
         codes = [own.tolist() for own in np.split(words.codes, words.bounds[1:-1])]
-        self.seeded = defaultdict(list)
-        for template, own, required in zip(templates, codes[::2], codes[1::2]):
-            pattern = _Pattern(template, own, required, rarity, min_coverage, gap)
-            for word, position in pattern.seeds:
-                self.seeded[word].append((pattern, position))
+        self.seeded, self.whole = defaultdict(list), {}
+        for template, (own, required, opening) in zip(templates, batched(codes, 3)):
+            if own[: len(opening)] != opening:
+                raise ValueError(f"The template for {template.license} must start with its opening")
+            parts = [own, opening] if opening else [own]
+            patterns = [_Pattern(template, part, required, rarity, min_coverage, gap) for part in parts]
+            for pattern in patterns:
+                self.whole[pattern] = patterns[0]
+                for word, position in pattern.seeds:
+                    self.seeded[word].append((pattern, position))
 
     def matches(self, codes: list[int], seeds: list[int]) -> list[_Match]:
         """The matches in one text, best first. Of those that overlap, only the best stays."""
-        bag, found, aligned = Counter(codes), [], defaultdict(set)
+        bag, pairs = Counter(codes), defaultdict(list)
         seeded = {pattern for word in bag.keys() & self.seeded.keys() for pattern, _ in self.seeded[word]}
         possible = {pattern for pattern in seeded if pattern.may_match(bag)}
         for seed in seeds:
             for pattern, position in self.seeded[codes[seed]]:
-                is_open = pattern in possible and (seed, position) not in aligned[pattern]
-                if is_open and (match := pattern.match(codes, (seed, position))):
-                    found.append(match)
-                    aligned[pattern].update(match.pairs)
+                if pattern in possible:
+                    pairs[pattern].append((seed, position))
+        found = [match for pattern, own in pairs.items() for match in pattern.find(codes, own)]
         chosen, taken = [], np.zeros(len(codes), bool)
         for match in sorted(found, key=_rank):
             if not taken[match.first : match.end].any():
                 taken[match.first : match.end] = True
                 chosen.append(match)
         for number, match in enumerate(chosen):
-            chosen[number] = match = match.pattern.complete(match, codes, taken)
+            chosen[number] = match = self.whole[match.pattern].complete(match, codes, taken)
             taken[match.first : match.end] = True
         return chosen
 
@@ -187,12 +246,13 @@ def scan_licenses(
     """Add the ``matches`` in each row's ``text``, and the ``license``, ``category`` and ``coverage`` of the best one.
 
     Coverage is the share of a template's words that align, in order, with a stretch of the text; case, punctuation and
-    line breaks don't count. Between two aligned words may stand ``gap`` others, enough for a clause, plus half as many
-    as the template has, unless it sets its own ``max_gap``.
+    line breaks don't count. Between two aligned words may stand ``gap`` others, enough for a clause. Where three of
+    the template's words in a row lie beyond them, half its length may be added. Its own ``max_gap`` replaces both.
 
     A match needs ``min_coverage`` and tells its ``start`` and ``end`` in code points. The best has the stretch with the
     most aligned words net of missing and inserted ones; ties go to the higher coverage, then to the earlier place, then
-    to the license's name.
+    to the license's name. A license that is cut short or rewritten is still found if it has ``min_coverage`` of the
+    template's ``opening``. Its coverage is that of the whole template, and so may be lower.
 
     A text that is null or has no match gets an empty list, nulls and a coverage of 0. Each row is scanned by itself.
     Columns with the result's names are replaced, and all others pass through.

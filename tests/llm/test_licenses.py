@@ -39,7 +39,7 @@ def test_every_template_is_told_from_the_others_inside_a_long_text(spark):
 
 
 def test_edited_repeated_and_misleading_notices(spark):
-    mit = TEMPLATES[0].text
+    mit = TEMPLATES[0].opening
     cases = {
         edited(mit, 1, 8).replace("\n", "\n * "): ["MIT"],
         " ".join(reversed(mit.split())): [],
@@ -84,6 +84,33 @@ def test_a_stretch_grows_over_clauses_but_not_into_its_neighbours(spark):
     assert found_in(spark, cases) == list(cases.values())
 
 
+def test_span_and_coverage_are_those_of_the_whole_license(spark):
+    grant = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted, provided that the above copyright notice and this permission notice appear in all copies"""
+    part = f"""{grant}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS"""
+    whole = f"""{part}. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+    DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+    NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"""
+    words = {whole: 112, part: 59, grant: 34}
+    found = found_in(spark, [f"{prose(1, 20)} {copy}. {prose(2, 100)}" for copy in words])
+    assert found == [[("ISC", count / words[whole], copy)] for copy, count in words.items()]
+
+
+def test_an_opening_names_its_license_without_covering_it(spark):
+    short = [template for template in TEMPLATES if template.opening]
+    assert [template.license for template in short] == ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"]
+    for template, ((license, coverage, wording),) in zip(short, found_in(spark, [own.opening for own in short])):
+        assert (license, f"{wording}.") == (template.license, template.opening) and coverage < 0.6
+
+
+def test_whole_licenses_side_by_side_and_around_an_inserted_passage(spark):
+    mit = TEMPLATES[0]
+    interrupted = f"{mit.opening} {prose(1, 60)}{mit.text.removeprefix(mit.opening)}"
+    whole = ("MIT", 1.0, mit.text[:-1])
+    assert found_in(spark, [f"{mit.text} " * 3, interrupted]) == [[whole] * 3, [("MIT", 1.0, interrupted[:-1])]]
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "p q x s t"), (None, "p q x s t")]
     docs = documents(spark, rows).withColumn("License", F.lit(3))
