@@ -2,20 +2,22 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parapet.cities import compaction
 from parapet.cities.config import with_row_box
+from parapet.cities.requests import in_sessions, loads_by_session
 from parapet.cities.store import CityStore, Layer
-from parapet.cities.views import CityViews
+from parapet.cities.views import CityViews, Outcome
 from parapet.operators.footprints import CELL_RESOLUTIONS
 from parapet.operators.skew import join_summary
-from parapet.session import LOT_ROWS, table_in_lots
+from parapet.session import table_in_lots
 from parapet.sources.tables import read_table
 
+_LOAD_FIELDS = "session_no bigint, city string, first_request bigint"
+
 
 def published_cities(spark: SparkSession, data_dir: str, out: str | None) -> CityViews:
     views = CityViews(CityStore.over(spark, data_dir, out))
@@ -42,26 +44,29 @@ def city_load_restart(spark: SparkSession, data_dir: str, out: str | None = None
     return overview.select("city", "action", "building_count", "distinct_ids", "cells_r9")
 
 
-def _user_sessions(spark: SparkSession, data_dir: str) -> Iterator[Iterator[Row]]:
-    requests = read_table(spark, data_dir, "load_requests").orderBy("request_id").toLocalIterator()
-    return (session for _, session in groupby(requests, lambda request: request.session_id))
-
-
 def city_publish(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Serve users' load requests in order. A new user session starts without views but finds the store."""
     views = CityViews(CityStore.over(spark, data_dir, out))
+    requests = in_sessions(read_table(spark, data_dir, "load_requests"))
 
     def answers() -> Iterator[tuple]:
-        for session in _user_sessions(spark, data_dir):
+        for loads in loads_by_session(requests, views.store.cities):
             views.close()
-            for lot in batched(session, LOT_ROWS):
-                for request, (outcome, view) in zip(lot, views.serve([request.city for request in lot])):
-                    details = (view.name, view.row_count, None) if view else (None, None, views.known_cities)
-                    yield request.request_id, str(outcome), *details
+            for load, (outcome, view) in zip(loads, views.serve([load.city for load in loads])):
+                yield *load, str(outcome), view.name, view.row_count
         views.close()
 
-    schema = "request_id bigint, outcome string, view_name string, building_count bigint, known_cities string"
-    return table_in_lots(spark, answers(), schema)
+    schema = f"{_LOAD_FIELDS}, outcome string, view_name string, building_count bigint"
+    served = requests.join(table_in_lots(spark, answers(), schema), ["session_no", "city"], "left")
+    is_refused, is_repeat = F.isnull("view_name"), F.col("request_id") > F.col("first_request")
+    outcome = F.when(is_refused, str(Outcome.UNSUPPORTED)).when(is_repeat, str(Outcome.ALREADY_LOADED))
+    return served.select(
+        "request_id",
+        outcome.otherwise(F.col("outcome")).alias("outcome"),
+        "view_name",
+        "building_count",
+        F.when(is_refused, views.known_cities).alias("known_cities"),
+    )
 
 
 def city_status_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -72,23 +77,34 @@ def city_status_report(spark: SparkSession, data_dir: str, out: str | None = Non
 def city_status_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """For each load request in order, say how far the typed city has got before and after it is served."""
     store = CityStore.over(spark, data_dir, out)
+    requests = in_sessions(read_table(spark, data_dir, "load_requests"))
 
     def answers() -> Iterator[tuple]:
-        for session in _user_sessions(spark, data_dir):
+        for loads in loads_by_session(requests, store.cities):
             CityViews(store).close()
-            for request in session:
-                if (before := CityViews(store).status_of(request.city)).supported:
-                    CityViews(store).load(request.city)
-                after = CityViews(store).status_of(request.city)
+            for load in loads:
+                before = CityViews(store).status_of(load.city)
+                CityViews(store).load(load.city)
+                after = CityViews(store).status_of(load.city)
                 loaded = ", ".join(city.name for city in CityViews(store).published())
-                states = before.state, after.state, after.view_name, after.building_count
-                yield request.request_id, after.city, *states, loaded
-
-    schema = """
-        request_id bigint, city string, state_before string, state_after string, view_name string,
-        building_count bigint, loaded_cities string
-    """
-    return table_in_lots(spark, answers(), schema)
+                yield *load, before.state, after.state, after.view_name, after.building_count, loaded
+
+    schema = f"{_LOAD_FIELDS}, before string, after string, view_name string, building_count bigint, loaded string"
+    answered = table_in_lots(spark, answers(), schema)
+    # The list of loaded cities holds from one load until the session's next.
+    until = F.lead("first_request").over(Window.partitionBy("session_no").orderBy("first_request"))
+    periods = answered.select("session_no", "first_request", until, "loaded").toDF("during", "since", "until", "loaded")
+    is_current = F.expr("session_no = during AND request_id >= since AND (until IS NULL OR request_id < until)")
+    served = requests.join(answered.drop("loaded"), ["session_no", "city"], "left").join(periods, is_current, "left")
+    return served.selectExpr(
+        "request_id",
+        "city",
+        "coalesce(if(request_id > first_request, after, before), 'unsupported') AS state_before",
+        "coalesce(after, 'unsupported') AS state_after",
+        "view_name",
+        "building_count",
+        "coalesce(loaded, '') AS loaded_cities",
+    )
 
 
 def city_raw_import(

@@ -5,6 +5,7 @@ from itertools import batched
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parapet.cities.sql import ReadOnlySql
 from parapet.functions.spatial_sql import register_spatial_functions
@@ -58,17 +59,23 @@ CELL_PROFILE_STATEMENT = """
 
 
 def sql_request_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run users' statements over the city views, with the reason for each refusal or failure."""
+    """Run users' statements over the city views, with the reason for each refusal or failure.
+
+    No statement changes anything, so each distinct text runs once and its requests share the answer.
+    """
     published_cities(spark, data_dir, out)
-    entry_point, requests = ReadOnlySql(spark), read_table(spark, data_dir, "sql_requests").toLocalIterator()
+    entry_point, requests = ReadOnlySql(spark), read_table(spark, data_dir, "sql_requests")
+    texts = requests.select("query_text").distinct().toLocalIterator(prefetchPartitions=True)
 
     @inheritable_thread_target(spark)
-    def answer(request):
-        return request.request_id, *entry_point.answer(request.query_text)
+    def answer(text):
+        return text.query_text, *entry_point.answer(text.query_text)
 
     with ThreadPoolExecutor(CONCURRENT_STATEMENTS) as pool:
-        answers = (row for lot in batched(requests, 16 * CONCURRENT_STATEMENTS) for row in pool.map(answer, lot))
-        return table_in_lots(spark, answers, "request_id bigint, outcome string, row_count bigint, reason string")
+        rows = (row for lot in batched(texts, 16 * CONCURRENT_STATEMENTS) for row in pool.map(answer, lot))
+        answers = table_in_lots(spark, rows, "answered string, outcome string, row_count bigint, reason string")
+    served = requests.select("request_id", "query_text").join(answers, F.expr("query_text <=> answered"), "left")
+    return served.drop("query_text", "answered")
 
 
 def readonly_sql_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from parapet.operators.hexagons import hottest_cells
 from parapet.plans import loading
 from parapet.session import small_table
 from parapet.sources.tables import read_table
+from tests.awkward import awkward_tables, write_tables
 from tests.brute.expected import EXPECTED, heat_rows
 from tests.brute.world import grouped
 from tests.compare import assert_rows, rows_of
@@ -159,6 +160,40 @@ def test_status_lookup_agrees_with_serving_the_requests(spark, awkward):
     assert all(row.city in row.loaded_cities.split(", ") for row in answers.collect() if row.view_name)
 
 
+def test_only_a_sessions_first_request_for_a_city_reaches_the_views(spark, built, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Session, city, outcome and state of the first of seven equal requests, and the cities loaded afterwards.
+    steps = [
+        (5, "atlantis", "unsupported", "unsupported", ""),
+        (5, "vague", "reloaded", "enriched", "vague"),
+        (5, None, "unsupported", "unsupported", "vague"),
+        (5, "upside", "reloaded", "enriched", "upside, vague"),
+        (5, "vague", "already_loaded", "loaded", "upside, vague"),
+        (None, "atlantis", "unsupported", "unsupported", ""),
+        (5, "vague", "reloaded", "enriched", "vague"),
+        (None, "upside", "reloaded", "enriched", "upside"),
+        (None, "upside", "already_loaded", "loaded", "upside"),
+        (6, None, "unsupported", "unsupported", ""),
+    ]
+    requests, outcomes, states = [], [], []
+    for number in range(7 * len(steps)):
+        session, city, outcome, state, loaded = steps[number // 7]
+        is_repeat = number % 7 and state != "unsupported"
+        requests.append((number, session, city and f" {city.upper()}\t"))
+        outcomes.append((number, "already_loaded" if is_repeat else outcome))
+        states.append((number, city, "loaded" if is_repeat else state, loaded))
+    data_dir = write_tables(tmp_path, **awkward_tables() | {"load_requests": requests[::-1]})
+    served, asked, serve, status_of = [], [], CityViews.serve, CityViews.status_of
+    monkeypatch.setattr(CityViews, "serve", lambda views, names: served.extend(names) or serve(views, names))
+    monkeypatch.setattr(CityViews, "status_of", lambda views, name: asked.append(name) or status_of(views, name))
+
+    assert_rows(loading.city_publish(spark, data_dir, str(built)).select("request_id", "outcome"), outcomes)
+    found = loading.city_status_lookup(spark, data_dir, str(built))
+    assert_rows(found.select("request_id", "city", "state_before", "loaded_cities"), states)
+    assert not CityViews(CityStore.over(spark, data_dir, str(built))).published()
+    assert (len(served), len(asked)) == (4, 8)
+
+
 def test_a_users_raw_file_is_taken_whole_and_left_alone(spark, awkward, tmp_path):
     supplied, extracted, *_ = awkward.cities
     own = pq.read_table(f"{awkward.data_dir}/buildings.parquet").slice(0, 7)

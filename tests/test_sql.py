@@ -155,6 +155,15 @@ def test_requests_run_over_the_city_views_and_survive_bad_geometry(spark, worlds
     assert answers == [("refused", None), ("failed", None), *(("ok", len(found)) for found in conditions.values())]
 
 
+def test_each_distinct_text_runs_once_and_answers_all_its_requests(spark, tmp_path, monkeypatch):
+    cases = {"SELECT 1": ("ok", 1), "SELECT storeys": ("failed", None), "": ("refused", None), None: ("refused", None)}
+    requests, asked, answer = list(enumerate([*cases] * 10)), [], ReadOnlySql.answer
+    monkeypatch.setattr(ReadOnlySql, "answer", lambda sql, text: asked.append(text) or answer(sql, text))
+    answers = statements.readonly_sql_requests(spark, write_tables(tmp_path, sql_requests=requests))
+    assert_rows(answers, [(number, *cases[text]) for number, text in requests])
+    assert len(asked) == len(cases)
+
+
 @pytest.mark.parametrize("value", ["timestamp_seconds(1700000000000)", "map(array(1), 2)", "INTERVAL 1 YEAR", "1, 1"])
 def test_values_that_python_cannot_hold_are_still_answered(sql, value):
     assert sql.answer(f"SELECT {value}") == ("ok", 1, None)
