@@ -30,7 +30,8 @@ from parapet.session import prepare, small_table
 from parapet.sources import folders
 from parapet.sources.tables import SchemaError, read_parquet, require_columns, write_unmarked
 
-_ROW_GROUP_BYTES = 64 << 20
+# PyArrow needs a row group whole in memory, and each of an executor's Python workers may come to hold one.
+_ROW_GROUP_BYTES = 8 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -187,16 +188,25 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[
             start += length
 
 
+def _write_row_groups(writer: pq.ParquetWriter, tables: Iterable[pa.Table]) -> None:
+    """Write each row group as soon as it is full, so that memory does not depend on how many rows follow."""
+    waiting, size = [], 0
+    for rows in tables:
+        waiting.append(rows)
+        if (size := size + rows.nbytes) >= _ROW_GROUP_BYTES:
+            writer.write_table(pa.concat_tables(waiting))
+            waiting, size = [], 0
+    if waiting:
+        writer.write_table(pa.concat_tables(waiting))
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, keys: list[str], uri_of: Callable):
     for values, runs in groupby(_runs(batches, keys), lambda run: run[0]):
         file_system, folder = file_system_of(uri_of(values))
-        name, waiting = f"part-{uuid.uuid4().hex}.geo.parquet", []
+        name = f"part-{uuid.uuid4().hex}.geo.parquet"
         file_system.create_dir(folder)
         with pq.ParquetWriter(f"{folder}/.{name}", schema, file_system, write_page_index=True) as writer:
-            for _, rows in runs:
-                if sum(table.nbytes for table in waiting) >= _ROW_GROUP_BYTES:
-                    writer.write_table(pa.concat_tables(waiting))
-                    waiting = []
-                waiting.append(rows.rename_columns(schema.names).cast(schema))
-            writer.write_table(pa.concat_tables(waiting))
+            _write_row_groups(writer, (rows.rename_columns(schema.names).cast(schema) for _, rows in runs))
+        # Spark reuses its Python workers, and Arrow would keep the freed buffers in each of them.
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch({"folder": [uri_of(values)], "name": [name]})

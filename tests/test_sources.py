@@ -64,6 +64,39 @@ def test_a_task_that_runs_twice_doubles_nothing(spark, buildings, out, monkeypat
     assert_rows(read_geoparquet(spark, str(out)), rows_of(buildings))
 
 
+def test_a_writing_task_holds_no_more_memory_for_more_rows(tmp_path):
+    shape = polygon([(step, step**2) for step in range(60)])
+    schema = pa.schema({"id": pa.int64(), "geometry": pa.binary()})
+
+    def most_bytes_held(row_count):
+        folder, before, held = tmp_path / str(row_count), pa.total_allocated_bytes(), []
+
+        def batches():
+            for start in range(0, row_count, 1_000):
+                yield pa.record_batch({"id": range(start, start + 1_000), "geometry": [shape] * 1_000}, schema)
+                held.append(pa.total_allocated_bytes() - before)
+
+        list(geoparquet._write_files(batches(), schema, [], lambda _: f"file:{folder}"))
+        (file,) = folder.iterdir()
+        assert pq.ParquetFile(file).read(use_threads=False).to_pydict() == {
+            "id": list(range(row_count)),
+            "geometry": [shape] * row_count,
+        }
+        return max(held)
+
+    assert most_bytes_held(60_000) < 1.2 * most_bytes_held(10_000)
+
+
+def test_row_groups_stay_small_and_keep_each_folder_whole_and_in_order(spark, out):
+    shape = polygon([(step, step**2) for step in range(20)])
+    rows = spark.range(0, 120_001, 1, 1).selectExpr("-id AS id", "id > 0 AS large", f"X'{shape.hex()}' AS geometry")
+    write_geoparquet(rows, str(out), partition_by=["large"], order_by=["id"])
+    lone, large = map(pq.ParquetFile, sorted(out.glob("*/*.parquet")))
+    assert lone.read().to_pydict() == {"id": [0], "geometry": [shape]}
+    assert large.read().to_pydict() == {"id": list(range(-120_000, 0)), "geometry": [shape] * 120_000}
+    assert max(large.read_row_group(number).nbytes for number in range(large.num_row_groups)) < 16 << 20
+
+
 @pytest.mark.parametrize("write", [write_geoparquet, write_parquet])
 def test_a_failed_write_is_not_marked_finished_and_can_be_retried(spark, buildings, out, write):
     with pytest.raises(Exception, match="stopped"):
