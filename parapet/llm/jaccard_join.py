near_duplicate_groups: rule out sets before indexing them

Symptom: Grouping 0.51 GB of documents shuffled almost nine times its input.
Evidence: Over half came from the tenth of the texts that may have a partner. Every segment that near copies share was carried through each join, and sets were indexed with all their deletions before the bounds that rule most of them out.
Fix: Carry segments with the same holders as one counted row. Index only sets that can still match a group they were not compared with, and only lists that span groups. Pick each text's first copy in the join that fetches it. Groups stay the same and no broadcast is added.
Effect: at 0.6 GB of input CPU 931 -> 657 s, shuffle 6.68 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 113 MB; at 6 GB of input CPU 5804 -> 3520 s, shuffle 73.17 -> 45.71 GB, spill 5.78 -> 0.00 GB, read 24.13 -> 24.15 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 778 -> 729 s, shuffle 3.00 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -5,12 +5,12 @@
 * A first pass counts segment subsets only. A set with enough segments that nobody shares has an allocation that
   costs nothing and so has no partner. Only the other sets are stored.
 * Each of those is verified against a few central sets that share a subset with it. That joins a group of near copies
-  with a few comparisons per member. A set with enough segments that no other group shares has no further partner,
-  and only the rest are indexed with their deletions.
+  with a few comparisons per member. A set with enough segments or shingles that no other group shares has no further
+  partner, and only the rest are indexed with their deletions.
 * What remains are pairs from different groups. All of them are verified, except those that two exact bounds rule
   out: how many shingles a set shares with any other group, and in how many bits two sets' parity bitmaps differ.
 
-Shingles are compared by their 64-bit hashes.
+Shingles are compared by their 64-bit hashes, and the holders of subsets by their number, their first and such a hash.
 """
 
 from functools import cached_property, partial
@@ -125,28 +125,42 @@ def _lone_texts(texts: DataFrame, width: int, scheme: Partitioning, buckets: int
     return _cleared(own.groupBy(*_PLACEMENT).agg(F.sum("count").alias("count")), _TEXT, scheme)
 
 
+def _first_copies(docs: DataFrame, first_ids: DataFrame) -> DataFrame:
+    """One row for each text of ``first_ids``. Joining by id too spreads the copies of a hot text over the tasks."""
+    key, copy = [*_TEXT, "copy"], F.hash("doc_id").alias("copy")
+    firsts = docs.select("text", *_text_key(), copy).join(first_ids.select(*_TEXT, copy), key, "semi")
+    return firsts.dropDuplicates(key).select("text", *_TEXT)
+
+
 def _shared_subsets(sets: DataFrame, scheme: Partitioning) -> DataFrame:
-    """The subsets that several sets hold. A set's ``weight`` tells how common its subsets are, so how central it is."""
+    """The subsets that several sets hold. A set's ``weight`` tells how common its subsets are, so how central it is.
+
+    Near copies have many subsets with the very same holders. One of these stands for all, and counts ``times`` over.
+    """
 
     def subsets(lot: pa.Array, node: pa.Array) -> Columns:
         return _filled_segments(lot.flatten().to_numpy().view(np.uint64), list_bounds(lot), scheme, node=node)
 
     segments = map_lots(sets.select("shingles", "node"), subsets, f"{_SUBSET_FIELDS}, node BIGINT, filled INT")
-    shared = join_summary(segments, segments.groupBy("signature").count().where("count > 1"), ["signature"])
-    weight = F.sum("count").over(Window.partitionBy("node", "band")) / F.col("size")
+    held = segments.groupBy("signature").agg(
+        F.count("*").alias("count"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node", "band")).alias("digest")
+    )
+    by_holders = held.where("count > 1").groupBy("count", "first", "digest")
+    alike = by_holders.agg(F.min("signature").alias("signature"), F.count("*").alias("times"))
+    shared = join_summary(segments, alike.select("signature", "count", "times"), ["signature"])
+    weight = F.sum(F.col("count") * F.col("times")).over(Window.partitionBy("node", "band")) / F.col("size")
     return settle(shared.withColumn("weight", weight).drop("count"))
 
 
 def _sets(texts: pa.Array, text_hash: pa.Array, text_check: pa.Array, width: int) -> Columns:
     """Each text's shingles, and a ``parity`` bitmap in which every shingle flips one bit."""
-    once = run_starts(text_hash.to_numpy(), text_check.to_numpy())  # A sorted join leaves copies side by side.
-    shingles, bounds = shingle_sets(texts.filter(once), width)
+    shingles, bounds = shingle_sets(texts, width)
     parity = np.zeros((len(bounds) - 1, _PARITY_WORDS), np.uint64)
     place = np.repeat(np.arange(len(parity)), np.diff(bounds)), (shingles >> 6) % _PARITY_WORDS
     np.bitwise_xor.at(parity, place, np.uint64(1) << shingles % 64)
     return {
-        "text_hash": text_hash.filter(once),
-        "text_check": text_check.filter(once),
+        "text_hash": text_hash,
+        "text_check": text_check,
         "shingles": nested(bounds, shingles.view(np.int64)),
         "parity": nested(np.arange(len(bounds)) * _PARITY_WORDS, parity.ravel().view(np.int64)),
     }
@@ -171,9 +185,9 @@ class JaccardJoin:
         buckets = bucket_count(docs.sparkSession, text_bytes // _TEXT_BYTES_PER_BUCKET)
         self._first_ids = distinct.drop("bytes")
         self._lone = _lone_texts(texts, shingle_words, self._scheme, buckets)
-        others = texts.join(self._lone, _TEXT, "anti").select(texts.columns)
+        others = _first_copies(docs, self._first_ids.join(self._lone, _TEXT, "anti"))
         fields = "text_hash BIGINT, text_check INT, shingles ARRAY<BIGINT>, parity ARRAY<BIGINT>"
-        sets = map_lots(others, partial(_sets, width=shingle_words), fields).dropDuplicates(_TEXT)
+        sets = map_lots(others, partial(_sets, width=shingle_words), fields)
         numbered = sets.withColumns({"size": F.size("shingles"), "node": F.monotonically_increasing_id()})
         self._sets = settle(numbered.where("size > 0"))
 
@@ -204,7 +218,7 @@ class JaccardJoin:
 
         Unlike ``groups``, this result is by nature quadratic in the size of a group of near copies.
         """
-        links = self._verified(self._pairs_between(self._each_alone(self._scheme.postings(self._sets))))
+        links = self._links_between(self._each_alone(self._sets))
         names = self._sets.join(self._first_ids, _TEXT)
         for end in "a", "b":
             links = links.join(names.selectExpr(f"node AS {end}", f"doc_id AS name_{end}"), end)
@@ -214,59 +228,69 @@ class JaccardJoin:
     @cached_property
     def _components(self) -> DataFrame:
         subsets = _shared_subsets(self._sets, self._scheme)
-        first_links = self._verified(_pivot_pairs(subsets)).select("a", "b")
+        compared = settle(_pivot_pairs(subsets))
+        first_links = self._verified(_with_shingles(compared, self._sets)).select("a", "b")
         first_groups = connected_components(first_links)
-        postings = self._scheme.postings(self._unsettled(subsets, first_groups))
-        grouped = with_component(postings, "node", first_groups, "component")
-        last_links = self._verified(self._pairs_between(grouped)).select("a", "b")
+        last_links = self._links_between(self._unsettled(subsets, first_groups, compared)).select("a", "b")
         return with_component(self._sets, "node", connected_components(first_links.union(last_links)), "component")
 
-    def _unsettled(self, subsets: DataFrame, groups: DataFrame) -> DataFrame:
-        """The sets that share so many segments with other groups that they may have a partner there."""
+    def _unsettled(self, subsets: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+        """The sets that share so many segments with another ``component`` that they may have a partner there.
+
+        A subset whose only two holders were ``compared`` leads to no new partner, so it counts as unshared.
+        """
         holders = with_component(subsets, "node", groups, "component").groupBy("signature")
-        mixed = holders.agg(F.expr("min(component) < max(component)").alias("mixed")).where("mixed")
+        only_pair = F.min("node").alias("a"), F.when(F.count("*") == 2, F.max("node")).alias("b")
+        mixed = holders.agg(F.expr("min(component) < max(component)").alias("mixed"), *only_pair).where("mixed")
+        mixed = mixed.join(compared, ["a", "b"], "anti").drop("a", "b")
         placements = join_summary(subsets, mixed, ["signature"], "left").groupBy("node", "size", "band", "filled")
-        own = placements.agg((F.col("filled") - F.count("mixed")).alias("count"))
-        return settle(self._sets.join(_cleared(own, ["node"], self._scheme), "node", "anti").select("shingles", "node"))
+        own = placements.agg(F.expr("filled - sum(IF(mixed, times, 0))").alias("count"))
+        unsettled = self._sets.drop(*_TEXT).join(_cleared(own, ["node"], self._scheme), "node", "anti")
+        return settle(with_component(unsettled, "node", groups, "component"))
 
     @staticmethod
     def _each_alone(nodes: DataFrame) -> DataFrame:
         return nodes.withColumn("component", F.col("node"))
 
+    def _links_between(self, sets: DataFrame) -> DataFrame:
+        """Every link between two of the ``sets`` that are in different components."""
+        sets = self._within_reach(sets)
+        return self._verified(_with_shingles(self._pairs_between(sets), sets))
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        for end in "a", "b":
-            pairs = pairs.join(self._sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}"), end)
+        """The links among ``pairs``, which carry the shingles of both ends."""
         # A one-row generator keeps the intersection from being repeated in each term of the condition.
         overlap = F.explode(F.array(F.size(F.array_intersect("set_a", "set_b")))).alias("overlap")
         counted = pairs.select("a", "b", F.size("set_a").alias("size_a"), F.size("set_b").alias("size_b"), overlap)
         links = counted.where(self._scheme.is_enough(counted.overlap, counted.size_a, counted.size_b))
         return settle(links.selectExpr("a", "b", "overlap / (size_a + size_b - overlap) AS similarity"))
 
-    def _pairs_between(self, postings: DataFrame) -> DataFrame:
+    def _pairs_between(self, sets: DataFrame) -> DataFrame:
         """All candidate pairs from different components. The largest component of a list is never paired with itself."""
+        postings = self._scheme.postings(sets)
         members = postings.groupBy(*_LIST, "component").agg(
-            F.count("*").alias("n"), F.count_if("probe").alias("probes")
+            F.count("*").alias("n"),
+            F.expr("min(size) FILTER (WHERE probe)").alias("smallest_probe"),
+            F.expr("min(size) FILTER (WHERE NOT probe)").alias("smallest_listed"),
         )
-        mixed = members.groupBy(_LIST).agg(
+        lists = members.groupBy(_LIST).agg(
             F.max(F.struct("n", "component"))["component"].alias("main"),
-            F.expr("count(*) > 1 AND sum(probes) BETWEEN 1 AND sum(n) - 1").alias("is_open"),
+            F.expr("count(*) > 1 AND count(smallest_probe) > 0 AND count(smallest_listed) > 0").alias("is_open"),
+            *(F.min(name).alias(name) for name in ("smallest_probe", "smallest_listed")),
         )
-        postings = settle(join_summary(postings, mixed.where("is_open"), _LIST))
-        return self._meet(settle(self._within_reach(postings)))
-
-    def _within_reach(self, postings: DataFrame) -> DataFrame:
-        """Add ``shared``, how many of a set's shingles another component has, and drop the rows that it rules out."""
-        nodes = postings.select("node", "component").distinct()
-        sets = self._sets.join(nodes, "node")
+        smallest = F.expr("IF(probe, smallest_listed, smallest_probe) AS smallest")
+        opposed = join_summary(postings, lists.where("is_open"), _LIST).select(*postings.columns, "main", smallest)
+        bounded = opposed.join(sets.select("node", "shared", "parity"), "node")
+        is_possible = self._scheme.is_enough(F.col("shared"), F.col("size"), F.col("smallest"))
+        return self._meet(settle(bounded.where(is_possible)))
+
+    def _within_reach(self, sets: DataFrame) -> DataFrame:
+        """Add ``shared``, how many of a set's shingles another component has, and drop the sets that it rules out."""
         shingles = sets.select("node", "component", F.explode("shingles").alias("shingle"))
         common = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component)").alias("common"))
         shared = join_summary(shingles, common.where("common"), ["shingle"]).groupBy("node")
-        shared = shared.agg(F.count("*").alias("shared")).join(self._sets.select("node", "size", "parity"), "node")
-        shared = shared.where(100 * F.col("shared") >= self._scheme.percent * F.col("size").cast("long"))
-        postings = postings.join(settle(shared.drop("size")), "node")
-        smallest = postings.groupBy(*_LIST, (~F.col("probe")).alias("probe")).agg(F.min("size").alias("smallest"))
-        opposed = join_summary(postings, smallest, [*_LIST, "probe"])
-        return opposed.where(self._scheme.is_enough(F.col("shared"), F.col("size"), F.col("smallest")))
+        counted = sets.join(shared.agg(F.count("*").alias("shared")), "node")
+        return settle(counted.where(100 * F.col("shared") >= self._scheme.percent * F.col("size").cast("long")))
 
     def _meet(self, postings: DataFrame) -> DataFrame:
         """Pair probes with the smaller sets on their lists. A long list is cut into blocks that are joined apart.
@@ -311,6 +335,13 @@ class JaccardJoin:
         return unpack_row(rows.select("row", size, F.coalesce("name", "row.doc_id").alias(name)))
 
 
+def _with_shingles(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``set_a`` and ``set_b``, the shingles of the nodes ``a`` and ``b``."""
+    for end in "a", "b":
+        pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}"), end)
+    return pairs
+
+
 def _pivot_pairs(subsets: DataFrame) -> DataFrame:
     """Each subset votes for its most central holder. A set meets the winner of each band and ``scale`` of holders.
 
@@ -320,6 +351,6 @@ def _pivot_pairs(subsets: DataFrame) -> DataFrame:
     scale = F.floor(F.log2(F.count("*"))).alias("scale")
     pivots = subsets.groupBy("signature").agg(F.max_by("node", "weight").alias("pivot"), scale)
     offers = join_summary(subsets, pivots, ["signature"]).where(F.col("node") != F.col("pivot"))
-    votes = offers.groupBy("node", "band", "scale", "pivot").count()
+    votes = offers.groupBy("node", "band", "scale", "pivot").agg(F.sum("times").alias("count"))
     pairs = votes.groupBy("node", "band", "scale").agg(F.max_by("pivot", "count").alias("pivot"))
     return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()

@@ -89,7 +89,7 @@ class Partitioning:
         np.add.at(signature, segment, shingle)
         return Segments(owner, band, band == band_of(sizes)[owner], placement, number, signature, segment, shingle)
 
-    def _entries(self, sets: pa.Array, node: pa.Array) -> Columns:
+    def _entries(self, sets: pa.Array, node: pa.Array, component: pa.Array) -> Columns:
         """Every segment's subset, and that subset with each one of its shingles deleted."""
         bounds = list_bounds(sets)
         cut = self.cut(sets.flatten().to_numpy().view(np.uint64), bounds)
@@ -101,6 +101,7 @@ class Partitioning:
             "signature": np.concatenate((cut.signature, cut.signature[cut.segment] - cut.shingle)).view(np.int64),
             "deleted": np.arange(len(segment)) >= len(cut.signature),
             "node": node.take(cut.owner[placement]),
+            "component": component.take(cut.owner[placement]),
             "size": size[placement],
             "band": cut.band[placement],
             "at_home": cut.at_home[placement],
@@ -109,17 +110,21 @@ class Partitioning:
         }
 
     def postings(self, sets: DataFrame) -> DataFrame:
-        """The inverted lists that a table of (``shingles``, ``node``) shares, with each set's cheapest lookups.
+        """The inverted lists of a table of (``shingles``, ``node``, ``component``), with each set's cheapest lookups.
 
         A list is a ``signature`` with the flag ``deleted``. Rows with ``probe`` look a list up and the others are on
-        it. Of any two similar sets, the larger probes a list that the smaller is on.
+        it. Of any two similar sets in different components, the larger probes a list that the smaller is on. A
+        signature that only one component holds leads to no such pair and counts as not shared.
         """
-        fields = "signature BIGINT, deleted BOOLEAN, node BIGINT, size INT, band INT, at_home BOOLEAN, spare INT"
-        entries = map_lots(sets.select("shingles", "node"), self._entries, f"{fields}, segment INT", 1 << 20)
+        fields = """
+            signature BIGINT, deleted BOOLEAN, node BIGINT, component BIGINT,
+            size INT, band INT, at_home BOOLEAN, spare INT, segment INT
+        """
+        entries = map_lots(sets.select("shingles", "node", "component"), self._entries, fields, 1 << 20)
         lengths = entries.groupBy("signature").agg(
             F.count_if(F.expr("at_home AND NOT deleted")).alias("subsets"),
             F.count_if(F.expr("at_home AND deleted")).alias("deletions"),
-            F.expr("count(*) > 1 AND NOT bool_and(deleted)").alias("shared"),
+            F.expr("min(component) < max(component) AND NOT bool_and(deleted)").alias("shared"),
         )
         lengths = settle(lengths.where("shared").drop("shared"))
         return settle(_allocate(join_summary(entries, lengths, ["signature"])))
@@ -133,7 +138,8 @@ def _allocate(entries: DataFrame) -> DataFrame:
     """
     segment = Window.partitionBy("node", "band", "segment")
     exact = F.sum(F.expr("IF(deleted, 0, subsets - int(at_home))")).over(segment)
-    near = F.sum(F.expr("IF(deleted, subsets, deletions)")).over(segment)
+    near = F.sum("one_apart").over(segment)
+    entries = entries.withColumn("one_apart", F.expr("IF(deleted, subsets, deletions)"))
     costed = entries.repartition("node", "band").withColumns({"exact": exact, "near": near})
     steps = costed.selectExpr("*", "posexplode(array(exact, greatest(exact, near))) AS (step, cost)")
 
@@ -141,7 +147,7 @@ def _allocate(entries: DataFrame) -> DataFrame:
     ranked = steps.withColumn("taken", F.dense_rank().over(dearest_first) > F.col("spare"))
     roles = """stack(3,
         false, deleted,     step = 0 AND at_home,
-        true,  false,       step = 0 AND taken AND NOT deleted AND exact > 0,
-        true,  NOT deleted, step = 1 AND taken AND IF(deleted, subsets, deletions) > 0
+        true,  false,       step = 0 AND taken AND NOT deleted AND cost > 0,
+        true,  NOT deleted, step = 1 AND taken AND one_apart > 0
     ) AS (probe, deleted, applies)"""
-    return ranked.selectExpr("signature", "node", "size", "band", roles).where("applies").drop("applies")
+    return ranked.selectExpr("signature", "node", "component", "size", roles).where("applies").drop("applies")

@@ -3,7 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from parapet.llm import jaccard_join
 from parapet.llm.jaccard_join import JaccardJoin
+from parapet.llm.pigeonhole import Partitioning
 from tests.compare import assert_rows
 from tests.llm import brute
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -61,6 +63,23 @@ def test_large_groups_take_few_comparisons_per_document(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_near_misses_take_one_row_per_band_and_are_never_indexed(spark, monkeypatch):
+    bases = [prose(n, 164) for n in range(10)]
+    rows = list(enumerate(f"{base} {prose(100 + n, 26)}" for n, base in enumerate(bases * 2)))
+    voting, indexed, pivot_pairs, postings = [], [], jaccard_join._pivot_pairs, Partitioning.postings
+    monkeypatch.setattr(jaccard_join, "_pivot_pairs", lambda subsets: voting.append(subsets) or pivot_pairs(subsets))
+    monkeypatch.setattr(Partitioning, "postings", lambda scheme, sets: indexed.append(sets) or postings(scheme, sets))
+    assert_rows(JaccardJoin(documents(spark, rows)).groups().drop("text"), brute.near_duplicate_groups(rows))
+    assert (voting[0].count(), indexed[0].count()) == (len(rows), 0)
+
+
+def test_links_that_no_pivot_finds_still_join_their_groups(spark, monkeypatch):
+    rows, pivot_pairs = families(), jaccard_join._pivot_pairs
+    rows += [*rows[:40], *((None, text) for _, text in rows[30:60]), *((7, text) for _, text in rows[60:70])]
+    monkeypatch.setattr(jaccard_join, "_pivot_pairs", lambda subsets: pivot_pairs(subsets).where("hash(a, b) % 3 = 0"))
+    assert_rows(JaccardJoin(documents(spark, rows)).groups().drop("text"), brute.near_duplicate_groups(rows))
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
     rows = [(None, a), (5, a + " more"), (7, b), (7, b), (7, a), (None, c), (None, c + " more"), (8, None), (8, None)]
