nearest_neighbours: search one shared grid, not one per radius

Symptom: Finding the neighbours in 700,000 building rows shuffled eight times the input.
Evidence: Every building was shuffled into five grids, each search visited 3.7 cubes, and the finished neighbour lists were shuffled twice more to get back to their ids.
Fix: Short searches and isolated points share one 256 m grid, and only crowded cubes use finer ones. Points search under their own key, so only spots with more than k ids are joined back. The list of crowded cubes is broadcast only while its measured size is within the session's limit. Results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 590 s, shuffle 5.67 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 604 MB; at 6 GB of input CPU 2320 -> 2010 s, shuffle 34.22 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 405 MB; with hot keys, at 1 GB of input CPU 662 -> 641 s, shuffle 5.67 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 604 MB.

@@ -22,9 +22,12 @@ from parapet.session import checkpoint, checkpoint_observing
 TIE_SLACK_M = 0.002
 
 # In metres, from under two centimetres to more than twice the Earth's diameter.
-_CUBE_SIDES = [4.0**power for power in (*range(-3, 5), *range(5, 14, 2))]
+_CUBE_SIDES = [4.0**power for power in (*range(-3, 6), *range(6, 15, 2))]
 # Cubes above this size are not searched whole, but opened in steps down to the leaf size.
-_WIDEST_SEARCH, _LEAF_SIDE, _STEP = 1024.0, 64.0, 16
+_WIDEST_SEARCH, _LEAF_SIDE, _STEP = 1024.0, 256.0, 16
+# Up to this many residents, measuring the way to each in a leaf is cheaper than shuffling them into smaller cubes.
+_CROWD = 256
+_CUBE_BYTES = 64
 # A seeker's row, in each of the eight cubes that it may visit.
 _SEEKER_BYTES = 8 * 64
 _CURVE_BITS, _CURVE_LOOKS = 24, 8
@@ -68,6 +71,10 @@ def _with_reach(points: DataFrame, count: int) -> DataFrame:
     return placed.mapInArrow(partial(_bound_by_next_in_line, count=count), schema)
 
 
+def _in_leaves(residents: DataFrame) -> DataFrame:
+    return residents.withColumn("_cube", cube_of("_r", f"{_LEAF_SIDE}D"))
+
+
 def _descend(seekers: DataFrame, residents: DataFrame, widest: float, count: int) -> DataFrame:
     """Pair isolated seekers with the residents of only those leaf cubes that can hold one of their ``count`` nearest.
 
@@ -85,54 +92,96 @@ def _descend(seekers: DataFrame, residents: DataFrame, widest: float, count: int
 
     nearest = F.sqrt(sum(F.expr(f"pow(greatest(_low{v} - _s{v}, _s{v} - _high{v}, 0D), 2)") for v in "xyz"))
     furthest = F.sqrt(sum(F.expr(f"pow(greatest(_s{v} - _low{v}, _high{v} - _s{v}), 2)") for v in "xyz"))
-    enough = F.min(F.when(F.col("_count") >= count, furthest)).over(Window.partitionBy("lon", "lat")) + TIE_SLACK_M
+    enough = F.min(F.when(F.col("_count") >= count, furthest)).over(Window.partitionBy("_seeker")) + TIE_SLACK_M
     opened = []
     for side, inner in reversed(levels.items()):
         arriving = reduce(DataFrame.unionByName, [*opened, visits(seekers.where(F.col("_side") == side))])
         inside = arriving.join(inner, "_cube").where(nearest <= F.col("_reach"))
         inside = inside.withColumn("_reach", F.least("_reach", enough)).where(nearest <= F.col("_reach"))
         opened = [inside.withColumn("_cube", F.col("_inner")).select(arriving.columns)]
-    return residents.withColumn("_cube", cube_of("_r", f"{_LEAF_SIDE}D")).join(*opened, "_cube")
+    return _in_leaves(residents).join(*opened, "_cube")
+
+
+def _search_own_cubes(seekers: DataFrame, residents: DataFrame, needed: dict[float, int]) -> list[DataFrame]:
+    """Pair each seeker with residents in the cubes of its own ``_side``. ``needed`` bounds the seekers of each side.
+
+    A cube size that few points need is broadcast, so that it never makes the residents shuffle.
+    """
+    room, sides = max(broadcast_limit(seekers.sparkSession), 0), {}
+    for size in sorted(needed, key=needed.get):
+        room -= needed[size] * _SEEKER_BYTES
+        sides.setdefault("broadcast" if room >= 0 else "merge", []).append(size)
+    return [
+        search(seekers.where(F.col("_side").isin(sizes)), residents.withColumn("_side", F.explode(F.lit(sizes))), hint)
+        for hint, sizes in sides.items()
+    ]
+
+
+def _search_leaves(seekers: DataFrame, residents: DataFrame, needed: dict[float, int]) -> list[DataFrame]:
+    """Pair the seekers whose ``_side`` is at most a leaf's. They share the leaves, so a resident is shuffled once.
+
+    Only the residents of crowded leaves go to a cube of every size that is ``needed``.
+    """
+    leaf, housed = F.lit(_LEAF_SIDE), _in_leaves(residents)
+    on_leaves = seekers.withColumnRenamed("_side", "_own_side").withColumn("_side", leaf)
+    crowds = housed.groupBy("_cube").count().where(F.col("count") > _CROWD).select("_cube")
+    crowds, figures = checkpoint_observing(crowds, leaves=F.count("*"))
+    if not figures["leaves"]:
+        return [search(on_leaves, residents.withColumn("_side", leaf))]
+
+    is_small = figures["leaves"] * _CUBE_BYTES <= broadcast_limit(seekers.sparkSession)
+    crowds, visitors = crowds.hint("broadcast" if is_small else "merge"), visits(on_leaves)
+    apart = housed.join(crowds, "_cube", "anti").join(visitors.join(crowds, "_cube", "anti").hint("merge"), "_cube")
+    at_crowds = visitors.join(crowds, "_cube", "semi").drop("_cube").withColumnRenamed("_own_side", "_side")
+    crowded = _search_own_cubes(at_crowds.dropDuplicates(["_seeker"]), housed.join(crowds, "_cube", "semi"), needed)
+    return [apart.where(gap() <= F.col("_reach")), *crowded]
+
+
+def _nearest_lists(searches: list[DataFrame], key: list[str], count: int) -> DataFrame:
+    """The ``count`` nearest residents that the searches found for each ``key``, in order, as ``entries``."""
+    distance = 2 * EARTH_RADIUS_M * F.asin(F.least(gap() / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+    entry = F.struct(_millimetres(distance), "neighbour_id", distance.alias("distance_m")).alias("entry")
+    pairs = reduce(DataFrame.unionByName, (found.select(*key, entry) for found in searches))
+    nearest = top_per_group(pairs, key, ["entry"], count)
+    return nearest.groupBy(key).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
 
 
 def k_nearest(points: DataFrame, k: int) -> DataFrame:
     """For each ``id`` with ``lon`` and ``lat``, its ``k`` nearest other ids, however far away they are.
 
     Each point gets a radius that is sure to hold enough others, and one join with these radii finds the
-    true neighbours. Of the points on one spot only the first ``k + 1`` ids can be chosen, and only the first
-    has to search.
+    true neighbours. Of the points on one spot only the first ``k + 1`` ids can be chosen. A spot that has
+    so many is *full*: it searches once, no further than ties reach, and all its points share the answer.
     """
-    points = checkpoint(points.select("id", "lon", "lat", *_z_order()))
-    eligible = top_per_group(points, ["lon", "lat"], ["id"], k + 1, "_seat")
+    points, spot = checkpoint(points.select("id", "lon", "lat")), ["lon", "lat"]
+    is_full = (F.count("*").over(Window.partitionBy(spot)) > k).alias("_is_full")
+    eligible = top_per_group(points, spot, ["id"], k + 1, "_seat").select("*", is_full).select("*", *_z_order())
     bounded = _with_reach(eligible.withColumn("_is_target", F.lit(True)), k + 1)
+    bounded = bounded.withColumn("_reach", F.when(F.col("_is_full"), TIE_SLACK_M).otherwise(F.col("_reach")))
     side = F.coalesce(*(F.when(2 * F.col("_reach") <= size, size) for size in _CUBE_SIDES))
-    bounded, seeker_counts = checkpoint_observing(
-        bounded.withColumn("_side", side),
-        **{str(at): F.expr(f"count_if(_seat = 1 AND _side = {size}D)") for at, size in enumerate(_CUBE_SIDES)},
+    bounded, counts = checkpoint_observing(
+        bounded.withColumns({"_side": side, "_seeker": F.monotonically_increasing_id()}),
+        full=F.expr("count_if(_is_full AND _seat = 1)"),
+        **{str(at): F.expr(f"count_if(NOT _is_full AND _side = {size}D)") for at, size in enumerate(_CUBE_SIDES)},
     )
-
-    # A cube size that few points need is broadcast, so that it never makes the whole layer shuffle.
-    room, sides = broadcast_limit(points.sparkSession), {}
-    needed = sorted((count, _CUBE_SIDES[int(at)]) for at, count in seeker_counts.items() if count)
-    for count, size in (entry for entry in needed if entry[1] <= _WIDEST_SEARCH):
-        room -= count * _SEEKER_BYTES
-        sides.setdefault("broadcast" if room >= 0 else "merge", []).append(size)
-    seekers = bounded.where("_seat = 1").selectExpr("lon", "lat", "_reach", "_side", *(f"_r{v} _s{v}" for v in "xyz"))
+    needed = {size: counts[str(at)] for at, size in enumerate(_CUBE_SIDES) if counts[str(at)]}
     residents = bounded.selectExpr("id AS neighbour_id", "_rx", "_ry", "_rz")
-    searches = [
-        search(seekers.where(F.col("_side").isin(sizes)), residents.withColumn("_side", F.explode(F.lit(sizes))), hint)
-        for hint, sizes in (sides or {"merge": _CUBE_SIDES[:1]}).items()
-    ]
-    if (widest := max((size for _, size in needed), default=0)) > _WIDEST_SEARCH:
-        searches.append(_descend(seekers.where(F.col("_side") > _WIDEST_SEARCH), residents, widest, k + 1))
-
-    distance = 2 * EARTH_RADIUS_M * F.asin(F.least(gap() / (2 * EARTH_RADIUS_M), F.lit(1.0)))
-    entry = F.struct(_millimetres(distance), "neighbour_id", distance.alias("distance_m")).alias("entry")
-    pairs = reduce(DataFrame.unionByName, (found.select("lon", "lat", entry) for found in searches))
-    nearest = top_per_group(pairs, ["lon", "lat"], ["entry"], k + 1)
-    lists = nearest.groupBy("lon", "lat").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    seekers = bounded.withColumnsRenamed({f"_r{v}": f"_s{v}" for v in "xyz"})
+    single, full = seekers.where("NOT _is_full"), seekers.where("_is_full AND _seat = 1")
+
+    small = {size: count for size, count in needed.items() if size <= _LEAF_SIDE}
+    searches = _search_leaves(single.where(F.col("_side") <= _LEAF_SIDE), residents, small)
+    if _WIDEST_SEARCH in needed:
+        searches += _search_own_cubes(single, residents, {_WIDEST_SEARCH: needed[_WIDEST_SEARCH]})
+    if (widest := max(needed, default=0)) > _WIDEST_SEARCH:
+        far = _descend(single.where(F.col("_side") > _WIDEST_SEARCH), residents, widest, k + 1)
+        searches.append(far.where(gap() <= F.col("_reach")))
+    own = _nearest_lists(searches, ["_seeker", "id"], k + 1)
+    shared = _nearest_lists(_search_own_cubes(full, residents, {_CUBE_SIDES[0]: counts["full"]}), spot, k + 1)
+
+    lists = own.select("id", "entries").union(join_summary(points, shared, spot).select("id", "entries"))
     others = F.slice(F.filter("entries", lambda entry: entry.neighbour_id != F.col("id")), 1, k)
-    ranked = join_summary(points, lists, ["lon", "lat"]).select("id", F.posexplode(others))
+    ranked = lists.select("id", F.posexplode(others))
     return ranked.select("id", (F.col("pos") + 1).alias("neighbour_rank"), "col.neighbour_id", "col.distance_m")
 
 
