@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from parapet.cities.config import MAX_CITIES, City, city_rows, configured_cities, extents_table
 from parapet.functions.names import quoted
-from parapet.operators.footprints import enrich
+from parapet.operators.footprints import ENRICHMENT, enrich
 from parapet.session import new_work_folder, small_table
 from parapet.sources import folders
-from parapet.sources.geoparquet import reachable, read_geoparquet, write_geoparquet_folders
+from parapet.sources.geoparquet import Copy, reachable, read_geoparquet, write_geoparquet_folders
 from parapet.sources.tables import ID_TYPES, read_table, require_columns, table_path
 
 # Notes inside a city's folder, under names that Spark does not read as data.
@@ -52,10 +52,14 @@ class CityStore:
     """Cities cut from the footprint layer at ``source`` and kept under ``root``, a local or remote folder.
 
     Data that lies at a city's own ``raw_path`` is the user's: it is taken whole, needs no marker and is never replaced.
+
+    With ``one_pass``, a build enriches cities while it cuts them from the source, instead of reading their raw extracts
+    back. If that pass is stopped, neither layer is finished and the next build reads the source again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: str, cities: Sequence[City]):
+    def __init__(self, spark: SparkSession, root: str, source: str, cities: Sequence[City], one_pass: bool = False):
         self.spark, self.root, self.source, self.cities = spark, root.rstrip("/"), source, list(cities)
+        self.one_pass = one_pass
         self._found: dict[tuple[Layer, City], _Stored] = {}
 
     @classmethod
@@ -80,11 +84,18 @@ class CityStore:
             if (is_there(self.spark, path) if (path := _own_path(layer, city)) else f"city_key={city.key}" in in_root)
         }
 
-    def extract(self, cities: Sequence[City]) -> list[City]:
-        """Write the raw extracts that aren't finished, and return their cities."""
+    def extract(self, cities: Sequence[City], enriching: bool = False) -> list[City]:
+        """Write the raw extracts that aren't finished, and return their cities.
+
+        ``enriching`` writes their enriched layer too, unless that replaces a column which the extracts must keep.
+        """
         if missing := self._lacking(Layer.RAW, cities):
             source = require_columns(read_geoparquet(self.spark, self.source), id=ID_TYPES, bbox=StructType)
-            self.write(Layer.RAW, city_rows(source, extents_table(self.spark, missing)), missing)
+            extents = extents_table(self.spark, missing)
+            if enriching and ENRICHMENT.keys().isdisjoint(name.lower() for name in source.columns):
+                self.write(Layer.ENRICHED, city_rows(source, extents, **ENRICHMENT), missing, raw_too=True)
+            else:
+                self.write(Layer.RAW, city_rows(source, extents), missing)
         return missing
 
     def build(self, cities: Sequence[City]) -> dict[City, Action]:
@@ -92,28 +103,31 @@ class CityStore:
         actions = dict.fromkeys(cities, Action.REUSED)
         if missing := self._lacking(Layer.ENRICHED, cities):
             reachable(self.spark, list({city.enriched_path or self.root for city in missing}))
-            actions |= dict.fromkeys(missing, Action.ENRICHED) | dict.fromkeys(self.extract(missing), Action.EXTRACTED)
-            self.write(Layer.ENRICHED, enrich(self.scan(Layer.RAW, missing)), missing)
+            extracted = self.extract(missing, enriching=self.one_pass)
+            actions |= dict.fromkeys(missing, Action.ENRICHED) | dict.fromkeys(extracted, Action.EXTRACTED)
+            if raw_only := self._lacking(Layer.ENRICHED, missing):
+                self.write(Layer.ENRICHED, enrich(self.scan(Layer.RAW, raw_only)), raw_only)
         return actions
 
     def was_supplied(self, city: City) -> bool:
         """Whether the city was enriched from a user's own raw data."""
         return folders.exists(self.spark, f"{self.folder(Layer.ENRICHED, city)}/{_SUPPLIED}")
 
-    def write(self, layer: Layer, rows: DataFrame, cities: Sequence[City]) -> None:
-        """Write the cities' folders from ``rows``, which carry their ``city_key``. Those under the root are replaced."""
-        folder_of = {city.key: self.folder(layer, city) for city in cities}
-        in_root = [folder_of[city.key] for city in cities if not _own_path(layer, city)]
+    def write(self, layer: Layer, rows: DataFrame, cities: Sequence[City], raw_too: bool = False) -> None:
+        """Write the cities' folders from ``rows``, which carry their ``city_key``. Those under the root are replaced.
+
+        With ``raw_too``, the same pass stores enriched rows without their enrichment as the raw layer.
+        """
+        layers = [Layer.RAW, layer] if raw_too else [layer]
+        folder_of = {each: {city.key: self.folder(each, city) for city in cities} for each in layers}
+        in_root = [self.folder(each, city) for each in layers for city in cities if not _own_path(each, city)]
+        copies = [Copy(folder_of[Layer.RAW], list(ENRICHMENT))] if raw_too else []
         # The writer has to sort by city anyway. Sorting by cell too gives row groups tight boxes to prune by.
-        write_geoparquet_folders(rows, "city_key", folder_of, in_root, ["h3_r9"] * (layer == Layer.ENRICHED))
-        schema = rows.drop("city_key").schema
-        for city in cities:
-            self._found[layer, city] = _Stored(folder_of[city.key], schema)
-            if layer == Layer.RAW and city.raw_path:
-                folders.write_bytes(self.spark, f"{city.raw_path}/{_EXTRACTED}", b"")
-            elif city.raw_path and not folders.exists(self.spark, f"{city.raw_path}/{_EXTRACTED}"):
-                folders.write_bytes(self.spark, f"{folder_of[city.key]}/{_SUPPLIED}", b"")
-            folders.mark_finished(self.spark, folder_of[city.key])
+        order_by = ["h3_r9"] * (layer == Layer.ENRICHED)
+        write_geoparquet_folders(rows, "city_key", folder_of[layer], in_root, order_by, copies)
+        if raw_too:
+            self._finish(Layer.RAW, cities, rows.drop("city_key", *ENRICHMENT).schema)
+        self._finish(layer, cities, rows.drop("city_key").schema)
 
     def generation_folder(self, generation: str) -> str:
         return f"{self.root}/compacted/{generation}"
@@ -162,6 +176,16 @@ class CityStore:
         names = small_table(self.spark, ((city.key, city.name) for city in self.cities), "city_key string, city string")
         return rows.drop("city").join(names, "city_key").drop("city_key")
 
+    def _finish(self, layer: Layer, cities: Sequence[City], schema: StructType) -> None:
+        for city in cities:
+            folder = self.folder(layer, city)
+            self._found[layer, city] = _Stored(folder, schema)
+            if layer == Layer.RAW and city.raw_path:
+                folders.write_bytes(self.spark, f"{city.raw_path}/{_EXTRACTED}", b"")
+            elif city.raw_path and not folders.exists(self.spark, f"{city.raw_path}/{_EXTRACTED}"):
+                folders.write_bytes(self.spark, f"{folder}/{_SUPPLIED}", b"")
+            folders.mark_finished(self.spark, folder)
+
     def _lacking(self, layer: Layer, cities: Sequence[City]) -> list[City]:
         finished = self.finished(layer, cities)
         return [city for city in cities if city not in finished]

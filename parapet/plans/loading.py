@@ -120,7 +120,7 @@ def city_raw_import(
     """
     raw, enriched, store = raw_paths or {}, enriched_paths or {}, CityStore.over(spark, data_dir, out)
     cities = [replace(city, raw_path=raw.get(city.name), enriched_path=enriched.get(city.name)) for city in store.cities]
-    store = CityStore(spark, store.root, store.source, cities)
+    store = CityStore(spark, store.root, store.source, cities, one_pass=True)
     CityViews(store).publish(cities)
     is_supplied = F.col("city").isin([city.name for city in cities if store.was_supplied(city)])
     origin = F.when(is_supplied, "supplied").otherwise("extracted").alias("origin")

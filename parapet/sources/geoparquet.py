@@ -8,6 +8,7 @@ Only the files of attempts that Spark counted as successful are then given their
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from functools import lru_cache, partial
 from itertools import groupby
 from typing import NamedTuple
@@ -55,6 +56,20 @@ class Declared(NamedTuple):
         return cls(primary, int(code) if code.isdecimal() else None)
 
 
+class Copy(NamedTuple):
+    """Further folders that a write fills in the same pass, ``without`` some of its columns."""
+
+    folder_of: Mapping[str, str]
+    without: Sequence[str] = ()
+
+
+class _Target(NamedTuple):
+    """The columns of some files, and their folder for each value of the keys."""
+
+    schema: pa.Schema
+    uri_of: Callable[[tuple], str]
+
+
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder of lon/lat footprints, with or without ``geo`` metadata; derive ``bbox`` if it has none.
 
@@ -96,25 +111,35 @@ def write_geoparquet(
     def uri_of(values: tuple) -> str:
         return "/".join([uri, *(f"{name}={value}" for name, value in zip(partition_by, values))])
 
-    if not _write(df, schema, partition_by, order_by, uri_of) and not partition_by:
+    if not _write(df, [_Target(schema, uri_of)], partition_by, order_by) and not partition_by:
         _write_empty(spark, folder, schema)
     folders.mark_finished(spark, folder)
 
 
 def write_geoparquet_folders(
-    df: DataFrame, column: str, folder_of: Mapping[str, str], replace: Iterable[str] = (), order_by: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    folder_of: Mapping[str, str],
+    replace: Iterable[str] = (),
+    order_by: Sequence[str] = (),
+    copies: Sequence[Copy] = (),
 ) -> None:
     """Write the folder of each value of ``column`` in one pass, and leave marking them finished to the caller.
 
     Only the folders in ``replace`` may hold data already.
     """
-    spark, schema, replace = df.sparkSession, _file_schema(df.drop(column), None), set(replace)
-    uris = dict(zip(folder_of, reachable(spark, list(folder_of.values()))))
-    for folder in folder_of.values():
+    spark, replace, targets, places = df.sparkSession, set(replace), [], []
+    for paths, without in Copy(folder_of), *copies:
+        schema, uris = _file_schema(df.drop(column, *without), None), reachable(spark, list(paths.values()))
+        if shared := {uri for _, uri, _ in places}.intersection(uris):
+            raise ValueError(f"{min(shared)} cannot hold both a table and its copy")
+        targets.append(_Target(schema, {(value,): uri for value, uri in zip(paths, uris)}.__getitem__))
+        places += [(folder, uri, schema) for folder, uri in zip(paths.values(), uris)]
+    for folder, _, _ in places:
         _make_room(spark, folder, folder in replace)
-    filled = _write(df, schema, [column], order_by, lambda values: uris[values[0]])
-    for value, folder in folder_of.items():
-        if uris[value] not in filled:
+    filled = _write(df, targets, [column], order_by)
+    for folder, uri, schema in places:
+        if uri not in filled:
             _write_empty(spark, folder, schema)
 
 
@@ -167,13 +192,14 @@ def _write_empty(spark: SparkSession, folder: str, schema: pa.Schema) -> None:
     folders.write_bytes(spark, f"{folder}/part-empty.geo.parquet", content.getvalue().to_pybytes())
 
 
-def _write(df: DataFrame, schema: pa.Schema, keys: Sequence[str], order_by: Sequence, uri_of: Callable) -> set[str]:
-    """Write and commit the files, and return the folders that got any."""
+def _write(df: DataFrame, targets: Sequence[_Target], keys: Sequence[str], order_by: Sequence) -> set[str]:
+    """Write and commit the files, and return the folders that got any. The first target has all columns."""
     prepare(df.sparkSession)
+    (schema, uri_of), *copies = targets
     ordered = df.sortWithinPartitions(*keys, *order_by) if keys or order_by else df
     # mapInArrow cannot take a name with a dot in it.
     numbered = (F.col(quoted(name)).alias(f"_{number}") for number, name in enumerate(schema.names))
-    write = partial(_write_files, schema=schema, keys=list(keys), uri_of=uri_of)
+    write = partial(_write_files, schema=schema, keys=list(keys), uri_of=uri_of, copies=copies)
     files = ordered.select(*keys, *numbered).mapInArrow(write, "folder string, name string").collect()
     folders.rename_all(df.sparkSession, {f"{folder}/.{name}": f"{folder}/{name}" for folder, name in files})
     return {folder for folder, _ in files}
@@ -188,25 +214,38 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[
             start += length
 
 
-def _write_row_groups(writer: pq.ParquetWriter, tables: Iterable[pa.Table]) -> None:
+def _write_row_groups(writers: Sequence[pq.ParquetWriter], tables: Iterable[pa.Table]) -> None:
     """Write each row group as soon as it is full, so that memory does not depend on how many rows follow."""
+
+    def write(group: pa.Table) -> None:
+        for writer in writers:
+            writer.write_table(group.select(writer.schema.names))
+
     waiting, size = [], 0
     for rows in tables:
         waiting.append(rows)
         if (size := size + rows.nbytes) >= _ROW_GROUP_BYTES:
-            writer.write_table(pa.concat_tables(waiting))
+            write(pa.concat_tables(waiting))
             waiting, size = [], 0
     if waiting:
-        writer.write_table(pa.concat_tables(waiting))
+        write(pa.concat_tables(waiting))
+
+
+def _open_hidden(uri: str, name: str, schema: pa.Schema) -> pq.ParquetWriter:
+    file_system, folder = file_system_of(uri)
+    file_system.create_dir(folder)
+    return pq.ParquetWriter(f"{folder}/.{name}", schema, file_system, write_page_index=True)
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, keys: list[str], uri_of: Callable):
+def _write_files(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, keys: list[str], uri_of: Callable, copies: Sequence = ()
+):
+    targets = [_Target(schema, uri_of), *copies]
     for values, runs in groupby(_runs(batches, keys), lambda run: run[0]):
-        file_system, folder = file_system_of(uri_of(values))
         name = f"part-{uuid.uuid4().hex}.geo.parquet"
-        file_system.create_dir(folder)
-        with pq.ParquetWriter(f"{folder}/.{name}", schema, file_system, write_page_index=True) as writer:
-            _write_row_groups(writer, (rows.rename_columns(schema.names).cast(schema) for _, rows in runs))
+        with ExitStack() as files:
+            writers = [files.enter_context(_open_hidden(each.uri_of(values), name, each.schema)) for each in targets]
+            _write_row_groups(writers, (rows.rename_columns(schema.names).cast(schema) for _, rows in runs))
         # Spark reuses its Python workers, and Arrow would keep the freed buffers in each of them.
         pa.default_memory_pool().release_unused()
-        yield pa.record_batch({"folder": [uri_of(values)], "name": [name]})
+        yield pa.record_batch({"folder": [each.uri_of(values) for each in targets], "name": [name] * len(targets)})

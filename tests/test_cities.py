@@ -209,6 +209,37 @@ def test_a_users_raw_file_is_taken_whole_and_left_alone(spark, awkward, tmp_path
     assert files_under(tmp_path) == after
 
 
+def test_an_import_reads_back_no_extract_that_it_has_just_written(spark, awkward, tmp_path, monkeypatch):
+    supplied, extracted, *_ = awkward.cities
+    pq.write_table(pq.read_table(f"{awkward.data_dir}/buildings.parquet").slice(0, 7), tmp_path / "mine.parquet")
+    raw, scanned, scan = {supplied: f"{tmp_path}/mine.parquet", extracted: f"{tmp_path}/elsewhere"}, [], CityStore.scan
+    monkeypatch.setattr(CityStore, "scan", lambda store, *given: scanned.append(given) or scan(store, *given))
+    loading.city_raw_import(spark, awkward.data_dir, str(tmp_path / "store"), raw)
+    assert [city.name for layer, cities in scanned if layer == Layer.RAW for city in cities] == [supplied]
+
+    both = {extracted: f"{tmp_path}/both"}
+    with pytest.raises(ValueError, match="cannot hold both"):
+        loading.city_raw_import(spark, awkward.data_dir, str(tmp_path / "other"), both, both)
+
+
+@pytest.mark.parametrize("own_column", ["roof.colour", "centroid"])
+def test_one_pass_stores_the_same_layers_as_two(spark, awkward, store, tmp_path, own_column):
+    buildings = read_table(spark, awkward.data_dir, "buildings").withColumn(own_column, F.lit("mine"))
+    repeats = buildings.withColumn("id", F.when(F.col("id") % 2 == 0, F.col("id")))
+    buildings.union(repeats).write.parquet(source := f"{tmp_path}/source")
+
+    def stored(one_pass):
+        actions = CityStore(spark, f"{tmp_path}/{one_pass}", source, store.cities, one_pass).build(store.cities)
+        reopened = CityStore(spark, f"{tmp_path}/{one_pass}", source, store.cities)
+        assert all(reopened.finished(layer) == set(store.cities) for layer in Layer)
+        layers = [reopened.scan(layer, store.cities) for layer in Layer]
+        files = tmp_path.glob(f"{one_pass}/*/*/*.parquet")
+        footers = {(*file.parts[-3:-1], pq.read_metadata(file).metadata[b"geo"]) for file in files}
+        return actions, footers, [(df.schema, sorted(rows_of(df.selectExpr("to_json(struct(*))")))) for df in layers]
+
+    assert stored(one_pass=True) == stored(one_pass=False)
+
+
 def test_a_mounted_root_works_and_an_unreachable_one_fails_before_any_write(spark, awkward, tmp_path):
     with pytest.raises(OSError, match="cannot be reached"):
         loading.city_raw_import(spark, awkward.data_dir, str(tmp_path), {}, {"harbour town": "nowhere://bucket/city"})
